@@ -1,10 +1,19 @@
-"""Column expressions. All are built from Spark's own functions and behave the same with ANSI mode on or off."""
+"""Column expressions. All are built from Spark's own functions and behave the same with ANSI mode on or off.
+
+Those that every job uses take column names and are written as SQL text. That reaches the JVM in
+one call, whereas each operator of the ``Column`` API takes a dozen.
+"""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
-def column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def quoted(name: str) -> str:
+    """A column, table or database name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,72 +1,79 @@
 """Features of a candidate or a school."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boletim.functions import ColumnOrName, column
+from boletim.functions import literal, quoted
 from boletim.layout import FLAGS, NETWORKS, SCORES, SOCIO_ITEMS
 
 # The highest age in each band but the last, which is open.
 AGE_BAND_ENDS = (17, 19, 24)
 
 
-def sum_of_present(values: Sequence[ColumnOrName]) -> Column:
-    zero = F.lit(0)
-    return reduce(operator.add, (F.coalesce(value, zero) for value in values))
+def _sum_of_present(terms: Sequence[str]) -> str:
+    return " + ".join(f"coalesce({term}, 0)" for term in terms)
 
 
-def mean_of_present(values: Sequence[ColumnOrName]) -> Column:
-    """The mean of a row's non-null values; null if there is none."""
-    one, zero = F.lit(1), F.lit(0)
-    present = reduce(operator.add, (F.nvl2(value, one, zero) for value in values))
-    return F.try_divide(sum_of_present(values), present)
+def _mean_of_present(terms: Sequence[str]) -> str:
+    return f"try_divide({_sum_of_present(terms)}, {' + '.join(f'int({term} IS NOT NULL)' for term in terms)})"
 
 
-def overall_score(scores: Sequence[ColumnOrName] = SCORES) -> Column:
-    """A candidate's mean over the subjects in which they have a score."""
-    return mean_of_present(scores)
+def _scaled(name: str, lowest: int, highest: int) -> str:
+    answer = quoted(name)
+    return f"if({answer} >= {lowest} AND {answer} <= {highest}, ({answer} - {lowest}) / {highest - lowest}, NULL)"
 
 
-def infra_index(flags: Sequence[ColumnOrName] = FLAGS) -> Column:
+def sum_of_present(names: Sequence[str]) -> Column:
+    """The sum of a row's non-null values; 0 if there is none."""
+    return F.expr(_sum_of_present([quoted(name) for name in names]))
+
+
+def overall_score(scores: Sequence[str] = SCORES) -> Column:
+    """A candidate's mean over the subjects in which they have a score; null if there is none."""
+    return F.expr(_mean_of_present([quoted(score) for score in scores]))
+
+
+def infra_index(flags: Sequence[str] = FLAGS) -> Column:
     """How many of lab, library and internet a school has. An unknown flag counts as absent."""
     return sum_of_present(flags)
 
 
-def scaled_item(answer: ColumnOrName, lowest: int, highest: int) -> Column:
+def scaled_item(name: str, lowest: int, highest: int) -> Column:
     """A questionnaire answer on a scale of 0 to 1; null if it lies outside its valid range."""
-    answer = column(answer)
-    return F.when(answer.between(lowest, highest), (answer - lowest) / (highest - lowest))
+    return F.expr(_scaled(name, lowest, highest))
 
 
 def socio_index(items: Mapping[str, tuple[int, int]] = SOCIO_ITEMS) -> Column:
     """The socio-economic index, 0 to 1: the mean of the valid answers in the integer columns ``items``."""
-    return mean_of_present([scaled_item(name, *bounds) for name, bounds in items.items()])
+    return F.expr(_mean_of_present([_scaled(name, *bounds) for name, bounds in items.items()]))
+
+
+def age_bands(ends: Sequence[int] = AGE_BAND_ENDS) -> list[str]:
+    """The labels from youngest to oldest, such as ``<=17``, ``18-19`` and ``>=25``."""
+    between = [f"{previous + 1}-{end}" for previous, end in zip(ends, ends[1:])]
+    return [f"<={ends[0]}", *between, f">={ends[-1] + 1}"]
 
 
-def age_band(age: ColumnOrName, ends: Sequence[int] = AGE_BAND_ENDS) -> Column:
-    """Labels such as ``<=17``, ``18-19`` and ``>=25`` for an integer age; null stays null."""
-    age = column(age)
-    band = F.when(age <= ends[0], f"<={ends[0]}")
-    for previous, end in zip(ends, ends[1:]):
-        band = band.when(age <= end, f"{previous + 1}-{end}")
-    return band.when(age > ends[-1], f">={ends[-1] + 1}")
+def age_band(name: str, ends: Sequence[int] = AGE_BAND_ENDS) -> Column:
+    """The band of an integer age; null stays null."""
+    limits = [*(f"<= {end}" for end in ends), f"> {ends[-1]}"]
+    cases = (f"WHEN {quoted(name)} {limit} THEN {literal(band)}" for limit, band in zip(limits, age_bands(ends)))
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def bucket(value: ColumnOrName, lowest: float, highest: float, buckets: int) -> Column:
+def bucket(name: str, lowest: float, highest: float, buckets: int) -> Column:
     """Equal-width buckets numbered from 1. The last includes ``highest``; values outside give null."""
-    value = column(value)
-    number = F.least(F.width_bucket(value, F.lit(lowest), F.lit(highest), buckets), F.lit(buckets))
-    return F.when(value.between(lowest, highest), number.cast("int"))
+    value = quoted(name)
+    number = f"int(least(width_bucket({value}, {lowest}D, {highest}D, {buckets}), {buckets}))"
+    return F.expr(f"if({value} >= {lowest}D AND {value} <= {highest}D, {number}, NULL)")
 
 
-def socio_bucket(index: ColumnOrName = "socio_index", buckets: int = 5) -> Column:
-    return bucket(index, 0.0, 1.0, buckets)
+def socio_bucket(name: str = "socio_index", buckets: int = 5) -> Column:
+    return bucket(name, 0, 1, buckets)
 
 
-def network_label(code: ColumnOrName, labels: Mapping[str, str] = NETWORKS) -> Column:
-    lookup = F.create_map(*(F.lit(text) for pair in labels.items() for text in pair))
-    return F.try_element_at(lookup, column(code).cast("string"))
+def network_label(name: str, labels: Mapping[str, str] = NETWORKS) -> Column:
+    cases = (f"WHEN {literal(code)} THEN {literal(label)}" for code, label in labels.items())
+    return F.expr(f"CASE string({quoted(name)}) {' '.join(cases)} END")

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from boletim.functions import ColumnOrName, column
+from boletim.functions import ColumnOrName
 
 
 def pseudonym(value: ColumnOrName, salt: str) -> Column:
     """Lower-case hex SHA-256 of the salt followed by the value; null stays null."""
     if not salt:
         raise ValueError("A non-empty salt is required: unsalted hashes of short codes are easily reversed.")
-    return F.sha2(F.concat(F.lit(salt), column(value).cast("string")), 256)
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.sha2(F.concat(F.lit(salt), text), 256)
 
 
 def fingerprint(df: DataFrame, names: Sequence[str], salt: str) -> Column:

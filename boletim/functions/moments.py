@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boletim.functions import ColumnOrName, column
+from boletim.functions import ColumnOrName, quoted
 from boletim.layout import SUBJECTS
 
-# Means are sums of floating-point numbers, so equal ones can differ by this much.
+# Means are sums of floating-point numbers, so equal ones can differ. A change in score below
+# NOISE is reported as none, and values that span less than _CONSTANT are taken to be one value.
 NOISE = 1e-6
+_CONSTANT = 1e-9
 
 
 def sum_columns(subjects: Sequence[str] = SUBJECTS) -> list[str]:
@@ -23,13 +25,13 @@ def sum_columns(subjects: Sequence[str] = SUBJECTS) -> list[str]:
 
 def score_sums(subjects: Sequence[str] = SUBJECTS) -> list[Column]:
     """Aggregates over candidates: ``sum_<subject>`` and ``n_<subject>``."""
-    parts = {"sum": F.sum, "n": F.count}
-    return [of(f"nota_{subject}").alias(f"{part}_{subject}") for subject in subjects for part, of in parts.items()]
+    parts = {"sum": "sum", "n": "count"}
+    return [F.expr(f"{of}(nota_{subject}) AS {part}_{subject}") for subject in subjects for part, of in parts.items()]
 
 
 def added(names: Sequence[str]) -> list[Column]:
     """Aggregates that add up partial results under their own names."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({quoted(name)}) AS {quoted(name)}") for name in names]
 
 
 def total(count: ColumnOrName) -> Column:
@@ -37,27 +39,29 @@ def total(count: ColumnOrName) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def pooled_mean(subject: str, where: Column | None = None) -> Column:
-    """Aggregate over partial sums: the mean of all the scores behind them, or of those ``where`` holds."""
-    parts = [F.col(name) if where is None else F.when(where, F.col(name)) for name in sum_columns([subject])]
-    return F.try_divide(*map(F.sum, parts))
+def pooled_mean(subject: str, where: str = "true") -> Column:
+    """Aggregate over partial sums: the mean of the scores behind the rows for which the SQL ``where`` holds."""
+    return F.expr(_pooled_mean(subject, where))
 
 
 def pooled_means(subjects: Sequence[str] = SUBJECTS) -> list[Column]:
-    return [pooled_mean(subject).alias(f"avg_{subject}") for subject in subjects]
+    return [F.expr(f"{_pooled_mean(subject, 'true')} AS avg_{subject}") for subject in subjects]
+
+
+def _pooled_mean(subject: str, where: str) -> str:
+    return f"try_divide(sum(if({where}, sum_{subject}, NULL)), sum(if({where}, n_{subject}, NULL)))"
 
 
 def means_of_sums(subjects: Sequence[str] = SUBJECTS, prefix: str = "avg") -> list[Column]:
     """Row by row, each subject's sum divided by its count."""
-    return [F.try_divide(*sum_columns([subject])).alias(f"{prefix}_{subject}") for subject in subjects]
+    return [F.expr(f"try_divide(sum_{subject}, n_{subject}) AS {prefix}_{subject}") for subject in subjects]
 
 
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether the values differ by more than floating-point error."""
-    return F.max(value) - F.min(value) > 1e-9
+    return F.max(value) - F.min(value) > _CONSTANT
 
 
-def without_noise(difference: ColumnOrName) -> Column:
+def without_noise(difference: Column) -> Column:
     """A difference of two means, with what is only floating-point error set to 0."""
-    difference = column(difference)
     return F.when(F.abs(difference) <= NOISE, 0.0).otherwise(difference)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
-from boletim.functions import ColumnOrName, column
+from boletim.functions import literal, quoted
 from boletim.layout import YES_SPELLINGS
 
 # A cast alone would also accept "NaN", "1d" and "0x1p3", and throws internally on every bad value.
@@ -12,42 +12,43 @@ _NUMBER = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s
 _INTEGER = r"^\s*+[+-]?+[0-9]++\s*+$"
 
 
-def finite_number(text: ColumnOrName) -> Column:
+def finite_number(name: str) -> Column:
     """Decimal text as a double. Surrounding blanks are ignored; a decimal comma, NaN and overflow give null."""
-    text = column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({quoted(name)} AS double)"
+    return F.expr(f"CASE WHEN {quoted(name)} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END")
 
 
-def integer(text: ColumnOrName, width: str = "int") -> Column:
+def integer(name: str, width: str = "int") -> Column:
     """An optional sign and digits as an ``int`` or ``bigint``. Surrounding blanks are ignored."""
-    text = column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast(width))
+    return F.expr(f"CASE WHEN {quoted(name)} RLIKE r'{_INTEGER}' THEN try_cast({quoted(name)} AS {width}) END")
 
 
-def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
+def parse_as(name: str, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
-        return finite_number(text)
+        return finite_number(name)
     if isinstance(data_type, IntegerType | LongType):
-        return integer(text, data_type.simpleString())
-    return column(text).try_cast(data_type)
+        return integer(name, data_type.simpleString())
+    return F.expr(f"try_cast({quoted(name)} AS {data_type.simpleString()})")
 
 
-def yes_flag(text: ColumnOrName) -> Column:
+def yes_flag(name: str) -> Column:
     """1 for an exact spelling of yes; 0 for anything else, null included."""
-    return F.when(column(text).cast("string").isin(*YES_SPELLINGS), 1).otherwise(0)
+    return F.expr(f"if(string({quoted(name)}) IN ({', '.join(map(literal, YES_SPELLINGS))}), 1, 0)")
 
 
-def split_fields(line: ColumnOrName, separator: Column) -> Column:
+def split_fields(name: str, separator: Column) -> Column:
     """The fields of one CSV line, as an array.
 
     Spark's CSV reader needs one separator and one header for all its files. Here both may change
     from row to row. Quotes are doubled inside quoted fields, and nothing is trimmed.
     """
-    line = column(line)
+    line = F.col(name)
     field = F.format_string(r'\G%1$s("(?:[^"]++|"")*+(?:"[^%1$s]*+)?|[^%1$s]*+)', separator)
-    with_quotes = F.transform(
-        F.regexp_extract_all(F.concat(separator, line), field, 1),
-        lambda text: F.when(text.startswith('"'), F.regexp_replace(text, '^"|"("?)', "$1")).otherwise(text),
-    )
+    enclosed = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
+
+    def unquoted(text: Column) -> Column:
+        inside, trailing = (F.regexp_extract(text, enclosed, group) for group in (1, 2))
+        return F.when(text.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)).otherwise(text)
+
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(separator, line), field, 1), unquoted)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))

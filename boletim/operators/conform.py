@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from boletim import layout
-from boletim.functions.features import infra_index, sum_of_present
+from boletim.functions import quoted
+from boletim.functions.features import infra_index
 from boletim.functions.parsing import finite_number, integer, parse_as, yes_flag
 from boletim.functions.text import snake_case_name
 
@@ -43,6 +44,12 @@ def select_existing(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*existing_columns(df, names))
 
 
+def with_absent_as_null(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add those of ``names`` that were not delivered, as null text."""
+    absent = [name for name in names if not find_column(df, name)]
+    return df.withColumns(dict.fromkeys(absent, F.expr("string(NULL)"))) if absent else df
+
+
 def map_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename the columns that exist. One that already bears a new name gives way."""
     present = {old: mapping[old] for old in existing_columns(df, list(mapping))}
@@ -65,14 +72,14 @@ def apply_schema(text: DataFrame, schema: StructType) -> DataFrame:
 
     Undeclared columns are dropped, and declared ones that are absent are null.
     """
-    raw = {field.name: _text_or_null(text, field.name) for field in schema}
-    parsed = [field.name for field in schema if not isinstance(field.dataType, StringType)]
-    typed = text.select(
-        *(parse_as(raw[field.name], field.dataType).alias(field.name) for field in schema),
-        *(raw[name].isNotNull().alias(f"_had_{name}") for name in parsed),
+    parsed = [field for field in schema if not isinstance(field.dataType, StringType)]
+    lost = [f"int({quoted('_had_' + field.name)} AND {quoted(field.name)} IS NULL)" for field in parsed]
+    return (
+        with_absent_as_null(text, schema.names)
+        .withColumns({f"_had_{field.name}": F.isnotnull(field.name) for field in parsed})
+        .withColumns({field.name: parse_as(field.name, field.dataType) for field in schema})
+        .select(*schema.names, F.expr(" + ".join(lost) or "0").alias("n_bad"))
     )
-    lost = [(F.col(f"_had_{name}") & F.isnull(name)).cast("int") for name in parsed]
-    return typed.select(*schema.names, sum_of_present(lost or [F.lit(0)]).alias("n_bad"))
 
 
 def normalize_exam(
@@ -86,14 +93,13 @@ def normalize_exam(
     """
     code = require_column(exam, layout.EXAM_MUNICIPALITY, "exam municipality")
     carried = existing_columns(exam, ["co_escola", *layout.PERSONAL_FIELDS, *keep])
-    scores = [finite_number(_text_or_null(exam, raw)).alias(name) for raw, name in zip(layout.RAW_SCORES, layout.SCORES)]
-    normalised = exam.select(
-        _year(exam, year).alias("ano"),
-        F.col(code).cast("string").alias("codigo_municipio"),
-        *(F.col(name).alias(name) for name in carried),
-        *scores,
-    )
-    return filter_municipality(normalised, municipality)
+    derived = {
+        "ano": _year(exam, year),
+        "codigo_municipio": F.expr(f"string({quoted(code)})"),
+        **{score: finite_number(raw) for raw, score in zip(layout.RAW_SCORES, layout.SCORES)},
+    }
+    normalised = with_absent_as_null(exam, layout.RAW_SCORES).withColumns(derived)
+    return filter_municipality(normalised.select("ano", "codigo_municipio", *carried, *layout.SCORES), municipality)
 
 
 def normalize_census(census: DataFrame, year: int | None = None, municipality: str | None = None) -> DataFrame:
@@ -118,13 +124,9 @@ def filter_municipality(df: DataFrame, municipality: str | None) -> DataFrame:
     return df if municipality is None else df.where(F.col("codigo_municipio") == municipality)
 
 
-def _text_or_null(df: DataFrame, name: str) -> Column:
-    return F.col(name) if find_column(df, name) else F.lit(None).cast("string")
-
-
 def _year(df: DataFrame, year: int | None) -> Column:
     if year is not None:
         return F.lit(year).cast("int")
     name = require_column(df, ("ano", "nu_ano"), "year")
-    is_text = isinstance(df.select(name).schema[0].dataType, StringType)
-    return integer(name) if is_text else F.col(name).cast("int")
+    is_text = any(field.name.lower() == name and isinstance(field.dataType, StringType) for field in df.schema)
+    return integer(name) if is_text else F.expr(f"int({name})")

@@ -103,14 +103,9 @@ def approx_percentiles(
     rank_error: float = 0.002,
 ) -> DataFrame:
     """Score percentiles from mergeable summaries of bounded size, each within ``rank_error`` of the true rank."""
-    probabilities = list(PERCENTILES.values())
-    summaries = subject_statistics(
-        candidates,
-        by,
-        subjects,
-        n_scored=F.count,
-        estimates=lambda score: F.percentile_approx(score, probabilities, round(1 / rank_error)),
-    )
+    probabilities = ", ".join(f"{probability}D" for probability in PERCENTILES.values())
+    estimates = f"percentile_approx({{}}, array({probabilities}), {round(1 / rank_error)})"
+    summaries = subject_statistics(candidates, by, subjects, n_scored="count({})", estimates=estimates)
     return summaries.where(F.col("n_scored") > 0).select(
         *by, "subject", "n_scored", *(F.col("estimates")[i].alias(name) for i, name in enumerate(PERCENTILES))
     )

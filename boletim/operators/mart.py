@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from boletim.functions.features import sum_of_present
 from boletim.functions.moments import means_of_sums, score_sums, sum_columns
 from boletim.layout import MART_COLUMNS, MEANS, PARTITION_COLUMNS, SCHOOL_KEY, SCORES
-from boletim.operators.conform import LayoutError, find_column
+from boletim.operators.conform import LayoutError, find_column, with_absent_as_null
 from boletim.operators.skew import salted_join
 from boletim.workspace import stage
 
 
 def score_measures() -> list[Column]:
     """Each subject's mean over the candidates who have that score, and the count of all candidates."""
-    means = [F.avg(score).alias(mean) for score, mean in zip(SCORES, MEANS)]
-    return [*means, F.count("*").alias("count_inscritos")]
+    means = [F.expr(f"avg({score}) AS {mean}") for score, mean in zip(SCORES, MEANS)]
+    return [*means, F.expr("count(*) AS count_inscritos")]
 
 
 def scores_by(exam: DataFrame, *keys: str) -> DataFrame:
@@ -30,8 +30,7 @@ def scores_by(exam: DataFrame, *keys: str) -> DataFrame:
 
 def join_scores(census: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mart's columns for every census row with a municipality. Without candidates its measures are null."""
-    school = F.col("co_escola") if find_column(census, "co_escola") else F.lit(None).cast("string")
-    located = census.where(F.col("codigo_municipio").isNotNull()).withColumn("co_escola", school)
+    located = with_absent_as_null(census, ["co_escola"]).where("codigo_municipio IS NOT NULL")
     attributes = [name for name in MART_COLUMNS if name in keys or name not in scores.columns]
     return salted_join(located.select(*attributes), scores, keys).select(*MART_COLUMNS)
 

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boletim.functions.features import scaled_item
+from boletim.functions.features import age_bands, scaled_item
 from boletim.layout import FLAGS, NETWORKS, SCORE_RANGE, SOCIO_ITEMS
 from boletim.operators.regression import fit, predict
 from boletim.operators.schools import with_results, with_school_attributes
@@ -46,7 +46,7 @@ def expected_scores(candidates: DataFrame, schools: DataFrame, year: int, score:
         **{f"x_{item}": F.coalesce(answer, "socio_index", F.lit(0.5)) for item, answer in answers.items()},
         **{f"x_{flag}": _indicator(F.col(flag) == 1) for flag in FLAGS},
         **{f"x_{label.lower()}": _indicator(F.col("rede") == label) for label in NETWORKS.values()},
-        **{f"x_age_{i}": _indicator(F.col("faixa_etaria") == band) for i, band in enumerate(("<=17", "20-24", ">=25"))},
+        **{f"x_age_{i}": _indicator(F.col("faixa_etaria") == band) for i, band in enumerate(age_bands()[1:])},
         "x_no_school": _indicator(F.isnull("has_lab")),
         "x_recent": _indicator(F.col("ano") >= year - 1),
     }

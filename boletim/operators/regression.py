@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boletim.functions.features import sum_of_present
+from boletim.functions import quoted
 from boletim.functions.moments import varies
 from boletim.layout import FLAGS
 from boletim.operators.skew import with_yearly
@@ -32,8 +32,8 @@ def least_squares(
     Where features are constant or collinear, ``is_unique`` is false and the coefficients are the
     smallest of the equally good ones, which still predict well.
     """
-    terms = ["1D", *(f"double(`{name}`)" for name in (*features, target))]
-    scale = "1D" if weight is None else f"double(`{weight}`)"
+    terms = ["1D", *(f"double({quoted(name)})" for name in (*features, target))]
+    scale = "1D" if weight is None else f"double({quoted(weight)})"
     sums = ", ".join(f"sum({scale} * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
     size, tolerance = len(terms), _RANK_TOLERANCE
 
@@ -70,8 +70,11 @@ def fit(df: DataFrame, features: Sequence[str], target: str, weight: str | None
 
 def predict(coefficients: Mapping[str, float]) -> Column:
     """The fitted value of a row. A feature that is null adds nothing."""
-    terms = [F.lit(value) if name == INTERCEPT else F.col(name) * value for name, value in coefficients.items()]
-    return sum_of_present(terms)
+    terms = (
+        f"{value!r}D" if name == INTERCEPT else f"coalesce({quoted(name)} * {value!r}D, 0)"
+        for name, value in coefficients.items()
+    )
+    return F.expr(" + ".join(terms))
 
 
 def socio_trend(table: DataFrame, score: str = "nota_media") -> DataFrame:

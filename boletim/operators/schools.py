@@ -4,7 +4,7 @@ A *school* is the census row in force for a year and school code. Its *candidate
 rows with the same year, school code and municipality.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boletim.functions.features import age_band, network_label, overall_score, socio_index
 from boletim.functions.parsing import integer
 from boletim.layout import FLAGS, SCHOOL_KEY, SCORES, SOCIO_ITEMS, SUBJECTS
-from boletim.operators.conform import existing_columns, find_column, normalize_census, normalize_exam
+from boletim.operators.conform import normalize_census, normalize_exam, with_absent_as_null
 from boletim.operators.mart import score_measures
 from boletim.operators.skew import lookup_join, top_rows
 
@@ -34,13 +34,9 @@ FACT_COLUMNS = (
 def to_candidates(exam: DataFrame, year: int | None = None) -> DataFrame:
     """A raw exam, normalised, with each candidate's ``nota_media``, ``socio_index`` and ``faixa_etaria``."""
     normalised = normalize_exam(exam, year, keep=[*SOCIO_ITEMS, "recebido_em"])
-    delivered = existing_columns(normalised, ["nu_idade", *SOCIO_ITEMS])
-
-    def whole_number(name: str) -> Column:
-        return integer(name) if name in delivered else F.lit(None).cast("int")
-
     return (
-        normalised.withColumns({"_age": whole_number("nu_idade"), **{item: whole_number(item) for item in SOCIO_ITEMS}})
+        with_absent_as_null(normalised, ["nu_idade", *SOCIO_ITEMS])
+        .withColumns({"_age": integer("nu_idade"), **{item: integer(item) for item in SOCIO_ITEMS}})
         .withColumns({"nota_media": overall_score(), "socio_index": socio_index(), "faixa_etaria": age_band("_age")})
         .drop("_age")
     )
@@ -48,18 +44,13 @@ def to_candidates(exam: DataFrame, year: int | None = None) -> DataFrame:
 
 def rows_in_force(census: DataFrame, keys: Sequence[str] = ("ano", "co_escola")) -> DataFrame:
     """Of the rows delivered for one school, the one loaded last. Rows without a school code are left out."""
-    keyed = census.where(F.col("co_escola").isNotNull())
-    return top_rows(keyed, keys, [F.desc("registro_id")], 1).drop("pos")
+    return top_rows(census.where("co_escola IS NOT NULL"), keys, [F.desc("registro_id")], 1).drop("pos")
 
 
 def to_schools(census: DataFrame, year: int | None = None) -> DataFrame:
     """One row per school and year from a raw census, with its name (``nome``), network (``rede``) and flags."""
-    normalised = normalize_census(census, year)
-    name, network = (
-        F.col(source) if find_column(census, source) else F.lit(None).cast("string")
-        for source in ("no_escola", "tp_dependencia")
-    )
-    return rows_in_force(normalised.withColumns({"nome": name, "rede": network_label(network)}))
+    normalised = with_absent_as_null(normalize_census(census, year), ["no_escola", "tp_dependencia"])
+    return rows_in_force(normalised.withColumns({"nome": F.col("no_escola"), "rede": network_label("tp_dependencia")}))
 
 
 def with_district(df: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -75,27 +66,29 @@ def with_results(schools: DataFrame, candidates: DataFrame, *measures: Column, h
 
 def school_table(schools: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every school with its subject means, ``count_inscritos``, ``nota_media`` and ``socio_index``."""
-    averaged = [F.avg(name).alias(name) for name in ("nota_media", "socio_index")]
+    averaged = [F.expr(f"avg({name}) AS {name}") for name in ("nota_media", "socio_index")]
     return with_results(schools, candidates, *score_measures(), *averaged)
 
 
 def subject_statistics(
-    df: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS, **statistics: Callable[[str], Column]
+    df: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS, **statistics: str
 ) -> DataFrame:
     """One row per group of candidates and ``subject``, with a column for each named statistic of its scores.
 
-    Subjects are aggregated side by side and only then turned into rows, so the shuffle is no
-    larger than for one subject.
+    A statistic is a SQL aggregate with ``{}`` for the score, such as ``"avg({})"``. Subjects are
+    aggregated side by side and only then turned into rows, so each group is shuffled once.
     """
-    per_subject = [
-        F.struct(F.lit(subject).alias("subject"), *(of(f"nota_{subject}").alias(name) for name, of in statistics.items()))
-        for subject in subjects
-    ]
-    return df.groupBy(*keys).agg(F.array(*per_subject).alias("_subjects")).select(*keys, F.inline("_subjects"))
+
+    def of_subject(subject: str) -> str:
+        values = (f"{aggregate.format(f'nota_{subject}')} AS {name}" for name, aggregate in statistics.items())
+        return f"struct('{subject}' AS subject, {', '.join(values)})"
+
+    per_subject = F.expr(f"array({', '.join(map(of_subject, subjects))}) AS _subjects")
+    return df.groupBy(*keys).agg(per_subject).select(*keys, F.inline("_subjects"))
 
 
 def school_subjects(
-    schools: DataFrame, candidates: DataFrame, subjects: Sequence[str] = SUBJECTS, **statistics: Callable[[str], Column]
+    schools: DataFrame, candidates: DataFrame, subjects: Sequence[str] = SUBJECTS, **statistics: str
 ) -> DataFrame:
     """:func:`subject_statistics` of every school that has candidates, with the school's own columns."""
     return schools.join(subject_statistics(candidates, SCHOOL_KEY, subjects, **statistics), list(SCHOOL_KEY))

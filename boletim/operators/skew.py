@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boletim.functions import ColumnOrName
+from boletim.functions import ColumnOrName, quoted
 from boletim.workspace import stage
 
 BROADCAST_BYTES = 64 * 1024**2
@@ -32,21 +32,24 @@ def salted_join(
 
     Keys are counted in ``rows``, or in ``hot_keys_from`` if that has them and is cheaper to read.
     """
+    # Keys are compared as a struct so that a flood of nulls is spread too.
+    key = f"struct({', '.join(map(quoted, keys))})"
     hot = F.broadcast(
         (rows if hot_keys_from is None else hot_keys_from)
         .groupBy(*keys)
         .count()
-        .where(F.col("count") > rows_per_task)
+        .where(f"count > {rows_per_task}")
         .orderBy(F.desc("count"), *keys)
         .limit(HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot"), F.ceil(F.col("count") / rows_per_task).cast("int").alias("_ways"))
+        .selectExpr(f"{key} AS _hot", f"int(ceil(count / {rows_per_task})) AS _ways")
     )
-    # Keys are compared as a struct so that a flood of nulls is spread too.
-    is_hot = F.struct(*keys) == F.col("_hot")
-    ways = F.coalesce("_ways", F.lit(1))
-    split = rows.join(hot, is_hot, "left").withColumn("_salt", F.spark_partition_id() % ways)
-    copied = lookup.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return split.drop("_hot", "_ways").join(copied.drop("_hot", "_ways"), [*keys, "_salt"], how).drop("_salt")
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        return df.join(hot, F.expr(f"{key} = _hot"), "left").withColumn("_salt", F.expr(salt)).drop("_hot", "_ways")
+
+    split = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -56,8 +59,7 @@ def lookup_join(
 
     Measuring runs ``lookup`` once, so stage one that is costly to compute.
     """
-    row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
     if size <= max_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)

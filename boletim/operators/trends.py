@@ -32,8 +32,8 @@ def municipality_trends(candidates: DataFrame, subjects: Sequence[str] = SUBJECT
         candidates.where(F.col("codigo_municipio").isNotNull()),
         ["ano", "codigo_municipio"],
         subjects,
-        count_inscritos=lambda _: F.count("*"),
-        mean_score=F.avg,
+        count_inscritos="count(*)",
+        mean_score="avg({})",
     )
     return with_previous_year(means, ["codigo_municipio", "subject"], ["mean_score"]).select(
         *means.columns,

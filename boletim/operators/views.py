@@ -10,7 +10,7 @@ from boletim.functions.moments import added, pooled_mean, pooled_means, score_su
 from boletim.layout import MEANS, SCHOOL_KEY
 from boletim.operators.rollups import filter_cells
 from boletim.operators.schools import with_results
-from boletim.operators.skew import salted_join
+from boletim.operators.skew import lookup_join, salted_join
 
 MAX_COMPARED = 3
 COMPARED_METRICS = (*MEANS, "count_inscritos", "infra_index")
@@ -59,45 +59,41 @@ def evaluate_views(views: DataFrame, schools: DataFrame, candidates: DataFrame,
     """The number of candidates that each saved view's filters let through, and their maths mean.
 
     Testing every view against every candidate would be a cross join. Instead the candidates are
-    summed under each combination of set and unset filters, with null standing for "unset", and a
-    view looks up its own combination by equality. What remains for the socio-economic range is one
-    row per value of the index, of which the questionnaire allows only a few dozen.
+    summed into cells, and each cell is offered under every combination of its values with null,
+    which stands for "unset". A view then finds its cells by equality. What remains for the
+    socio-economic range is one row per value of the index, of which there are only a few dozen.
     """
-    dimensions = ["ano", "rede", "faixa_etaria", "diretoria", "codigo_municipio"]
-    partials = ["n_candidates", *sum_columns(["mt"])]
-    cells = filter_cells(schools, candidates, municipalities, ["faixa_etaria", "socio_index"], ["mt"])
-
-    def spread_over_unset(df: DataFrame, names: list[str]) -> DataFrame:
-        """Each row again under every subset of ``names`` unset. An unknown value counts only as unset."""
-        for name in names:
-            own_and_unset = F.array_distinct(F.array(name, F.lit(None)))
-            df = df.withColumn(name, F.explode(own_and_unset))
-        return df.groupBy(*dimensions, "socio_index").agg(*added(partials))
-
-    # Geography goes first, because it shrinks the most when unset.
-    by_area = spread_over_unset(cells.withColumn("rede", F.lower("rede")), dimensions[3:])
-    combinations = spread_over_unset(by_area, dimensions[:3]).select(
-        F.struct(*dimensions).alias("filters"), "socio_index", *partials
-    )
-
     # A list of years becomes one lookup per year; one that holds only nulls matches nothing.
-    years = F.when(_is_unset("anos"), F.array(F.lit(None).cast("int"))).otherwise(_distinct_present("anos"))
+    years = F.when(_is_unset("anos"), F.expr("array(int(NULL))")).otherwise(_distinct_present("anos"))
     asked = views.withColumn("ano", F.explode_outer(years)).select(
         "visao_id",
-        F.struct(
-            "ano", F.lower("rede").alias("rede"), "faixa_etaria", "diretoria", F.col("co_municipio").alias(dimensions[-1])
-        ).alias("filters"),
-        (_is_unset("anos") | F.col("ano").isNotNull()).alias("possible"),
+        F.expr("struct(ano, lower(rede) AS rede, faixa_etaria, diretoria, co_municipio AS codigo_municipio) AS filters"),
+        (_is_unset("anos") | F.isnotnull("ano")).alias("possible"),
         "socio_min",
         "socio_max",
     )
-    low, high, index = F.col("socio_min"), F.col("socio_max"), F.col("socio_index")
-    matches = F.col("possible") & (low.isNull() | (index >= low)) & (high.isNull() | (index <= high))
+
+    dimensions = ["ano", "rede", "faixa_etaria", "diretoria", "codigo_municipio"]
+    offered = filter_cells(schools, candidates, municipalities, ["faixa_etaria", "socio_index"], ["mt"])
+    offered = offered.withColumn("rede", F.lower("rede"))
+    for name in dimensions:
+        # A cell whose value is unknown fails every set filter, so it is offered only as unset.
+        offered = offered.withColumn(name, F.expr(f"explode(if({name} IS NULL, array(NULL), array({name}, NULL)))"))
+    wanted = asked.select("filters").distinct()
+    totals = (
+        lookup_join(offered.withColumn("filters", F.struct(*dimensions)), wanted, ["filters"], "inner")
+        .groupBy("filters", "socio_index")
+        .agg(*added(["n_candidates", *sum_columns(["mt"])]))
+    )
+
+    matches = """
+        possible AND (socio_min IS NULL OR socio_index >= socio_min) AND (socio_max IS NULL OR socio_index <= socio_max)
+    """
     return (
-        salted_join(asked, combinations, ["filters"])
+        salted_join(asked, totals, ["filters"])
         .groupBy("visao_id")
         .agg(
-            total(F.when(matches, F.col("n_candidates"))).alias("n_candidates"),
+            total(F.when(F.expr(matches), F.col("n_candidates"))).alias("n_candidates"),
             pooled_mean("mt", matches).alias("avg_mt"),
         )
     )

@@ -137,9 +137,10 @@ def priority_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intervention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export as CSV the actions that each school needs, and read the plan back."""
+    """Export as CSV the actions that each school needs, and return them."""
     plan = priorities.intervention_plan(Inputs(spark, data_dir).school_table)
-    return export_csv(plan, output_folder(spark, "intervention_plan"))
+    export_csv(plan, output_folder(spark, "intervention_plan"))
+    return plan
 
 
 def insights(spark: SparkSession, data_dir: str) -> DataFrame:

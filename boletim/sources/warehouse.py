@@ -7,17 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boletim import filesystem
+from boletim.functions import literal, quoted
 from boletim.workspace import output_folder, tuned, unique_name
 
 _REPLACE_OWN_YEARS = "spark.sql.sources.partitionOverwriteMode"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+_LAYOUT = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ano)"
 
 
 class Warehouse:
@@ -28,7 +22,7 @@ class Warehouse:
         self.database = database
         self.location = filesystem.qualified(spark, location)
         self._results: dict[str, str] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(self.location)}")
 
     @classmethod
     def new(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -37,26 +31,13 @@ class Warehouse:
 
     def name_of(self, table: str) -> str:
         """The name by which SQL refers to a table."""
-        return f"{_quoted(self.database)}.{_quoted(table)}"
+        return f"{quoted(self.database)}.{quoted(table)}"
 
     def create_table(self, table: str, schema: StructType | str) -> None:
-        """Declare a table unless it exists.
-
-        If its files are there but the catalog has forgotten them, as one without a metastore does
-        when its session ends, they are attached again.
-        """
-        if self.spark.catalog.tableExists(self.name_of(table)):
-            return
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        folder = f"{self.location}/{table}"
-        has_files = bool(filesystem.children(self.spark, folder))
-        self.spark.sql(
-            f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ano)"
-            + (f" LOCATION {_literal(folder)}" if has_files else "")
-        )
-        if has_files:
-            self.spark.catalog.recoverPartitions(self.name_of(table))
+        """Declare a table unless it exists."""
+        if not self._exists(table):
+            columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+            self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({columns}) {_LAYOUT}")
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Bulk-load ``rows``: they replace their own years and leave the others. Loading twice changes nothing."""
@@ -78,6 +59,7 @@ class Warehouse:
             self._changed(table)
 
     def table(self, table: str) -> DataFrame:
+        self._exists(table)
         return self.spark.table(self.name_of(table))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -107,8 +89,20 @@ class Warehouse:
         for name in self._results:
             self._forget(name)
 
+    def _exists(self, table: str) -> bool:
+        """Whether the table exists. A catalog without a metastore forgets it with the session, so look for its files."""
+        name, folder = self.name_of(table), f"{self.location}/{table}"
+        if self.spark.catalog.tableExists(name):
+            return True
+        if not any(entry.startswith("ano=") for entry in filesystem.children(self.spark, folder)):
+            return False
+        columns = self.spark.read.parquet(folder).schema.toDDL()
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) {_LAYOUT} LOCATION {literal(folder)}")
+        self.spark.catalog.recoverPartitions(name)
+        return True
+
     def _view(self, name: str) -> str:
-        return _quoted(f"{self.database}_{name}")
+        return quoted(f"{self.database}_{name}")
 
     def _forget(self, name: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self._view(name)}")

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,13 @@ class RowCounter:
 
     def rows(self) -> int:
         """The count, once the action has ended; 0 if Spark found that it did not need the rows at all."""
-        return self._observation.get.get("rows", 0)
+        try:
+            return self._observation.get.get("rows", 0)
+        except Py4JJavaError as error:
+            # PySpark fails an assertion on the empty metrics of a branch that the optimizer removed.
+            if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+                raise
+            return 0
 
 
 @contextmanager
