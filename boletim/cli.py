@@ -5,20 +5,25 @@ Master, memory and storage credentials are Spark's own settings and are not repe
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from boletim.plans import deliveries, governance, publishing, school_mart
+from boletim.layout import ACCESS_LOG_DDL, CENSUS_RAW_DDL, EXAM_RAW_DDL
+from boletim.plans import deliveries, governance, merges, publishing, school_mart
 from boletim.queries import checks, dashboard, indicators, marts, predictions
 from boletim.queries import governance as governance_queries
 from boletim.sources.csv_folders import CsvFormat
 from boletim.sources.exports import export_csv, export_json, export_parquet
 from boletim.sources.inputs import Inputs
+from boletim.sources.raw_files import RawFolder
 from boletim.sources.warehouse import Warehouse
+from boletim.streaming import access, exam, ingest
+from boletim.streaming.runner import watch_parquet
 
 _EXPORTS = {"parquet": export_parquet, "csv": export_csv, "json": export_json}
 
@@ -61,6 +66,19 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("status").count().show()
 
 
+def _merge_census(spark: SparkSession, args: argparse.Namespace) -> None:
+    merges.merge_census(spark.read.parquet(args.census_path), args.batch, args.output_path)
+
+
+def _merge_exam(spark: SparkSession, args: argparse.Namespace) -> None:
+    merges.merge_exam(spark.read.parquet(args.exam_path), args.batch, args.output_path, args.salt)
+
+
+def _load_schools(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = Inputs(spark, args.data)
+    publishing.publish_schools(inputs.exam, inputs.census, inputs.municipalities, _warehouse(spark, args))
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     publishing.store_candidates(Inputs(spark, args.data).exam, _warehouse(spark, args), args.salt)
 
@@ -75,8 +93,40 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{governance.erase_candidates(_warehouse(spark, args), requests, args.salt)} rows erased")
 
 
+def _stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    ingest.ingest_files(RawFolder(spark, args.raw_path), args.output_path, args.every).awaitTermination()
+
+
+def _stream_candidates(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = watch_parquet(spark, args.exam_path, EXAM_RAW_DDL)
+    exam.anonymize_arrivals(rows, args.output_path, args.salt, args.every).awaitTermination()
+
+
+def _stream_quality(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = watch_parquet(spark, args.exam_path, EXAM_RAW_DDL)
+    exam.monitor_quality(rows, args.output_path, every=args.every).awaitTermination()
+
+
+def _stream_mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    candidates = watch_parquet(spark, args.exam_path, EXAM_RAW_DDL)
+    schools = watch_parquet(spark, args.census_path, CENSUS_RAW_DDL)
+    exam.maintain_school_mart(candidates, schools, args.output_path, args.every).awaitTermination()
+
+
+def _stream_accesses(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = watch_parquet(spark, args.log_path, ACCESS_LOG_DDL)
+    access.count_accesses(rows, args.output_path, args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = ready_made_queries()[args.name](spark, args.data)
+    _deliver(ready_made_queries()[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(_warehouse(spark, args).sql(args.statement, args.parameters), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output_path:
         _EXPORTS[args.format](result, args.output_path)
     else:
@@ -96,15 +146,34 @@ def _first_line(path: str) -> str:
     return Path(path).read_text(encoding="utf-8").partition("\n")[0]
 
 
+def _catalogue() -> str:
+    """Every ready-made query with the first line of its docstring."""
+    purposes = {name: inspect.getdoc(query).partition("\n")[0] for name, query in ready_made_queries().items()}
+    return "\n".join(["queries:", *(f"  {name:25} {purpose}" for name, purpose in purposes.items())])
+
+
+def _option(name: str, purpose: str, **settings) -> argparse.ArgumentParser:
+    """An option that several commands share. It is required unless it has a default."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(name, help=purpose, required="default" not in settings, **settings)
+    return holder
+
+
 def build_parser() -> argparse.ArgumentParser:
-    data, output, salt, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    data.add_argument("--data", required=True, help="folder with the input tables, each named <table>.parquet")
-    output.add_argument("--output-path", required=True, help="folder to write to")
+    data = _option("--data", "folder with the input tables, each named <table>.parquet")
+    output = _option("--output-path", "folder to write to")
+    exam_rows = _option("--exam-path", "folder of Parquet files with raw exam rows")
+    census_rows = _option("--census-path", "folder of Parquet files with raw census rows")
+    batch = _option("--batch", "name of the batch; one that was merged before is skipped")
+    every = _option("--every", "keep running at this interval, such as '5 minutes', rather than catch up", default=None)
+    export = _option("--output-path", "new folder to export to; default: show the first rows", default=None)
+    export.add_argument("--format", choices=sorted(_EXPORTS), default="parquet")
+    warehouse = _option("--warehouse-path", "folder of the warehouse's tables")
+    warehouse.add_argument("--database", default="boletim", help="name of the warehouse in Spark's catalog")
+    salt = argparse.ArgumentParser(add_help=False)
     secret = salt.add_mutually_exclusive_group(required=True)
     secret.add_argument("--salt-file", dest="salt", type=_first_line, help="file with the salt of the pseudonyms")
     secret.add_argument("--salt", help="the salt itself, which other users of the machine can then see")
-    warehouse.add_argument("--warehouse-path", required=True, help="folder of the warehouse's tables")
-    warehouse.add_argument("--database", default="boletim", help="name of the warehouse in Spark's catalog")
 
     parser = argparse.ArgumentParser(prog="boletim", description="Exam results and school infrastructure on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -128,10 +197,13 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--municipality", help="default: all")
 
     refresh = command("refresh", _refresh, "rebuild the partitions of the mart that got late rows", data, output)
-    refresh.add_argument("--since", required=True, type=_instant, help="ISO date or time, in UTC unless it says otherwise")
+    refresh.add_argument("--since", required=True, type=_instant, help="ISO date or time, by default in UTC")
 
     command("publish", _publish, "publish the years that pass the quality gate", data, output, warehouse, salt)
     command("deliveries", _deliveries, "take landed files from checksum to warehouse", data, output, warehouse, salt)
+    command("merge-census", _merge_census, "update the census rows in force", census_rows, batch, output)
+    command("merge-exam", _merge_exam, "update the current row of each candidate", exam_rows, batch, output, salt)
+    command("load-schools", _load_schools, "load the schools and their results into the warehouse", data, warehouse)
     command("store", _store, "load the pseudonymised candidates into the warehouse", data, warehouse, salt)
     command("erase", _erase, "erase the candidates who asked for it", data, warehouse, salt)
 
@@ -139,10 +211,21 @@ def build_parser() -> argparse.ArgumentParser:
     retain.add_argument("--as-of", required=True, type=int, help="the latest year")
     retain.add_argument("--keep-years", required=True, type=int)
 
-    query = command("query", _query, "show or export a ready-made result", data)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output-path", help="new folder to export to; default: show the first rows")
-    query.add_argument("--format", choices=sorted(_EXPORTS), default="parquet")
+    files = command("stream-files", _stream_files, "stage each raw file once as it lands", output, every)
+    files.add_argument("--raw-path", required=True, help="raw storage, such as <output>/raw of the deliveries command")
+    command("stream-candidates", _stream_candidates, "anonymise arriving exam rows", exam_rows, output, salt, every)
+    command("stream-quality", _stream_quality, "watch the quality of arriving exam rows", exam_rows, output, every)
+    command("stream-mart", _stream_mart, "keep the school mart current", exam_rows, census_rows, output, every)
+    accesses = command("stream-accesses", _stream_accesses, "count report accesses per hour", output, every)
+    accesses.add_argument("--log-path", required=True, help="folder of Parquet files with rows of the access log")
+
+    query = command("query", _query, "show or export a ready-made result", data, export)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the queries below")
+    query.epilog, query.formatter_class = _catalogue(), argparse.RawDescriptionHelpFormatter
+
+    sql = command("sql", _sql, "show or export the result of SQL over the warehouse's tables", warehouse, export)
+    sql.add_argument("statement", help="Spark SQL, in which :name stands for a parameter")
+    sql.add_argument("--parameters", type=json.loads, help='values as a JSON object, such as {"year": 2023}')
     return parser
 
 

@@ -9,13 +9,20 @@ from boletim.layout import YES_SPELLINGS
 
 # A cast alone would also accept "NaN", "1d" and "0x1p3", and throws internally on every bad value.
 _NUMBER = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+$"
+# Nearly all values have this form, which is quicker to match and cannot overflow.
+_PLAIN_NUMBER = r"^[0-9]{1,9}+\.?+[0-9]{0,30}+$"
 _INTEGER = r"^\s*+[+-]?+[0-9]++\s*+$"
 
 
 def finite_number(name: str) -> Column:
     """Decimal text as a double. Surrounding blanks are ignored; a decimal comma, NaN and overflow give null."""
-    number = f"try_cast({quoted(name)} AS double)"
-    return F.expr(f"CASE WHEN {quoted(name)} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END")
+    text, number = quoted(name), f"try_cast({quoted(name)} AS double)"
+    return F.expr(
+        f"""
+        CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {number}
+             WHEN {text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END
+        """
+    )
 
 
 def integer(name: str, width: str = "int") -> Column:
@@ -48,7 +55,8 @@ def split_fields(name: str, separator: Column) -> Column:
 
     def unquoted(text: Column) -> Column:
         inside, trailing = (F.regexp_extract(text, enclosed, group) for group in (1, 2))
-        return F.when(text.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)).otherwise(text)
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)
+        return F.when(text.startswith('"'), plain).otherwise(text)
 
     with_quotes = F.transform(F.regexp_extract_all(F.concat(separator, line), field, 1), unquoted)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))

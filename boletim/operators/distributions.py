@@ -1,20 +1,23 @@
 """Box plots, histograms, percentiles and distinct counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions.features import bucket
 from boletim.functions.moments import total
 from boletim.layout import SCHOOL_KEY, SCORE_RANGE, SUBJECTS
 from boletim.operators.schools import subject_statistics, with_district
-from boletim.operators.skew import running, salted_join
+from boletim.operators.skew import lookup_join, running, salted_join
 from boletim.workspace import stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
+# The most rows of one school that a single task sorts in memory.
+SMALL_GROUP = 100_000
+
 
 def exact_quantiles(
     frequencies: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], chunks: int | None = None
@@ -28,47 +31,90 @@ def exact_quantiles(
     ranked = running(frequencies, keys, ["value"], {"upto": F.col("n")}, chunks=chunks)
     sizes = frequencies.groupBy(*keys).agg(F.sum("n").alias("size"))
 
-    def value_at(position):
+    def value_at(position: Column) -> Column:
         covers = (position >= F.col("upto") - F.col("n")) & (position < F.col("upto"))
         return F.max(F.when(covers, F.col("value")))
 
-    def interpolated(probability: float):
-        position = (F.col("size") - 1) * probability
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
-
     return (
         salted_join(ranked, sizes, keys, "inner", hot_keys_from=frequencies)
         .groupBy(*keys, "size")
-        .agg(*(interpolated(probability).alias(name) for name, probability in quantiles.items()))
+        .agg(*(_quantile(probability, value_at).alias(name) for name, probability in quantiles.items()))
     )
 
 
-def school_boxplot(schools: DataFrame, candidates: DataFrame, subject: str = "mt", reach: float = 1.5) -> DataFrame:
+def _quantile(probability: float, value_at: Callable[[Column], Column]) -> Column:
+    """Linear interpolation in a group of ``size`` sorted values, whose positions count from 0."""
+    position = (F.col("size") - 1) * probability
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * (position - F.floor(position))
+
+
+def school_boxplot(
+    schools: DataFrame, candidates: DataFrame, subject: str = "mt", reach: float = 1.5, small_group: int = SMALL_GROUP
+) -> DataFrame:
     """Exact quartiles, whiskers and outlier count of each school's scores.
 
-    Whiskers end at the last scores within ``reach`` interquartile ranges of the box.
+    Whiskers end at the last scores within ``reach`` interquartile ranges of the box. Schools are
+    first counted, which reads only their keys. Those with up to ``small_group`` candidates take a
+    single shuffle, and the scores of each larger one are ranked by many tasks together.
     """
     keys = list(SCHOOL_KEY)
-    frequencies = stage(
-        candidates.groupBy(*keys, F.col(f"nota_{subject}").alias("value")).agg(F.count("*").alias("n")).dropna()
+    scores = candidates.dropna(subset=keys).select(*keys, F.col(f"nota_{subject}").alias("value"))
+    large = stage(scores.groupBy(*keys).count().where(F.col("count") > small_group).select(*keys))
+    if large.isEmpty():
+        boxes = _small_boxes(scores, keys, reach)
+    else:
+        of_small, of_large = (lookup_join(scores, large, keys, how) for how in ("left_anti", "left_semi"))
+        boxes = _small_boxes(of_small, keys, reach).unionByName(_large_boxes(of_large, keys, reach))
+    return boxes.join(schools.select(*keys), keys, "left_semi").select(
+        "ano", "co_escola", F.col("size").alias("n_scored"), *QUARTILES, "whisker_low", "whisker_high", "n_outliers"
     )
-    boxes = exact_quantiles(frequencies, keys, QUARTILES).join(schools.select(*keys), keys, "left_semi")
 
-    margin = (F.col("q3") - F.col("q1")) * reach
-    inside = F.round("value", 6).between(F.round(F.col("q1") - margin, 6), F.round(F.col("q3") + margin, 6))
+
+def _small_boxes(scores: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    def value_at(position: Column) -> Column:
+        return F.get("values", position.cast("int"))
+
     return (
-        salted_join(frequencies, boxes, keys, "inner")
-        .withColumn("inside", inside)
-        .groupBy("ano", "co_escola", F.col("size").alias("n_scored"), *QUARTILES)
+        scores.groupBy(*keys)
+        .agg(F.count("value").alias("size"), F.sort_array(F.collect_list("value")).alias("values"))
+        .where(F.col("size") > 0)
+        .withColumns({name: _quantile(probability, value_at) for name, probability in QUARTILES.items()})
+        .withColumn("inside", F.filter("values", lambda value: _within_fences(value, reach)))
+        .select(
+            *keys,
+            "size",
+            *QUARTILES,
+            F.array_min("inside").alias("whisker_low"),
+            F.array_max("inside").alias("whisker_high"),
+            (F.col("size") - F.array_size("inside")).alias("n_outliers"),
+        )
+    )
+
+
+def _large_boxes(scores: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    frequencies = stage(scores.groupBy(*keys, "value").agg(F.count("value").alias("n")).where(F.col("n") > 0))
+    quartiles = stage(exact_quantiles(frequencies, keys, QUARTILES))
+    inside = F.col("inside")
+    return (
+        lookup_join(frequencies, quartiles, keys, "inner")
+        .withColumn("inside", _within_fences(F.col("value"), reach))
+        .groupBy(*keys, "size", *QUARTILES)
         .agg(
-            F.min(F.when(F.col("inside"), F.col("value"))).alias("whisker_low"),
-            F.max(F.when(F.col("inside"), F.col("value"))).alias("whisker_high"),
-            total(F.when(~F.col("inside"), F.col("n"))).alias("n_outliers"),
+            F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
+            F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+            total(F.when(~inside, F.col("n"))).alias("n_outliers"),
         )
     )
 
 
+def _within_fences(value: Column, reach: float) -> Column:
+    """Fences and scores are compared to six decimals. Rounding is slow, so it is left for what seems to lie outside."""
+    margin = (F.col("q3") - F.col("q1")) * reach
+    low, high = F.col("q1") - margin, F.col("q3") + margin
+    return value.between(low, high) | F.round(value, 6).between(F.round(low, 6), F.round(high, 6))
+
+
 def school_histogram(
     schools: DataFrame, candidates: DataFrame, subjects: Sequence[str] = SUBJECTS, bins: int = 20
 ) -> DataFrame:
@@ -119,7 +165,7 @@ def approx_volumes(candidates: DataFrame, municipalities: DataFrame, precision:
     """
     counted = {"est_candidates": "nu_inscricao", "est_schools": "co_escola"}
 
-    def sketch(name: str):
+    def sketch(name: str) -> Column:
         # The sketch would skip empty text, which is a value like any other here.
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.functions.moments import total
-from boletim.operators.skew import running, salted_join
+from boletim.operators.skew import ROWS_PER_TASK, hot_keys, running, salted_join
 from boletim.workspace import RowCounter, stage
 
 SUCCESS = "ok"
@@ -36,7 +36,8 @@ def history(log: DataFrame, dataset: str | None = None) -> DataFrame:
         log = log.where(F.col("dataset") == dataset)
     # The struct tells a success of unknown volume from an event that is to be skipped.
     last_success = F.when(_succeeded(), F.struct("rows_written"))
-    numbered = running(_events(log, "etapa", "versao"), ["dataset"], _ORDER, {"seq": F.lit(1)}, {"before": last_success})
+    events = _events(log, "etapa", "versao")
+    numbered = running(events, ["dataset"], _ORDER, totals={"seq": F.lit(1)}, previous={"before": last_success})
     return numbered.select(
         "evento_id",
         "dataset",
@@ -135,13 +136,22 @@ def upstream(log: DataFrame) -> DataFrame:
     )
 
 
-def failure_impact(log: DataFrame, stride: int = 4) -> DataFrame:
+def failure_impact(log: DataFrame, stride: int = 4, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Datasets whose last write failed and everything downstream, with the nearest failure as ``cause``.
 
     A breadth-first search from all failures at once, which keeps one row per dataset. It takes
-    ``stride`` hops in each Spark job and writes the datasets newly reached.
+    ``stride`` hops in each Spark job and writes the datasets newly reached. The readers of a dataset
+    that very many depend on are shared among tasks.
     """
     edges = stage(links(log))
+    is_skewed = not hot_keys(edges, ["origin"], rows_per_task).isEmpty()
+
+    def readers_of(datasets: DataFrame) -> DataFrame:
+        origins = datasets.withColumnRenamed("dataset", "origin")
+        if is_skewed:
+            return salted_join(edges, origins, ["origin"], "inner", rows_per_task=rows_per_task)
+        return edges.join(origins, "origin")
+
     failed = log.groupBy("dataset").agg(_latest("status")["status"].alias("status")).where(~_succeeded())
     frontier, growing = _stage_and_test(
         failed.select("dataset", F.lit(0).alias("hops"), F.col("dataset").alias("cause")), F.lit(True)
@@ -151,8 +161,7 @@ def failure_impact(log: DataFrame, stride: int = 4) -> DataFrame:
         step = frontier.where(F.col("hops") == depth).select("dataset", "cause")
         arrivals = None
         for depth in range(depth + 1, depth + stride + 1):
-            followed = step.withColumnRenamed("dataset", "origin").join(edges, "origin")
-            step = followed.groupBy("dataset").agg(F.min("cause").alias("cause"))
+            step = readers_of(step).groupBy("dataset").agg(F.min("cause").alias("cause"))
             at_depth = step.withColumn("hops", F.lit(depth))
             arrivals = at_depth if arrivals is None else arrivals.unionByName(at_depth)
         nearest = arrivals.groupBy("dataset").agg(F.min(F.struct("hops", "cause")).alias("nearest"))

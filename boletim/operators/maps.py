@@ -11,7 +11,9 @@ from boletim.workspace import stage
 
 def feature(geometry: Column, properties: Sequence[str]) -> Column:
     """A GeoJSON Feature as one line of text, with null properties spelled out."""
-    parts = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), F.struct(*properties).alias("properties"))
+    parts = F.struct(
+        F.lit("Feature").alias("type"), geometry.alias("geometry"), F.struct(*properties).alias("properties")
+    )
     return F.to_json(parts, {"ignoreNullFields": "false"})
 
 

@@ -62,7 +62,12 @@ def expected_scores(candidates: DataFrame, schools: DataFrame, year: int, score:
 
 
 def forecast_schools(
-    schools: DataFrame, candidates: DataFrame, last_year: int, score: str = "nota_mt", decay: float = 0.75, doubt: float = 8.0
+    schools: DataFrame,
+    candidates: DataFrame,
+    last_year: int,
+    score: str = "nota_mt",
+    decay: float = 0.75,
+    doubt: float = 8.0,
 ) -> DataFrame:
     """Each ``last_year`` school's mean, its ``forecast`` for the next year, and the ``actual`` mean if known.
 
@@ -113,10 +118,11 @@ def forecast_schools(
     )
     model = fit(examples, list(features), "next_distance", "reliability") or {"history": 1.0}
 
+    forecast = F.round(F.col("level") + predict(model), 4)
     actual = results.where(F.col("ano") == last_year + 1).select("co_escola", F.col("mean").alias("actual"))
     return (
         examples.where(F.col("ano") == last_year)
-        .select("co_escola", F.col("mean").alias("last_mean"), F.round(F.col("level") + predict(model), 4).alias("forecast"))
+        .select("co_escola", F.col("mean").alias("last_mean"), forecast.alias("forecast"))
         .join(actual, "co_escola", "left")
     )
 

@@ -120,10 +120,11 @@ def insights(table: DataFrame, low: int = LOW_INFRA, fall: float = RISK_FALL, k:
             F.lit(action).alias("action"),
         )
 
+    returns = F.coalesce("priority", F.lit(0.0))
     findings = F.array(
         finding("gap", F.col("gap"), gap_message, "Levar laboratório e conectividade às escolas que não os têm."),
         finding("risk", F.col("risk"), risk_message, "Oferecer formação docente em Matemática a essas escolas."),
-        finding("priority", F.coalesce("priority", F.lit(0.0)), priority_message, "Começar os investimentos por elas."),
+        finding("priority", returns, priority_message, "Começar os investimentos por elas."),
     )
     return figures.join(best, "ano", "left").select("ano", F.inline(findings))
 

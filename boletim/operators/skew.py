@@ -15,6 +15,12 @@ HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 48
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The ``HOT_KEYS`` most frequent keys with their ``count``, as far as it is too much for one task."""
+    counts = rows.groupBy(*keys).count().where(f"count > {rows_per_task}")
+    return counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -23,7 +29,7 @@ def salted_join(
     hot_keys_from: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner or left equi-join in which each frequent key of ``rows`` is shared among several tasks.
+    """An inner, left, semi or anti equi-join in which each frequent key of ``rows`` is shared among several tasks.
 
     The ``HOT_KEYS`` most frequent keys are split as often as their size needs, and only their
     ``lookup`` rows are copied. That bounds the broadcast list, and every other key is joined whole
@@ -34,15 +40,8 @@ def salted_join(
     """
     # Keys are compared as a struct so that a flood of nulls is spread too.
     key = f"struct({', '.join(map(quoted, keys))})"
-    hot = F.broadcast(
-        (rows if hot_keys_from is None else hot_keys_from)
-        .groupBy(*keys)
-        .count()
-        .where(f"count > {rows_per_task}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(HOT_KEYS)
-        .selectExpr(f"{key} AS _hot", f"int(ceil(count / {rows_per_task})) AS _ways")
-    )
+    counted = hot_keys(rows if hot_keys_from is None else hot_keys_from, keys, rows_per_task)
+    hot = F.broadcast(counted.selectExpr(f"{key} AS _hot", f"int(ceil(count / {rows_per_task})) AS _ways"))
 
     def salted(df: DataFrame, salt: str) -> DataFrame:
         return df.join(hot, F.expr(f"{key} = _hot"), "left").withColumn("_salt", F.expr(salt)).drop("_hot", "_ways")

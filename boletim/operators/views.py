@@ -65,9 +65,10 @@ def evaluate_views(views: DataFrame, schools: DataFrame, candidates: DataFrame,
     """
     # A list of years becomes one lookup per year; one that holds only nulls matches nothing.
     years = F.when(_is_unset("anos"), F.expr("array(int(NULL))")).otherwise(_distinct_present("anos"))
+    filters = "struct(ano, lower(rede) AS rede, faixa_etaria, diretoria, co_municipio AS codigo_municipio)"
     asked = views.withColumn("ano", F.explode_outer(years)).select(
         "visao_id",
-        F.expr("struct(ano, lower(rede) AS rede, faixa_etaria, diretoria, co_municipio AS codigo_municipio) AS filters"),
+        F.expr(filters).alias("filters"),
         (_is_unset("anos") | F.isnotnull("ano")).alias("possible"),
         "socio_min",
         "socio_max",

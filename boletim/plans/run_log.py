@@ -56,6 +56,7 @@ class RunLog:
 
     def events(self) -> DataFrame:
         """All runs in the form that :mod:`boletim.operators.lineage` analyses."""
+        metrics = F.struct(F.col("rows_in").alias("linhas_lidas"), F.col("rows_out").alias("linhas_gravadas"))
         return self.table.read().select(
             F.xxhash64("run_id", "dataset", "ano", "step").alias("evento_id"),
             F.xxhash64("run_id").alias("execucao_id"),
@@ -64,7 +65,7 @@ class RunLog:
             F.split("origin", ",").alias("origens"),
             F.col("version").alias("versao"),
             "status",
-            F.struct(F.col("rows_in").alias("linhas_lidas"), F.col("rows_out").alias("linhas_gravadas")).alias("metricas"),
+            metrics.alias("metricas"),
             F.col("message").alias("mensagem"),
             F.col("recorded_at").alias("registrado_em"),
         )

@@ -15,7 +15,9 @@ from boletim.workspace import output_folder, session_salt, stage
 
 log = logging.getLogger(__name__)
 
-_RECENT_MIDDLE_INCOME_STATE_SCHOOLS = Filters(years=(2023, 2024, 2025), network="Estadual", socio_min=0.3, socio_max=0.6)
+# What is searched for and exported unless the caller chooses otherwise.
+DEFAULT_TERMS = ("sao", "ÁGI", "de-0", "3500")
+DEFAULT_EXPORT = Filters(years=(2023, 2024, 2025), network="Estadual", socio_min=0.3, socio_max=0.6)
 
 
 def view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def saved_comparisons(spark: SparkSession, data_dir: str, default_year: int = 20
     return views.compare_views(saved, inputs.school_table, default_year)
 
 
-def search_names(spark: SparkSession, data_dir: str, terms: Sequence[str] = ("sao", "ÁGI", "de-0", "3500")) -> DataFrame:
+def search_names(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """The first twenty schools, municipalities and districts that match each search term."""
     inputs = Inputs(spark, data_dir)
     return search(name_index(inputs.census, inputs.municipalities), terms)
@@ -65,12 +67,12 @@ def school_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.export_school_records(Inputs(spark, data_dir).school_table, output_folder(spark, "school_records"))
 
 
-def exported_schools(spark: SparkSession, data_dir: str, filters: Filters = _RECENT_MIDDLE_INCOME_STATE_SCHOOLS) -> DataFrame:
+def exported_schools(spark: SparkSession, data_dir: str, filters: Filters = DEFAULT_EXPORT) -> DataFrame:
     """Export as CSV the schools that pass the dashboard's filters, and read the file back."""
     return reports.export_schools(Inputs(spark, data_dir).school_table, filters, output_folder(spark, "schools_csv"))
 
 
 def district_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each district's yearly report data with its annexes, and return the summary."""
-    inputs = Inputs(spark, data_dir)
-    return reports.write_report_bundle(inputs.exam, inputs.municipalities, output_folder(spark, "reports"), session_salt(spark))
+    inputs, path = Inputs(spark, data_dir), output_folder(spark, "reports")
+    return reports.write_report_bundle(inputs.exam, inputs.municipalities, path, session_salt(spark))

@@ -90,14 +90,14 @@ def recorded_build(spark: SparkSession, data_dir: str, version: str = "v1") -> D
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published school features of the years that pass the quality gate."""
-    inputs, root = Inputs(spark, data_dir), output_folder(spark, "gated_publish")
-    return publishing.gated_publish(inputs.exam, inputs.census, root, Warehouse.new(spark, "gated"), session_salt(spark))
+    inputs, root, salt = Inputs(spark, data_dir), output_folder(spark, "gated_publish"), session_salt(spark)
+    return publishing.gated_publish(inputs.exam, inputs.census, root, Warehouse.new(spark, "gated"), salt)
 
 
 def candidate_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the anonymised candidate table, and read it back."""
-    inputs, path = Inputs(spark, data_dir), output_folder(spark, "candidate_fact")
-    return publishing.publish_candidates(inputs.exam, inputs.census, inputs.municipalities, path, session_salt(spark)).read()
+    inputs, path, salt = Inputs(spark, data_dir), output_folder(spark, "candidate_fact"), session_salt(spark)
+    return publishing.publish_candidates(inputs.exam, inputs.census, inputs.municipalities, path, salt).read()
 
 
 def stored_exam_partitions(

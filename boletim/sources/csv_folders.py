@@ -34,7 +34,9 @@ class CsvFormat:
         }
 
 
-def read_csv(spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat(), infer_types: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat(), infer_types: bool = False
+) -> DataFrame:
     """A file, folder or glob whose files share one header. Every column is text, and empty fields are null.
 
     Spark binds the columns of further files by position, so a file with another header is an error

@@ -23,9 +23,7 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     """
     with partitioned_writer(df, partition_by) as writer:
         writer.options(**_CSV.options()).csv(path)
-    spark = df.sparkSession
-    reader = spark.read.format("csv").options(**_CSV.options())
-    return read_partitioned(spark, reader, path, df.schema, partition_by)
+    return read_partitioned(df.sparkSession, path, df.schema, partition_by, "csv", **_CSV.options())
 
 
 def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +45,7 @@ def export_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def read_json(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
     """Records of :func:`export_json`. A filter on the partition columns opens only their folders."""
-    return read_partitioned(spark, spark.read.format("json"), path, schema, partition_by)
+    return read_partitioned(spark, path, schema, partition_by, "json")
 
 
 def export_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from boletim import filesystem
 from boletim.layout import PARTITION_COLUMNS
+from boletim.operators.skew import lookup_join
 from boletim.workspace import tuned, unique_name
 
 # Spark files empty text under the null partition, from where it would come back as null.
@@ -41,13 +42,18 @@ def partitioned_writer(df: DataFrame, partition_by: Sequence[str], gather: bool
 
 
 def read_partitioned(
-    spark: SparkSession, reader: DataFrameReader, path: str, schema: StructType, partition_by: Sequence[str]
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    **options: str | bool,
 ) -> DataFrame:
     """What :func:`partitioned_writer` wrote. The schema keeps codes in folder names from turning into numbers."""
     # By default Spark lists every folder in a task of its own.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        stored = reader.schema(schema).load(path)
+        stored = spark.read.load(path, file_format, schema, **options)
     return stored.withColumns(_recode(schema, partition_by, _EMPTY_TEXT, "")).select(*schema.names)
 
 
@@ -89,7 +95,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        return read_partitioned(self.spark, self.spark.read.format("parquet"), self.path, self.schema, self.partition_by)
+        return read_partitioned(self.spark, self.path, self.schema, self.partition_by)
 
     def append(self, df: DataFrame) -> None:
         self._write(df, "append", gather=False)
@@ -118,8 +124,10 @@ class ParquetTable:
         """Like :meth:`merge`, but the changes take the place of all stored rows with their ``keys``."""
 
         def replaced(stored: DataFrame) -> DataFrame:
-            changed = changes.select(F.struct(*keys).alias("_key")).distinct()
-            return stored.join(changed, F.struct(*keys) == F.col("_key"), "left_anti").unionByName(changes)
+            # Keys are compared as a struct, in which null matches null.
+            key = F.struct(*keys).alias("_key")
+            kept = lookup_join(stored.select("*", key), changes.select(key).distinct(), ["_key"], "left_anti")
+            return kept.drop("_key").unionByName(changes)
 
         self._merge_once(batch, changes, replaced)
 
@@ -152,7 +160,9 @@ class ParquetTable:
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path, compression="snappy")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, gather: bool = True) -> ParquetTable:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, gather: bool = True
+) -> ParquetTable:
     """Write ``df`` into its partitions under ``path``, by default per year and municipality."""
     table = ParquetTable.like(df, path, partition_by)
     table.replace_partitions(df, gather)

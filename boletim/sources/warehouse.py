@@ -1,5 +1,6 @@
 """Named tables in Spark's catalog, SQL over them, and named results that stay cached until a table changes."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -10,12 +11,20 @@ from boletim import filesystem
 from boletim.functions import literal, quoted
 from boletim.workspace import output_folder, tuned, unique_name
 
+log = logging.getLogger(__name__)
+
 _REPLACE_OWN_YEARS = "spark.sql.sources.partitionOverwriteMode"
 _LAYOUT = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ano)"
+_YEAR_PREFIX = "ano="
+_DROPPED = "_DROPPED"
 
 
 class Warehouse:
-    """A database of Parquet tables at ``location``, each partitioned by year."""
+    """A database of Parquet tables at ``location``, each partitioned by year.
+
+    A catalog without a metastore forgets its tables with the session, so those that lie at
+    ``location`` are registered again on opening.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
@@ -23,6 +32,8 @@ class Warehouse:
         self.location = filesystem.qualified(spark, location)
         self._results: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(self.location)}")
+        for table in filesystem.children(spark, self.location):
+            self._register(table)
 
     @classmethod
     def new(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -37,7 +48,9 @@ class Warehouse:
         """Declare a table unless it exists."""
         if not self._exists(table):
             columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-            self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({columns}) {_LAYOUT}")
+            folder = self._folder(table)
+            place = f"LOCATION {literal(folder)}" if filesystem.exists(self.spark, folder) else ""
+            self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({columns}) {_LAYOUT} {place}")
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Bulk-load ``rows``: they replace their own years and leave the others. Loading twice changes nothing."""
@@ -51,15 +64,26 @@ class Warehouse:
         self.create_table(table, rows.schema)
         self.load(table, rows)
 
-    def drop_years(self, table: str, years: Iterable[int]) -> None:
-        """Take whole years out of a table. This edits the catalog and reads no rows."""
-        partitions = ", ".join(f"PARTITION (ano = {int(year)})" for year in years)
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {partitions}")
-            self._changed(table)
+    def drop_years(self, table: str, years: Iterable[int]) -> list[str]:
+        """Take whole years out of a table for good. This edits the catalog and reads no rows.
+
+        The catalog removes the files of a table that it created. Of one that it merely found, the
+        folders are marked as dropped and returned, for the owner of the storage to delete.
+        """
+        folders = {year: f"{self._folder(table)}/{_YEAR_PREFIX}{year}" for year in map(int, years)}
+        folders = {year: folder for year, folder in folders.items() if filesystem.exists(self.spark, folder)}
+        if not folders:
+            return []
+        for folder in folders.values():
+            filesystem.touch(self.spark, f"{folder}/{_DROPPED}")
+        self._drop_partitions(table, folders)
+        self._changed(table)
+        left = [folder for folder in folders.values() if filesystem.exists(self.spark, folder)]
+        if left:
+            log.warning("No longer part of %s, but still to be deleted from storage: %s.", table, ", ".join(left))
+        return left
 
     def table(self, table: str) -> DataFrame:
-        self._exists(table)
         return self.spark.table(self.name_of(table))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -89,17 +113,26 @@ class Warehouse:
         for name in self._results:
             self._forget(name)
 
+    def _folder(self, table: str) -> str:
+        return f"{self.location}/{table}"
+
     def _exists(self, table: str) -> bool:
-        """Whether the table exists. A catalog without a metastore forgets it with the session, so look for its files."""
-        name, folder = self.name_of(table), f"{self.location}/{table}"
-        if self.spark.catalog.tableExists(name):
-            return True
-        if not any(entry.startswith("ano=") for entry in filesystem.children(self.spark, folder)):
-            return False
-        columns = self.spark.read.parquet(folder).schema.toDDL()
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) {_LAYOUT} LOCATION {literal(folder)}")
-        self.spark.catalog.recoverPartitions(name)
-        return True
+        return self.spark.catalog.tableExists(self.name_of(table))
+
+    def _register(self, table: str) -> None:
+        """Enter the years that lie in a table's folder into a catalog that does not know the table."""
+        folder = self._folder(table)
+        years = [entry for entry in filesystem.children(self.spark, folder) if entry.startswith(_YEAR_PREFIX)]
+        if not years or self._exists(table):
+            return
+        self.create_table(table, self.spark.read.parquet(folder).schema)
+        self.spark.catalog.recoverPartitions(self.name_of(table))
+        dropped = [entry for entry in years if filesystem.exists(self.spark, f"{folder}/{entry}/{_DROPPED}")]
+        self._drop_partitions(table, [int(entry.removeprefix(_YEAR_PREFIX)) for entry in dropped])
+
+    def _drop_partitions(self, table: str, years: Iterable[int]) -> None:
+        if partitions := ", ".join(f"PARTITION (ano = {year})" for year in years):
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {partitions}")
 
     def _view(self, name: str) -> str:
         return quoted(f"{self.database}_{name}")

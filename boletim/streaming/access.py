@@ -11,8 +11,12 @@ from boletim.sources.tables import ParquetTable
 from boletim.streaming.runner import BATCH, append_unseen, start
 
 _COUNTS = ("n_accesses", "n_exports", "n_anonymous")
-_ACCESSES_DDL = f"acesso_id bigint, usuario_id bigint, relatorio string, acao string, acessado_em timestamp, {BATCH} bigint"
-_HOURS_DDL = "hour_start timestamp, relatorio string, n_accesses bigint, n_exports bigint, n_anonymous bigint, month date"
+_ACCESSES_DDL = f"""
+    acesso_id bigint, usuario_id bigint, relatorio string, acao string, acessado_em timestamp, {BATCH} bigint
+"""
+_HOURS_DDL = """
+    hour_start timestamp, relatorio string, n_accesses bigint, n_exports bigint, n_anonymous bigint, month date
+"""
 
 
 def _hours(spark: SparkSession, root: str) -> ParquetTable:

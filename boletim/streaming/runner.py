@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boletim.sources.tables import ParquetTable
-from boletim.workspace import stage, tuned
+from boletim.workspace import scratch_scope, stage, tuned
 
 # The partition column that holds the number of the micro-batch which wrote a row.
 BATCH = "lote"
@@ -26,9 +26,14 @@ def start(
     spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            on_batch(batch, batch_id)
+
     # A stream's number of state partitions is fixed at its first start and never adapted.
     with tuned(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        return writer.foreachBatch(on_batch).start()
+        return writer.foreachBatch(run_batch).start()
 
 
 def append_batch(table: ParquetTable, rows: DataFrame, batch_id: int) -> None:

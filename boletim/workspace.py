@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +24,7 @@ SALT_SETTING = "spark.boletim.secret.salt"
 TRIAL_SALT = "sal-teste"
 
 _scratch_roots: dict[str, str] = {}
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def unique_name(label: str) -> str:
@@ -47,13 +49,32 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path for intermediate data, which is removed when the application ends."""
+    """A new path for intermediate data, which is removed when its :func:`scratch_scope` or the application ends."""
+    return f"{_scratch_scope.get() or _scratch_root(spark)}/{unique_name(label)}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
     root = shared_root(spark)
     if root not in _scratch_roots:
         folder = OwnedFolder(spark, f"{root}/boletim/{unique_name('scratch')}")
         folder.remove_on_exit()
         _scratch_roots[root] = folder.path
-    return f"{_scratch_roots[root]}/{unique_name(label)}"
+    return _scratch_roots[root]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block stages as soon as it ends, so that an application that runs for months piles nothing up.
+
+    DataFrames that read the staged data must not be used after the block.
+    """
+    folder = OwnedFolder(spark, scratch_folder(spark, "scope"))
+    outer = _scratch_scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(outer)
+        folder.remove()
 
 
 def stage(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -7,9 +7,15 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session, deliberately not in UTC, that writes only below pytest's own folder."""
+    """A local session, deliberately not in UTC, that writes only below pytest's own folder.
+
+    The tables are so small that the JVM's optimising compiler would never earn back its time.
+    """
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boletim.operators.distributions import exact_quantiles
+from boletim.operators.distributions import exact_quantiles, school_boxplot
+from boletim.operators.lineage import failure_impact
 from boletim.operators.skew import lookup_join, running, salted_join, top_rows
-from boletim.queries import indicators, marts
+from boletim.queries import governance, indicators, marts
+from boletim.queries.sql import statement_for
+from boletim.sources.inputs import Inputs
 from boletim.sources.tables import write_table
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, duckdb_over, frame, tuples
 
 ROWS = 6_000
 
@@ -37,6 +40,12 @@ def largest_task(df, key: str) -> int:
     return df.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.expr(key)).alias("n")).agg(F.max("n")).first()[0]
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_salted_filter_equals_a_plain_one(spark, shuffled, skewed, how):
+    lookup = frame(spark, "key bigint", [(0,), (0,), (None,), (4,), (-1,)])
+    assert tuples(salted_join(skewed, lookup, ["key"], how, rows_per_task=100)) == tuples(skewed.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, shuffled, skewed, how):
     lookup = frame(spark, "key bigint, label string", [(0, "hot"), (0, "twice"), (None, "never"), (4, "cold"), (-1, "unused")])
@@ -84,6 +93,19 @@ def test_quantiles_are_exact_when_a_group_spans_many_tasks(spark):
     assert_same_rows(found, expected)
 
 
+def test_box_plots_are_the_same_when_schools_are_too_large_for_one_task(spark, awkward):
+    inputs = Inputs(spark, awkward)
+    expected = duckdb_over(awkward).sql(statement_for(indicators.school_boxplot)).to_arrow_table()
+    sizes = expected["n_scored"].to_pylist()
+    assert min(sizes) < 4 < max(sizes)
+    assert_same_rows(school_boxplot(inputs.schools, inputs.candidates, small_group=4), expected)
+
+
+def test_a_failure_reaches_the_same_datasets_when_origins_are_split(spark, awkward):
+    expected = duckdb_over(awkward).sql(statement_for(governance.failure_impact)).to_arrow_table()
+    assert_same_rows(failure_impact(Inputs(spark, awkward).table("lineage_log"), stride=2, rows_per_task=1), expected)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     df = spark.range(0, 30_000, 1, 16).selectExpr("2023 AS ano", "if(id % 3 = 0, 'hot', string(id % 20)) AS codigo_municipio", "md5(string(id)) AS x")

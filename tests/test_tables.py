@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from boletim import workspace
+from boletim import filesystem, workspace
 from boletim.filesystem import OwnedFolder
 from boletim.sources.exports import export_csv, export_json
 from boletim.sources.tables import ParquetTable, write_table
@@ -123,6 +123,29 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, tmp_path
     assert tuples(reopened.table("t"), "ano") == [(2023,), (2024,)]
 
 
+def test_a_dropped_year_stays_out_of_a_table_from_an_earlier_run(spark, tmp_path):
+    def reopened() -> Warehouse:
+        return Warehouse(spark, workspace.unique_name("run"), str(tmp_path / "dw"))
+
+    reopened().publish("t", frame(spark, COUNTS_DDL, [(2023, "a", 1), (2024, "a", 1)]))
+    (left,) = reopened().drop_years("t", [1999, 2023])
+    assert left.endswith("/dw/t/ano=2023")
+    assert tuples(reopened().sql("SELECT ano FROM t")) == [(2024,)]
+
+    reopened().load("t", frame(spark, COUNTS_DDL, [(2023, "b", 2)]))
+    assert tuples(reopened().table("t"), "ano", "key") == [(2023, "b"), (2024, "a")]
+
+
+def test_a_table_that_was_emptied_can_be_filled_by_a_later_run(spark, tmp_path):
+    rows = frame(spark, COUNTS_DDL, [(2023, "a", 1)])
+    first = Warehouse(spark, workspace.unique_name("one"), str(tmp_path / "dw"))
+    first.publish("t", rows)
+    assert first.drop_years("t", [2023]) == []
+    later = Warehouse(spark, workspace.unique_name("two"), str(tmp_path / "dw"))
+    later.publish("t", rows)
+    assert tuples(later.table("t"), "ano") == [(2023,)]
+
+
 def test_a_named_result_is_computed_once_and_never_stale(spark):
     warehouse = Warehouse.new(spark, "test")
     warehouse.publish("t", frame(spark, COUNTS_DDL, [(2023, "a", 1)]))
@@ -141,6 +164,15 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_what_it_staged_and_nothing_else(spark):
+    outside = workspace.stage(spark.range(3))
+    with workspace.scratch_scope(spark):
+        (file, *_) = workspace.stage(spark.range(3)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
