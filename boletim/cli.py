@@ -8,13 +8,16 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boletim.functions.features import age_bands
 from boletim.layout import ACCESS_LOG_DDL, CENSUS_RAW_DDL, EXAM_RAW_DDL
-from boletim.plans import deliveries, governance, merges, publishing, school_mart
+from boletim.operators.views import Filters
+from boletim.plans import deliveries, governance, merges, panels, publishing, school_mart
 from boletim.queries import checks, dashboard, indicators, marts, predictions
 from boletim.queries import governance as governance_queries
 from boletim.sources.csv_folders import CsvFormat
@@ -118,6 +121,12 @@ def _stream_accesses(spark: SparkSession, args: argparse.Namespace) -> None:
     access.count_accesses(rows, args.output_path, args.every).awaitTermination()
 
 
+def _panels(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = Inputs(spark, args.data)
+    filters = Filters(**{field.name: getattr(args, field.name) for field in fields(Filters)})
+    panels.export_panels(inputs.schools, inputs.candidates, inputs.municipalities, filters, args.output_path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(ready_made_queries()[args.name](spark, args.data), args)
 
@@ -219,6 +228,16 @@ def build_parser() -> argparse.ArgumentParser:
     accesses = command("stream-accesses", _stream_accesses, "count report accesses per hour", output, every)
     accesses.add_argument("--log-path", required=True, help="folder of Parquet files with rows of the access log")
 
+    view = command("panels", _panels, "export every panel of the dashboard for one state of its filters", data, output)
+    view.add_argument("--years", type=int, nargs="+", default=())
+    view.add_argument("--schools", nargs="+", default=(), help="school codes")
+    view.add_argument("--network", help="Estadual, Municipal or Privada, in any case")
+    view.add_argument("--district")
+    view.add_argument("--municipality", help="municipality code, compared as text")
+    view.add_argument("--age-band", choices=age_bands())
+    view.add_argument("--socio-min", type=float, help="lowest socio-economic index of a school, from 0 to 1")
+    view.add_argument("--socio-max", type=float, help="highest socio-economic index of a school, from 0 to 1")
+
     query = command("query", _query, "show or export a ready-made result", data, export)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the queries below")
     query.epilog, query.formatter_class = _catalogue(), argparse.RawDescriptionHelpFormatter

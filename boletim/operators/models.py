@@ -34,7 +34,7 @@ def expected_scores(candidates: DataFrame, schools: DataFrame, year: int, score:
     """The candidates of ``year`` with the score ``predicted`` from their background and their school's facilities.
 
     A linear model is learned from the years before. It leaves out a school's own past results on
-    purpose: it is the baseline against which those are judged. All features are discrete, so the
+    purpose: it is the baseline against which those are measured. All features are discrete, so the
     training rows collapse to a fixed number of cells. The exam's difficulty is taken to be that of
     the last year seen.
     """

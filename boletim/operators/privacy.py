@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions.hashing import pseudonym
@@ -52,6 +52,21 @@ def sample_candidates(people: DataFrame, by: Sequence[str], size: int) -> DataFr
     return chosen.select(*by, "pos", "aluno_anon_id", "n_rows", *means_of_sums(prefix="nota"))
 
 
+def draw_sample(anonymised: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """:func:`sample_candidates` straight from anonymised rows, without shuffling those that have no chance.
+
+    A pseudonym among a group's lowest is also among its lowest in every input partition where it
+    occurs, so each task passes on only the rows of its own ``size`` lowest.
+    """
+    within_task = Window.partitionBy(*by, "_task").orderBy(F.asc_nulls_last("aluno_anon_id"))
+    shortlist = (
+        anonymised.withColumn("_task", F.spark_partition_id())
+        .withColumn("_rank", F.dense_rank().over(within_task))
+        .where(F.col("_rank") <= size)
+    )
+    return sample_candidates(per_candidate(shortlist, by), by, size)
+
+
 def named_for_erasure(requests: DataFrame, salt: str) -> DataFrame:
     """The distinct pseudonyms of the people behind erasure requests, whose numbers were typed by hand."""
     return requests.select(pseudonym(F.trim("nu_inscricao"), salt).alias("aluno_anon_id")).dropna().distinct()

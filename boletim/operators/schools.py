@@ -64,10 +64,16 @@ def with_results(schools: DataFrame, candidates: DataFrame, *measures: Column, h
     return schools.join(candidates.groupBy(*SCHOOL_KEY).agg(*measures), list(SCHOOL_KEY), how)
 
 
-def school_table(schools: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every school with its subject means, ``count_inscritos``, ``nota_media`` and ``socio_index``."""
+def school_table(schools: DataFrame, candidates: DataFrame, *measures: Column) -> DataFrame:
+    """Every school with its subject means, ``count_inscritos``, ``nota_media``, ``socio_index`` and ``measures``."""
     averaged = [F.expr(f"avg({name}) AS {name}") for name in ("nota_media", "socio_index")]
-    return with_results(schools, candidates, *score_measures(), *averaged)
+    return with_results(schools, candidates, *score_measures(), *averaged, *measures)
+
+
+def school_means(table: DataFrame, keep: Sequence[str], subjects: Sequence[str] = SUBJECTS) -> DataFrame:
+    """A school table in long form: the columns in ``keep``, a ``subject`` and the school's ``mean`` in it."""
+    means = [F.col("nota_media" if subject == "media" else f"avg_{subject}").alias(subject) for subject in subjects]
+    return table.unpivot(list(dict.fromkeys(keep)), means, "subject", "mean")
 
 
 def subject_statistics(

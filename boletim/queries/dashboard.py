@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boletim.operators import maps, views
 from boletim.operators.search import name_index, search
 from boletim.operators.views import Filters
-from boletim.plans import reports
+from boletim.plans import panels, reports
 from boletim.sources.exports import export_csv, export_layers
 from boletim.sources.inputs import Inputs
 from boletim.workspace import output_folder, session_salt, stage
@@ -72,6 +74,14 @@ def exported_schools(spark: SparkSession, data_dir: str, filters: Filters = DEFA
     return reports.export_schools(Inputs(spark, data_dir).school_table, filters, output_folder(spark, "schools_csv"))
 
 
+def exported_panels(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """Export every panel of the dashboard as JSON Lines, and return the rows written per panel and year."""
+    inputs, path = Inputs(spark, data_dir), output_folder(spark, "panels")
+    written = panels.export_panels(inputs.schools, inputs.candidates, inputs.municipalities, filters, path)
+    labelled = (rows.select(F.lit(name).alias("panel"), "ano") for name, rows in written.items())
+    return reduce(DataFrame.unionByName, labelled).groupBy("panel", "ano").agg(F.count("*").alias("n_rows"))
+
+
 def district_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each district's yearly report data with its annexes, and return the summary."""
     inputs, path = Inputs(spark, data_dir), output_folder(spark, "reports")

@@ -20,8 +20,7 @@ def anonymized_exam(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anonymized_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """A repeatable sample of candidates from each municipality and year."""
-    people = privacy.per_candidate(anonymized_exam(spark, data_dir), PARTITION_COLUMNS)
-    return privacy.sample_candidates(people, PARTITION_COLUMNS, size)
+    return privacy.draw_sample(anonymized_exam(spark, data_dir), PARTITION_COLUMNS, size)
 
 
 def releasable_means(spark: SparkSession, data_dir: str) -> DataFrame:

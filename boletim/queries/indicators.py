@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boletim.operators import distributions, kpis, priorities, regression, rollups, trends
+from boletim.operators.schools import school_table, with_district
 from boletim.sources.exports import export_csv
 from boletim.sources.inputs import Inputs
 from boletim.workspace import output_folder
@@ -15,8 +16,7 @@ def subject_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def between_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much mean results vary between schools, per year and subject."""
-    inputs = Inputs(spark, data_dir)
-    return kpis.between_schools(inputs.schools, inputs.candidates)
+    return kpis.between_schools(Inputs(spark, data_dir).school_table)
 
 
 def within_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +46,18 @@ def socio_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline cards of every district and year."""
     inputs = Inputs(spark, data_dir)
-    return kpis.headline_cards(inputs.schools, inputs.candidates, inputs.municipalities)
+    table = school_table(inputs.schools, inputs.candidates, *kpis.card_measures())
+    return kpis.headline_cards(with_district(table, inputs.municipalities), by=["diretoria"])
 
 
 def low_infra_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far schools with little infrastructure trail the rest, per year and subject."""
-    inputs = Inputs(spark, data_dir)
-    return kpis.low_infra_gap(inputs.schools, inputs.candidates)
+    return kpis.low_infra_gap(Inputs(spark, data_dir).school_table)
 
 
 def infra_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of correlations between infrastructure and results, per year."""
-    inputs = Inputs(spark, data_dir)
-    return kpis.infra_correlation(inputs.schools, inputs.candidates)
+    return kpis.infra_correlation(Inputs(spark, data_dir).school_table)
 
 
 def municipality_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,15 +65,29 @@ def write_awkward_tables(folder: Path) -> None:
         "saved_views": (VIEWS_DDL, _views(dice)),
         "dashboard_users": (
             "usuario_id bigint, apelido string, papeis array<string>",
-            [(n, f"user{n}", roles) for n, roles in enumerate([None, [], [None], ["a", "a", None], ["A"], ["a", "b/c"]])],
+            [
+                (n, f"user{n}", roles)
+                for n, roles in enumerate([None, [], [None], ["a", "a", None], ["A"], ["a", "b/c"]])
+            ],
         ),
         "role_grants": (
             "papel string, diretoria string",
-            [("a", "DE-01"), ("a", "DE-01"), ("b/c", "DE-02"), ("b/c", "DE-01"), ("", "DE-02"), ("A", None), ("A", "de-01")],
+            [
+                ("a", "DE-01"),
+                ("a", "DE-01"),
+                ("b/c", "DE-02"),
+                ("b/c", "DE-01"),
+                ("", "DE-02"),
+                ("A", None),
+                ("A", "de-01"),
+            ],
         ),
         "erasure_requests": (
             "pedido_id bigint, nu_inscricao string, pedido_em timestamp",
-            [(n, number, utc(2026, 1, 1)) for n, number in enumerate(["5", " 5 ", "8  ", "\t9", None, "nobody", "", "1"])],
+            [
+                (n, number, utc(2026, 1, 1))
+                for n, number in enumerate(["5", " 5 ", "8  ", "\t9", None, "nobody", "", "1"])
+            ],
         ),
     }
     for name, (ddl, rows) in tables.items():
@@ -137,7 +151,9 @@ def _exam(dice: random.Random, census: list[dict]) -> list[dict]:
             }
         )
     copies = dice.sample(rows, 8) + [next(row for row in rows if row["ano"] == 2024)] * 30
-    revisions = [{**row, "nu_nota_mt": score(), "recebido_em": _arrival(dice, row["ano"])} for row in dice.sample(rows, 10)]
+    revisions = [
+        {**row, "nu_nota_mt": score(), "recebido_em": _arrival(dice, row["ano"])} for row in dice.sample(rows, 10)
+    ]
     rows += copies + revisions + [{**rows[1], "co_escola": None}, {**rows[1], "co_municipio_prova": "É"}]
     dice.shuffle(rows)
     return rows
@@ -202,7 +218,9 @@ def _views(dice: random.Random) -> list[tuple]:
             seldom("<=17", "18-19", "20-24", ">=25", "17"),
             seldom(0.0, 0.25, 0.5, 0.9),
             seldom(0.25, 0.5, 1.0),
-            dice.choice([None, [], *(dice.choices([*SCHOOLS[:4], *SCHOOLS[-5:], None, "unknown"], k=k) for k in range(1, 7))]),
+            dice.choice(
+                [None, [], *(dice.choices([*SCHOOLS[:4], *SCHOOLS[-5:], None, "unknown"], k=k) for k in range(1, 7))]
+            ),
             utc(2026, 1, 1),
         )
         for number in range(150)
@@ -218,14 +236,20 @@ def archive(*members: tuple[str, bytes], method: int = zipfile.ZIP_DEFLATED) ->
 
 
 def awkward_files() -> list[dict]:
-    exam = b"NU_INSCRICAO,CO_MUNICIPIO_PROVA,CO_ESCOLA,NU_NOTA_MT,NU_IDADE\n001,01,E1,500,17\n002,01,E1, 6e2 ,18\n003,01,,NaN,\n"
+    exam = (
+        b"NU_INSCRICAO,CO_MUNICIPIO_PROVA,CO_ESCOLA,NU_NOTA_MT,NU_IDADE\n"
+        b"001,01,E1,500,17\n002,01,E1, 6e2 ,18\n003,01,,NaN,\n"
+    )
     census = b"CO_ENTIDADE,CO_MUNICIPIO,INTERNET\nE1,01,SIM\nE2,01,Sim\n"
     messy = (
         b'\xef\xbb\xbf"CO_MUNICIPIO",CO_MUNICIPIO_INSCRICAO,NU_NOTA_MT,NU_NOTA_MT,,big,co_escola,CO_ESCOLA\r\n'
         b'9,01,"512,3",1,x,3000000000,x,"E ""1"", a"\r\n\r\n9,01\r\n9,,7\r\n9,"",7\n,,,\n'
         b"9,01,0400,2,x,99999999999999999999,x,E1,surplus\n9,01,1e3,3,x,1,x,E\xff\rx\n9,01,5,4,x,1,x,E1"
     )
-    latin = "CO_ESCOLA;COD_MUNICIPIO;NO_ESCOLA;BIBLIOTECA;Código Município;codigo_municipio;(º)\nE1;01;São, José;S\n;01;x;1\n;01;y\nE3;;z\n"
+    latin = (
+        "CO_ESCOLA;COD_MUNICIPIO;NO_ESCOLA;BIBLIOTECA;Código Município;codigo_municipio;(º)\n"
+        "E1;01;São, José;S\n;01;x;1\n;01;y\nE3;;z\n"
+    )
     no_school = b"CO_MUNICIPIO,NU_NOTA_MT,TP_SEXO\n01,100,M\n01,,F\n02,300,\n"
     stored = archive(("a.csv", exam), ("b.csv", exam), method=zipfile.ZIP_STORED)
     deliveries = [

@@ -191,7 +191,10 @@ def outcomes(files: list[dict], manifest: list[dict]) -> list[dict]:
         found = all_csvs(own)
         counts = [sum(len(c.lines) for c in found if c.is_exam == exam) for exam in (True, False)]
         schools = Counter(c.value(line, c.school) for c in found if not c.is_exam for line in c.lines)
-        if not all(f["conteudo"] is not None and (f["caminho"], hashlib.sha256(f["conteudo"]).hexdigest()) in listed for f in own):
+        if not all(
+            f["conteudo"] is not None and (f["caminho"], hashlib.sha256(f["conteudo"]).hexdigest()) in listed
+            for f in own
+        ):
             status, counts = "checksum", [None, None]
         elif any(csvs_of(file) is None for file in own) or not all(c.usable for c in found):
             status, counts = "layout", [None, None]
@@ -199,7 +202,14 @@ def outcomes(files: list[dict], manifest: list[dict]) -> list[dict]:
             status = "quality"
         else:
             status = "published"
-        rows.append(dict(zip(("remessa_id", "status", "n_files", "exam_rows", "census_rows"), (delivery, status, len(own), *counts))))
+        rows.append(
+            dict(
+                zip(
+                    ("remessa_id", "status", "n_files", "exam_rows", "census_rows"),
+                    (delivery, status, len(own), *counts),
+                )
+            )
+        )
     return rows
 
 
@@ -211,9 +221,13 @@ def inferred_types(files: list[dict]) -> list[dict]:
     tests = {"int": whole, "bigint": lambda text: whole(text, 64), "double": number}
     rows = []
     for (path, name), texts in values.items():
-        kind = next((kind for kind, fits in tests.items() if texts and all(fits(t) is not None for t in texts)), "string")
+        kind = next(
+            (kind for kind, fits in tests.items() if texts and all(fits(t) is not None for t in texts)), "string"
+        )
         zeros = kind != "string" and any(re.match("0[0-9]", text.strip()) for text in texts)
-        rows.append({"caminho": path, "column_name": name, "inferred_type": kind, "n_values": len(texts), "loses_zeros": zeros})
+        rows.append(
+            {"caminho": path, "column_name": name, "inferred_type": kind, "n_values": len(texts), "loses_zeros": zeros}
+        )
     return rows
 
 

@@ -39,7 +39,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(folder) / f"{table}.parquet"
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -76,7 +77,8 @@ def assert_same_rows(actual, expected) -> None:
     left, right = (sorted(records(side), key=_sort_key) for side in (actual, expected))
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
     for got, wanted in zip(left, right):
-        assert got.keys() == wanted.keys() and all(_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
+        assert got.keys() == wanted.keys(), f"{got} != {wanted}"
+        assert all(_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
 def _sort_key(row: dict) -> tuple:

@@ -18,7 +18,9 @@ SALT = ["--salt", "made-up-salt"]
 @pytest.fixture
 def data(spark, tmp_path):
     common = {"co_escola": "E1", "recebido_em": utc(2026, 1, 1)}
-    people = [("person-1", 2019, "400"), ("person-1", 2024, "500"), ("person-2", 2024, "700"), ("person-3", 2025, "300")]
+    people = [
+        ("person-1", 2019, "400"), ("person-1", 2024, "500"), ("person-2", 2024, "700"), ("person-3", 2025, "300")
+    ]
     exam = [
         {**common, "co_municipio_prova": "01", "nu_inscricao": number, "ano": year, "nu_nota_mt": maths}
         for number, year, maths in people
@@ -76,4 +78,6 @@ def test_the_help_says_what_each_query_is_for(capsys):
     with pytest.raises(SystemExit):
         run("query", "--help")
     shown = capsys.readouterr().out
-    assert all(name in shown and query.__doc__.partition("\n")[0] in shown for name, query in ready_made_queries().items())
+    assert all(
+        name in shown and query.__doc__.partition("\n")[0] in shown for name, query in ready_made_queries().items()
+    )

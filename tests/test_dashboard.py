@@ -47,7 +47,9 @@ def test_every_municipality_has_a_feature_in_every_year(spark, tables, tmp_path)
             own = [row["nota_media"] for row in candidates if (row["ano"], row["codigo_municipio"]) == (year, code)]
             described = {"ano": year, "codigo_municipio": code, "nome": shape["no_municipio"]}
             valid = parsed_object(shape["geometria"]) is not None
-            expected.append({**described, "n_candidates": len(own), "nota_media": plain_files.mean(own), "has_geometry": valid})
+            expected.append(
+                {**described, "n_candidates": len(own), "nota_media": plain_files.mean(own), "has_geometry": valid}
+            )
 
     features = dashboard.municipality_layer(spark, tables)
     assert_same_rows(features.drop("feature"), expected)
@@ -59,7 +61,11 @@ def test_every_municipality_has_a_feature_in_every_year(spark, tables, tmp_path)
         }
 
     export_layers(features, str(tmp_path / "layers"))
-    lines = [line for path in (tmp_path / "layers" / "ano=2023").glob("part-*") for line in path.read_text("utf-8").splitlines()]
+    lines = [
+        line
+        for path in (tmp_path / "layers" / "ano=2023").glob("part-*")
+        for line in path.read_text("utf-8").splitlines()
+    ]
     assert sorted(json.loads(line)["properties"]["codigo_municipio"] for line in lines) == sorted(shapes)
 
 
@@ -68,7 +74,9 @@ def test_schools_with_valid_coordinates_become_points(spark, tables):
     for row in records(Inputs(spark, tables).school_table):
         latitude, longitude = plain_files.number(row["nu_latitude"]), plain_files.number(row["nu_longitude"])
         if latitude is not None and longitude is not None and abs(latitude) <= 90 and abs(longitude) <= 180:
-            expected.append({"latitude": latitude, "longitude": longitude, **{name: row[name] for name in ("ano", *tooltip)}})
+            expected.append(
+                {"latitude": latitude, "longitude": longitude, **{name: row[name] for name in ("ano", *tooltip)}}
+            )
 
     points = dashboard.school_layer(spark, tables)
     assert_same_rows(points.drop("feature"), expected)
@@ -86,9 +94,18 @@ def test_findings_carry_the_right_figures(spark, tables):
         years[row["ano"]][row["co_escola"]] = row
     for year, schools in years.items():
         means, before = [row["avg_mt"] for row in schools.values()], years.get(year - 1, {})
-        low, other = ([row["avg_mt"] for row in schools.values() if (row["infra_index"] <= 1) == side] for side in (True, False))
-        falls = [before[code]["avg_mt"] - row["avg_mt"] for code, row in schools.items() if code in before and row["infra_index"] <= 1]
-        returns = [(fmean(means) - row["avg_mt"]) * row["count_inscritos"] * (3 - row["infra_index"]) for row in schools.values()]
+        low, other = (
+            [row["avg_mt"] for row in schools.values() if (row["infra_index"] <= 1) == side] for side in (True, False)
+        )
+        falls = [
+            before[code]["avg_mt"] - row["avg_mt"]
+            for code, row in schools.items()
+            if code in before and row["infra_index"] <= 1
+        ]
+        returns = [
+            (fmean(means) - row["avg_mt"]) * row["count_inscritos"] * (3 - row["infra_index"])
+            for row in schools.values()
+        ]
         figures = {
             "gap": fmean(low) - fmean(other) if low and other else None,
             "risk": float(sum(fall >= 0.8 * stdev(means) for fall in falls)),
@@ -102,18 +119,31 @@ def test_findings_carry_the_right_figures(spark, tables):
 
 
 def test_undefined_statistics_are_null_rather_than_noise(spark):
-    schools, candidates = world(spark, (2023, "A", "1", [500.1] * 7), (2023, "B", "1", [500.1] * 3), (2023, "C", "0", [400.7] * 3), (2024, "A", "1", [1, 2]))
+    schools, candidates = world(
+        spark,
+        (2023, "A", "1", [500.1] * 7),
+        (2023, "B", "1", [500.1] * 3),
+        (2023, "C", "0", [400.7] * 3),
+        (2024, "A", "1", [1, 2]),
+    )
     gaps = kpis.flag_gap(schools, candidates, subjects=["mt"])
     assert tuples(gaps, "ano", "n_with", "n_without", "effect_size") == [(2023, 10, 3, None), (2024, 2, 0, None)]
 
-    correlations = kpis.infra_correlation(schools, candidates, ["has_lab", "has_library"], ["mt"])
+    table = school_table(schools, candidates)
+    correlations = kpis.infra_correlation(table, ["has_lab", "has_library"], ["mt"])
     assert tuples(correlations.where("r IS NOT NULL"), "ano", "factor", "r") == [(2023, "has_lab", pytest.approx(1))]
-    assert set(tuples(regression.socio_trend(school_table(schools, candidates)), "slope", "r2", "residual")) == {(None, None, None)}
+    trend = regression.socio_trend(table)
+    assert set(tuples(trend, "slope", "r2", "residual")) == {(None, None, None)}
 
 
 def test_a_missing_year_is_never_bridged(spark):
-    table = school_table(*world(spark, (2021, "A", "0", [500]), (2023, "A", "0", [400]), (2024, "A", "1", [450]), (2024, "B", "1", [])))
-    assert tuples(trends.school_history(table, "A"), "ano", "delta_mt", "delta_infra") == [(2021, None, None), (2023, None, None), (2024, 50.0, 1)]
+    table = school_table(
+        *world(spark, (2021, "A", "0", [500]), (2023, "A", "0", [400]), (2024, "A", "1", [450]), (2024, "B", "1", []))
+    )
+    history = trends.school_history(table, "A")
+    assert tuples(history, "ano", "delta_mt", "delta_infra") == [
+        (2021, None, None), (2023, None, None), (2024, 50.0, 1)
+    ]
     assert tuples(trends.school_history(table, until=2023), "ano") == [(2021,), (2023,)]
 
 
@@ -124,9 +154,13 @@ def test_ties_go_to_the_smaller_code_on_both_sides(spark):
 
 def test_one_request_filters_and_compares(spark, awkward):
     inputs = Inputs(spark, awkward)
-    chosen = Filters(years=[2023, 2024], municipality="3524902", age_band="<=17", socio_min=0.5).apply(inputs.candidates)
+    filters = Filters(years=[2023, 2024], municipality="3524902", age_band="<=17", socio_min=0.5)
+    chosen = filters.apply(inputs.candidates)
     assert chosen.count() == sum(
-        row["ano"] in (2023, 2024) and row["codigo_municipio"] == "3524902" and row["faixa_etaria"] == "<=17" and (row["socio_index"] or 0) >= 0.5
+        row["ano"] in (2023, 2024)
+        and row["codigo_municipio"] == "3524902"
+        and row["faixa_etaria"] == "<=17"
+        and (row["socio_index"] or 0) >= 0.5
         for row in records(inputs.candidates)
     )
 
@@ -138,5 +172,9 @@ def test_one_request_filters_and_compares(spark, awkward):
 
     selected = frame(spark, "co_escola string", [("B",), ("B",), (None,)])
     assert tuples(views.restrict_to_schools(table, selected), "co_escola") == [("B",)]
-    saved = frame(spark, "visao_id int, escolas array<string>", [(1, ["A", "B", "C", "D"]), (2, ["A", "A", None, "B", "C"]), (3, None)])
+    saved = frame(
+        spark,
+        "visao_id int, escolas array<string>",
+        [(1, ["A", "B", "C", "D"]), (2, ["A", "A", None, "B", "C"]), (3, None)],
+    )
     assert tuples(views.oversized_comparisons(saved), "visao_id") == [(1,)]

@@ -75,7 +75,8 @@ def test_fingerprints_tell_apart_shifted_nulls_and_microseconds(spark):
 def test_bands_and_buckets_at_their_edges(spark):
     bands = evaluate(spark, age_band("x"), [-1, 17, 18, 19, 20, 24, 25, None], "int")
     assert bands == ["<=17", "<=17", "18-19", "18-19", "20-24", "20-24", ">=25", None]
-    assert evaluate(spark, socio_bucket("x"), [0, 0.19, 0.2, 0.6, 1, 1.1, None], "double") == [1, 1, 2, 4, 5, None, None]
+    indexes = [0, 0.19, 0.2, 0.6, 1, 1.1, None]
+    assert evaluate(spark, socio_bucket("x"), indexes, "double") == [1, 1, 2, 4, 5, None, None]
     assert evaluate(spark, bucket("x", 0, 1000, 20), [-0.1, 49.9, 50, 950, 1000], "double") == [None, 1, 2, 20, 20]
     assert evaluate(spark, network_label("x"), ["2", "4", "02", None]) == ["Estadual", "Privada", None, None]
 

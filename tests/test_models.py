@@ -87,7 +87,9 @@ def test_models_cope_with_having_no_past(spark, awkward):
     inputs = Inputs(spark, awkward)
     only_year = inputs.candidates.where("ano = 2024")
     assert set(tuples(models.expected_scores(only_year, inputs.schools, 2024), "predicted")) == {(500.0,)}
-    assert all(value is not None for (value,) in tuples(models.forecast_schools(inputs.schools, only_year, 2024), "forecast"))
+    assert all(
+        value is not None for (value,) in tuples(models.forecast_schools(inputs.schools, only_year, 2024), "forecast")
+    )
 
 
 @pytest.mark.parametrize("source", ["awkward", SAMPLE])
@@ -106,13 +108,22 @@ def test_peer_groups_are_tight_and_stable(spark, awkward, source):
 
 
 def test_the_portfolio_finds_a_planted_effect_and_keeps_to_its_budget(spark):
-    ddl = "ano int, co_escola string, avg_mt double, count_inscritos bigint, socio_index double, has_lab int, has_library int, has_internet int"
+    ddl = """
+        ano int, co_escola string, avg_mt double, count_inscritos bigint, socio_index double,
+        has_lab int, has_library int, has_internet int
+    """
     schools = [(n % 7 / 7, n % 2, n // 2 % 2, n // 4 % 2) for n in range(56)]
-    rows = [(2024, f"E{n:02}", 400 + 200 * s + 30 * lab + 5 * net, 10 + n, s, lab, lib, net) for n, (s, lab, lib, net) in enumerate(schools)]
-    terms = models.InvestmentTerms(costs={"laboratorio": 100, "conectividade": 10, "formacao_docente": 5}, budget_per_school=10)
+    rows = [
+        (2024, f"E{n:02}", 400 + 200 * s + 30 * lab + 5 * net, 10 + n, s, lab, lib, net)
+        for n, (s, lab, lib, net) in enumerate(schools)
+    ]
+    terms = models.InvestmentTerms(
+        costs={"laboratorio": 100, "conectividade": 10, "formacao_docente": 5}, budget_per_school=10
+    )
     plan = sorted(records(models.investment_portfolio(frame(spark, ddl, rows), terms)), key=lambda row: row["priority"])
 
-    assert {(row["action"], row["gain_per_candidate"]) for row in plan} == {("laboratorio", 30.0), ("conectividade", 5.0)}
+    gains = {(row["action"], row["gain_per_candidate"]) for row in plan}
+    assert gains == {("laboratorio", 30.0), ("conectividade", 5.0)}
     assert [row["roi"] for row in plan] == sorted((row["roi"] for row in plan), reverse=True)
     bought = [row for row in plan if row["selected"]]
     assert bought == plan[: len(bought)]
@@ -140,7 +151,8 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, awkward, source
         scores, n = exact[key], row["n_scored"]
         assert n == len(scores)
         for name, p in PERCENTILES.items():
-            assert scores[max(math.floor((p - 0.01) * n), 1) - 1] <= row[name] <= scores[min(math.ceil((p + 0.01) * n), n - 1)]
+            lowest, highest = max(math.floor((p - 0.01) * n), 1) - 1, min(math.ceil((p + 0.01) * n), n - 1)
+            assert scores[lowest] <= row[name] <= scores[highest]
 
 
 @pytest.mark.parametrize("source", ["awkward", SAMPLE])

@@ -19,12 +19,21 @@ SALT = "made-up-salt"
 
 
 def candidate(number, year, maths="500", **values) -> dict:
-    row = {"nu_inscricao": number and f"person-{number}", "ano": year, "nu_nota_mt": maths, "recebido_em": utc(2026, 1, 1)}
+    row = {
+        "nu_inscricao": number and f"person-{number}", "ano": year, "nu_nota_mt": maths, "recebido_em": utc(2026, 1, 1)
+    }
     return {"co_municipio_prova": "01", "co_escola": "E1", "tp_sexo": "F", "nu_idade": "17", **row, **values}
 
 
 def school(number, year, code="E1", **values) -> dict:
-    return {"registro_id": number, "ano": year, "co_escola": code, "co_municipio": "01", "recebido_em": utc(2026, 1, number), **values}
+    return {
+        "registro_id": number,
+        "ano": year,
+        "co_escola": code,
+        "co_municipio": "01",
+        "recebido_em": utc(2026, 1, number),
+        **values,
+    }
 
 
 def assert_nothing_personal(*folders) -> None:
@@ -56,7 +65,9 @@ def test_only_years_that_pass_the_gate_are_published(spark, tmp_path, caplog):
 
 def test_every_row_is_either_accepted_or_quarantined(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
-    accepted, quarantined = publishing.quarantine_exam(inputs.exam, inputs.census, inputs.municipalities, str(tmp_path / "t"), SALT)
+    accepted, quarantined = publishing.quarantine_exam(
+        inputs.exam, inputs.census, inputs.municipalities, str(tmp_path / "t"), SALT
+    )
     both = accepted.unionByName(quarantined.drop("broken"))
     assert accepted.count() and tuples(both, "ano", "co_escola") == tuples(inputs.exam, "ano", "co_escola")
     assert_nothing_personal(tmp_path)
@@ -88,7 +99,12 @@ def test_census_batches_merge_in_any_order(spark, tmp_path, order):
 def test_the_latest_exam_row_wins_with_its_nulls(spark, tmp_path):
     later = utc(2026, 6, 1)
     first = [candidate(1, 2023, "700"), candidate(2, 2023, "100"), candidate(None, 2023)]
-    second = [candidate(1, 2023, None, recebido_em=later), candidate(2, 2023, "200"), candidate(2, 2023, "x"), candidate(1, 2024)]
+    second = [
+        candidate(1, 2023, None, recebido_em=later),
+        candidate(2, 2023, "200"),
+        candidate(2, 2023, "x"),
+        candidate(1, 2024),
+    ]
     for name, rows in (("first", first), ("second", second), ("second", second)):
         table = merges.merge_exam(frame(spark, EXAM_RAW_DDL, rows), name, str(tmp_path), SALT)
     assert tuples(table.read(), "ano", "n_rows", "nota_mt") == [(2023, 2, None), (2023, 3, 200.0), (2024, 1, 500.0)]
@@ -127,9 +143,13 @@ def test_erasure_reaches_every_year_even_one_that_it_empties(spark):
 
 def test_each_role_gets_a_folder_of_its_own(spark, tmp_path):
     rows = frame(spark, "co_escola string, diretoria string", [("E1", "north"), ("E2", "south"), ("E3", None)])
-    grants = frame(spark, "papel string, diretoria string", [("a", "north"), ("b", "north"), ("b", "south"), ("c", None)])
+    grants = frame(
+        spark, "papel string, diretoria string", [("a", "north"), ("b", "north"), ("b", "south"), ("c", None)]
+    )
     governance.write_role_extracts(rows, grants, str(tmp_path / "out"))
-    extracts = {path.name: tuples(spark.read.parquet(str(path)), "co_escola") for path in (tmp_path / "out").glob("papel=*")}
+    extracts = {
+        path.name: tuples(spark.read.parquet(str(path)), "co_escola") for path in (tmp_path / "out").glob("papel=*")
+    }
     assert extracts == {"papel=a": [("E1",)], "papel=b": [("E1",), ("E2",)]}
 
 
@@ -147,6 +167,8 @@ def test_report_annexes_are_repeatable_and_anonymous(spark, awkward, tmp_path):
 def test_exported_records_can_be_fetched_by_year_municipality_and_network(spark, awkward, tmp_path):
     path = str(tmp_path / "api")
     everything = records(reports.export_school_records(Inputs(spark, awkward).school_table, path))
-    expected = [row for row in everything if (row["ano"], row["codigo_municipio"], row["rede"]) == (2023, "3524902", "estadual")]
+    expected = [
+        row for row in everything if (row["ano"], row["codigo_municipio"], row["rede"]) == (2023, "3524902", "estadual")
+    ]
     assert expected
     assert_same_rows(reports.fetch_school_records(spark, path, 2023, "3524902", "Estadual"), expected)

@@ -101,7 +101,9 @@ def test_a_refresh_equals_a_full_build_and_leaves_other_files_alone(spark, awkwa
     before = data_files(output)
 
     touched = school_mart.refresh(inputs.exam, inputs.census, output, since)
-    assert_same_rows(table.read(), school_mart.backfill(inputs.exam, inputs.census, str(tmp_path / "full")).read().toArrow())
+    assert_same_rows(
+        table.read(), school_mart.backfill(inputs.exam, inputs.census, str(tmp_path / "full")).read().toArrow()
+    )
     assert min(tuples(touched, "ano")) == (2024,)
     untouched = {name: time for name, time in before.items() if name < "ano=2024"}
     assert untouched and untouched.items() <= data_files(output).items()

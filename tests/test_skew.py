@@ -1,14 +1,17 @@
 """Hot keys: the results stay whole, and no task gets all of a key's rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from boletim.layout import SCORES
 from boletim.operators.distributions import exact_quantiles, school_boxplot
 from boletim.operators.lineage import failure_impact
+from boletim.operators.privacy import draw_sample, per_candidate, sample_candidates
 from boletim.operators.skew import lookup_join, running, salted_join, top_rows
 from boletim.queries import governance, indicators, marts
 from boletim.queries.sql import statement_for
@@ -37,18 +40,22 @@ def plan_of(df, capsys) -> str:
 
 
 def largest_task(df, key: str) -> int:
-    return df.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.expr(key)).alias("n")).agg(F.max("n")).first()[0]
+    tasks = df.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.expr(key)).alias("n"))
+    return tasks.agg(F.max("n")).first()[0]
 
 
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 def test_a_salted_filter_equals_a_plain_one(spark, shuffled, skewed, how):
     lookup = frame(spark, "key bigint", [(0,), (0,), (None,), (4,), (-1,)])
-    assert tuples(salted_join(skewed, lookup, ["key"], how, rows_per_task=100)) == tuples(skewed.join(lookup, "key", how))
+    filtered = salted_join(skewed, lookup, ["key"], how, rows_per_task=100)
+    assert tuples(filtered) == tuples(skewed.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, shuffled, skewed, how):
-    lookup = frame(spark, "key bigint, label string", [(0, "hot"), (0, "twice"), (None, "never"), (4, "cold"), (-1, "unused")])
+    lookup = frame(
+        spark, "key bigint, label string", [(0, "hot"), (0, "twice"), (None, "never"), (4, "cold"), (-1, "unused")]
+    )
     joined = salted_join(skewed, lookup, ["key"], how, rows_per_task=100)
     assert tuples(joined) == tuples(skewed.join(lookup, "key", how))
     assert largest_task(joined, "label = 'hot'") < ROWS / 6
@@ -68,21 +75,38 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in plan
 
 
+def test_a_sample_is_cut_before_the_shuffle_and_loses_no_copy(spark, skewed, capsys):
+    scores = {name: F.col("key") for name in SCORES}
+    rows = skewed.withColumns({"ano": F.col("key") % 3, "aluno_anon_id": F.col("key").cast("string"), **scores})
+    sample = draw_sample(rows, ["ano"], 3)
+    assert re.search(r"dense_rank\(.*\), 3, Partial", plan_of(sample, capsys))
+    assert tuples(sample) == tuples(sample_candidates(per_candidate(rows, ["ano"]), ["ano"], 3))
+    assert (0, "0", ROWS // 3 + 4) in tuples(sample, "ano", "aluno_anon_id", "n_rows")
+
+
 @pytest.mark.parametrize("chunks", [1, 7, 40])
 def test_running_totals_equal_a_window(spark, chunks):
     dice = random.Random(chunks)
-    rows = [(dice.choice(["hot", "hot", None, str(n % 20)]), n, dice.randrange(9), dice.choice([n, *[None] * 30])) for n in range(400)]
+    rows = [
+        (dice.choice(["hot", "hot", None, str(n % 20)]), n, dice.randrange(9), dice.choice([n, *[None] * 30]))
+        for n in range(400)
+    ]
     df = frame(spark, "key string, n int, x int, rare int", rows)
     window = Window.partitionBy("key").orderBy(F.desc("n"))
-    expected = df.withColumns(
-        {"sum": F.sum("x").over(window), "last": F.last("rare", True).over(window.rowsBetween(Window.unboundedPreceding, -1))}
-    )
-    assert tuples(running(df, ["key"], [F.desc("n")], {"sum": F.col("x")}, {"last": F.col("rare")}, chunks)) == tuples(expected)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumns({"sum": F.sum("x").over(window), "last": F.last("rare", True).over(earlier)})
+    found = running(df, ["key"], [F.desc("n")], {"sum": F.col("x")}, {"last": F.col("rare")}, chunks)
+    assert tuples(found) == tuples(expected)
 
 
 def test_quantiles_are_exact_when_a_group_spans_many_tasks(spark):
     dice = random.Random(3)
-    groups = {"hot": [dice.gauss(500, 100) for _ in range(2001)], "ties": [1.0] * 50 + [2.0] * 50, "one": [7.0], "two": [1.0, 2.0]}
+    groups = {
+        "hot": [dice.gauss(500, 100) for _ in range(2001)],
+        "ties": [1.0] * 50 + [2.0] * 50,
+        "one": [7.0],
+        "two": [1.0, 2.0],
+    }
     df = frame(spark, "key string, value double", [(key, value) for key, values in groups.items() for value in values])
     quantiles = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "odd": 0.333, "highest": 1.0}
     found = exact_quantiles(df.groupBy("key", "value").agg(F.count("*").alias("n")), ["key"], quantiles, chunks=9)
@@ -108,7 +132,9 @@ def test_a_failure_reaches_the_same_datasets_when_origins_are_split(spark, awkwa
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
-    df = spark.range(0, 30_000, 1, 16).selectExpr("2023 AS ano", "if(id % 3 = 0, 'hot', string(id % 20)) AS codigo_municipio", "md5(string(id)) AS x")
+    df = spark.range(0, 30_000, 1, 16).selectExpr(
+        "2023 AS ano", "if(id % 3 = 0, 'hot', string(id % 20)) AS codigo_municipio", "md5(string(id)) AS x"
+    )
     assert write_table(df, str(tmp_path)).read().count() == 30_000
     assert len(list((tmp_path / "ano=2023" / "codigo_municipio=hot").glob("*.parquet"))) > 3
 

@@ -20,6 +20,9 @@ from tests import plain_files
 from tests.awkward import LANDED_DDL, awkward_files
 from tests.support import assert_same_rows, frame, records
 
+# The salt is made up.
+SALT = "pepper"
+
 
 @pytest.fixture
 def inputs(spark, awkward):
@@ -62,10 +65,10 @@ def test_copies_are_dropped_and_revisions_kept(spark, inputs, tmp_path, replay):
     root = str(tmp_path / "out")
     replay(
         dropper(spark, inputs.exam, EXAM_RAW_DDL, tmp_path / "in", 3),
-        lambda: exam.anonymize_arrivals(watch_parquet(spark, str(tmp_path / "in"), EXAM_RAW_DDL), root, "pepper"),
+        lambda: exam.anonymize_arrivals(watch_parquet(spark, str(tmp_path / "in"), EXAM_RAW_DDL), root, SALT),
         drops=3,
     )
-    batch = anonymize(normalize_exam(inputs.exam.distinct(), keep=["recebido_em"]), "pepper")
+    batch = anonymize(normalize_exam(inputs.exam.distinct(), keep=["recebido_em"]), SALT)
     assert_same_rows(exam.anonymized_rows(spark, root), batch.select(*ANONYMOUS_COLUMNS, "recebido_em").toArrow())
 
 
@@ -113,7 +116,9 @@ def test_an_access_counts_once_in_its_hour(spark, inputs, tmp_path, replay):
     root, log = str(tmp_path / "out"), inputs.table("access_log")
     replay(
         dropper(spark, log, ACCESS_LOG_DDL, tmp_path / "in"),
-        lambda: access.count_accesses(watch_parquet(spark, str(tmp_path / "in"), ACCESS_LOG_DDL, files_per_batch=1), root),
+        lambda: access.count_accesses(
+            watch_parquet(spark, str(tmp_path / "in"), ACCESS_LOG_DDL, files_per_batch=1), root
+        ),
     )
     live = access.hourly_accesses(spark, root)
     assert_same_rows(live, hourly_counts(distinct_accesses(log)).toArrow())

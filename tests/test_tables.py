@@ -28,7 +28,8 @@ def test_partition_values_come_back_as_the_same_text(spark, tmp_path):
     assert tuples(stored) == tuples(df)
 
     chosen = stored.where("ano = 2023 AND codigo_municipio = '0012345'")
-    assert {Path(name).parent.name for (name,) in tuples(chosen.select(F.input_file_name()))} == {"codigo_municipio=0012345"}
+    opened = {Path(name).parent.name for (name,) in tuples(chosen.select(F.input_file_name()))}
+    assert opened == {"codigo_municipio=0012345"}
 
 
 def test_a_filter_on_partition_columns_opens_no_other_file(spark, tmp_path):
@@ -48,7 +49,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     df = frame(spark, "ano int, n int", [(2023, 1), (2024, 2)])
     table = write_table(df, str(tmp_path))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace_partitions(df.withColumn("n", F.expr("if(n = 2, raise_error('made-up failure'), 9)")), gather=False)
+        table.replace_partitions(
+            df.withColumn("n", F.expr("if(n = 2, raise_error('made-up failure'), 9)")), gather=False
+        )
     assert tuples(table.read()) == tuples(df)
 
 
@@ -95,7 +98,9 @@ def test_exports_keep_awkward_text_and_never_overwrite(spark, tmp_path):
     assert text.startswith("ano,nome,x\n") and '""A""' in text
 
     assert tuples(export_json(df, str(tmp_path / "json"), ["ano"])) == tuples(df)
-    lines = [line for path in (tmp_path / "json" / "ano=1").glob("part-*") for line in path.read_text("utf-8").splitlines()]
+    lines = [
+        line for path in (tmp_path / "json" / "ano=1").glob("part-*") for line in path.read_text("utf-8").splitlines()
+    ]
     assert {"ano": 1, "nome": None, "x": None} in map(json.loads, lines)
     with pytest.raises(Exception, match="already exists"):
         export_csv(df, str(tmp_path / "csv"))
@@ -149,7 +154,9 @@ def test_a_table_that_was_emptied_can_be_filled_by_a_later_run(spark, tmp_path):
 def test_a_named_result_is_computed_once_and_never_stale(spark):
     warehouse = Warehouse.new(spark, "test")
     warehouse.publish("t", frame(spark, COUNTS_DDL, [(2023, "a", 1)]))
-    warehouse.define_result("total", "SELECT sum(n) AS n, reflect('java.lang.System', 'nanoTime') AS computed_at FROM t")
+    warehouse.define_result(
+        "total", "SELECT sum(n) AS n, reflect('java.lang.System', 'nanoTime') AS computed_at FROM t"
+    )
     first = tuples(warehouse.result("total"))
     assert first[0][0] == 1 and tuples(warehouse.result("total")) == first
 
