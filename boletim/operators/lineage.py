@@ -4,12 +4,14 @@ Each row of the log is an attempt to write a ``dataset`` from its ``origens``. R
 ``evento_id`` are copies, and events are ordered by ``registrado_em``, then ``evento_id``.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.functions.moments import total
 from boletim.operators.skew import ROWS_PER_TASK, hot_keys, running, salted_join
-from boletim.workspace import RowCounter, stage
+from boletim.workspace import RowCounter, scratch_folder, stage, unique_name
 
 SUCCESS = "ok"
 _ORDER = ("registrado_em", "evento_id")
@@ -104,6 +106,21 @@ def links(log: DataFrame) -> DataFrame:
     return pairs.where(F.col("origin") != F.col("dataset")).distinct()
 
 
+class _Search:
+    """What a graph search has found. Each pass adds a folder, and reading them all back remains a single scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "search")
+        self.found: DataFrame | None = None
+
+    def add(self, rows: DataFrame, depth: int) -> DataFrame | None:
+        """Write newly found ``rows``, and return those at ``depth`` hops to go on from; ``None`` if there are none."""
+        is_deepest, counter = F.col("hops") == depth, RowCounter()
+        written = stage(counter.watch(rows, is_deepest), f"{self._folder}/{unique_name('pass')}")
+        self.found = rows.sparkSession.read.schema(rows.schema).parquet(self._folder, recursiveFileLookup=True)
+        return written.where(is_deepest) if counter.rows() else None
+
+
 def upstream(log: DataFrame) -> DataFrame:
     """Every dataset's ancestors at any depth, with the fewest ``hops``; ``is_source`` marks those with none.
 
@@ -112,26 +129,24 @@ def upstream(log: DataFrame) -> DataFrame:
     a pair is never found twice. Both sides of the join are plain tables, which lets adaptive
     execution split a dataset that a large share of the paths go through.
     """
-    direct, growing = _stage_and_test(
-        links(log).select("dataset", F.col("origin").alias("ancestor"), F.lit(1).alias("hops")), F.lit(True)
-    )
-    known, newest, depth = direct, direct, 1
-    while growing:
-        first = newest.where(F.col("hops") == depth).select("dataset", F.col("ancestor").alias("via"))
-        rest = known.withColumnRenamed("dataset", "via")
-        found = (
+    search, depth = _Search(log.sparkSession), 1
+    direct = links(log).select("dataset", F.col("origin").alias("ancestor"), F.lit(depth).alias("hops"))
+    deepest = search.add(direct, depth)
+    derived = search.found.select(F.col("dataset").alias("ancestor"), F.lit(True).alias("is_derived")).distinct()
+    while deepest is not None:
+        first = deepest.select("dataset", F.col("ancestor").alias("via"))
+        rest = search.found.withColumnRenamed("dataset", "via")
+        longer = (
             first.join(rest, "via")
             .where(F.col("dataset") != F.col("ancestor"))
             .groupBy("dataset", "ancestor")
             .agg((F.min("hops") + depth).alias("hops"))
-            .join(known, ["dataset", "ancestor"], "left_anti")
+            .join(search.found, ["dataset", "ancestor"], "left_anti")
         )
         depth *= 2
-        newest, growing = _stage_and_test(found, F.col("hops") == depth)
-        known = known.unionByName(newest)
+        deepest = search.add(longer, depth)
 
-    derived = direct.select(F.col("dataset").alias("ancestor"), F.lit(True).alias("is_derived")).distinct()
-    return salted_join(known, derived, ["ancestor"]).select(
+    return salted_join(search.found, derived, ["ancestor"]).select(
         "dataset", "ancestor", "hops", F.isnull("is_derived").alias("is_source")
     )
 
@@ -153,26 +168,19 @@ def failure_impact(log: DataFrame, stride: int = 4, rows_per_task: int = ROWS_PE
         return edges.join(origins, "origin")
 
     failed = log.groupBy("dataset").agg(_latest("status")["status"].alias("status")).where(~_succeeded())
-    frontier, growing = _stage_and_test(
-        failed.select("dataset", F.lit(0).alias("hops"), F.col("dataset").alias("cause")), F.lit(True)
-    )
-    reached, depth = frontier, 0
-    while growing:
-        step = frontier.where(F.col("hops") == depth).select("dataset", "cause")
-        arrivals = None
-        for depth in range(depth + 1, depth + stride + 1):
+    search, depth = _Search(log.sparkSession), 0
+    frontier = search.add(failed.select("dataset", F.lit(depth).alias("hops"), F.col("dataset").alias("cause")), depth)
+    while frontier is not None:
+        step, arrivals = frontier.select("dataset", "cause"), []
+        for _ in range(stride):
+            depth += 1
             step = readers_of(step).groupBy("dataset").agg(F.min("cause").alias("cause"))
-            at_depth = step.withColumn("hops", F.lit(depth))
-            arrivals = at_depth if arrivals is None else arrivals.unionByName(at_depth)
-        nearest = arrivals.groupBy("dataset").agg(F.min(F.struct("hops", "cause")).alias("nearest"))
-        frontier, growing = _stage_and_test(
-            nearest.join(reached, "dataset", "left_anti").select("dataset", "nearest.*"), F.col("hops") == depth
+            arrivals.append(step.withColumn("hops", F.lit(depth)))
+        unseen = (
+            reduce(DataFrame.unionByName, arrivals)
+            .groupBy("dataset")
+            .agg(F.min(F.struct("hops", "cause")).alias("nearest"))
+            .join(search.found, "dataset", "left_anti")
         )
-        reached = reached.unionByName(frontier)
-    return reached
-
-
-def _stage_and_test(df: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """Stage ``df`` and tell, from the same pass, whether any row meets ``condition``."""
-    counter = RowCounter()
-    return stage(counter.watch(df, condition)), counter.rows() > 0
+        frontier = search.add(unseen.select("dataset", "nearest.*"), depth)
+    return search.found

@@ -16,6 +16,13 @@ from boletim.workspace import tuned, unique_name
 # Spark files empty text under the null partition, from where it would come back as null.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
+_WRITE_SETTINGS = {
+    # Creating a file costs far more than filling a small one, so few bytes must not mean few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # The default encoding of timestamps has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def partition_columns(df: DataFrame) -> list[str]:
     """Whichever of year and municipality ``df`` has."""
@@ -36,8 +43,7 @@ def partitioned_writer(df: DataFrame, partition_by: Sequence[str], gather: bool
     rows = df.withColumns(_recode(df.schema, partition_by, "", _EMPTY_TEXT))
     if gather and partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    # Creating a file costs far more than filling a small one, so few bytes must not mean few tasks.
-    with tuned(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with tuned(df.sparkSession, _WRITE_SETTINGS):
         yield rows.write.partitionBy(*partition_by)
 
 

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from boletim.filesystem import OwnedFolder
 from boletim.sources.exports import export_csv, export_json
 from boletim.sources.tables import ParquetTable, write_table
 from boletim.sources.warehouse import Warehouse
-from tests.support import frame, tuples
+from tests.support import frame, tuples, utc
 
 CODES = ["0012345", "12345", "12345 ", "", None, "a/b=c%20:é", "2020-01-01"]
 COUNTS_DDL = "ano int, key string, n bigint"
@@ -40,6 +41,13 @@ def test_a_filter_on_partition_columns_opens_no_other_file(spark, tmp_path):
     assert tuples(table.read().where("ano = 2023 AND codigo_municipio = '1'"), "n") == [(1,)]
 
 
+def test_timestamps_are_written_with_statistics_to_skip_by(spark, tmp_path):
+    instants = [utc(2026, 1, 1), utc(2026, 1, 2)]
+    write_table(frame(spark, "ano int, seen timestamp", [(2025, instant) for instant in instants]), str(tmp_path))
+    ranges = [pq.ParquetFile(path).metadata.row_group(0).column(0).statistics for path in tmp_path.rglob("*.parquet")]
+    assert [min(found.min for found in ranges), max(found.max for found in ranges)] == instants
+
+
 def test_data_without_partition_columns_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Cannot partition"):
         write_table(spark.range(1), str(tmp_path))
