@@ -14,6 +14,7 @@ from boletim.workspace import output_folder, tuned, unique_name
 log = logging.getLogger(__name__)
 
 _REPLACE_OWN_YEARS = "spark.sql.sources.partitionOverwriteMode"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _LAYOUT = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ano)"
 _YEAR_PREFIX = "ano="
 _DROPPED = "_DROPPED"
@@ -106,7 +107,9 @@ class Warehouse:
         view = self._view(name)
         if not self.spark.catalog.tableExists(view):
             self.sql(self._results[name]).createTempView(view)
-            self.spark.catalog.cacheTable(view)
+            # Otherwise a small result is cached, and served, in as many pieces as the shuffle had.
+            with tuned(self.spark, {_COALESCE_CACHED: "true"}):
+                self.spark.catalog.cacheTable(view)
         return self.spark.table(view)
 
     def invalidate_results(self) -> None:
