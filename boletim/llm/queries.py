@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.llm import decontamination, minhash_dedup, mixing, quality, token_store
+from boletim.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    language_model,
+    line_dedup,
+    minhash_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    token_store,
+)
 from boletim.llm.additive_model import AdditiveModel
 from boletim.sources.inputs import Inputs
 from boletim.workspace import output_folder
@@ -14,6 +25,7 @@ RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_passes=2)
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+_LANGUAGE_FOLDS = 7
 _QUALITY_FOLDS = 4
 _HELD_OUT_FOLD = 2
 
@@ -31,6 +43,34 @@ def _sha256_of(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model learned from six of seven folds, beside a unigram baseline."""
+    docs = _documents(spark, data_dir)
+    model = language_model.train_language_model(docs.where(~_held_out(_LANGUAGE_FOLDS)))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return language_model.score_documents(docs, model).select(
+        "doc_id", _held_out(_LANGUAGE_FOLDS), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of those that the base rules find."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
+
+    def labels(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    return secret_scan.find_secrets(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _sha256_of(labels(of_kinds(*kinds))).alias("base_sha256"),
+        F.array_join(labels(F.col("secrets")), ",").alias("spans"),
+    )
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
     """The quality classifier, learned from the labels of three of four folds."""
     labels = Inputs(docs.sparkSession, data_dir).table("labels")
@@ -64,6 +104,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of close neighbours, its group, and whether it is the one to keep."""
+    return embedding_dedup.similar_vector_groups(Inputs(spark, data_dir).table("embeddings"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which of its items."""
     found = decontamination.find_contamination(_documents(spark, data_dir), Inputs(spark, data_dir).table("benchmark"))
@@ -77,6 +122,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one but for one word at most."""
+    return line_dedup.remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    pages = Inputs(spark, data_dir).table("pages").select("page_id", "url", "html")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.fit_extractor())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return minhash_dedup.near_duplicate_groups(_documents(spark, data_dir))
