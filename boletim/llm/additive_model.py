@@ -61,13 +61,14 @@ def fit(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting(
         places = {term: cells_of(term) for term in terms}
         for term in terms * rounds:
             cells, shape = places[term]
-            step = boosting.learning_rate * _tree(*histograms(cells, shape), depth=2)
+            sums = histograms(cells, shape)
+            step = boosting.learning_rate * (_tree(*sums, depth=2) if len(term) == 1 else _cross(*sums)[1])
             model.tables[term] = model.tables.get(term, 0) + step
             log_odds[:] += step.ravel()[cells]
 
     varying = [feature for feature, edges in enumerate(model.edges) if len(edges)]
     boost([(feature,) for feature in varying], boosting.rounds)
-    strength = {pair: _quadrant_gain(*histograms(*cells_of(pair))) for pair in combinations(varying, 2)}
+    strength = {pair: _cross(*histograms(*cells_of(pair)))[0] for pair in combinations(varying, 2)}
     boost(sorted(strength, key=strength.get, reverse=True)[: boosting.pairs], boosting.pair_rounds)
     return model
 
@@ -93,27 +94,30 @@ def _gain(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
 
 
 def _tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of a shallow tree over a histogram of one or two features, as a value per cell."""
+    """The Newton step of a shallow tree over one feature's histogram, as a value per bin."""
     total, weight = gradient.sum(), curvature.sum()
-    best, cut = _gain(total, weight), None
-    for axis in range(gradient.ndim if depth else 0):
-        below = [np.moveaxis(h, axis, 0).reshape(h.shape[axis], -1).sum(1).cumsum()[:-1] for h in (gradient, curvature)]
-        gains = _gain(*below) + _gain(total - below[0], weight - below[1])
-        if len(gains) and gains.max() > best:
-            best, cut = gains.max(), (axis, gains.argmax() + 1)
-    if cut is None:
-        return np.full(gradient.shape, total / (weight + _RIDGE))
-    axis, place = cut
-    sides = zip(np.split(gradient, [place], axis), np.split(curvature, [place], axis))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], axis)
-
-
-def _quadrant_gain(gradient: np.ndarray, curvature: np.ndarray) -> float:
-    """How much the best cross of one cut on each feature would explain."""
+    below, weight_below = gradient.cumsum()[:-1], curvature.cumsum()[:-1]
+    gains = _gain(below, weight_below) + _gain(total - below, weight - weight_below)
+    if not depth or gains.max(initial=0) <= _gain(total, weight):
+        return np.full(len(gradient), total / (weight + _RIDGE))
+    sides = zip(np.split(gradient, [gains.argmax() + 1]), np.split(curvature, [gains.argmax() + 1]))
+    return np.concatenate([_tree(*side, depth - 1) for side in sides])
+
+
+def _cross(gradient: np.ndarray, curvature: np.ndarray) -> tuple[float, np.ndarray]:
+    """The gain and the Newton step of the best tree with one cut on each of two features.
+
+    Both cuts are chosen together, because in a pure interaction neither gains anything alone.
+    """
 
     def quadrants(histogram: np.ndarray) -> np.ndarray:
         corner = histogram.cumsum(0).cumsum(1)
         rows, columns = corner[:, -1:], corner[-1:]
         return np.stack([corner, rows - corner, columns - corner, corner[-1, -1] - rows - columns + corner])
 
-    return float(_gain(quadrants(gradient), quadrants(curvature)).sum(0).max())
+    totals, weights = quadrants(gradient), quadrants(curvature)
+    gains = _gain(totals, weights).sum(0)
+    row, column = np.unravel_index(gains.argmax(), gains.shape)
+    rows, columns = np.indices(gradient.shape)
+    leaves = totals[:, row, column] / (weights[:, row, column] + _RIDGE)
+    return float(gains.max()), leaves[2 * (rows > row) + (columns > column)]
