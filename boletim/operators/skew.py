@@ -1,6 +1,7 @@
 """Joins, rankings and running totals that stay spread out when one key holds a large part of the rows."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,12 +59,54 @@ def lookup_join(
 
     Measuring runs ``lookup`` once, so stage one that is costly to compute.
     """
-    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
-    if size <= max_bytes:
+    if fits_broadcast(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    return _measured_bytes(df) <= max_bytes
+
+
+def _measured_bytes(df: DataFrame) -> int:
+    return df.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
+
+
+def chosen_in_place(rows: DataFrame, chosen: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Iterator[DataFrame]:
+    """The ``rows`` that agree with a staged table of ``chosen`` keys, for rows too heavy ever to shuffle.
+
+    The keys are broadcast in parts of about ``max_bytes``. Each part of the result is a scan of ``rows``.
+    """
+    parts = math.ceil(_measured_bytes(chosen) / max_bytes)
+    for part in range(parts):
+        keys = chosen.where(F.pmod(F.xxhash64(*chosen.columns), F.lit(parts)) == part)
+        yield rows.join(F.broadcast(keys), chosen.columns, "left_semi")
+
+
+def fanning_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """An inner join of staged tables in which a key may be frequent on both sides.
+
+    Adaptive execution sizes tasks by what they read. Here a key is split by what it yields, the
+    product of its counts, and then the number of tasks follows the size of the result.
+    """
+    sides = left.selectExpr(key, "1 AS is_left").union(right.selectExpr(key, "0"))
+    n_left, n_right = F.sum("is_left"), F.sum(1 - F.col("is_left"))
+    sizes = sides.groupBy(key).agg(n_left.alias("n_left"), (n_left * n_right).alias("n_pairs"))
+    largest, total = sizes.agg(F.max("n_pairs"), F.sum("n_pairs")).first()
+    if (largest or 0) <= rows_per_task:
+        return left.join(right, key)
+    hot = sizes.where(F.col("n_pairs") > rows_per_task).orderBy(F.desc("n_pairs"), key).limit(HOT_KEYS)
+    hot = F.broadcast(stage(hot.selectExpr(key, f"int(least(n_left, ceil(n_pairs / {rows_per_task}))) AS _ways")))
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, 4 * math.ceil(total / rows_per_task))
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        marked = df.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_ways")
+        return marked.repartition(tasks, key, "_salt")
+
+    split = salted(left, f"int(pmod(xxhash64({', '.join(map(quoted, left.columns))}), coalesce(_ways, 1)))")
+    return split.join(salted(right, "explode(sequence(0, coalesce(_ways, 1) - 1))"), [key, "_salt"]).drop("_salt")
+
+
 def with_yearly(rows: DataFrame, *measures: Column) -> DataFrame:
     """Add aggregates over each row's year. A window would move a whole year into one task.
 

@@ -1,8 +1,9 @@
 """Partitioned Parquet tables that jobs can write again and again without doubling or losing rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import quote
+from functools import cached_property
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,12 @@ from pyspark.sql.types import StringType, StructType
 from boletim import filesystem
 from boletim.layout import PARTITION_COLUMNS
 from boletim.operators.skew import lookup_join
-from boletim.workspace import tuned, unique_name
+from boletim.workspace import stage, tuned, unique_name
 
+BUCKETS = 16
+
+_BUCKET = "bucket"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark files empty text under the null partition, from where it would come back as null.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
@@ -49,7 +54,7 @@ def partitioned_writer(df: DataFrame, partition_by: Sequence[str], gather: bool
 
 def read_partitioned(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     partition_by: Sequence[str],
     file_format: str = "parquet",
@@ -78,6 +83,12 @@ def same_partitions(df: DataFrame, partition_by: Sequence[str]) -> Column:
     return label.isin([row[0] for row in labels])
 
 
+def overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
+    """Have Spark's writer replace a partition by no rows, which a write of the whole table cannot do."""
+    nothing = spark.range(0).selectExpr("id", "id AS part")
+    nothing.write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 class ParquetTable:
     """A folder of Snappy Parquet files with a known schema, which reads as empty until it is written.
 
@@ -99,9 +110,11 @@ class ParquetTable:
         return filesystem.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        return read_partitioned(self.spark, self.path, self.schema, self.partition_by)
+        return self._stored()
+
+    def read_partitions(self, prefixes: Iterable[Sequence]) -> DataFrame:
+        """The rows under some values, numbers or dates, of the leading partition columns. Nothing else is listed."""
+        return self._stored([self._folder(prefix) for prefix in prefixes])
 
     def append(self, df: DataFrame) -> None:
         self._write(df, "append", gather=False)
@@ -116,6 +129,19 @@ class ParquetTable:
             raise ValueError(f"{self.path} has no partitions to replace.")
         self._write(df, "overwrite", gather)
 
+    def replace_years(self, df: DataFrame, years: Sequence[int]) -> None:
+        """Make staged rows the whole content of ``years``, so that no partition outlives its last row."""
+        emptied = stage(self._folders_without(self.read_partitions([year] for year in years), df))
+        self.replace_partitions(df)
+        self._empty(emptied)
+
+    def drop_years(self, years: Iterable[int]) -> None:
+        """Take whole years out of storage without reading a row. The year must be the first partition column."""
+        self.recover()
+        for folder in (self._folder([year]) for year in years):
+            if filesystem.exists(self.spark, folder):
+                overwrite_with_nothing(self.spark, folder)
+
     def merge(self, changes: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold one named batch of ``changes`` into the table, exactly once.
 
@@ -124,48 +150,128 @@ class ParquetTable:
         markers record how far a batch got. A batch that was merged before is skipped, and one that
         was stopped midway is finished first, so even counts that add up survive a replay.
         """
-        self._merge_once(batch, changes, lambda stored: combine(stored.unionByName(changes)))
+        if self._is_due(batch):
+            self._commit(batch, combine(self._touched_by(changes).unionByName(changes)))
 
     def upsert(self, changes: DataFrame, batch: str, keys: Sequence[str]) -> None:
-        """Like :meth:`merge`, but the changes take the place of all stored rows with their ``keys``."""
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            # Keys are compared as a struct, in which null matches null.
-            key = F.struct(*keys).alias("_key")
-            kept = lookup_join(stored.select("*", key), changes.select(key).distinct(), ["_key"], "left_anti")
-            return kept.drop("_key").unionByName(changes)
+        """Like :meth:`merge`, but the changes take the place of the rows with their ``keys`` in their partitions."""
+        if self._is_due(batch):
+            self._commit(batch, _matching(self._touched_by(changes), changes, keys, "left_anti").unionByName(changes))
 
-        self._merge_once(batch, changes, replaced)
+    def delete(self, keys: DataFrame, batch: str, instead: DataFrame | None = None) -> int:
+        """Remove the rows that have one of the ``keys``, wherever they lie, and add rows ``instead``; count the former.
 
-    def _merge_once(self, batch: str, changes: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
-        journal, name = f"{self.path}/_merges", quote(batch, safe="")
-        for attempt in filesystem.children(self.spark, f"{journal}/staged"):
-            self._finish(journal, attempt)
-        if filesystem.exists(self.spark, f"{journal}/done/{name}"):
-            return
-        stored = self.read()
-        contents = merged(stored.where(same_partitions(changes, self.partition_by)) if self._has_rows() else stored)
-        attempt = unique_name(name)
-        folder = filesystem.OwnedFolder(self.spark, f"{journal}/staged/{attempt}")
-        contents.select(*self.schema.names).write.parquet(f"{folder.path}/rows")
+        It happens exactly once, like a merge, and only partitions that lose or gain a row are rewritten.
+        """
+        if not self._is_due(batch):
+            return 0
+        doomed = stage(_matching(self._stored(), keys, keys.columns, "left_semi").groupBy(*self.partition_by).count())
+        instead = self._stored([]) if instead is None else instead.select(*self.schema.names)
+        touched = self._touched_by(doomed.drop("count").union(instead.select(*self.partition_by)))
+        self._commit(batch, _matching(touched, keys, keys.columns, "left_anti").unionByName(instead), touched)
+        return doomed.agg(F.sum("count")).first()[0] or 0
+
+    def recover(self) -> None:
+        """Finish the merges that were stopped midway, and leave none of their rows lying aside."""
+        for attempt in filesystem.children(self.spark, f"{self._journal}/staged"):
+            self._finish(attempt)
+            if filesystem.exists(self.spark, f"{self._journal}/staged/{attempt}/rows"):
+                overwrite_with_nothing(self.spark, f"{self._journal}/staged/{attempt}")
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.path}/_merges"
+
+    def _folder(self, values: Sequence) -> str:
+        spelled = (_NULL_PARTITION if value is None else value for value in values)
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, spelled))])
+
+    def _stored(self, folders: list[str] | None = None) -> DataFrame:
+        folders = [self.path] if folders is None else folders
+        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not present:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+        return read_partitioned(self.spark, present, self.schema, self.partition_by, basePath=self.path)
+
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
+        has_rows = any("=" in entry for entry in filesystem.children(self.spark, self.path))
+        return self._stored().where(same_partitions(changes, self.partition_by)) if has_rows else self._stored([])
+
+    def _is_due(self, batch: str) -> bool:
+        self.recover()
+        return not filesystem.exists(self.spark, f"{self._journal}/done/{quote(batch, safe='')}")
+
+    def _commit(self, batch: str, contents: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Write ``contents`` aside, with the folders of those ``replaced`` partitions that get no rows, then swap."""
+        attempt = unique_name(quote(batch, safe=""))
+        folder = filesystem.OwnedFolder(self.spark, f"{self._journal}/staged/{attempt}")
+        rows = stage(contents.select(*self.schema.names), f"{folder.path}/rows")
+        if replaced is not None:
+            self._folders_without(replaced, rows).write.parquet(f"{folder.path}/emptied")
         filesystem.touch(self.spark, f"{folder.path}/ready")
-        self._finish(journal, attempt)
+        self._finish(attempt)
         folder.remove()
 
-    def _finish(self, journal: str, attempt: str) -> None:
-        staged, done = f"{journal}/staged/{attempt}", f"{journal}/done/{attempt.rpartition('_')[0]}"
+    def _finish(self, attempt: str) -> None:
+        staged, done = f"{self._journal}/staged/{attempt}", f"{self._journal}/done/{attempt.rpartition('_')[0]}"
         if filesystem.exists(self.spark, f"{staged}/ready") and not filesystem.exists(self.spark, done):
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
+            if filesystem.exists(self.spark, f"{staged}/emptied"):
+                self._empty(self.spark.read.schema("folder string").parquet(f"{staged}/emptied"))
             filesystem.touch(self.spark, done)
 
-    def _has_rows(self) -> bool:
-        return any("=" in entry for entry in filesystem.children(self.spark, self.path))
+    def _folders_without(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The folders of those partitions of ``stored`` for which there are no ``rows``, below the table's path."""
+        below = F.substring_index(F.regexp_replace(F.input_file_name(), "/[^/]*$", ""), "/", -len(self.partition_by))
+        folders = stored.select(*self.partition_by, below.alias("folder")).distinct()
+        return _matching(folders, rows, self.partition_by, "left_anti").select("folder")
+
+    def _empty(self, folders: DataFrame) -> None:
+        for (folder,) in folders.collect():
+            overwrite_with_nothing(self.spark, f"{self.path}/{unquote(folder)}")
 
     def _write(self, df: DataFrame, mode: str, gather: bool) -> None:
         with partitioned_writer(df.select(*self.schema.names), self.partition_by, gather) as writer:
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path, compression="snappy")
 
 
+class KeyedTable(ParquetTable):
+    """A table of current rows whose years are split by a hash of ``key``, so that a merge rewrites only a few buckets.
+
+    A table keeps the number of ``buckets`` of its first merge. Choose it so that one holds about a gigabyte.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, key: str, buckets: int = BUCKETS):
+        super().__init__(spark, path, f"{ddl}, {_BUCKET} int", ["ano", _BUCKET])
+        self.key, self._wanted_buckets = key, buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        recorded = filesystem.children(self.spark, f"{self.path}/_buckets")
+        return int(recorded[0]) if recorded else self._wanted_buckets
+
+    def read(self) -> DataFrame:
+        return self._stored().drop(_BUCKET)
+
+    def merge(self, changes: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """As for any table, but ``combine`` sees only the keys that change. The other rows of their buckets pass by."""
+        if not self._is_due(batch):
+            return
+        filesystem.touch(self.spark, f"{self.path}/_buckets/{self.buckets}")
+        bucket, keys = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"), ["ano", self.key]
+        changes = stage(changes.select(*self.schema.names[:-1]).withColumn(_BUCKET, bucket))
+        stored = self._touched_by(changes)
+        changed, unchanged = (_matching(stored, changes, keys, how) for how in ("left_semi", "left_anti"))
+        combined = combine(changed.unionByName(changes)).withColumn(_BUCKET, bucket)
+        self._commit(batch, unchanged.unionByName(combined.select(*self.schema.names)))
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on ``keys``. They are compared as a struct, in which null matches null."""
+    key = F.struct(*keys).alias("_key")
+    return lookup_join(rows.select("*", key), others.select(key).distinct(), ["_key"], how).drop("_key")
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] | None = None, gather: bool = True
 ) -> ParquetTable:

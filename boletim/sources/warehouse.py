@@ -1,6 +1,5 @@
 """Named tables in Spark's catalog, SQL over them, and named results that stay cached until a table changes."""
 
-import logging
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -9,15 +8,13 @@ from pyspark.sql.types import StructType
 
 from boletim import filesystem
 from boletim.functions import literal, quoted
+from boletim.sources.tables import overwrite_with_nothing
 from boletim.workspace import output_folder, tuned, unique_name
 
-log = logging.getLogger(__name__)
-
 _REPLACE_OWN_YEARS = "spark.sql.sources.partitionOverwriteMode"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _LAYOUT = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ano)"
 _YEAR_PREFIX = "ano="
-_DROPPED = "_DROPPED"
 
 
 class Warehouse:
@@ -47,7 +44,7 @@ class Warehouse:
 
     def create_table(self, table: str, schema: StructType | str) -> None:
         """Declare a table unless it exists."""
-        if not self._exists(table):
+        if not self.has(table):
             columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
             folder = self._folder(table)
             place = f"LOCATION {literal(folder)}" if filesystem.exists(self.spark, folder) else ""
@@ -65,24 +62,22 @@ class Warehouse:
         self.create_table(table, rows.schema)
         self.load(table, rows)
 
-    def drop_years(self, table: str, years: Iterable[int]) -> list[str]:
-        """Take whole years out of a table for good. This edits the catalog and reads no rows.
+    def drop_years(self, table: str, years: Iterable[int]) -> None:
+        """Take whole years out of a table and out of storage, without reading a row.
 
-        The catalog removes the files of a table that it created. Of one that it merely found, the
-        folders are marked as dropped and returned, for the owner of the storage to delete.
+        The catalog would leave the files of a table that it merely found, so they are overwritten first.
         """
         folders = {year: f"{self._folder(table)}/{_YEAR_PREFIX}{year}" for year in map(int, years)}
-        folders = {year: folder for year, folder in folders.items() if filesystem.exists(self.spark, folder)}
-        if not folders:
-            return []
-        for folder in folders.values():
-            filesystem.touch(self.spark, f"{folder}/{_DROPPED}")
-        self._drop_partitions(table, folders)
-        self._changed(table)
-        left = [folder for folder in folders.values() if filesystem.exists(self.spark, folder)]
-        if left:
-            log.warning("No longer part of %s, but still to be deleted from storage: %s.", table, ", ".join(left))
-        return left
+        present = [year for year, folder in folders.items() if filesystem.exists(self.spark, folder)]
+        for year in present:
+            overwrite_with_nothing(self.spark, folders[year])
+        if present:
+            partitions = ", ".join(f"PARTITION (ano = {year})" for year in present)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {partitions}")
+            self._changed(table)
+
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name_of(table))
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name_of(table))
@@ -119,23 +114,14 @@ class Warehouse:
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def _exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name_of(table))
-
     def _register(self, table: str) -> None:
         """Enter the years that lie in a table's folder into a catalog that does not know the table."""
         folder = self._folder(table)
         years = [entry for entry in filesystem.children(self.spark, folder) if entry.startswith(_YEAR_PREFIX)]
-        if not years or self._exists(table):
-            return
-        self.create_table(table, self.spark.read.parquet(folder).schema)
-        self.spark.catalog.recoverPartitions(self.name_of(table))
-        dropped = [entry for entry in years if filesystem.exists(self.spark, f"{folder}/{entry}/{_DROPPED}")]
-        self._drop_partitions(table, [int(entry.removeprefix(_YEAR_PREFIX)) for entry in dropped])
-
-    def _drop_partitions(self, table: str, years: Iterable[int]) -> None:
-        if partitions := ", ".join(f"PARTITION (ano = {year})" for year in years):
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {partitions}")
+        files = (name for year in years for name in filesystem.children(self.spark, f"{folder}/{year}"))
+        if not self.has(table) and any(name.endswith(".parquet") for name in files):
+            self.create_table(table, self.spark.read.parquet(folder).schema)
+            self.spark.catalog.recoverPartitions(self.name_of(table))
 
     def _view(self, name: str) -> str:
         return quoted(f"{self.database}_{name}")

@@ -5,6 +5,7 @@ the executors that computed them, and the optimizer knows their true size when i
 """
 
 import logging
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,13 +16,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.filesystem import OwnedFolder
+from boletim.filesystem import OwnedFolder, qualified
 
 log = logging.getLogger(__name__)
 
 # Spark redacts settings whose name contains "secret" from its logs.
 SALT_SETTING = "spark.boletim.secret.salt"
-TRIAL_SALT = "sal-teste"
+SALT_VARIABLE = "BOLETIM_SALT"
 
 _scratch_roots: dict[str, str] = {}
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -31,13 +32,17 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder on storage that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="boletim-"))
     return context.getCheckpointDir()
@@ -56,6 +61,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def _scratch_root(spark: SparkSession) -> str:
     root = shared_root(spark)
     if root not in _scratch_roots:
+        if not is_local(spark) and qualified(spark, root).startswith("file:"):
+            log.warning("%s is a file path. Jobs fail unless every executor has it mounted.", root)
         folder = OwnedFolder(spark, f"{root}/boletim/{unique_name('scratch')}")
         folder.remove_on_exit()
         _scratch_roots[root] = folder.path
@@ -117,9 +124,20 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting within a block, whatever the session has chosen."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def session_salt(spark: SparkSession) -> str:
     """The salt of the ready-made queries. Operators and jobs always take theirs as an argument."""
-    salt = spark.conf.get(SALT_SETTING, None)
+    salt = spark.conf.get(SALT_SETTING, None) or os.environ.get(SALT_VARIABLE)
     if not salt:
-        log.warning("%s is not set: pseudonyms use the public trial salt and protect nobody.", SALT_SETTING)
-    return salt or TRIAL_SALT
+        raise ValueError(f"Pseudonyms need a secret salt: set {SALT_SETTING} or the variable {SALT_VARIABLE}.")
+    return salt

@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables
 from tests.support import data_dir
 
+# The made-up salt under which the SQL statements state pseudonyms.
+SQL_SALT = "sal-teste"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        .config("spark.boletim.secret.salt", SQL_SALT)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

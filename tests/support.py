@@ -2,12 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +32,25 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def rows_in_files(folder: Path | str) -> list[dict]:
+    """What anyone could read from the Parquet files below a folder, hidden ones too, without Spark or a catalog."""
+    files = Path(str(folder).removeprefix("file:")).rglob("*.parquet")
+    return [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans of all the jobs that ``action`` runs."""
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def executions() -> list:
+        events.waitUntilEmpty()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList()))
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    action()
+    return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 

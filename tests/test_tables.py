@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from boletim import filesystem, workspace
 from boletim.filesystem import OwnedFolder
 from boletim.sources.exports import export_csv, export_json
-from boletim.sources.tables import ParquetTable, write_table
+from boletim.sources.tables import KeyedTable, ParquetTable, write_table
 from boletim.sources.warehouse import Warehouse
-from tests.support import frame, tuples, utc
+from tests.support import frame, rows_in_files, tuples, utc
 
 CODES = ["0012345", "12345", "12345 ", "", None, "a/b=c%20:é", "2020-01-01"]
 COUNTS_DDL = "ano int, key string, n bigint"
@@ -99,6 +99,30 @@ def test_an_upsert_replaces_rows_by_key_including_null(spark, tmp_path):
     assert tuples(table.read(), "key", "n") == [(None, 2), ("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_a_delete_empties_partitions_whatever_their_names(spark, tmp_path):
+    ddl = "ano int, codigo_municipio string, n int"
+    table = write_table(
+        frame(spark, ddl, [(2023, code, n) for n, code in enumerate(CODES)] + [(2023, "12345", 9)]),
+        str(tmp_path / "a b"),
+    )
+    keys = frame(spark, "n int", [(n,) for n in range(len(CODES))])
+    assert [
+        table.delete(keys, "once", instead=frame(spark, ddl, [(2024, "new", 1)])) for _ in range(2)
+    ] == [len(CODES), 0]
+    assert tuples(table.read()) == [(2023, "12345", 9), (2024, "new", 1)]
+    assert sorted(row["n"] for row in rows_in_files(tmp_path)) == [1, 9]
+
+
+def test_a_small_merge_leaves_most_files_of_its_year_alone(spark, tmp_path):
+    rows = frame(spark, COUNTS_DDL, [(2024, f"k{n}", 1) for n in range(200)])
+    KeyedTable(spark, str(tmp_path), COUNTS_DDL, "key", buckets=8).merge(rows, "all", add_up)
+    before = set(tmp_path.rglob("*.parquet"))
+    reopened = KeyedTable(spark, str(tmp_path), COUNTS_DDL, "key", buckets=3)
+    reopened.merge(frame(spark, COUNTS_DDL, [(2024, "k7", 5)]), "one", add_up)
+    assert len(before) == 8 and len(before - set(tmp_path.rglob("*.parquet"))) == 1
+    assert tuples(reopened.read()) == sorted((2024, f"k{n}", 6 if n == 7 else 1) for n in range(200))
+
+
 def test_exports_keep_awkward_text_and_never_overwrite(spark, tmp_path):
     df = frame(spark, "ano int, nome string, x double", [(1, ' São "A", b\\\nc ', 0.1 + 0.2), (1, None, None)])
     assert tuples(export_csv(df, str(tmp_path / "csv"))) == tuples(df)
@@ -136,13 +160,13 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, tmp_path
     assert tuples(reopened.table("t"), "ano") == [(2023,), (2024,)]
 
 
-def test_a_dropped_year_stays_out_of_a_table_from_an_earlier_run(spark, tmp_path):
+def test_a_dropped_year_leaves_the_storage_of_a_table_from_an_earlier_run(spark, tmp_path):
     def reopened() -> Warehouse:
         return Warehouse(spark, workspace.unique_name("run"), str(tmp_path / "dw"))
 
     reopened().publish("t", frame(spark, COUNTS_DDL, [(2023, "a", 1), (2024, "a", 1)]))
-    (left,) = reopened().drop_years("t", [1999, 2023])
-    assert left.endswith("/dw/t/ano=2023")
+    reopened().drop_years("t", [1999, 2023])
+    assert not rows_in_files(tmp_path / "dw" / "t" / "ano=2023")
     assert tuples(reopened().sql("SELECT ano FROM t")) == [(2024,)]
 
     reopened().load("t", frame(spark, COUNTS_DDL, [(2023, "b", 2)]))
@@ -151,10 +175,10 @@ def test_a_dropped_year_stays_out_of_a_table_from_an_earlier_run(spark, tmp_path
 
 def test_a_table_that_was_emptied_can_be_filled_by_a_later_run(spark, tmp_path):
     rows = frame(spark, COUNTS_DDL, [(2023, "a", 1)])
-    first = Warehouse(spark, workspace.unique_name("one"), str(tmp_path / "dw"))
-    first.publish("t", rows)
-    assert first.drop_years("t", [2023]) == []
-    later = Warehouse(spark, workspace.unique_name("two"), str(tmp_path / "dw"))
+    Warehouse(spark, workspace.unique_name("one"), str(tmp_path / "dw")).publish("t", rows)
+    Warehouse(spark, workspace.unique_name("two"), str(tmp_path / "dw")).drop_years("t", [2023])
+    assert not rows_in_files(tmp_path / "dw")
+    later = Warehouse(spark, workspace.unique_name("three"), str(tmp_path / "dw"))
     later.publish("t", rows)
     assert tuples(later.table("t"), "ano") == [(2023,)]
 
@@ -194,6 +218,15 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_there_is_no_default_salt(monkeypatch):
+    session = SimpleNamespace(conf={})
+    monkeypatch.setenv(workspace.SALT_VARIABLE, "made-up")
+    assert workspace.session_salt(session) == "made-up"
+    monkeypatch.delenv(workspace.SALT_VARIABLE)
+    with pytest.raises(ValueError, match="secret salt"):
+        workspace.session_salt(session)
+
+
 def test_an_existing_folder_is_never_taken_for_one_of_our_own(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
@@ -208,5 +241,5 @@ def test_tuning_is_temporary_and_yields_to_the_session(spark):
 
 def test_a_counter_copes_with_rows_that_spark_never_reads(spark):
     counter = workspace.RowCounter()
-    workspace.stage(counter.watch(spark.range(5)).where("false"))
-    assert counter.rows() in (0, 5)
+    workspace.stage(counter.watch(spark.range(5)).where("false").limit(0))
+    assert counter.rows() == 0
