@@ -32,6 +32,9 @@ def join_scores(census: DataFrame, scores: DataFrame, keys: Sequence[str]) -> Da
     """The mart's columns for every census row with a municipality. Without candidates its measures are null."""
     located = with_absent_as_null(census, ["co_escola"]).where("codigo_municipio IS NOT NULL")
     attributes = [name for name in MART_COLUMNS if name in keys or name not in scores.columns]
+    if "co_escola" in keys:
+        return located.select(*attributes).join(scores, list(keys), "left").select(*MART_COLUMNS)
+    # One municipality may hold a large part of all schools.
     return salted_join(located.select(*attributes), scores, keys).select(*MART_COLUMNS)
 
 

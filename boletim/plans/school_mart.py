@@ -19,7 +19,7 @@ from boletim.operators.mart import join_scores, school_mart, scores_by
 from boletim.operators.privacy import anonymize
 from boletim.operators.skew import lookup_join
 from boletim.plans.run_log import RunLog, step
-from boletim.sources.csv_folders import CsvFormat, read_csv
+from boletim.sources.csv_folders import CsvFormat, read_by_header
 from boletim.sources.tables import ParquetTable, write_table
 from boletim.workspace import RowCounter, stage
 
@@ -51,18 +51,19 @@ def backfill_from_csv(
 ) -> ParquetTable:
     """The mart of every year with a census folder, for one municipality or all, in one pass over the exam files.
 
-    Each year's folders are read by their own headers. A year whose exam has no school column gets
+    Files may be CSV or ZIP, each with its own header. A year whose exam has no school column gets
     municipality figures, and one without an exam folder gets schools without results.
     """
     if not exam_paths or not census_paths:
         raise ValueError("At least one exam folder and one census folder are needed.")
-    exams, counters = {}, {}
-    for year, path in exam_paths.items():
-        counters[year] = RowCounter()
-        delivered = counters[year].watch(read_csv(spark, path, csv_format))
-        exams[year] = anonymize(normalize_exam(delivered, year, municipality), salt)
-    censuses = {year: read_csv(spark, path, csv_format) for year, path in census_paths.items()}
-    census_rows = _stack(df.select(F.lit(1)) for df in censuses.values()).count()
+    folders = read_by_header(spark, [*exam_paths.values(), *census_paths.values()], csv_format)
+    exams, censuses, exam_counters, census_counters = {}, {}, {}, {}
+    for year, delivered in zip(exam_paths, folders):
+        exam_counters[year] = RowCounter()
+        exams[year] = anonymize(normalize_exam(exam_counters[year].watch(delivered), year, municipality), salt)
+    for year, delivered in zip(census_paths, folders[len(exam_paths) :]):
+        census_counters[year] = RowCounter()
+        censuses[year] = census_counters[year].watch(delivered)
 
     # Years that agree on having school columns share one aggregation and join.
     groups: dict[tuple[bool, bool], list[tuple[DataFrame, DataFrame]]] = {}
@@ -73,7 +74,8 @@ def backfill_from_csv(
     marts = (school_mart(*map(_stack, zip(*pairs))) for pairs in groups.values())
     table = write_table(_stack(marts), output_path)
 
-    exam_rows = sum(counters[year].rows() for year in censuses if year in counters)
+    exam_rows = sum(exam_counters[year].rows() for year in censuses if year in exams)
+    census_rows = sum(counter.rows() for counter in census_counters.values())
     log.info("Read %d exam rows and %d census rows; wrote %s.", exam_rows, census_rows, output_path)
     return table
 

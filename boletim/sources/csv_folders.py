@@ -1,13 +1,17 @@
-"""Folders of headed CSV files, read with Spark's own splittable reader."""
+"""Folders of headed CSV files, read with Spark's own splittable reader wherever it can bind their columns."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boletim.operators.conform import apply_schema
+from boletim.sources.raw_files import field_at, inventory, position_of, records
+
+_RAW_ENCODINGS = ("UTF-8", "ISO-8859-1")
 
 
 @dataclass(frozen=True)
@@ -46,12 +50,51 @@ def read_csv(
     return spark.read.options(**csv_format.options(), enforceSchema=False, inferSchema=infer_types).csv(path)
 
 
+def read_by_header(spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat = CsvFormat()) -> list[DataFrame]:
+    """For each file, folder or glob, the rows of its CSV files and ZIP archives, bound by each CSV's own header.
+
+    One job reads the first lines of all files. A path whose files are plain and share a header goes
+    to Spark's reader. The others are read as raw files, which allows commas or semicolons, UTF-8 or
+    ISO-8859-1, and no line breaks inside fields. A column that a file lacks is null for its rows.
+    """
+    if not (csv_format.header and csv_format.separator in ",;" and csv_format.encoding.upper() in _RAW_ENCODINGS):
+        return [read_csv(spark, path, csv_format) for path in paths]
+    listings = (_listing(spark, path, csv_format).withColumn("source", F.lit(n)) for n, path in enumerate(paths))
+    csvs = inventory(reduce(DataFrame.union, listings))
+    layouts = csvs.select("source", "names", F.isnotnull("entry").alias("is_archived"), "problem").distinct().collect()
+    if damage := {layout.problem for layout in layouts} - {None}:
+        raise ValueError(f"Unreadable files among {list(paths)}: {sorted(damage)}.")
+
+    def read(source: int) -> DataFrame:
+        own = [layout for layout in layouts if layout.source == source and layout.names]
+        if len(own) <= 1 and not any(layout.is_archived for layout in own):
+            return read_csv(spark, paths[source], csv_format)
+        names = sorted({name.upper() for layout in own for name in layout.names if name})
+        places = {f"_at_{n}": position_of(name) for n, name in enumerate(names)}
+        placed = csvs.where(F.col("source") == source).withColumn("names", F.expr("transform(names, x -> upper(x))"))
+        fields = (field_at(place).alias(name) for place, name in zip(places, names))
+        return records(placed.withColumns(places), list(places)).select(*fields)
+
+    return [read(source) for source in range(len(paths))]
+
+
+def _listing(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
+    """The files that Spark's reader would take for ``path``."""
+    return spark.read.format("binaryFile").load(path).select(
+        F.substring_index("path", "/", -1).alias("caminho"),
+        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
+        F.col("length").alias("file_bytes"),
+        F.lit(csv_format.separator).alias("separador"),
+        F.lit(csv_format.encoding.upper()).alias("codificacao"),
+    )
+
+
 def read_declared(
-    spark: SparkSession, paths: Iterable[str], schema: StructType, csv_format: CsvFormat = CsvFormat()
+    spark: SparkSession, paths: Sequence[str], schema: StructType, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """Folders that may each order their columns differently, typed by ``schema`` and bound by name.
+    """Files that may each order their columns differently, typed by ``schema`` and bound by name.
 
     A value that does not fit its type becomes null and is counted in the row's ``n_bad``.
     """
-    folders = (read_csv(spark, path, csv_format) for path in paths)
+    folders = read_by_header(spark, paths, csv_format)
     return apply_schema(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), folders), schema)

@@ -31,7 +31,7 @@ _CENSUS_FIELDS = {
 
 
 def is_exam() -> Column:
-    return F.col("conjunto") == EXAM_SET
+    return F.col("conjunto").eqNullSafe(EXAM_SET)
 
 
 def rejection() -> Column:

@@ -1,5 +1,8 @@
 """Stage each raw file exactly once as it lands."""
 
+import time
+from typing import NoReturn
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boletim.sources.raw_files import RawFolder, inventory, records
 from boletim.sources.tables import ParquetTable
 from boletim.streaming.runner import BATCH, append_batch, start
+from boletim.workspace import scratch_scope
 
 _FILE = ("caminho", "conjunto", "ano")
 _FILE_DDL = f"caminho string, conjunto string, ano int, {BATCH} bigint"
@@ -23,8 +27,12 @@ def seen_files(spark: SparkSession, root: str) -> ParquetTable:
     return ParquetTable(spark, f"{root}/files", f"{_FILE_DDL}, problem string", [BATCH])
 
 
-def ingest_files(raw: RawFolder, root: str, every: str | None = None) -> StreamingQuery:
-    """Watch raw storage, and unpack and parse the files that are new. Unreadable ones are listed and skipped."""
+def ingest_files(raw: RawFolder, root: str, encoding: str = "UTF-8", quiet_seconds: float = 0) -> StreamingQuery:
+    """Unpack and parse the files that are new in raw storage, however they got there, and stop when caught up.
+
+    Unreadable ones are listed and skipped. ``encoding`` and ``quiet_seconds`` apply to files that
+    were simply copied in; see :meth:`RawFolder.discover`.
+    """
 
     def stage_files(files: DataFrame, batch_id: int) -> None:
         spark, csvs = files.sparkSession, inventory(files)
@@ -32,7 +40,18 @@ def ingest_files(raw: RawFolder, root: str, every: str | None = None) -> Streami
         problems = csvs.select("caminho", "problem").dropna()
         append_batch(seen_files(spark, root), files.join(problems, "caminho", "left"), batch_id)
 
-    return start(raw.watch(), root, stage_files, every)
+    with scratch_scope(raw.spark):
+        raw.discover(encoding, quiet_seconds)
+    return start(raw.watch(), root, stage_files, every=None)
+
+
+def watch_files(raw: RawFolder, root: str, every: str, encoding: str = "UTF-8", quiet_seconds: float = 0) -> NoReturn:
+    """Catch up again and again, pausing for an interval such as ``"5 minutes"``."""
+    pause = F.unix_millis(F.timestamp_millis(F.lit(0)) + F.lit(every).cast("interval")) / 1000
+    seconds = raw.spark.range(1).select(pause).first()[0]
+    while True:
+        ingest_files(raw, root, encoding, quiet_seconds).awaitTermination()
+        time.sleep(seconds)
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:

@@ -181,6 +181,30 @@ def mart(files: list[dict]) -> list[dict]:
     return rows
 
 
+def landing_mart(files: list[dict], manifest: list[dict]) -> list[dict]:
+    listed = {(row["caminho"], (row["sha256"] or "").lower()) for row in manifest}
+    admitted = {
+        (file["conteudo"], file["conjunto"], file["ano"]): file
+        for file in files
+        if csvs_of(file) is not None and (file["caminho"], hashlib.sha256(file["conteudo"]).hexdigest()) in listed
+    }
+    schools, candidates = defaultdict(list), defaultdict(list)
+    for file in admitted.values():
+        readings = [csvs_of({**file, "codificacao": "UTF-8", "separador": separator}) for separator in ",;"]
+        for c in (semicolons if ";" in "".join(commas.header) else commas for commas, semicolons in zip(*readings)):
+            for line in c.lines:
+                key = c.value(line, c.school), c.value(line, c.municipality), file["ano"]
+                (candidates if c.is_exam else schools)[key].append((_exam_row if c.is_exam else _census_row)(c, line))
+    rows = []
+    for key, versions in schools.items():
+        flags = {flag: max((row[flag] for row in versions if row[flag] is not None), default=None) for flag in FLAGS}
+        means = {f"avg_{subject}": mean(row[f"nota_{subject}"] for row in candidates[key]) for subject in SUBJECTS}
+        counts = {"count_inscritos": len(candidates[key]) or None, "infra_index": list(flags.values()).count(1)}
+        if None not in key:
+            rows.append({**dict(zip(("co_escola", "codigo_municipio", "ano"), key)), **flags, **means, **counts})
+    return rows
+
+
 def outcomes(files: list[dict], manifest: list[dict]) -> list[dict]:
     listed = {(row["caminho"], row["sha256"].lower()) for row in manifest if row["sha256"]}
     deliveries = defaultdict(list)

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from boletim import cli
+from boletim.layout import MART_COLUMNS
 from boletim.operators import lineage
 from boletim.operators.conform import LayoutError
 from boletim.plans import school_mart
 from boletim.plans.run_log import RunLog
 from boletim.sources.inputs import Inputs
+from tests.awkward import archive
 from tests.support import assert_same_rows, records, tuples, utc
 
 # The candidates and their numbers are made up.
@@ -137,3 +139,25 @@ def test_lineage_counts_each_step_and_keeps_earlier_runs(spark, awkward, tmp_pat
 
     ancestors = tuples(lineage.upstream(runs[0].events()).where("dataset = 'join' AND is_source"), "ancestor", "hops")
     assert ancestors == [("census_raw", 2), ("exam_raw", 3)]
+
+
+def test_files_of_mixed_column_orders_and_archives_give_the_same_mart(spark, paths, tmp_path):
+    header, *lines = (line.split(",") for line in EXAM.splitlines())
+
+    def text(rows: list[list[str]], step: int) -> bytes:
+        return "".join(",".join(row[::step]) + "\n" for row in [header, *rows]).encode()
+
+    for name, content in {
+        "exam/a.csv": text(lines[:1], 1),
+        "exam/b.csv": text(lines[1:3], -1).lower().replace(b"e1", b"E1"),
+        "exam/c.zip": archive(("c.csv", text(lines[3:], -1)), ("readme.txt", b"no data")),
+        "census/all.zip": archive(("census.csv", CENSUS.encode())),
+    }.items():
+        (tmp_path / "2023" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "2023" / name).write_bytes(content)
+    folders = [part for name in ("exam", "census") for part in (f"--{name}-path", str(tmp_path / "{year}" / name))]
+    cli.main(["etl-all", *folders, "--years", "2023", "--output-path", paths[2], "--salt", "made-up"])
+    stored = spark.read.schema(
+        school_mart.run_etl(spark, *paths[:2], str(tmp_path / "plain"), 2023, "0", "made-up").schema
+    )
+    assert tuples(stored.parquet(paths[2]), *MART_COLUMNS) == [*MART, OTHER_MUNICIPALITY]
