@@ -9,9 +9,13 @@ from boletim.functions.hashing import pseudonym
 from boletim.functions.moments import means_of_sums, pooled_mean, score_sums, total
 from boletim.layout import PERSONAL_FIELDS, SCHOOL_KEY, SCORES, SUBJECTS
 from boletim.operators.conform import existing_columns, find_column
-from boletim.operators.skew import lookup_join, top_rows
+from boletim.operators.skew import fits_broadcast, top_rows
 
 ANONYMOUS_COLUMNS = ("aluno_anon_id", "ano", "codigo_municipio", "co_escola", *SCORES)
+ANONYMOUS_DDL = """
+    aluno_anon_id string, ano int, codigo_municipio string, co_escola string, nota_mt double, nota_cn double,
+    nota_ch double, nota_lc double, nota_redacao double
+"""
 
 
 def pseudonymize(exam: DataFrame, salt: str) -> DataFrame:
@@ -72,10 +76,20 @@ def named_for_erasure(requests: DataFrame, salt: str) -> DataFrame:
     return requests.select(pseudonym(F.trim("nu_inscricao"), salt).alias("aluno_anon_id")).dropna().distinct()
 
 
-def mark_erased(anonymised: DataFrame, pseudonyms: DataFrame) -> DataFrame:
-    """Add the boolean ``erased``. Rows without a pseudonym belong to nobody who could ask."""
-    marked = lookup_join(anonymised, pseudonyms.withColumn("erased", F.lit(True)), ["aluno_anon_id"])
-    return marked.select(*anonymised.columns, F.isnotnull("erased").alias("erased"))
+def belonging_to(anonymised: DataFrame, pseudonyms: DataFrame) -> DataFrame:
+    """The rows of the given people. Rows without a pseudonym belong to nobody, and never enter the join."""
+    return _with_pseudonyms(anonymised, pseudonyms, "left_semi")
+
+
+def without(anonymised: DataFrame, pseudonyms: DataFrame) -> DataFrame:
+    """All rows but those :func:`belonging_to` the given people."""
+    return _with_pseudonyms(anonymised, pseudonyms, "left_anti").union(anonymised.where("aluno_anon_id IS NULL"))
+
+
+def _with_pseudonyms(anonymised: DataFrame, pseudonyms: DataFrame, how: str) -> DataFrame:
+    # Apart from null no pseudonym is frequent, so a list too long to broadcast needs no salting.
+    listed = F.broadcast(pseudonyms) if fits_broadcast(pseudonyms) else pseudonyms
+    return anonymised.dropna(subset="aluno_anon_id").join(listed, "aluno_anon_id", how).select(*anonymised.columns)
 
 
 def suppress_small_groups(

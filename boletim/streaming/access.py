@@ -1,18 +1,18 @@
 """Live audit counts from the access log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boletim.functions.moments import added
 from boletim.functions.utc import utc_month
 from boletim.operators.access import hourly_counts
 from boletim.sources.tables import ParquetTable
-from boletim.streaming.runner import BATCH, append_unseen, start
+from boletim.streaming.runner import BATCH, DAY, append_unseen, start
 
 _COUNTS = ("n_accesses", "n_exports", "n_anonymous")
 _ACCESSES_DDL = f"""
-    acesso_id bigint, usuario_id bigint, relatorio string, acao string, acessado_em timestamp, {BATCH} bigint
+    acesso_id bigint, usuario_id bigint, relatorio string, acao string, acessado_em timestamp,
+    {DAY} date, {BATCH} bigint
 """
 _HOURS_DDL = """
     hour_start timestamp, relatorio string, n_accesses bigint, n_exports bigint, n_anonymous bigint, month date
@@ -30,9 +30,8 @@ def count_accesses(log: DataFrame, root: str, every: str | None = None) -> Strea
         return rows.groupBy("month", "hour_start", "relatorio").agg(*added(_COUNTS))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        accesses = ParquetTable(batch.sparkSession, f"{root}/accesses", _ACCESSES_DDL, [BATCH])
-        append_unseen(accesses, batch, batch_id, "acesso_id", "acessado_em")
-        new = hourly_counts(accesses.read().where(F.col(BATCH) == batch_id))
+        accesses = ParquetTable(batch.sparkSession, f"{root}/accesses", _ACCESSES_DDL, [DAY, BATCH])
+        new = hourly_counts(append_unseen(accesses, batch, batch_id, "acesso_id", "acessado_em"))
         _hours(batch.sparkSession, root).merge(new.withColumn("month", utc_month("hour_start")), str(batch_id), add_up)
 
     return start(log.select("acesso_id", "usuario_id", "relatorio", "acao", "acessado_em"), root, count, every)

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boletim.functions.utc import utc_date
 from boletim.sources.tables import ParquetTable
-from boletim.workspace import scratch_scope, stage, tuned
+from boletim.workspace import is_local, overridden, scratch_scope, stage
 
 # The partition column that holds the number of the micro-batch which wrote a row.
 BATCH = "lote"
+# The partition column that holds the UTC day of the instant in which copies of a row agree.
+DAY = "dia"
+MIN_STATE_PARTITIONS = 200
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,10 +24,21 @@ def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch
 
 
 def start(
-    stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int], None], every: str | None, mode: str = "append"
+    stream: DataFrame,
+    root: str,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None,
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run ``on_batch`` at the interval ``every``, such as ``"5 minutes"``, or else until caught up and no longer."""
+    """Run ``on_batch`` at the interval ``every``, such as ``"5 minutes"``, or else until caught up and no longer.
+
+    A stream keeps the ``state_partitions`` of its first start for good. The default leaves room for
+    a cluster to grow, whatever few executors it has at that moment; in local mode it is one per core.
+    """
     spark = stream.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    state_partitions = state_partitions or (cores if is_local(spark) else max(MIN_STATE_PARTITIONS, 4 * cores))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
 
@@ -31,8 +46,8 @@ def start(
         with scratch_scope(spark):
             on_batch(batch, batch_id)
 
-    # A stream's number of state partitions is fixed at its first start and never adapted.
-    with tuned(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+    # The query takes a copy of the session's settings when it starts.
+    with overridden(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
         return writer.foreachBatch(run_batch).start()
 
 
@@ -41,16 +56,14 @@ def append_batch(table: ParquetTable, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), gather=False)
 
 
-def append_unseen(table: ParquetTable, rows: DataFrame, batch_id: int, key: str, instant: str) -> None:
-    """Append one copy of each row whose ``key`` no earlier micro-batch has stored.
+def append_unseen(table: ParquetTable, rows: DataFrame, batch_id: int, key: str, instant: str) -> DataFrame:
+    """Append one copy of each row whose ``key`` no earlier micro-batch has stored, and return those rows.
 
-    Copies agree in their ``instant``, so only stored rows within the batch's time span are read,
-    which Parquet's statistics make cheap. Copies within the batch collapse before the shuffle.
+    The table's last partition columns are ``DAY`` and ``BATCH``. Copies agree in their ``instant``,
+    so only the folders of the batch's own days are listed and read, however long the history is.
     """
-    distinct = stage(rows.distinct())
-    first, last = distinct.agg(F.min(F.unix_micros(instant)), F.max(F.unix_micros(instant))).first()
-    if first is None:
-        return
-    in_span = F.col(instant).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    seen = table.read().where(in_span & (F.col(BATCH) < batch_id))
-    append_batch(table, distinct.join(seen.select(key), key, "left_anti"), batch_id)
+    distinct = stage(rows.distinct().withColumn(DAY, utc_date(instant)))
+    stored = table.read_partitions(distinct.select(*table.partition_by[:-1]).distinct().collect())
+    unseen = stage(distinct.join(stored.where(F.col(BATCH) < batch_id).select(key), key, "left_anti"))
+    table.replace_partitions(unseen.withColumn(BATCH, F.lit(batch_id).cast("long")))
+    return unseen

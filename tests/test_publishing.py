@@ -1,5 +1,6 @@
 """The quality gate, merges, retention, erasure and reports, and what they leave on disk."""
 
+import hashlib
 import logging
 from pathlib import Path
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from boletim.layout import CENSUS_RAW_DDL, EXAM_RAW_DDL, PERSONAL_FIELDS
+from boletim.operators.privacy import pseudonymize
 from boletim.operators.quality import null_check, tag_broken_rules
 from boletim.plans import governance, merges, publishing, reports
 from boletim.sources.inputs import Inputs
 from boletim.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, records, tuples, utc
+from tests.support import assert_same_rows, frame, records, rows_in_files, tuples, utc
 
 # The salt and the registration numbers are made up.
 SALT = "made-up-salt"
@@ -63,6 +65,43 @@ def test_only_years_that_pass_the_gate_are_published(spark, tmp_path, caplog):
     assert_nothing_personal(tmp_path, warehouse.location)
 
 
+def test_a_school_that_moves_is_stored_once(spark, tmp_path):
+    warehouse, exam = Warehouse.new(spark, "test"), frame(spark, EXAM_RAW_DDL, [candidate(1, 2023)])
+    for place in ("01", "02"):
+        census = frame(spark, CENSUS_RAW_DDL, [school(1, 2023, co_municipio=place)])
+        publishing.gated_publish(exam, census, str(tmp_path), warehouse, SALT)
+    assert len(rows_in_files(tmp_path / "schools")) == len(
+        rows_in_files(tmp_path / "schools/ano=2023/codigo_municipio=02")
+    ) == 1
+
+
+def test_schools_are_published_by_year_and_cached_results_follow_the_candidates(spark):
+    warehouse, districts = Warehouse.new(spark, "test"), frame(
+        spark, "co_municipio string, diretoria string", [("01", "north")]
+    )
+    publishing.define_dashboard_results(warehouse)
+    for year, maths in ((2023, "400"), (2024, "500"), (2024, "600")):
+        exam = frame(spark, EXAM_RAW_DDL, [candidate(1, year, maths)])
+        publishing.publish_schools(exam, frame(spark, CENSUS_RAW_DDL, [school(1, year)]), districts, warehouse)
+        publishing.store_candidates(exam, warehouse, SALT)
+        assert (year, float(maths)) in tuples(warehouse.result(publishing.MUNICIPALITY_MATHS), "ano", "avg_mt")
+    assert tuples(
+        publishing.published_schools(warehouse), "ano", "diretoria", "avg_mt"
+    ) == [(2023, "north", 400.0), (2024, "north", 600.0)]
+
+
+def test_files_without_registration_numbers_get_the_fallback_pseudonym(spark):
+    ddl = "nu_inscricao string, tp_sexo string, nu_idade string, names_candidate boolean"
+    mixed = frame(spark, ddl, [("person-1", "F", "17", True), (None, "F", "18", True), (None, "F", "19", False)])
+    hashed = [hashlib.sha256(f"{SALT}{identity}".encode()).hexdigest() for identity in ("person-1", "F_17", "F_19")]
+    assert tuples(
+        pseudonymize(mixed, SALT), "nu_idade", "aluno_anon_id"
+    ) == [("17", hashed[0]), ("18", None), ("19", hashed[2])]
+    assert ("17", hashed[1]) in tuples(
+        pseudonymize(mixed.select("tp_sexo", "nu_idade"), SALT), "nu_idade", "aluno_anon_id"
+    )
+
+
 def test_every_row_is_either_accepted_or_quarantined(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
     accepted, quarantined = publishing.quarantine_exam(

@@ -15,10 +15,10 @@ from boletim.sources.inputs import Inputs
 from boletim.sources.raw_files import RawFolder
 from boletim.sources.tables import ParquetTable
 from boletim.streaming import access, exam, ingest
-from boletim.streaming.runner import watch_parquet
+from boletim.streaming.runner import BATCH, DAY, append_unseen, watch_parquet
 from tests import plain_files
 from tests.awkward import LANDED_DDL, awkward_files
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, records, tuples, utc
 
 # The salt is made up.
 SALT = "pepper"
@@ -123,3 +123,27 @@ def test_an_access_counts_once_in_its_hour(spark, inputs, tmp_path, replay):
     live = access.hourly_accesses(spark, root)
     assert_same_rows(live, hourly_counts(distinct_accesses(log)).toArrow())
     assert live.agg(F.sum("n_accesses")).first()[0] == len({row["acesso_id"] for row in records(log)})
+
+
+def test_a_very_old_copy_opens_only_the_files_of_its_own_day(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), f"id int, seen timestamp, {DAY} date, {BATCH} bigint", [DAY, BATCH])
+
+    def append(batch_id: int, *rows: tuple) -> list[tuple]:
+        return tuples(append_unseen(table, frame(spark, "id int, seen timestamp", rows), batch_id, "id", "seen"), "id")
+
+    for day in range(1, 4):
+        append(day, (day, utc(2026, 1, day, 23)), (0, None))
+    next((tmp_path / f"{DAY}=2026-01-02").rglob("*.parquet")).write_bytes(b"made unreadable for the test")
+    assert append(4, (1, utc(2026, 1, 1, 23)), (0, None), (4, utc(2026, 1, 4))) == [(4,)]
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, inputs, tmp_path):
+    dropper(spark, inputs.exam, EXAM_RAW_DDL, tmp_path / "exam")(0)
+    dropper(spark, inputs.census, CENSUS_RAW_DDL, tmp_path / "census")(0)
+    streams = (
+        watch_parquet(spark, str(tmp_path / name), ddl)
+        for name, ddl in (("exam", EXAM_RAW_DDL), ("census", CENSUS_RAW_DDL))
+    )
+    exam.maintain_school_mart(*streams, str(tmp_path / "out"), buckets=2, state_partitions=3).awaitTermination()
+    assert sorted(path.name for path in (tmp_path / "out/checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
