@@ -13,9 +13,10 @@ from boletim.operators.skew import lookup_join, running, salted_join
 from boletim.workspace import stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BOX_COLUMNS = (*QUARTILES, "whisker_low", "whisker_high", "n_outliers")
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
-# The most rows of one school that a single task sorts in memory.
+# The most rows of one group that a single task sorts in memory.
 SMALL_GROUP = 100_000
 
 
@@ -52,23 +53,27 @@ def _quantile(probability: float, value_at: Callable[[Column], Column]) -> Colum
 def school_boxplot(
     schools: DataFrame, candidates: DataFrame, subject: str = "mt", reach: float = 1.5, small_group: int = SMALL_GROUP
 ) -> DataFrame:
-    """Exact quartiles, whiskers and outlier count of each school's scores.
-
-    Whiskers end at the last scores within ``reach`` interquartile ranges of the box. Schools are
-    first counted, which reads only their keys. Those with up to ``small_group`` candidates take a
-    single shuffle, and the scores of each larger one are ranked by many tasks together.
-    """
+    """Exact quartiles, whiskers and outlier count of each school's scores."""
     keys = list(SCHOOL_KEY)
     scores = candidates.dropna(subset=keys).select(*keys, F.col(f"nota_{subject}").alias("value"))
+    boxes = box_plots(scores, keys, reach, small_group).join(schools.select(*keys), keys, "left_semi")
+    return boxes.select("ano", "co_escola", "n_scored", *BOX_COLUMNS)
+
+
+def box_plots(scores: DataFrame, keys: Sequence[str], reach: float = 1.5, small_group: int = SMALL_GROUP) -> DataFrame:
+    """Per group with a ``value`` and no null key: ``n_scored``, ``mean_score`` and the ``BOX_COLUMNS``, all exact.
+
+    Whiskers end at the last values within ``reach`` interquartile ranges of the box. Groups are
+    first counted, which reads only their keys. Those with up to ``small_group`` rows take a single
+    shuffle, and the values of each larger one are ranked by many tasks together.
+    """
     large = stage(scores.groupBy(*keys).count().where(F.col("count") > small_group).select(*keys))
     if large.isEmpty():
         boxes = _small_boxes(scores, keys, reach)
     else:
         of_small, of_large = (lookup_join(scores, large, keys, how) for how in ("left_anti", "left_semi"))
         boxes = _small_boxes(of_small, keys, reach).unionByName(_large_boxes(of_large, keys, reach))
-    return boxes.join(schools.select(*keys), keys, "left_semi").select(
-        "ano", "co_escola", F.col("size").alias("n_scored"), *QUARTILES, "whisker_low", "whisker_high", "n_outliers"
-    )
+    return boxes.select(*keys, F.col("size").alias("n_scored"), "mean_score", *BOX_COLUMNS)
 
 
 def _small_boxes(scores: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
@@ -77,13 +82,18 @@ def _small_boxes(scores: DataFrame, keys: Sequence[str], reach: float) -> DataFr
 
     return (
         scores.groupBy(*keys)
-        .agg(F.count("value").alias("size"), F.sort_array(F.collect_list("value")).alias("values"))
+        .agg(
+            F.count("value").alias("size"),
+            F.avg("value").alias("mean_score"),
+            F.sort_array(F.collect_list("value")).alias("values"),
+        )
         .where(F.col("size") > 0)
         .withColumns({name: _quantile(probability, value_at) for name, probability in QUARTILES.items()})
         .withColumn("inside", F.filter("values", lambda value: _within_fences(value, reach)))
         .select(
             *keys,
             "size",
+            "mean_score",
             *QUARTILES,
             F.array_min("inside").alias("whisker_low"),
             F.array_max("inside").alias("whisker_high"),
@@ -101,6 +111,7 @@ def _large_boxes(scores: DataFrame, keys: Sequence[str], reach: float) -> DataFr
         .withColumn("inside", _within_fences(F.col("value"), reach))
         .groupBy(*keys, "size", *QUARTILES)
         .agg(
+            (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_score"),
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
             total(F.when(~inside, F.col("n"))).alias("n_outliers"),

@@ -49,13 +49,20 @@ def municipality_features(candidates: DataFrame, municipalities: DataFrame) -> D
     )
 
 
-def school_features(table: DataFrame) -> DataFrame:
+def with_coordinates(schools: DataFrame) -> DataFrame:
+    """Add ``latitude`` and ``longitude`` as numbers, each null unless it is a possible one."""
+    limits = {"latitude": 90, "longitude": 180}
+    parsed = schools.withColumns({name: finite_number(f"nu_{name}") for name in limits})
+    return parsed.withColumns({name: F.when(F.abs(name) <= limit, F.col(name)) for name, limit in limits.items()})
+
+
+def school_features(table: DataFrame, score: str = "nota_media") -> DataFrame:
     """A point with its tooltip figures for each school of a school table whose coordinates are valid."""
-    tooltip = ["nota_media", "count_inscritos", "infra_index"]
+    tooltip = [score, "count_inscritos", "infra_index"]
     point = F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates"))
     return (
-        table.withColumns({"latitude": finite_number("nu_latitude"), "longitude": finite_number("nu_longitude")})
-        .where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
+        with_coordinates(table)
+        .dropna(subset=["latitude", "longitude"])
         .select("ano", "co_escola", "latitude", "longitude", *tooltip)
         .withColumn("feature", feature(point, ["co_escola", *tooltip]))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boletim.functions.moments import NOISE, varies
 from boletim.layout import FLAGS
+from boletim.operators.conform import existing_columns
 from boletim.operators.kpis import LOW_INFRA
 from boletim.operators.skew import top_rows, with_yearly
 from boletim.operators.trends import change, with_previous_year
@@ -34,7 +35,8 @@ def against_year(table: DataFrame, score: str = "avg_mt") -> DataFrame:
     weighs it by the candidates who would benefit and the facilities still missing. ``delta`` is the
     change since the year before, and ``z`` is that in units of the year's deviation ``sigma``.
     """
-    needed = table.select("ano", "co_escola", score, "count_inscritos", *FLAGS, "infra_index")
+    past = existing_columns(table, [f"previous_{score}"])
+    needed = table.select("ano", "co_escola", score, *past, "count_inscritos", *FLAGS, "infra_index")
     scored = stage(needed.where(F.col(score).isNotNull()))
     measured = with_yearly(
         scored, F.avg(score).alias("year_mean"), F.when(varies(score), F.stddev_samp(score)).alias("sigma")

@@ -31,19 +31,17 @@ def geo_rollup(candidates: DataFrame, municipalities: DataFrame, subject: str =
     )
 
 
-def filter_cells(
-    schools: DataFrame, candidates: DataFrame, municipalities: DataFrame, traits=("faixa_etaria",), subjects=SUBJECTS
-) -> DataFrame:
-    """Candidate counts and score sums per year, network, district, municipality and candidate ``traits``.
+def filter_cells(schools: DataFrame, candidates: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Candidate counts and score sums per year, network, district, municipality and age band.
 
-    The traits must have few values each, which keeps a large school down to a few rows in the join.
+    There are few age bands, which keeps a large school down to a few rows in the join.
     """
-    partials = ["n_candidates", *sum_columns(subjects)]
+    partials = ["n_candidates", *sum_columns()]
     cells = (
-        candidates.groupBy(*SCHOOL_KEY, *traits)
-        .agg(F.count("*").alias("n_candidates"), *score_sums(subjects))
+        candidates.groupBy(*SCHOOL_KEY, "faixa_etaria")
+        .agg(F.count("*").alias("n_candidates"), *score_sums())
         .join(schools.select(*SCHOOL_KEY, "rede"), list(SCHOOL_KEY), "left")
-        .groupBy("ano", "rede", "codigo_municipio", *traits)
+        .groupBy("ano", "rede", "codigo_municipio", "faixa_etaria")
         .agg(*added(partials))
     )
     return with_district(cells, municipalities)

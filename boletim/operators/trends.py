@@ -14,8 +14,10 @@ def with_previous_year(df: DataFrame, keys: Sequence[str], values: Sequence[str]
     """Add ``previous_<value>`` from the calendar year before; an earlier year never stands in.
 
     ``df`` has one row per ``keys`` and ``ano``, so a window holds no more rows than there are
-    years. Filter by year afterwards, not before.
+    years. Call this before any filter that may take a key's earlier year away: a value that has its
+    previous one already keeps it.
     """
+    values = [name for name in values if f"previous_{name}" not in df.columns]
     series = Window.partitionBy(*keys).orderBy("ano")
     follows = F.lag("ano").over(series) + 1 == F.col("ano")
     return df.withColumns({f"previous_{name}": F.when(follows, F.lag(name).over(series)) for name in values})

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions.moments import added, pooled_mean, pooled_means, score_sums, sum_columns, total
-from boletim.layout import MEANS, SCHOOL_KEY
-from boletim.operators.rollups import filter_cells
-from boletim.operators.schools import with_results
+from boletim.layout import MEANS, SCHOOL_KEY, SUBJECTS
+from boletim.operators.distributions import BOX_COLUMNS, box_plots
+from boletim.operators.maps import with_coordinates
+from boletim.operators.schools import with_district, with_results, with_school_attributes
 from boletim.operators.skew import lookup_join, salted_join
+from boletim.workspace import stage
 
 MAX_COMPARED = 3
 COMPARED_METRICS = (*MEANS, "count_inscritos", "infra_index")
@@ -73,10 +75,15 @@ def evaluate_views(views: DataFrame, schools: DataFrame, candidates: DataFrame,
         "socio_min",
         "socio_max",
     )
+    asked = stage(asked)
 
     dimensions = ["ano", "rede", "faixa_etaria", "diretoria", "codigo_municipio"]
-    offered = filter_cells(schools, candidates, municipalities, ["faixa_etaria", "socio_index"], ["mt"])
-    offered = offered.withColumn("rede", F.lower("rede"))
+    # With the index among the traits, cells per school would be nearly as many as candidates. So the
+    # network is looked up first, and each task sums its candidates straight into the few final cells.
+    networks = stage(schools.select(*SCHOOL_KEY, F.lower("rede").alias("rede")))
+    placed = with_school_attributes(candidates, networks, ["rede"])
+    cells = placed.groupBy("ano", "rede", "codigo_municipio", "faixa_etaria", "socio_index")
+    offered = with_district(cells.agg(F.count("*").alias("n_candidates"), *score_sums(["mt"])), municipalities)
     for name in dimensions:
         # A cell whose value is unknown fails every set filter, so it is offered only as unset.
         offered = offered.withColumn(name, F.expr(f"explode(if({name} IS NULL, array(NULL), array({name}, NULL)))"))
@@ -112,6 +119,52 @@ def selection_results(views: DataFrame, schools: DataFrame, candidates: DataFram
     )
 
 
+def linked_panels(views: DataFrame, schools: DataFrame, candidates: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Per saved view, selected school, year and subject: its box plot, its place in the table and its point on the map.
+
+    Years, network, municipality and district choose among the selected schools. The age band and the
+    socio-economic range choose among their candidates. Views that ask the same of a school share
+    one box plot, so a popular school is not worked through once per view.
+    """
+    located = with_coordinates(with_district(schools, municipalities))
+    located = stage(located.select(*SCHOOL_KEY, "rede", "diretoria", "latitude", "longitude"))
+    selected = views.select(
+        "visao_id",
+        F.struct("anos", "rede", "diretoria", "co_municipio").alias("bar"),
+        F.struct("faixa_etaria", "socio_min", "socio_max").alias("asked"),
+        F.explode(_distinct_present("escolas")).alias("co_escola"),
+    )
+    meets_bar = (_is_unset("bar.anos") | F.array_contains("bar.anos", F.col("ano"))) & F.expr(
+        """
+        (bar.rede IS NULL OR lower(bar.rede) = lower(rede))
+        AND (bar.diretoria IS NULL OR bar.diretoria = diretoria)
+        AND (bar.co_municipio IS NULL OR bar.co_municipio = codigo_municipio)
+        """
+    )
+    shown = lookup_join(selected, located, ["co_escola"], "inner").where(meets_bar)
+    shown = stage(shown.drop("bar", "rede", "diretoria"))
+
+    questions = shown.select(*SCHOOL_KEY, "asked").distinct()
+    questions = stage(questions.withColumn("question", F.monotonically_increasing_id()))
+    answering = lookup_join(candidates, questions, SCHOOL_KEY, "inner").where(
+        """
+        (asked.faixa_etaria IS NULL OR asked.faixa_etaria = faixa_etaria)
+        AND (asked.socio_min IS NULL OR socio_index >= asked.socio_min)
+        AND (asked.socio_max IS NULL OR socio_index <= asked.socio_max)
+        """
+    )
+    scores = answering.unpivot("question", [F.col(f"nota_{name}").alias(name) for name in SUBJECTS], "subject", "value")
+    boxes = questions.join(box_plots(scores, ["question", "subject"]), "question")
+    # A window holds the schools of one view's selection, which came from a single row.
+    table = Window.partitionBy("visao_id", "ano", "subject").orderBy(F.round("mean_score", 6).desc(), "co_escola")
+    return shown.join(boxes, [*SCHOOL_KEY, "asked"]).select(
+        *("visao_id", "ano", "co_escola", "subject", "n_scored", "mean_score", *BOX_COLUMNS),
+        F.row_number().over(table).alias("pos"),
+        "latitude",
+        "longitude",
+    )
+
+
 def oversized_comparisons(views: DataFrame) -> DataFrame:
     """The saved views that select more schools than fit side by side."""
     sizes = views.select("visao_id", F.array_size(_distinct_present("escolas")).alias("n_schools"))

@@ -1,51 +1,71 @@
-"""The dashboard's cards, charts and findings for one state of its filter bar.
+"""The dashboard's cards, charts and findings for one state of its filter bar and subject toggle.
 
-The exam is scanned once, into a row per school. Every panel is computed from those rows, so ten
-panels cost little more than one.
+The exam is scanned once into a row per school, from which all panels but the box plots are computed.
 """
 
-from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from boletim.layout import FLAGS, MEANS
-from boletim.operators import kpis, priorities, regression, trends
+from boletim.layout import FLAGS, MEANS, SCHOOL_KEY, SUBJECTS
+from boletim.operators import distributions, kpis, maps, priorities, regression, trends
+from boletim.operators.conform import with_absent_as_null
 from boletim.operators.schools import school_table, with_district
 from boletim.operators.views import Filters
 from boletim.sources.exports import export_json
 from boletim.workspace import stage
 
-PANELS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "cards": kpis.headline_cards,
-    "between_schools": kpis.between_schools,
-    "low_infra_gap": kpis.low_infra_gap,
-    "scatter": regression.socio_trend,
-    "heat_map": kpis.infra_correlation,
-    "ranking": priorities.ranking,
-    "history": trends.school_history,
-    "at_risk": priorities.at_risk,
-    "insights": priorities.insights,
-    "intervention_plan": priorities.intervention_plan,
-}
-
-_DESCRIPTION = ("ano", "co_escola", "nome", *FLAGS, "infra_index")
+_COORDINATES = ("nu_latitude", "nu_longitude")
+_DESCRIPTION = (*SCHOOL_KEY, "nome", *_COORDINATES, *FLAGS, "infra_index")
 _RESULTS = (*MEANS, "nota_media", "socio_index", "count_inscritos", *kpis.CARD_MEASURES)
 
 
-def export_panels(
-    schools: DataFrame, candidates: DataFrame, municipalities: DataFrame, filters: Filters, output_path: str
+def panels(
+    schools: DataFrame, candidates: DataFrame, municipalities: DataFrame, filters: Filters, subject: str | None = None
 ) -> dict[str, DataFrame]:
-    """Write each panel as JSON Lines, in a new folder per panel and year, and return them as read back.
+    """Every panel by name. ``subject`` turns all but the cards, history and findings to that subject.
 
     The age band chooses candidates, and the other filters choose schools, which are then compared
-    with one another. Years are chosen last, so that the first one still shows its change.
+    with one another. A school's previous year is attached before that, so it keeps its change even
+    if last year it lay outside the filters. Years are chosen last.
     """
+    if subject not in (None, *SUBJECTS):
+        raise ValueError(f"The subject must be one of {SUBJECTS}, not {subject!r}.")
+    subjects, mean = [subject] if subject else SUBJECTS, f"avg_{subject or 'mt'}"
+    overall = mean if subject else "nota_media"
+
     of_age = Filters(age_band=filters.age_band).apply(candidates)
-    table = with_district(school_table(schools, of_age, *kpis.card_measures()), municipalities)
-    chosen = stage(replace(filters, years=(), age_band=None).apply(table).select(*_DESCRIPTION, *_RESULTS))
+    table = school_table(with_absent_as_null(schools, _COORDINATES), of_age, *kpis.card_measures())
+    tracked = list(dict.fromkeys(["avg_mt", mean, "infra_index"]))
+    table = trends.with_previous_year(with_district(table, municipalities), ["co_escola"], tracked)
+    chosen = replace(filters, years=(), age_band=None).apply(table)
+    chosen = stage(chosen.select(*_DESCRIPTION, *_RESULTS, *(f"previous_{name}" for name in tracked)))
     years = Filters(years=filters.years)
-    return {
-        name: export_json(years.apply(panel(chosen)), f"{output_path}/{name}", ["ano"])
-        for name, panel in PANELS.items()
+    drawn = {
+        "cards": kpis.headline_cards(chosen),
+        "between_schools": kpis.between_schools(chosen, subjects),
+        "low_infra_gap": kpis.low_infra_gap(chosen, subjects),
+        "scatter": regression.socio_trend(chosen, overall),
+        "box_plots": distributions.school_boxplot(chosen, years.apply(of_age), subject or "mt"),
+        "heat_map": kpis.infra_correlation(chosen, subjects=subjects),
+        "map": maps.school_features(chosen, overall),
+        "ranking": priorities.ranking(chosen, overall),
+        "history": trends.school_history(chosen),
+        "at_risk": priorities.at_risk(chosen, mean),
+        "insights": priorities.insights(chosen),
+        "intervention_plan": priorities.intervention_plan(chosen, mean),
     }
+    return {name: years.apply(panel) for name, panel in drawn.items()}
+
+
+def export_panels(
+    schools: DataFrame,
+    candidates: DataFrame,
+    municipalities: DataFrame,
+    filters: Filters,
+    output_path: str,
+    subject: str | None = None,
+) -> dict[str, DataFrame]:
+    """Write the :func:`panels` as JSON Lines, in a new folder per panel and year, and return them as read back."""
+    drawn = panels(schools, candidates, municipalities, filters, subject)
+    return {name: export_json(panel, f"{output_path}/{name}", ["ano"]) for name, panel in drawn.items()}

@@ -34,6 +34,12 @@ def selection_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.selection_results(inputs.table("saved_views"), inputs.schools, inputs.candidates)
 
 
+def linked_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots, table places and map points of each saved view's schools, under its filters and per subject."""
+    inputs = Inputs(spark, data_dir)
+    return views.linked_panels(inputs.table("saved_views"), inputs.schools, inputs.candidates, inputs.municipalities)
+
+
 def saved_comparisons(spark: SparkSession, data_dir: str, default_year: int = 2025) -> DataFrame:
     """Up to three schools side by side for every saved view. Views with more are exported as rejected."""
     inputs, rejects = Inputs(spark, data_dir), output_folder(spark, "rejected_comparisons")
