@@ -4,8 +4,8 @@ Spark reduces the data to sums or to a grid of fixed size, so fitting costs the
 and a rerun gives the same answer.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from boletim.functions.features import age_bands, scaled_item
 from boletim.layout import FLAGS, NETWORKS, SCORE_RANGE, SOCIO_ITEMS
 from boletim.operators.regression import fit, predict
 from boletim.operators.schools import with_results, with_school_attributes
-from boletim.operators.skew import running, with_yearly
+from boletim.operators.skew import lookup_join, running, with_yearly
 from boletim.workspace import stage
 
 
@@ -170,65 +170,78 @@ def _cluster_centres(grid: np.ndarray, k: int, starts: int = 16) -> list[tuple[f
 
 @dataclass(frozen=True)
 class InvestmentTerms:
-    """Planning assumptions, in any one currency. The defaults are placeholders for a secretariat's own figures."""
+    """Planning assumptions about teacher training."""
 
-    costs: Mapping[str, int] = field(
-        default_factory=lambda: {"laboratorio": 150_000, "conectividade": 30_000, "formacao_docente": 20_000}
-    )
-    # A year's budget is this much for each of its schools with results.
-    budget_per_school: int = 10_000
-    # The share of a school's lag behind comparable schools that teacher training recovers.
+    # The share of a school's lag behind comparable schools that training recovers.
     training_recovery: float = 0.25
     # The number of candidates at which an observed lag is believed by half.
     doubt: float = 8.0
 
 
-def investment_portfolio(table: DataFrame, terms: InvestmentTerms = InvestmentTerms()) -> DataFrame:
-    """Every investment open to a school with its expected return, and the ones that each year's budget buys.
+def prices_in_force(costs: DataFrame) -> DataFrame:
+    """Per year and ``action``, the costs of the last announcement that has plausible ones."""
+    valid = costs.where("custo_fixo BETWEEN 1 AND 1000000000 AND custo_por_candidato BETWEEN 0 AND 1000000")
+    latest = F.max_by(F.struct("custo_fixo", "custo_por_candidato"), "preco_id").alias("price")
+    return valid.groupBy("ano", F.col("acao").alias("action")).agg(latest).select("ano", "action", "price.*")
+
+
+def yearly_budgets(allotments: DataFrame) -> DataFrame:
+    """Per year and district, the ``budget`` that allotments and cuts add up to; never less than 0."""
+    budget = F.greatest(F.sum("valor"), F.lit(0)).alias("budget")
+    return allotments.dropna(subset="diretoria").groupBy("ano", "diretoria").agg(budget)
+
+
+def investment_portfolio(
+    table: DataFrame, costs: DataFrame, allotments: DataFrame, terms: InvestmentTerms = InvestmentTerms()
+) -> DataFrame:
+    """Every investment open to a school with its expected return, and the ones that its district's budget buys.
 
     The gain per candidate of a lab or of connectivity is that facility's coefficient in a fit of
     maths means on background and facilities. Training recovers part of what a school lags behind
-    that fit. ``roi`` is score points gained per thousand spent. Investments are ``selected`` in
-    order of ``roi`` until the budget runs out, which misses the best possible portfolio by at most
-    one investment's return. The estimates rest on associations, so they rank options and promise nothing.
+    that fit, so it alone needs the school's own mean and background. Every school with candidates
+    gets an offer for each facility that it lacks; one without a price in that year has no ``cost``.
+
+    ``roi`` is score points gained per thousand spent. Within a district and year, offers that gain
+    something are ``selected`` in order of ``roi``, passing over those that no longer fit. That misses
+    the best portfolio by at most one offer's return. The estimates rest on associations, so they
+    rank options and promise nothing.
     """
-    features = ["socio_index", *FLAGS]
-    scored = stage(table.select("ano", "co_escola", "avg_mt", "count_inscritos", *features).dropna())
-    schools = with_yearly(
-        scored, F.avg("avg_mt").alias("level"), (F.count("*") * terms.budget_per_school).alias("budget")
-    ).withColumn("distance", F.col("avg_mt") - F.col("level"))
-    model = fit(schools, features, "distance") or dict.fromkeys(features, 0.0)
-
-    size = F.col("count_inscritos")
-    lag = (predict(model) - F.col("distance")) * size / (size + terms.doubt)
+    features, size = ["socio_index", *FLAGS], F.col("count_inscritos")
+    schools = stage(table.where(size > 0).select("ano", "diretoria", "co_escola", "avg_mt", size, *features))
+    schools = with_yearly(schools, F.avg("avg_mt").alias("level")).withColumn("distance", F.expr("avg_mt - level"))
+    model = fit(schools.dropna(subset=[*features, "distance"]), features, "distance") or dict.fromkeys(features, 0.0)
+
+    recovered = F.round((predict(model) - F.col("distance")) * size / (size + terms.doubt) * terms.training_recovery, 4)
     gains = {
-        "laboratorio": (1 - F.col("has_lab")) * model["has_lab"],
-        "conectividade": (1 - F.col("has_internet")) * model["has_internet"],
-        "formacao_docente": lag * terms.training_recovery,
+        "laboratorio": F.when(F.col("has_lab") == 0, round(model["has_lab"], 4)),
+        "conectividade": F.when(F.col("has_internet") == 0, round(model["has_internet"], 4)),
+        "formacao_docente": F.when(recovered > 0, recovered),
     }
-    offers = [
-        F.struct(F.lit(action).alias("action"), F.lit(cost).cast("long").alias("cost"), gains[action].alias("gain"))
-        for action, cost in terms.costs.items()
-    ]
-    options = (
-        schools.select("ano", "co_escola", "budget", "count_inscritos", F.inline(F.array(*offers)))
-        .withColumn("gain", F.round("gain", 4))
-        .where(F.col("gain") > 0)
-        .withColumn("expected_points", F.col("gain") * size)
-        .withColumn("roi", F.col("expected_points") / F.col("cost") * 1_000)
-    )
-    order = [F.desc("roi"), "co_escola", "action"]
-    return running(options, ["ano"], order, {"priority": F.lit(1), "spent": F.col("cost")}).select(
-        "ano",
-        "priority",
-        "co_escola",
-        "action",
-        "count_inscritos",
-        F.col("gain").alias("gain_per_candidate"),
-        "expected_points",
-        "cost",
-        "roi",
-        F.col("spent").alias("cumulative_cost"),
-        "budget",
-        (F.col("spent") <= F.col("budget")).alias("selected"),
+    offers = [gain.alias(action) for action, gain in gains.items()]
+    offered = schools.unpivot(["ano", "diretoria", "co_escola", size], offers, "action", "gain_per_candidate")
+    offered = offered.dropna(subset="gain_per_candidate")
+    priced = lookup_join(offered, prices_in_force(costs), ["ano", "action"])
+    options = lookup_join(priced, yearly_budgets(allotments), ["ano", "diretoria"]).select(
+        *offered.columns,
+        F.expr("gain_per_candidate * count_inscritos AS expected_points"),
+        F.expr("custo_fixo + custo_por_candidato * count_inscritos AS cost"),
+        F.expr("expected_points / cost * 1000 AS roi"),
+        F.expr("coalesce(budget, 0) AS budget"),
     )
+    options = stage(options)
+    offer = ["ano", "co_escola", "action"]
+    bought = _buy_greedily(options.where("roi > 0")).select(*offer, F.lit(True).alias("selected"))
+    return options.join(bought, offer, "left").select(*options.columns, F.isnotnull("selected").alias("selected"))
+
+
+def _buy_greedily(options: DataFrame) -> DataFrame:
+    """Each round buys the best offers that still fit, up to the first that does not, and leaves less than its cost."""
+    keys, order = ["ano", "diretoria"], [F.desc("roi"), "co_escola", "action"]
+    waiting, bought = options.where("cost <= budget").select(*keys, "co_escola", "action", "cost", "roi", "budget"), []
+    while not waiting.isEmpty():
+        queue = running(waiting, keys, order, {"spent": F.col("cost")})
+        bought.append(stage(queue.where("spent <= budget")))
+        rest = bought[-1].groupBy(*keys).agg(F.min(F.col("budget") - F.col("spent")).alias("budget"))
+        passed_over = queue.where("spent > budget").drop("spent", "budget")
+        waiting = stage(lookup_join(passed_over, rest, keys, "inner").where("cost <= budget"))
+    return reduce(DataFrame.unionByName, bought) if bought else waiting

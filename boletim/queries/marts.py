@@ -32,13 +32,13 @@ _RESULTS_BY_NETWORK = """
 
 
 def normalized_exam(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exam row that has a municipality, under the common names and with its scores as numbers."""
-    return normalize_exam(Inputs(spark, data_dir).exam).dropna(subset="codigo_municipio")
+    """Every exam row under the common names and with its scores as numbers."""
+    return normalize_exam(Inputs(spark, data_dir).exam)
 
 
 def normalized_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every census row that has a municipality, with its infrastructure flags and index."""
-    census = normalize_census(Inputs(spark, data_dir).census).dropna(subset="codigo_municipio")
+    """Every census row with its infrastructure flags and index."""
+    census = normalize_census(Inputs(spark, data_dir).census)
     return census.select("registro_id", "ano", "co_escola", "codigo_municipio", *FLAGS, "infra_index")
 
 
@@ -106,8 +106,9 @@ def stored_exam_partitions(
     years: Sequence[int] = (2023, 2024),
     municipalities: Sequence[str] = ("3524902", "0761688"),
 ) -> DataFrame:
-    """Store the whole exam by year and municipality, then read back only the chosen partitions."""
-    rows = normalized_exam(spark, data_dir).select("ano", "codigo_municipio", "co_escola", *SCORES)
+    """Store the exam rows that have a municipality by year and municipality, then read back the chosen partitions."""
+    located = normalized_exam(spark, data_dir).dropna(subset="codigo_municipio")
+    rows = located.select("ano", "codigo_municipio", "co_escola", *SCORES)
     stored = write_table(rows, output_folder(spark, "exam")).read()
     return stored.where(F.col("ano").isin(*years) & F.col("codigo_municipio").isin(*municipalities))
 

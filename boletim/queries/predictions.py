@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boletim.operators import models
 from boletim.operators.privacy import anonymize
+from boletim.operators.schools import with_district
 from boletim.sources.inputs import Inputs
 from boletim.workspace import session_salt
 
@@ -27,5 +28,7 @@ def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investment_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The return of a lab, connectivity or teacher training at each school, and the best buys of each year."""
-    return models.investment_portfolio(Inputs(spark, data_dir).school_table)
+    """The return of a lab, connectivity or teacher training at each school, and what each district's budget buys."""
+    inputs = Inputs(spark, data_dir)
+    schools = with_district(inputs.school_table, inputs.municipalities)
+    return models.investment_portfolio(schools, inputs.table("intervention_costs"), inputs.table("district_budgets"))

@@ -107,33 +107,57 @@ def test_peer_groups_are_tight_and_stable(spark, awkward, source):
     assert own.sum() <= 0.25 * np.square(points - points.mean(axis=0)).sum()
 
 
-def test_the_portfolio_finds_a_planted_effect_and_keeps_to_its_budget(spark):
+def test_the_portfolio_finds_a_planted_effect_and_keeps_to_each_budget(spark):
     ddl = """
-        ano int, co_escola string, avg_mt double, count_inscritos bigint, socio_index double,
+        ano int, diretoria string, co_escola string, avg_mt double, count_inscritos bigint, socio_index double,
         has_lab int, has_library int, has_internet int
     """
     schools = [(n % 7 / 7, n % 2, n // 2 % 2, n // 4 % 2) for n in range(56)]
     rows = [
-        (2024, f"E{n:02}", 400 + 200 * s + 30 * lab + 5 * net, 10 + n, s, lab, lib, net)
+        (
+            2024,
+            ("north", "south", None)[n % 3],
+            f"E{n:02}",
+            400 + 200 * s + 30 * lab + 5 * net,
+            10 + n,
+            s,
+            lab,
+            lib,
+            net,
+        )
         for n, (s, lab, lib, net) in enumerate(schools)
     ]
-    terms = models.InvestmentTerms(
-        costs={"laboratorio": 100, "conectividade": 10, "formacao_docente": 5}, budget_per_school=10
-    )
-    plan = sorted(records(models.investment_portfolio(frame(spark, ddl, rows), terms)), key=lambda row: row["priority"])
-
-    gains = {(row["action"], row["gain_per_candidate"]) for row in plan}
-    assert gains == {("laboratorio", 30.0), ("conectividade", 5.0)}
-    assert [row["roi"] for row in plan] == sorted((row["roi"] for row in plan), reverse=True)
-    bought = [row for row in plan if row["selected"]]
-    assert bought == plan[: len(bought)]
-    assert sum(row["cost"] for row in bought) <= 560 < sum(row["cost"] for row in plan[: len(bought) + 1])
-
-    best = [0.0] * 561
-    for row in plan:
+    rows += [(2024, "north", "unscored", None, 40, None, 0, 0, 0), (2024, "north", "empty", None, None, None, 0, 0, 0)]
+    prices = [
+        (1, 2024, "laboratorio", 1, 0),
+        (2, 2024, "laboratorio", 60, 1),
+        (3, 2024, "laboratorio", 0, 0),
+        (4, 2024, "conectividade", 25, 0),
+    ]
+    costs = frame(spark, "preco_id bigint, ano int, acao string, custo_fixo bigint, custo_por_candidato bigint", prices)
+    money = [(2024, "north", 600), (2024, "north", -40), (2024, "south", -5), (2024, None, 999), (2024, "north", None)]
+    allotments = frame(spark, "ano int, diretoria string, valor bigint", money)
+    plan = records(models.investment_portfolio(frame(spark, ddl, rows), costs, allotments))
+
+    assert {
+        (row["action"], row["gain_per_candidate"]) for row in plan
+    } == {("laboratorio", 30.0), ("conectividade", 5.0)}
+    assert {
+        (row["action"], row["cost"]) for row in plan if row["co_escola"] in ("unscored", "empty")
+    } == {("laboratorio", 100), ("conectividade", 25)}
+    assert {(row["diretoria"], row["budget"]) for row in plan} == {("north", 560), ("south", 0), (None, 0)}
+    left = {"north": 560, "south": 0, None: 0}
+    for row in sorted(plan, key=lambda row: (-row["roi"], row["co_escola"], row["action"])):
+        assert row["selected"] == (row["cost"] <= left[row["diretoria"]])
+        left[row["diretoria"]] -= row["cost"] * row["selected"]
+    assert left["north"] < 25
+
+    best, north = [0.0] * 561, [row for row in plan if row["diretoria"] == "north"]
+    for row in north:
         for money in range(560, row["cost"] - 1, -1):
             best[money] = max(best[money], best[money - row["cost"]] + row["expected_points"])
-    assert sum(row["expected_points"] for row in bought) >= best[560] - plan[len(bought)]["expected_points"]
+    passed_over = max((row for row in north if not row["selected"]), key=lambda row: row["roi"])
+    assert sum(row["expected_points"] for row in north if row["selected"]) >= best[560] - passed_over["expected_points"]
 
 
 @pytest.mark.parametrize("source", ["awkward", SAMPLE])
