@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.functions.moments import total
-from boletim.operators.skew import ROWS_PER_TASK, hot_keys, running, salted_join
+from boletim.operators.skew import ROWS_PER_TASK, fanning_join, hot_keys, running, salted_join
 from boletim.workspace import RowCounter, scratch_folder, stage, unique_name
 
 SUCCESS = "ok"
@@ -121,13 +121,13 @@ class _Search:
         return written.where(is_deepest) if counter.rows() else None
 
 
-def upstream(log: DataFrame) -> DataFrame:
+def upstream(log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every dataset's ancestors at any depth, with the fewest ``hops``; ``is_source`` marks those with none.
 
     The known depth doubles with each pass: a shortest path of up to 2d hops is one of exactly d
     followed by one of at most d. Each pass writes only the pairs it found, and cycles end because
-    a pair is never found twice. Both sides of the join are plain tables, which lets adaptive
-    execution split a dataset that a large share of the paths go through.
+    a pair is never found twice. A dataset with many readers and many ancestors is shared among
+    tasks by the number of paths that go through it.
     """
     search, depth = _Search(log.sparkSession), 1
     direct = links(log).select("dataset", F.col("origin").alias("ancestor"), F.lit(depth).alias("hops"))
@@ -137,7 +137,7 @@ def upstream(log: DataFrame) -> DataFrame:
         first = deepest.select("dataset", F.col("ancestor").alias("via"))
         rest = search.found.withColumnRenamed("dataset", "via")
         longer = (
-            first.join(rest, "via")
+            fanning_join(first, rest, "via", rows_per_task)
             .where(F.col("dataset") != F.col("ancestor"))
             .groupBy("dataset", "ancestor")
             .agg((F.min("hops") + depth).alias("hops"))

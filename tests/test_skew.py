@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from boletim.layout import SCORES
 from boletim.operators.distributions import exact_quantiles, school_boxplot
-from boletim.operators.lineage import failure_impact
+from boletim.operators.lineage import failure_impact, upstream
 from boletim.operators.privacy import draw_sample, per_candidate, sample_candidates
-from boletim.operators.skew import lookup_join, running, salted_join, top_rows
-from boletim.queries import governance, indicators, marts
+from boletim.operators.skew import chosen_in_place, fanning_join, lookup_join, running, salted_join, top_rows
+from boletim.plans.governance import erase_candidates
+from boletim.plans.publishing import store_candidates
+from boletim.queries import dashboard, governance, indicators, marts
 from boletim.queries.sql import statement_for
 from boletim.sources.inputs import Inputs
 from boletim.sources.tables import write_table
-from tests.support import assert_same_rows, duckdb_over, frame, tuples
+from boletim.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, duckdb_over, executed_plans, frame, tuples
 
 ROWS = 6_000
 
@@ -150,3 +153,35 @@ def test_an_indicator_reads_only_the_columns_it_needs(spark, awkward, settings,
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(indicators.upgrade_effect(spark, awkward), capsys)
     assert "ReadSchema: struct<ano:int,co_municipio_prova:string,nu_nota_mt:string,co_escola:string>" in plan
+
+
+def test_a_hub_is_split_by_the_rows_that_it_yields(spark):
+    left, right = (
+        spark.range(600).selectExpr("if(id < 300, 0, id) AS via", f"id AS {name}") for name in ("reader", "source")
+    )
+    per_task = [n for _, n in tuples(fanning_join(left, right, "via", 3_000).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 300 * 300 + 300 and max(per_task) < 15_000
+
+
+def test_ancestors_are_the_same_when_hubs_are_split(spark, awkward):
+    expected = duckdb_over(awkward).sql(statement_for(governance.upstream_datasets)).to_arrow_table()
+    assert_same_rows(upstream(Inputs(spark, awkward).table("lineage_log"), rows_per_task=3), expected)
+
+
+def test_heavy_rows_are_chosen_in_parts_without_a_shuffle(spark, shuffled, capsys):
+    parts = list(chosen_in_place(spark.range(100), spark.range(0, 100, 2), max_bytes=1_000))
+    assert len(parts) == 3 and sorted(row for part in parts for row in tuples(part)) == [(n,) for n in range(0, 100, 2)]
+    assert "Exchange hashpartitioning" not in plan_of(parts[0], capsys)
+
+
+def test_views_shuffle_cells_and_never_schools(spark, awkward, shuffled, capsys):
+    exchanges = re.findall(r"Exchange hashpartitioning.*", plan_of(dashboard.view_totals(spark, awkward), capsys))
+    assert exchanges and not any("co_escola" in exchange for exchange in exchanges)
+
+
+def test_erasure_shuffles_no_candidate(spark, awkward, shuffled):
+    inputs, warehouse = Inputs(spark, awkward), Warehouse.new(spark, "test")
+    store_candidates(inputs.exam, warehouse, "made-up-salt")
+    plans = executed_plans(spark, lambda: erase_candidates(warehouse, inputs.table("erasure_requests"), "made-up-salt"))
+    exchanges = [node for plan in plans for node in re.findall(r"\) Exchange\n.*", plan)]
+    assert exchanges and not any("nota_mt" in node for node in exchanges)
