@@ -15,15 +15,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from boletim.functions.features import age_bands
-from boletim.layout import ACCESS_LOG_DDL, CENSUS_RAW_DDL, EXAM_RAW_DDL
+from boletim.layout import ACCESS_LOG_DDL, CENSUS_RAW_DDL, EXAM_RAW_DDL, SUBJECTS
 from boletim.operators.views import Filters
-from boletim.plans import deliveries, governance, merges, panels, publishing, school_mart
+from boletim.plans import deliveries, governance, landing, merges, panels, publishing, school_mart
+from boletim.plans.restrictions import Restrictions
 from boletim.queries import checks, dashboard, indicators, marts, predictions
 from boletim.queries import governance as governance_queries
 from boletim.sources.csv_folders import CsvFormat
 from boletim.sources.exports import export_csv, export_json, export_parquet
 from boletim.sources.inputs import Inputs
 from boletim.sources.raw_files import RawFolder
+from boletim.sources.tables import BUCKETS
 from boletim.sources.warehouse import Warehouse
 from boletim.streaming import access, exam, ingest
 from boletim.streaming.runner import watch_parquet
@@ -48,6 +50,18 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _etl_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    csv_format = CsvFormat(args.separator, args.encoding, multi_line=args.multi_line)
+    exams = {year: args.exam_path.replace("{year}", str(year)) for year in args.years}
+    censuses = {year: args.census_path.replace("{year}", str(year)) for year in args.years}
+    school_mart.backfill_from_csv(spark, exams, censuses, args.output_path, args.salt, args.municipality, csv_format)
+
+
+def _landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    manifest = spark.read.parquet(args.manifest_path)
+    landing.update_from_landing(spark, args.landing_path, manifest, args.output_path, args.salt)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs(spark, args.data)
     school_mart.backfill(inputs.exam, inputs.census, args.output_path, args.year, args.municipality)
@@ -74,7 +88,8 @@ def _merge_census(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_exam(spark: SparkSession, args: argparse.Namespace) -> None:
-    merges.merge_exam(spark.read.parquet(args.exam_path), args.batch, args.output_path, args.salt)
+    rows = spark.read.parquet(args.exam_path)
+    merges.merge_exam(rows, args.batch, args.output_path, args.salt, args.buckets, _restrictions(spark, args))
 
 
 def _load_schools(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,13 +111,30 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{governance.erase_candidates(_warehouse(spark, args), requests, args.salt)} rows erased")
 
 
+def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = {}
+    if args.merged_path:
+        tables["merged"] = merges.current_candidates(spark, args.merged_path)
+        tables["set_aside"] = merges.candidates_set_aside(spark, args.merged_path)
+    if args.stream_path:
+        tables["stream"] = exam.arrived_candidates(spark, args.stream_path)
+    if args.fact_path:
+        tables["fact"] = publishing.published_candidates(spark, args.fact_path)
+    requests = Inputs(spark, args.data).table("erasure_requests")
+    governance.sweep(_warehouse(spark, args), tables, requests, args.salt, args.as_of, args.keep_years).show()
+
+
 def _stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest.ingest_files(RawFolder(spark, args.raw_path), args.output_path, args.every).awaitTermination()
+    raw = RawFolder(spark, args.raw_path)
+    if args.every:
+        ingest.watch_files(raw, args.output_path, args.every, args.encoding, args.quiet_seconds)
+    ingest.ingest_files(raw, args.output_path, args.encoding, args.quiet_seconds).awaitTermination()
 
 
 def _stream_candidates(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = watch_parquet(spark, args.exam_path, EXAM_RAW_DDL)
-    exam.anonymize_arrivals(rows, args.output_path, args.salt, args.every).awaitTermination()
+    query = exam.anonymize_arrivals(rows, args.output_path, args.salt, args.every, _restrictions(spark, args))
+    query.awaitTermination()
 
 
 def _stream_quality(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +145,8 @@ def _stream_quality(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     candidates = watch_parquet(spark, args.exam_path, EXAM_RAW_DDL)
     schools = watch_parquet(spark, args.census_path, CENSUS_RAW_DDL)
-    exam.maintain_school_mart(candidates, schools, args.output_path, args.every).awaitTermination()
+    sizes = {"buckets": args.buckets, "state_partitions": args.state_partitions}
+    exam.maintain_school_mart(candidates, schools, args.output_path, args.every, **sizes).awaitTermination()
 
 
 def _stream_accesses(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +157,9 @@ def _stream_accesses(spark: SparkSession, args: argparse.Namespace) -> None:
 def _panels(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs(spark, args.data)
     filters = Filters(**{field.name: getattr(args, field.name) for field in fields(Filters)})
-    panels.export_panels(inputs.schools, inputs.candidates, inputs.municipalities, filters, args.output_path)
+    panels.export_panels(
+        inputs.schools, inputs.candidates, inputs.municipalities, filters, args.output_path, args.subject
+    )
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,6 +181,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse_path)
 
 
+def _restrictions(spark: SparkSession, args: argparse.Namespace) -> Restrictions | None:
+    return Restrictions.at(spark, args.warehouse_path) if args.warehouse_path else None
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -179,6 +218,13 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--format", choices=sorted(_EXPORTS), default="parquet")
     warehouse = _option("--warehouse-path", "folder of the warehouse's tables")
     warehouse.add_argument("--database", default="boletim", help="name of the warehouse in Spark's catalog")
+    restricted = _option("--warehouse-path", "warehouse whose erasures and retention limit apply", default=None)
+    buckets = _option("--buckets", "parts per year of a new table, each best about 1 GB", type=int, default=BUCKETS)
+    period = _option("--as-of", "the latest year", type=int)
+    period.add_argument("--keep-years", required=True, type=int)
+    csv = _option("--separator", "between the fields of the CSV files", default=",")
+    csv.add_argument("--encoding", default="UTF-8")
+    csv.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     salt = argparse.ArgumentParser(add_help=False)
     secret = salt.add_mutually_exclusive_group(required=True)
     secret.add_argument("--salt-file", dest="salt", type=_first_line, help="file with the salt of the pseudonyms")
@@ -192,14 +238,21 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    etl = command("etl", _etl, "build one year and municipality of the school mart from CSV", output, salt)
-    etl.add_argument("--exam-path", required=True, help="file, folder or glob of exam CSVs")
-    etl.add_argument("--census-path", required=True, help="file, folder or glob of census CSVs")
+    etl = command("etl", _etl, "build one year and municipality of the school mart from CSV", output, salt, csv)
+    etl.add_argument("--exam-path", required=True, help="file, folder or glob of exam CSVs and ZIPs")
+    etl.add_argument("--census-path", required=True, help="file, folder or glob of census CSVs and ZIPs")
     etl.add_argument("--year", required=True, type=int)
     etl.add_argument("--municipality", required=True, help="municipality code, compared as text")
-    etl.add_argument("--separator", default=",")
-    etl.add_argument("--encoding", default="UTF-8")
-    etl.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
+
+    etl_all = command("etl-all", _etl_all, "build many years and municipalities from CSV at once", output, salt, csv)
+    etl_all.add_argument("--exam-path", required=True, help="as for etl, with {year} standing for each year")
+    etl_all.add_argument("--census-path", required=True, help="as for etl, with {year} standing for each year")
+    etl_all.add_argument("--years", required=True, type=int, nargs="+")
+    etl_all.add_argument("--municipality", help="default: all")
+
+    downloads = command("landing", _landing, "keep the school table current from a folder of downloads", output, salt)
+    downloads.add_argument("--landing-path", required=True, help="folder of <exame|censo>/<year>/<announced path>")
+    downloads.add_argument("--manifest-path", required=True, help="Parquet table of caminho and sha256")
 
     backfill = command("backfill", _backfill, "build the school mart from the loaded tables", data, output)
     backfill.add_argument("--year", type=int, help="default: all")
@@ -211,20 +264,27 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish", _publish, "publish the years that pass the quality gate", data, output, warehouse, salt)
     command("deliveries", _deliveries, "take landed files from checksum to warehouse", data, output, warehouse, salt)
     command("merge-census", _merge_census, "update the census rows in force", census_rows, batch, output)
-    command("merge-exam", _merge_exam, "update the current row of each candidate", exam_rows, batch, output, salt)
+    merging = (exam_rows, batch, output, salt, buckets, restricted)
+    command("merge-exam", _merge_exam, "update the current row of each candidate", *merging)
     command("load-schools", _load_schools, "load the schools and their results into the warehouse", data, warehouse)
     command("store", _store, "load the pseudonymised candidates into the warehouse", data, warehouse, salt)
     command("erase", _erase, "erase the candidates who asked for it", data, warehouse, salt)
+    command("retain", _retain, "archive and drop the candidates of expired years", warehouse, period)
 
-    retain = command("retain", _retain, "archive and drop the candidates of expired years", warehouse)
-    retain.add_argument("--as-of", required=True, type=int, help="the latest year")
-    retain.add_argument("--keep-years", required=True, type=int)
+    sweep = command("sweep", _sweep, "erase and retain in all tables of candidates", data, warehouse, salt, period)
+    sweep.add_argument("--merged-path", help="output of merge-exam")
+    sweep.add_argument("--stream-path", help="output of stream-candidates")
+    sweep.add_argument("--fact-path", help="a published candidate fact table")
 
     files = command("stream-files", _stream_files, "stage each raw file once as it lands", output, every)
-    files.add_argument("--raw-path", required=True, help="raw storage, such as <output>/raw of the deliveries command")
-    command("stream-candidates", _stream_candidates, "anonymise arriving exam rows", exam_rows, output, salt, every)
+    files.add_argument("--raw-path", required=True, help="raw storage, into whose folder files/ anyone may copy")
+    files.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"], help="of files copied in")
+    files.add_argument("--quiet-seconds", type=float, default=60, help="how long a copy must have stopped growing")
+    arriving = (exam_rows, output, salt, every, restricted)
+    command("stream-candidates", _stream_candidates, "anonymise arriving exam rows", *arriving)
     command("stream-quality", _stream_quality, "watch the quality of arriving exam rows", exam_rows, output, every)
-    command("stream-mart", _stream_mart, "keep the school mart current", exam_rows, census_rows, output, every)
+    mart = command("stream-mart", _stream_mart, "keep the mart current", exam_rows, census_rows, output, every, buckets)
+    mart.add_argument("--state-partitions", type=int, help="fixed at the first start; default: by the cluster's size")
     accesses = command("stream-accesses", _stream_accesses, "count report accesses per hour", output, every)
     accesses.add_argument("--log-path", required=True, help="folder of Parquet files with rows of the access log")
 
@@ -234,6 +294,7 @@ def build_parser() -> argparse.ArgumentParser:
     view.add_argument("--network", help="Estadual, Municipal or Privada, in any case")
     view.add_argument("--district")
     view.add_argument("--municipality", help="municipality code, compared as text")
+    view.add_argument("--subject", choices=SUBJECTS, help="default: maths or the overall score, as suits each panel")
     view.add_argument("--age-band", choices=age_bands())
     view.add_argument("--socio-min", type=float, help="lowest socio-economic index of a school, from 0 to 1")
     view.add_argument("--socio-max", type=float, help="highest socio-economic index of a school, from 0 to 1")

@@ -1,6 +1,7 @@
 """The commands, each run as a user would type it."""
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -8,8 +9,10 @@ from boletim import workspace
 from boletim.cli import main, ready_made_queries
 from boletim.layout import CENSUS_RAW_DDL, EXAM_RAW_DDL
 from boletim.plans.merges import census_in_force
+from boletim.plans.publishing import publish_candidates
+from boletim.sources.inputs import Inputs
 from boletim.streaming.exam import live_school_mart
-from tests.support import frame, tuples, utc
+from tests.support import frame, records, rows_in_files, tuples, utc
 
 # The salt and the registration numbers are made up.
 SALT = ["--salt", "made-up-salt"]
@@ -54,12 +57,51 @@ def test_erasure_and_retention_hold_in_later_runs(data, tmp_path, capsys):
     assert "2 rows erased" in capsys.readouterr().out
     run("retain", "--as-of", 2025, "--keep-years", 5, *warehouse())
 
+    assert [row["nota_mt"] for row in rows_in_files(tmp_path / "dw" / "candidatos")] == [500.0]
+    run("store", "--data", data, *warehouse(), *SALT)
+    assert [row["nota_mt"] for row in rows_in_files(tmp_path / "dw" / "candidatos")] == [500.0]
+
     statement = "SELECT ano, nota_mt FROM candidatos WHERE codigo_municipio = :code"
     export = ["--output-path", tmp_path / "out", "--format", "json"]
     run("sql", statement, "--parameters", '{"code": "01"}', *warehouse(), *export)
     assert exported(tmp_path / "out") == [{"ano": 2024, "nota_mt": 500.0}]
 
 
+def test_one_sweep_reaches_every_table_and_later_loads_honour_it(spark, data, tmp_path):
+    def warehouse() -> list:
+        return ["--warehouse-path", tmp_path / "dw", "--database", workspace.unique_name("run")]
+
+    def load(batch: str) -> None:
+        exam = ["--exam-path", data / "exam_raw.parquet", "--warehouse-path", tmp_path / "dw", *SALT]
+        run("store", "--data", data, *warehouse(), *SALT)
+        run("merge-exam", *exam, "--batch", batch, "--buckets", 2, "--output-path", tmp_path / "merged")
+        run("stream-candidates", *exam, "--output-path", tmp_path / "stream")
+
+    def scores_left() -> list[list[float]]:
+        return [
+            [row["nota_mt"] for row in rows_in_files(tmp_path / name)]
+            for name in ("dw/candidatos", "merged", "stream", "fact")
+        ]
+
+    inputs, districts = Inputs(spark, data), frame(spark, "co_municipio string, diretoria string", [])
+    publish_candidates(inputs.exam, inputs.census, districts, str(tmp_path / "fact"), SALT[1])
+    load("first")
+    tables = [part for name in ("merged", "stream", "fact") for part in (f"--{name}-path", tmp_path / name)]
+    for _ in range(2):
+        run("sweep", "--data", data, *warehouse(), *SALT, "--as-of", 2025, "--keep-years", 5, *tables)
+        assert scores_left() == [[500.0]] * 4
+    receipts = Counter()
+    for row in rows_in_files(tmp_path / "dw" / "_receipts"):
+        receipts[row["table"], row["reason"]] += row["n_rows"]
+    names = ("candidatos", "merged", "stream", "fact")
+    assert +receipts == {(name, reason): n for name in names for reason, n in (("expired", 1), ("erased", 2))}
+    assert [row["avg_mt"] for row in rows_in_files(tmp_path / "dw" / "candidatos_arquivo")] == [400.0]
+
+    frame(spark, EXAM_RAW_DDL, records(inputs.exam)).write.mode("append").parquet(str(data / "exam_raw.parquet"))
+    load("again")
+    assert scores_left() == [[500.0, 500.0], [500.0], [500.0], [500.0]]
+
+
 def test_a_batch_is_merged_and_a_stream_catches_up(spark, data, tmp_path):
     exam, census = ["--exam-path", data / "exam_raw.parquet"], ["--census-path", data / "census_raw.parquet"]
     run("merge-census", *census, "--batch", "first", "--output-path", tmp_path / "census")
