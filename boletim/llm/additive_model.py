@@ -78,7 +78,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """Cuts halfway between neighbouring values: at the quantiles, and in the widest gaps, where classes tend to part."""
+    """Cuts halfway between neighbours: at the quantiles, and in the widest gaps, where classes tend to part."""
     ordered = np.sort(column)
     values = np.unique(ordered)
     if len(values) < 2:

@@ -18,7 +18,7 @@ MAX_STATES = 50_000
 
 _LANE_BYTES = 128
 _ALL_BYTES = frozenset(range(256))
-_CATEGORIES = {"DIGIT": rb"\d", "SPACE": rb"\s", "WORD": rb"\w", "NOT_DIGIT": rb"\D", "NOT_SPACE": rb"\S", "NOT_WORD": rb"\W"}
+_CATEGORIES = {"DIGIT": rb"\d", "SPACE": rb"\s", "WORD": rb"\w"}
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Automaton:
     accepts: np.ndarray
 
     def scan(self, data: np.ndarray, restarts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions in ``data`` after which some pattern accepts, and which do. The sorted ``restarts`` begin new texts.
+        """The positions in ``data`` after which patterns accept, and which do. New texts begin at ``restarts``.
 
         The bytes are cut into lanes that advance side by side from ``START``. Each lane is then run again
         from the state in which the one before it ended, until it meets its earlier states, which is soon.
@@ -87,7 +87,7 @@ class Matcher:
 
 
 def compile_patterns(patterns: Sequence[str], anchored: bool, backwards: bool = False) -> Automaton:
-    """An automaton for matches that begin at its first byte if ``anchored``, else anywhere; on reversed text if ``backwards``."""
+    """Matches begin at the first byte if ``anchored``, else anywhere. ``backwards`` is for reversed text."""
     if len(patterns) > MAX_PATTERNS:
         raise ValueError(f"One automaton holds at most {MAX_PATTERNS} patterns.")
     positions, firsts, lasts = _Positions(backwards), 0, []
@@ -111,7 +111,7 @@ def compile_patterns(patterns: Sequence[str], anchored: bool, backwards: bool =
             transitions.append(numbers[target])
         transitions.append(START)
         if len(subsets) > MAX_STATES:
-            raise ValueError(f"The patterns need more than {MAX_STATES} states; long counted repeats are the usual cause.")
+            raise ValueError(f"The patterns need more than {MAX_STATES} states; avoid long counted repeats.")
     accepts = [sum(1 << bit for bit, last in enumerate(lasts) if subset & last) for subset in subsets]
     byte_class = np.array([classes.index(taking) for taking in takers], np.uint8 if len(classes) < 256 else np.uint16)
     return Automaton(byte_class, *_minimise(np.reshape(transitions, (len(subsets), -1)), np.array(accepts, np.int64)))
@@ -197,8 +197,9 @@ def _byte_set(operator, argument, flags: int) -> frozenset[int]:
         case "ANY":
             return _ALL_BYTES if flags & re.DOTALL else _ALL_BYTES - {ord("\n")}
         case "CATEGORY":
-            return frozenset(b"".join(re.findall(_CATEGORIES[argument.name.removeprefix("CATEGORY_")], bytes(range(256)))))
+            taken = frozenset(b"".join(re.findall(_CATEGORIES[argument.name.split("_")[-1]], bytes(range(256)))))
+            return _ALL_BYTES - taken if "_NOT_" in argument.name else taken
         case "IN":
             taken = frozenset().union(*(_byte_set(*item, flags) for item in argument if item[0].name != "NEGATE"))
             return _ALL_BYTES - taken if argument[0][0].name == "NEGATE" else taken
-    raise ValueError(f"An automaton cannot express {operator.name}: no anchors, look-around, lazy repeats or back-references.")
+    raise ValueError(f"{operator.name} is not supported: no anchors, look-around, lazy repeats or back-references.")

@@ -80,7 +80,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_
         .where(F.size("words") > 0)
         .distinct()
     )
-    n_bytes = F.octet_length(F.concat_ws("", "item_id", "words")) + F.size("words") * _BYTES_PER_WORD + _BYTES_PER_WINDOW
+    overhead = F.size("words") * _BYTES_PER_WORD + _BYTES_PER_WINDOW
+    n_bytes = F.octet_length(F.concat_ws("", "item_id", "words")) + overhead
     total, lengths = windows.agg(F.sum(n_bytes), F.collect_set(F.size("words"))).first()
     parts = max(1, math.ceil((total or 0) / max_broadcast_bytes))
 

@@ -62,7 +62,7 @@ def similar_vector_groups(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
     usable = F.when(is_finite & F.exists(values, lambda value: value != 0), values)
     rows = vectors.select("vec_id", usable.alias("values")).withColumn("digest", F.md5(F.col("values").cast("string")))
     distinct = rows.dropna(subset="values").groupBy("digest")
-    nodes = distinct.agg(F.first("values").alias("values"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+    nodes = distinct.agg(F.first("values"), F.count("*"), F.min("vec_id")).toDF("digest", "values", "copies", "first")
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     found = stage(_join_blocks(_in_grid_order(nodes, join), join))
@@ -105,7 +105,8 @@ def _principal_axes(nodes: DataFrame, dimensions: int) -> np.ndarray:
             sums += extended.T @ extended
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
-    cells = nodes.select("values").mapInArrow(moments, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
+    partial_sums = nodes.select("values").mapInArrow(moments, "cell bigint, total double")
+    cells = partial_sums.groupBy("cell").sum("total").toArrow()
     sums = np.zeros((width + 1, width + 1))
     sums.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(sums[-1, -1], 1)
@@ -134,7 +135,8 @@ def _close_blocks(ordered: DataFrame, join: GridJoin) -> DataFrame:
     def corner(extreme, column: str):
         return F.array(*(extreme(F.col(column)[axis]) for axis in range(n_dimensions)))
 
-    boxes = stage(ordered.groupBy("block").agg(corner(F.min, "point").alias("low"), corner(F.max, "point").alias("high")))
+    boxes = ordered.groupBy("block").agg(corner(F.min, "point"), corner(F.max, "point"))
+    boxes = stage(boxes.toDF("block", "low", "high"))
     gaps = (f"pow(greatest(low_a[{i}] - high_b[{i}], low_b[{i}] - high_a[{i}], 0), 2)" for i in range(n_dimensions))
     is_close = F.expr(" + ".join(gaps)) <= join.epsilon**2
 

@@ -13,7 +13,7 @@ import numpy as np
 from boletim.llm.texts import bounds_of
 
 _TOKENS_PER_WINDOW = 8192
-_MIN_LANES, _STEPS_PER_STREAM = 16, 150
+_MIN_LANES, _MIN_UPDATES = 16, 150
 
 
 class Network:
@@ -176,7 +176,7 @@ class Trainer:
 
     def learn(self, symbols: np.ndarray) -> None:
         """One pass over sequences laid end to end. They are cut into lanes, fewer if that leaves too few updates."""
-        n_lanes = min(max(len(symbols) // (self._window * _STEPS_PER_STREAM), _MIN_LANES), _TOKENS_PER_WINDOW // self._window)
+        n_lanes = max(min(len(symbols) // _MIN_UPDATES, _TOKENS_PER_WINDOW) // self._window, _MIN_LANES)
         # Going round again fills the last lane.
         length = -(-len(symbols) // n_lanes)
         inputs, targets = (np.resize(row, (n_lanes, length)).T.copy() for row in (np.roll(symbols, 1), symbols))

@@ -8,6 +8,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boletim.llm import decision_tree
 from boletim.llm.decision_tree import Tree
@@ -38,7 +39,7 @@ def fit_extractor(labelled: DataFrame | None = None, max_pages: int = MAX_LABELL
     """
     if labelled is None:
         return _fit(bundled_examples())
-    return _fit(labelled.selectExpr("html", "text", "xxhash64(html, text) AS draw").orderBy("draw").limit(max_pages).drop("draw").collect())
+    return _fit(labelled.select("html", "text").orderBy(F.xxhash64("html", "text")).limit(max_pages).collect())
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -47,7 +48,8 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     Null or empty html, and a page without an article, give the empty text. Every row is read on its
     own, repeated ones too, without a shuffle.
     """
-    return annotate(pages, per_text(pages.sparkSession, partial(_extract, tree), "string")("html"), lambda text: {"text": text})
+    extract = per_text(pages.sparkSession, partial(_extract, tree), "string")
+    return annotate(pages, extract("html"), lambda text: {"text": text})
 
 
 def _fit(examples: Iterable[tuple[str | None, str | None]]) -> Tree:

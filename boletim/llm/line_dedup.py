@@ -12,7 +12,7 @@ with a bound of one, a line that shares neither its opening nor its ending emits
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from boletim.llm.texts import binaries, bound_batches, bounds_of, chunks, owners
 from boletim.workspace import stage
 
 _WORD_BYTES = 8
+_PLACE_BASE = 2**40 + 435
 _LINES_DDL = "line_no int, forward bigint, backward bigint, anchors array<bigint>"
 _VARIANTS_PER_BATCH = 200_000
 
@@ -60,7 +61,7 @@ def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Da
     lines = keyed.mapInArrow(partial(_describe_lines, bound), _with_key(keyed, _LINES_DDL))
     place = F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key", "line_no", "anchors")
     firsts = lines.groupBy("forward", "backward").agg(F.min(place).alias("first"))
-    firsts = stage(firsts.select("first.key", "first.line_no", "first.anchors", F.monotonically_increasing_id().alias("line")))
+    firsts = stage(firsts.select("first.*", F.monotonically_increasing_id().alias("line")).drop("is_unnamed"))
 
     verdicts = firsts.select("key", "line_no", F.lit(True).alias("stays"))
     if bound.max_edits:
@@ -101,13 +102,14 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def is_close(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist())
-        return pa.array([_within(*(np.frombuffer(side, np.uint64) for side in pair), max_edits) for pair in pairs], pa.bool_())
+        sides = ([np.frombuffer(words, np.uint64) for words in side.to_pylist()] for side in (left, right))
+        return pa.array([_within(one, other, max_edits) for one, other in zip(*sides)], pa.bool_())
 
     words = suspects.select("rank", "words")
     variants = words.mapInArrow(partial(_variants, max_edits), "rank bigint, variant bigint, deleted bigint")
     earliest = variants.groupBy("variant", "deleted").agg(F.min("rank").alias("earlier")).drop("deleted")
-    pairs = variants.drop("deleted").join(earliest, "variant").where("earlier < rank").select("rank", "earlier").distinct()
+    meetings = variants.drop("deleted").join(earliest, "variant").where("earlier < rank")
+    pairs = meetings.select("rank", "earlier").distinct()
     compared = pairs.join(words.toDF("earlier", "earlier_words"), "earlier").join(suspects, "rank")
     return compared.where(is_close("words", "earlier_words")).select("key", "line_no")
 
@@ -149,9 +151,9 @@ def _describe_lines(bound: EditBound, batches: Iterator[pa.RecordBatch]) -> Iter
             )
             # The longer line of a pair has n or n + 1 words. Both round its half down to a power of two.
             own, longer = (1 << np.frexp(np.maximum(n // 2, 1))[1].astype(np.int64) - 1 for n in (n_words, n_words + 1))
-            anchors = np.column_stack(
-                [end for n in (own, longer) for end in (forward[starts + n] - forward[starts], backward[ends] - backward[ends - n])]
-            )
+            openings = [forward[starts + n] - forward[starts] for n in (own, longer)]
+            endings = [backward[ends] - backward[ends - n] for n in (own, longer)]
+            anchors = np.column_stack([openings[0], endings[0], openings[1], endings[1]])
             n_anchors = np.where(n_words >= bound.min_words, np.where(own == longer, 2, 4), 0)
             owner = owners(line_bounds)[filled]
             yield pa.record_batch(
@@ -173,14 +175,16 @@ def _words_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         lines, line_bounds = _lines_of(batch["text"])
         owner, numbers = pc.list_parent_indices(batch["wanted"]).to_numpy(), batch["wanted"].flatten()
         words = split_words(lines.take(line_bounds[owner] + numbers.to_numpy()))
-        yield pa.record_batch({"key": batch["key"].take(owner), "line_no": numbers, "words": binaries(words.hashes(), words.bounds)})
+        hashes = binaries(words.hashes(), words.bounds)
+        yield pa.record_batch({"key": batch["key"].take(owner), "line_no": numbers, "words": hashes})
 
 
 def _neighbourhood(words: bytes, edits: int, start: int = 0, deleted: int = 0) -> Iterator[tuple[int, int]]:
     """The hash of every variant with at most ``edits`` words less, and a number for the places that it lacks."""
     yield xxhash.xxh3_64_intdigest(words), deleted
     for at in range(start, len(words) if edits else 0, _WORD_BYTES):
-        yield from _neighbourhood(words[:at] + words[at + _WORD_BYTES :], edits - 1, at, (deleted * 0x100000001B3 + at + 1) % 2**64)
+        places = (deleted * _PLACE_BASE + at + 1) % 2**64
+        yield from _neighbourhood(words[:at] + words[at + _WORD_BYTES :], edits - 1, at, places)
 
 
 def _variants(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +192,7 @@ def _variants(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         portion = np.cumsum(pc.binary_length(batch["words"]).to_numpy() // _WORD_BYTES) // _VARIANTS_PER_BATCH
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(portion)) + 1), batch.num_rows]):
             found = [list(_neighbourhood(words, max_edits)) for words in batch["words"][start:end].to_pylist()]
-            variant, deleted = np.array([pair for pairs in found for pair in pairs], np.uint64).reshape(-1, 2).view(np.int64).T
+            variant, deleted = np.array(list(chain.from_iterable(found)), np.uint64).reshape(-1, 2).view(np.int64).T
             ranks = np.repeat(batch["rank"][start:end].to_numpy(), [len(pairs) for pairs in found])
             yield pa.record_batch({"rank": ranks, "variant": variant, "deleted": deleted})
 
@@ -198,7 +202,8 @@ def _keep_lines(texts: pa.Array, staying: pa.Array) -> pa.Array:
     has_words = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
     stays, owner = ~has_words, owners(line_bounds)
     staying = staying.fill_null([])
-    stays[line_bounds[owners(bounds_of(pc.list_value_length(staying).to_numpy()))] + staying.flatten().to_numpy()] = True
+    first_lines = np.repeat(line_bounds[:-1], pc.list_value_length(staying).to_numpy())
+    stays[first_lines + staying.flatten().to_numpy()] = True
     n_kept, n_lines, n_removed = (np.bincount(owner[mask], minlength=len(texts)) for mask in (stays, has_words, ~stays))
     joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(n_kept).astype(np.int32), lines.filter(stays)), "\n")
     text = pc.if_else(texts.is_valid(), joined, None)

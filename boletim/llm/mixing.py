@@ -64,7 +64,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     documents = rows.join(taken, "row", "left").select(
         "key.doc_id", "key.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
-    return Mix(documents, segments.select("slot", "offset", "key.doc_id", "key.source", "pass_no", "first_word", "n_words"))
+    order = segments.select("slot", "offset", "key.doc_id", "key.source", "pass_no", "first_word", "n_words")
+    return Mix(documents, order)
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -117,7 +118,7 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 def _slots(sources: DataFrame, block_words: int) -> DataFrame:
     """Every ``slot`` with its source, and its rank among that source's slots as the ``block`` to take."""
     spark = sources.sparkSession
-    shares = sources.where("quota > 0").selectExpr("source_no", f"(quota + {block_words - 1}) DIV {block_words} AS share")
+    shares = sources.where("quota > 0").selectExpr("source_no", f"(quota - 1) DIV {block_words} + 1 AS share")
     n_slots = shares.agg(F.sum("share")).first()[0] or 0
     stride = round(n_slots * _GOLDEN_FRACTION)
     while n_slots and math.gcd(stride, n_slots) != 1:
@@ -129,7 +130,8 @@ def _slots(sources: DataFrame, block_words: int) -> DataFrame:
     intervals = running(shares, [], ["source_no"], {"end": F.col("share")}).selectExpr(
         "*", f"explode(sequence((end - share) DIV {_POINTS_PER_CELL}, (end - 1) DIV {_POINTS_PER_CELL})) AS cell"
     )
-    owned = points.join(intervals, F.expr(f"point DIV {_POINTS_PER_CELL} = cell AND point >= end - share AND point < end"))
+    is_inside = F.expr(f"point DIV {_POINTS_PER_CELL} = cell AND point >= end - share AND point < end")
+    owned = points.join(intervals, is_inside)
     ranked = running(owned.select("source_no", "slot"), ["source_no"], ["slot"], {"rank": F.lit(1)})
     return ranked.selectExpr("source_no", "rank - 1 AS block", "slot")
 

@@ -117,4 +117,7 @@ def drop_low_quality(docs: DataFrame, model: AdditiveModel, threshold: float = T
 
 
 def _score(docs: DataFrame, model: AdditiveModel) -> Column:
-    return per_text(docs.sparkSession, lambda texts: pa.array(model.probability(text_features(texts))), "double")("text")
+    def probabilities(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probability(text_features(texts)))
+
+    return per_text(docs.sparkSession, probabilities, "double")("text")

@@ -1,4 +1,4 @@
-"""One-call results over a folder with the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+"""One-call results over a folder of the tables documents, labels, benchmark, pages and embeddings."""
 
 import os
 
@@ -89,8 +89,9 @@ def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     spark, tokenizer_dir = docs.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
     path = output_folder(spark, "tokens")
     token_store.write_token_store(docs, path, os.path.join(tokenizer_dir, TOKENIZER), END_ID)
-    stored = token_store.read_token_store(spark, path)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy", F.lit(path).alias("store"))
+    return token_store.read_token_store(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy", F.lit(path).alias("store")
+    )
 
 
 def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

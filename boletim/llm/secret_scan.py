@@ -77,14 +77,18 @@ class Scanner:
         def code_points(offset: np.ndarray) -> np.ndarray:
             return offset - origin - (np.searchsorted(continuations, offset) - np.searchsorted(continuations, origin))
 
-        spans = struct_of(kind=pa.array(self.kinds, pa.string()).take(rule), start=code_points(start), end=code_points(end))
+        kinds = pa.array(self.kinds, pa.string()).take(rule)
+        spans = struct_of(kind=kinds, start=code_points(start), end=code_points(end))
         return pa.ListArray.from_arrays(bounds_of(np.diff(np.searchsorted(start, bounds))).astype(np.int32), spans)
 
-    def _matches(self, rule: int, starts: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _matches(
+        self, rule: int, starts: np.ndarray, data: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
         view, next_start = memoryview(data), 0
         while next_start < len(starts):
             start = int(starts[next_start])
-            end, matching = self._ends[rule].longest(view[: bounds[np.searchsorted(bounds, start, side="right")]], start)
+            text_end = bounds[np.searchsorted(bounds, start, side="right")]
+            end, matching = self._ends[rule].longest(view[:text_end], start)
             if matching & 2:
                 yield start, end
             next_start = np.searchsorted(starts, end)

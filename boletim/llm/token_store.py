@@ -211,8 +211,9 @@ def _write_index(documents: DataFrame, uri: str, index_files: int) -> None:
         return numbers
 
     entries = documents.select(*_hashes(index_files), *_RECORD.names[1:]).groupBy("index_file")
-    files = documents.sparkSession.range(index_files).groupBy("id").cogroup(entries).applyInArrow(write_file, "id bigint")
-    files.write.format("noop").mode("overwrite").save()
+    # The numbers give a file also to a share of the hashes that no key falls into.
+    numbers = documents.sparkSession.range(index_files).groupBy("id")
+    numbers.cogroup(entries).applyInArrow(write_file, "id bigint").write.format("noop").mode("overwrite").save()
 
 
 def _digests(column: pa.Array) -> np.ndarray:
@@ -267,7 +268,8 @@ def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         portion = np.cumsum(batch["n_tokens"].to_numpy()) * 4 // BATCH_BYTES
         for places in _runs(batch, batch["shard"].to_numpy() + portion):
-            shard, offsets, lengths = places["shard"][0].as_py(), places["offset"].to_numpy(), places["n_tokens"].to_numpy()
+            shard = places["shard"][0].as_py()
+            offsets, lengths = places["offset"].to_numpy(), places["n_tokens"].to_numpy()
             yield pa.record_batch(
                 {
                     "doc_id": places["doc_id"],

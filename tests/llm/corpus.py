@@ -39,7 +39,9 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
     texts = [None, "", " \t\r\n", "one", " Straße ÉTÉ \x0bİ\x0c😀\x00 X\x1cy ", " ".join(prose(99, 30_000))]
     rows = [(first_id + n, text, "odd") for n, text in enumerate(texts)]
     twice = (first_id + 50, "this very row is there two times over", None)
-    return [*rows, twice, twice, (first_id + 50, "another text under the same id", "odd"), (None, "a text with no id", None)]
+    return [
+        *rows, twice, twice, (first_id + 50, "another text under the same id", "odd"), (None, "a text with no id", None)
+    ]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

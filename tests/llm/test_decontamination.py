@@ -8,12 +8,30 @@ import pytest
 
 from boletim.llm import queries
 from boletim.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
-from tests.llm.corpus import SAMPLE, documents, lowered, odd_rows, ordered, prose, sample_documents, sample_table, with_clashing_columns
+from tests.llm.corpus import (
+    SAMPLE,
+    documents,
+    lowered,
+    odd_rows,
+    ordered,
+    prose,
+    sample_documents,
+    sample_table,
+    with_clashing_columns,
+)
 from tests.support import data_dir, frame, records, tuples
 
 ITEMS_DDL = "item_id bigint, text string"
 PASSAGE = prose(1, 14)
-ITEMS = [(10, " ".join(PASSAGE)), (9, " ".join(PASSAGE[2:12])), (3, "Größe_matters"), (3, "one"), (4, None), (5, "?!"), (None, "no id")]
+ITEMS = [
+    (10, " ".join(PASSAGE)),
+    (9, " ".join(PASSAGE[2:12])),
+    (3, "Größe_matters"),
+    (3, "one"),
+    (4, None),
+    (5, "?!"),
+    (None, "no id"),
+]
 ROWS = [
     (1, "-- Before, " + ", ".join(PASSAGE).upper() + "; after."),
     (2, " ".join(PASSAGE[:9] + ["gap"] + PASSAGE[9:])),
@@ -37,7 +55,9 @@ def plain_findings(rows: list[tuple], items: list[tuple]) -> list[tuple]:
         own = words(text)
         hits = [(at, n) for n in lengths for at in range(len(own) - n + 1) if own[at : at + n] in windows]
         covered = {place for at, n in hits for place in range(at, at + n)}
-        findings.append((doc_id, len(own), sorted(covered), sorted({i for at, n in hits for i in windows[own[at : at + n]]})))
+        findings.append(
+            (doc_id, len(own), sorted(covered), sorted({i for at, n in hits for i in windows[own[at : at + n]]}))
+        )
     return ordered(findings)
 
 

@@ -21,12 +21,16 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
 
     ids, units = [row[0] for row in rows], [unit(row[1]) for row in rows]
     usable = [(place, vector) for place, vector in enumerate(units) if vector is not None]
-    links = [(a, b) for a, one in usable for b, other in usable if a != b and len(one) == len(other) and one @ other >= 0.9]
+    links = [
+        (a, b) for a, one in usable for b, other in usable if a != b and len(one) == len(other) and one @ other >= 0.9
+    ]
     degrees = np.bincount([a for a, _ in links], minlength=len(rows)).tolist()
     return ordered((own, n, root, own == root) for own, n, root in zip(ids, degrees, smallest_ids(ids, links)))
 
 
-@pytest.mark.parametrize("join", [GridJoin(), GridJoin(dimensions=3, block=40, leaf=8, fan_out=4)], ids=["one block", "many"])
+@pytest.mark.parametrize(
+    "join", [GridJoin(), GridJoin(dimensions=3, block=40, leaf=8, fan_out=4)], ids=["one block", "many"]
+)
 def test_no_link_is_lost_or_invented(spark, join):
     draw = np.random.default_rng(0)
     crowd = draw.normal(size=8) + draw.normal(0, 0.2, (100, 8))

@@ -19,11 +19,16 @@ FIRST, SECOND, NOISE = (" ".join(prose(seed, 40)) for seed in range(3))
 ARTICLE = f"<h1>The title</h1><p>{FIRST}</p><p>Yes.<p>{SECOND}</p>"
 MENU = "<ul><li><a href=/a>One</a><li><a href=/b>Two more</a></ul>"
 LAYOUTS = {
-    "semantic": f"<header><p>{NOISE}</header><nav>{MENU}</nav><main><article>{ARTICLE}</article><aside>{NOISE}</aside></main>",
-    "classes": f"<div class='site-header'>{NOISE}</div><div id=mainContent>{ARTICLE}</div><div class=sidebar><p>{NOISE}</div>",
-    "comments": f"<article>{ARTICLE}<section class=comments><article><p>{NOISE}</article></section></article><footer>{NOISE}",
-    "wrapped": f"<body class=ad-free><form><div class='page has-sidebar'><article class='post tag-social'>{ARTICLE}</article>",
-    "hidden": f"<article>{ARTICLE}<p hidden>{NOISE}<div style='display: none'>{NOISE}</div><form><p>{NOISE}</form></article>",
+    "semantic": f"""<header><p>{NOISE}</header><nav>{MENU}</nav>
+        <main><article>{ARTICLE}</article><aside>{NOISE}</aside></main>""",
+    "classes": f"""<div class='site-header'>{NOISE}</div>
+        <div id=mainContent>{ARTICLE}</div><div class=sidebar><p>{NOISE}</div>""",
+    "comments": f"""<article>{ARTICLE}<section class=comments><article><p>{NOISE}</article></section></article>
+        <footer>{NOISE}""",
+    "wrapped": f"""<body class=ad-free><form><div class='page has-sidebar'>
+        <article class='post tag-social'>{ARTICLE}</article>""",
+    "hidden": f"""<article>{ARTICLE}<p hidden>{NOISE}<div style='display: none'>{NOISE}</div>
+        <form><p>{NOISE}</form></article>""",
     "bare": f"<title>Tab</title>{MENU}{ARTICLE}<script>let a = '<p>{NOISE}</p>'</script><!-- {NOISE} -->{MENU}",
     "unmarked noise": f"<div class=x1>{NOISE}</div><article>{ARTICLE}</article><div class=x2><p>{NOISE}</p></div>",
 }
@@ -35,13 +40,20 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_blocks_are_decoded_and_collapsed():
-    page = "<p> a&amp;b &lt;p&gt;\n\t&#233;&nbsp;<b>un</b>split<br>next<br> <br>1 < 2 <a href=x>is true</a><div></div>end"
+    page = "<p> a&amp;b &lt;p&gt;\n\t&#233;&nbsp;<b>un</b>split<br>next<br> <br>"
+    page += "1 < 2 <a href=x>is true</a><div></div>end"
     blocks = [(block.text, block.link_density) for block in text_blocks(page)]
     assert blocks == [("a&b <p> é unsplit next", 0), ("1 < 2 is true", 0.4), ("end", 0)]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "<![", "<!--", "<p", "<a href", "=", "'", "&#", "9" * 5000, "x", "<br/>", " ", "<svg/>"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<", ">", "</", "<![", "<!--", "<p", "<a href", "=", "'", "&#", "9" * 5000, "x", "<br/>", " ", "<svg/>"]
+        )
+    )
+)
 def test_broken_markup_never_raises(pieces):
     assert all(block.text == block.text.strip() != "" for block in text_blocks("".join(pieces)))
 
@@ -57,7 +69,9 @@ def test_odd_pages(spark):
 
 
 def test_a_table_of_labelled_pages_teaches_its_own_idea_of_main_text(spark):
-    headings = [(page, "\n\n".join(b.text for b in text_blocks(page) if b.context.heading)) for page, _ in bundled_examples()]
+    headings = [
+        (page, "\n\n".join(b.text for b in text_blocks(page) if b.context.heading)) for page, _ in bundled_examples()
+    ]
     tree = fit_extractor(frame(spark, "html string, text string", [*headings, (None, None)]))
     assert _extract(tree, pa.array([LAYOUTS["semantic"]])).to_pylist() == ["The title"]
 
@@ -66,6 +80,8 @@ def test_the_query_gives_each_sample_page_its_article(spark):
     expected = []
     for page in sample_table("pages"):
         blocks = re.split("<p>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        text = "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert tuples(queries.main_texts(spark, data_dir(SAMPLE))) == sorted(expected)

@@ -28,7 +28,8 @@ def plain_log_likelihood(network: Network, symbols) -> float:
 
     h, state, total = network.hidden, np.zeros(network.hidden), 0.0
     for previous, symbol in zip([END, *symbols], symbols):
-        drive, recalled = network.input @ network.embedding[previous] + network.input_bias[:, 0], network.recurrent @ state
+        drive = network.input @ network.embedding[previous] + network.input_bias[:, 0]
+        recalled = network.recurrent @ state
         update, reset = np.split(1 / (1 + np.exp(-(drive + recalled)[: 2 * h])), 2)
         state = (1 - update) * state + update * np.tanh(drive[2 * h :] + reset * recalled[2 * h :])
         kind = network.class_of[symbol]
@@ -78,7 +79,9 @@ def test_training_learns_what_only_the_state_can_know():
     trainer = Trainer(Network.untrained(np.ones(8), END, hidden=8, seed=0), learning_rate=0.03, window=16)
     for _ in range(3):
         trainer.learn(np.concatenate(sequences))
-    right, wrong = trainer.network.log_likelihoods(np.array([4, 0, 0, 0, 5, END, 4, 0, 0, 0, 7, END]), np.array([0, 6, 12]), 2)
+    right, wrong = trainer.network.log_likelihoods(
+        np.array([4, 0, 0, 0, 5, END, 4, 0, 0, 0, 7, END]), np.array([0, 6, 12]), 2
+    )
     assert right > math.log(0.4) and wrong < math.log(0.02)
 
 
@@ -97,7 +100,9 @@ def test_counts_are_exact_and_probabilities_add_up(spark, max_listed):
     assert len(unseen) == FAMILIES
     texts = ["", *{word for row in training for word in words_of(row[1])}, *unseen.values()]
     model.network.classes[:] = model.network.symbols[:] = 0
-    scores = {row["doc_id"]: row["score"] for row in records(score_documents(documents(spark, enumerate(texts)), model))}
+    scores = {
+        row["doc_id"]: row["score"] for row in records(score_documents(documents(spark, enumerate(texts)), model))
+    }
     end = scores.pop(0)
     assert 10**end + sum(10 ** (score - end) for score in scores.values()) == pytest.approx(1, abs=1e-4)
 

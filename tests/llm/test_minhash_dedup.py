@@ -20,7 +20,9 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
         sets.append({tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1)))})
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(rows)), 2))
     links = [(a, b) for a, b, shared in pairs if shared and 4 * shared >= 3 * (len(sets[a]) + len(sets[b]) - shared)]
-    return ordered((own, len(found), root, own == root) for own, found, root in zip(ids, sets, smallest_ids(ids, links)))
+    return ordered(
+        (own, len(found), root, own == root) for own, found, root in zip(ids, sets, smallest_ids(ids, links))
+    )
 
 
 def crowd_at_the_threshold() -> list[tuple]:

@@ -34,9 +34,13 @@ def test_features_describe_each_text_alone():
 
 
 def test_odd_rows_and_labels_have_defined_results(spark):
-    good, bad = ([(n, glue.join(prose(n, 80))) for n in range(start, start + 30)] for start, glue in ((0, " "), (30, "$$$ ")))
+    good, bad = (
+        [(n, glue.join(prose(n, 80))) for n in range(start, start + 30)] for start, glue in ((0, " "), (30, "$$$ "))
+    )
     docs = documents(spark, good + bad + odd_rows())
-    labels = [(n, int(n < 30)) for n in range(60)] + [(0, 1), (1, None), (2, 7), (None, 0), (777, 0), (9000, 0), (9050, 1)]
+    labels = [(n, int(n < 30)) for n in range(60)] + [
+        (0, 1), (1, None), (2, 7), (None, 0), (777, 0), (9000, 0), (9050, 1)
+    ]
     model = fit_quality(docs, frame(spark, LABELS_DDL, labels), max_examples=50)
     scored = score_quality(docs, model)
     assert scored.columns == [name.lower() if name == "Score" else name for name in docs.columns] + ["predicted"]

@@ -16,7 +16,23 @@ from tests.llm.corpus import CLASHING, SAMPLE, documents, odd_rows, ordered, sam
 from tests.support import data_dir, records, tuples
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-PIECES = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", " " * 300, '"', "AKIA", "ABCD1234", "0123abcdef", "é😀", "\n", "x"]
+PIECES = [
+    "token",
+    "PassWord",
+    "api_key",
+    "ſecret",
+    "=",
+    ":",
+    " ",
+    " " * 300,
+    '"',
+    "AKIA",
+    "ABCD1234",
+    "0123abcdef",
+    "é😀",
+    "\n",
+    "x",
+]
 BASE, EVERYTHING = Scanner(BASE_RULES), Scanner()
 
 
@@ -37,7 +53,13 @@ def test_spans_are_those_of_the_regular_expressions(texts):
 
 
 @pytest.mark.parametrize(
-    "text", ["token=token : abcdefgh", "token==abcde", "token" + " " * 5000 + "=abcdef", "é" * 127 + "a" * 100_000, "AKIA" * 5]
+    "text", [
+        "token=token : abcdefgh",
+        "token==abcde",
+        "token" + " " * 5000 + "=abcdef",
+        "é" * 127 + "a" * 100_000,
+        "AKIA" * 5,
+    ]
 )
 def test_dropped_matches_still_consume_and_lanes_hand_over(text):
     assert BASE.spans(pa.array(["token=", text, "abcdef"])).to_pylist() == [[], plain_spans(text), []]
@@ -47,8 +69,12 @@ def test_dropped_matches_still_consume_and_lanes_hand_over(text):
 @settings(max_examples=60, deadline=None)
 @given(st.text("abcdeAB1 \n", max_size=12))
 def test_an_automaton_accepts_where_its_pattern_ends(pattern, text):
-    places, _ = compile_patterns([pattern], anchored=False).scan(np.frombuffer(text.encode(), np.uint8), np.zeros(1, int))
-    ends = [end for end in range(len(text)) if any(re.fullmatch(pattern, text[start : end + 1]) for start in range(end + 1))]
+    places, _ = compile_patterns([pattern], anchored=False).scan(
+        np.frombuffer(text.encode(), np.uint8), np.zeros(1, int)
+    )
+    ends = [
+        end for end in range(len(text)) if any(re.fullmatch(pattern, text[start : end + 1]) for start in range(end + 1))
+    ]
     assert places.tolist() == ends
 
 
@@ -82,7 +108,9 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     docs = documents(spark, rows)
     found = find_secrets(docs)
     assert found.columns == docs.columns
-    assert sorted(str((r["doc_id"], r["secrets"])) for r in records(found)) == sorted(str((r[0], plain_spans(r[1]))) for r in rows)
+    assert sorted(
+        str((r["doc_id"], r["secrets"])) for r in records(found)
+    ) == sorted(str((r[0], plain_spans(r[1]))) for r in rows)
 
     expected = [row[:2] for row in odd_rows()] + [(1, "é *' and *"), (2, "x " * 600_000 + "*")]
     redacted = redact_secrets(docs, mask="*")

@@ -12,7 +12,9 @@ from tests.llm.corpus import smallest_ids, words_of
 from tests.support import frame, tuples
 
 
-@given(st.lists(st.none() | st.text("aZÉ😀 \t\n\x0b\x0c\r\x1c\x85\xa0\x00", max_size=12), max_size=8), st.integers(1, 30))
+@given(
+    st.lists(st.none() | st.text("aZÉ😀 \t\n\x0b\x0c\r\x1c\x85\xa0\x00", max_size=12), max_size=8), st.integers(1, 30)
+)
 def test_chunks_keep_every_text_byte_and_word(texts, max_bytes):
     words, counts, encoded = [], [], []
     for chunk in chunks(pa.array(texts, pa.string()), max_bytes):

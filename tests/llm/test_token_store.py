@@ -22,7 +22,9 @@ from tests.support import data_dir, frame, records, tuples
 WORDS, BYTES = (Path(os.environ["TOKENIZER_DIR"]) / name for name in (queries.TOKENIZER, "byte_bpe_50k.json"))
 TOKENIZERS = {path: Tokenizer.from_file(str(path)) for path in (WORDS, BYTES)}
 ENCODERS = {path: Encoder(path.read_text("utf-8"), 1, max_remembered_bytes=300) for path in (WORDS, BYTES)}
-PIECES = ["It's", " ", "\n", "\x0b", "\x1c", "\xa0", "ΟΣ", "e", "́", "İ", "12", "'", "s", "...", "😀", "<|endoftext|>", "\x00"]
+PIECES = [
+    "It's", " ", "\n", "\x0b", "\x1c", "\xa0", "ΟΣ", "e", "́", "İ", "12", "'", "s", "...", "😀", "<|endoftext|>", "\x00"
+]
 
 
 def plain_ids(text: str | None, path: Path = WORDS) -> list[int]:
@@ -50,13 +52,17 @@ def test_remembering_words_changes_no_id(path, texts):
 
 
 def test_every_row_comes_back_by_key_and_in_order(spark, tmp_path):
-    rows = [(n * 7 % 40 - 5, " ".join(prose(n, 30))) for n in range(40)] + odd_rows() + [(12, "a flood of one row")] * 30
+    rows = [
+        (n * 7 % 40 - 5, " ".join(prose(n, 30))) for n in range(40)
+    ] + odd_rows() + [(12, "a flood of one row")] * 30
     path = tmp_path / "a store"
     write_token_store(documents(spark, rows), str(path), str(WORDS), 1, shard_text_bytes=20_000, keys_per_index=7)
     stored = sorted(records(read_token_store(spark, str(path))), key=lambda row: row["start"])
     ids = [np.frombuffer(row["ids"], "<u4").tolist() for row in stored]
 
-    assert Counter((row["doc_id"], *found) for row, found in zip(stored, ids)) == Counter((r[0], *plain_ids(r[1])) for r in rows)
+    assert Counter(
+        (row["doc_id"], *found) for row, found in zip(stored, ids)
+    ) == Counter((r[0], *plain_ids(r[1])) for r in rows)
     assert [row["doc_id"] for row in stored] == sorted(row[0] for row in rows if row[0] is not None) + [None]
     assert [row["start"] for row in stored] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
     assert [row["copy"] for row in stored if row["doc_id"] == 12] == list(range(31))
