@@ -5,7 +5,7 @@ Follows Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallo
 """
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
+}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
@@ -44,8 +47,19 @@ _FURNITURE = frozenset(
 )
 _WRAPPERS = frozenset("banner form header masthead search sidebar topbar widget".split())
 _ARTICLE = frozenset("article articlebody content entry main post story".split())
+
+# A comment, a tag or a declaration. Each also ends with the page, so a search never has to start over.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) (?:>|\Z)
+    | <[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# No character has a number of more than seven digits, and Python refuses to read very long ones.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_CLASSES = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S+")
+_STATE_CLASSES = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,11 +85,22 @@ def text_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and white space collapsed.
 
     One line break is a space and two in a row end a block. Broken markup is read as a browser would
-    roughly read it, and never raises.
+    roughly read it, in linear time, and never raises.
     """
-    reader = _Reader()
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    reader, position = _Reader(), 0
+    while markup := _MARKUP.search(html, position):
+        reader.add_text(html[position : markup.start()])
+        position, (is_end, name, attributes) = markup.end(), markup.groups("")
+        tag = name.lower()
+        if is_end:
+            reader.end(tag)
+        elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        elif tag:
+            reader.start(tag, {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)})
+            if attributes.endswith("/") and tag in _UNSEEN:
+                reader.end(tag)
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks
 
@@ -98,14 +123,14 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.array(rows, np.float64).reshape(-1, len(FEATURES))
 
 
-def _inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
+def _inside(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
     if tag in ("html", "body"):
         return outer
     hints = {tag}
     if attributes:
-        named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         hints.update(part.lower() for part in _NAME_PARTS.findall(_STATE_CLASSES.sub("", named)))
-    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     is_furniture, is_main = not hints.isdisjoint(_FURNITURE), tag in ("article", "main")
     # An article's own header holds its title.
     is_wrapper = bool(hints & _WRAPPERS - ({"header"} if outer.article == 2 else set()))
@@ -120,9 +145,10 @@ def _inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Cont
     )
 
 
-class _Reader(HTMLParser):
+class _Reader:
+    """Keeps track of the open elements, and gathers the text between them into blocks."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open: list[tuple[str, Context]] = [("", Context())]
         self._depths: dict[str, list[int]] = {}
@@ -131,32 +157,35 @@ class _Reader(HTMLParser):
         self._context: Context | None = None
         self._after_break = False
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            self.end_block() if self._after_break else self._pieces.append(" ")
+            if self._after_break:
+                self.end_block()
+            self._pieces.append(" ")
             self._after_break = True
         elif tag in _BLOCKS:
             self.end_block()
             self._close("p")
-        if tag == self._open[-1][0] and tag in _CLOSED_BY_SIBLING or tag == "a":
+        if tag == "a" or (tag == self._open[-1][0] and tag in _CLOSED_BY_SIBLING):
             self._close(tag)
         if tag not in _VOID:
             self._depths.setdefault(tag, []).append(len(self._open))
-            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs))))
+            self._open.append((tag, _inside(self._open[-1][1], tag, attributes)))
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         self._close(tag)
 
-    def handle_data(self, data):
+    def add_text(self, raw: str) -> None:
         context = self._open[-1][1]
-        if context.unseen:
+        if context.unseen or not raw:
             return
-        self._pieces.append(data)
-        if not data.isspace():
+        text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        self._pieces.append(text)
+        if text.strip():
             self._context, self._after_break = self._context or context, False
-            self._linked_words += len(data.split()) if context.link else 0
+            self._linked_words += len(text.split()) if context.link else 0
 
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():

@@ -58,6 +58,15 @@ def test_broken_markup_never_raises(pieces):
     assert all(block.text == block.text.strip() != "" for block in text_blocks("".join(pieces)))
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "<![", "</", "<script>", "<b c=' >", "</p>"])
+def test_markup_that_never_closes_is_read_in_linear_time(piece):
+    assert text_blocks("<p>text<p>" + piece * 100_000)[0].text == "text"
+
+
+def test_a_reference_of_any_length_is_decoded():
+    assert text_blocks(f"&#{'9' * 5000};&#{'0' * 5000}65;<a title='a > b'>!")[0].text == "\ufffdA!"
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + "<article>" + f"<p>{FIRST}" * 3000
     rows = [(1, None), (2, ""), (3, MENU), (4, deep), (None, FIRST), (None, FIRST)]
