@@ -25,6 +25,13 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.
     return root
 
 
+def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The fewest links that connect the same nodes: each ``node`` to its ``component``, the smallest in reach."""
+    nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    roots = nodes[smallest_reachable(*numbers.reshape(2, -1), len(nodes))]
+    return pa.record_batch({"node": nodes[roots != nodes], "component": roots[roots != nodes]})
+
+
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The ``component``, its smallest node, of every ``node`` that can reach a smaller one.
 
@@ -57,10 +64,7 @@ def _contract(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    ends = np.concatenate([batch[side].to_numpy() for side in (0, 1) for batch in batches])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    roots = nodes[smallest_reachable(*numbers.reshape(2, -1), len(nodes))]
-    return pa.record_batch({"node": nodes[roots != nodes], "component": roots[roots != nodes]})
+    return as_stars(*(np.concatenate([batch[side].to_numpy() for batch in batches]) for side in (0, 1)))
 
 
 def _are_disjoint(stars: DataFrame) -> bool:

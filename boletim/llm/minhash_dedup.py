@@ -6,9 +6,11 @@
 3. Each node is compared with one pivot of its buckets, which joins large groups of near copies in
    linear time.
 4. What is left are pairs that share a bucket but no component. They are estimated in tiles of
-   bounded size: first each node's likeliest partner, then all that remain.
+   bounded size, and nodes that likely pairs connect form a family.
+5. The texts of each family meet in tiles, where its likely pairs are compared in full.
 
-A pair is confirmed on its texts only if its estimate comes near the threshold.
+Tiles give only the links that join components, so no step emits the pairs of a group. Time is
+quadratic only in a family whose members are all nearly, but not quite, similar enough.
 """
 
 import math
@@ -16,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm import hyperminhash
-from boletim.llm.components import connected_components
+from boletim.llm.components import as_stars, connected_components
 from boletim.llm.hyperminhash import BUCKETS, estimate_jaccard, registers_of, shingle_sets
 from boletim.llm.rows import document_key, take_copies, with_findings
-from boletim.llm.texts import binaries, per_text, struct_of
+from boletim.llm.texts import binaries, chunks, per_text, struct_of
 from boletim.workspace import stage
 
 _SKETCH_DDL = "n_shingles bigint, digest binary, registers binary"
-_PAIRS_DDL = "a bigint, b bigint, has_more boolean"
+_LINKS_DDL = "node bigint, component bigint"
 _SETS_AT_ONCE = 4096
+# Long texts weigh more, so that a tile holds fewer of them.
+_SHINGLES_PER_WEIGHT = 2000
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,10 @@ class Similarity:
     def reached(self, shared, union):
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
+    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return self.reached(shared, len(one) + len(other) - shared)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """A row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -110,16 +117,17 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     members = stage(bands.join(shared, "bucket").drop("size"))
 
     components = connected_components(_confirmed(docs, nodes, _pivot_pairs(members, nodes, similarity), similarity))
-    for likeliest_only in (True, False):
-        tiles = _tiles(_labelled(members.drop("pivot"), components), nodes, similarity.tile_side)
-        pairs = tiles.mapInArrow(partial(_tile_pairs, similarity, likeliest_only), _PAIRS_DDL)
-        pairs = stage(pairs.groupBy("a", "b").agg(F.max("has_more").alias("has_more")))
-        has_more = pairs.agg(F.max("has_more")).first()[0]
-        if has_more is not None:
-            components = connected_components(components.union(_confirmed(docs, nodes, pairs, similarity)))
-        if not has_more:
-            break
-    return components
+
+    members = _labelled(members.select("bucket", "node", F.lit(1).alias("weight")), components)
+    buckets = _tiles(members, nodes.select("node", "n_shingles", "registers"), similarity.tile_side)
+    likely = connected_components(buckets.mapInArrow(partial(_likely_links, similarity), _LINKS_DDL))
+    if likely.isEmpty():
+        return components
+    relatives = likely.toDF("node", "bucket").union(likely.select("component", "component").distinct())
+    weights = nodes.select("node", (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight"))
+    members = _labelled(relatives.join(weights, "node"), components)
+    families = _tiles(members, _texts(docs, nodes, relatives), similarity.tile_side)
+    return connected_components(components.union(families.mapInArrow(partial(_exact_links, similarity), _LINKS_DDL)))
 
 
 def _labelled(df: DataFrame, components: DataFrame) -> DataFrame:
@@ -143,20 +151,22 @@ def _pivot_pairs(members: DataFrame, nodes: DataFrame, similarity: Similarity) -
     return stage(sketched.where(estimate("left", "right") >= similarity.least_estimate).select("a", "b"))
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
+def _tiles(members: DataFrame, payloads: DataFrame, side: int) -> DataFrame:
     """Tiles that hold every pair of a bucket in which one node is an outsider to the bucket's largest component.
 
-    Outsiders are dealt to the rows of a grid and all members to its columns, about ``side`` to each.
+    Outsiders are dealt to the rows of a grid and all members to its columns, a ``weight`` of about
+    ``side`` to each. A tile is a list of nodes with what ``payloads`` has for them.
     """
-    sizes = members.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
-    grids = buckets.where("size > main.count").selectExpr(
+    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("weight", "component")).alias("main")
+    buckets = parts.groupBy("bucket").agg(F.sum("weight").alias("total"), largest)
+    grids = buckets.where("total > main.weight").selectExpr(
         "bucket",
         "main.component AS main",
-        f"ceil((size - main.count) / {side}) AS height",
-        f"ceil(size / {side}) AS width",
+        f"ceil((total - main.weight) / {side}) AS height",
+        f"ceil(total / {side}) AS width",
     )
-    placed = members.join(grids, "bucket").join(nodes.select("node", "n_shingles", "registers"), "node")
+    placed = members.join(grids, "bucket").join(payloads, "node")
     placed = placed.withColumns(
         {
             "own_row": F.expr("if(component = main, -1, pmod(xxhash64(node, 1), height))"),
@@ -165,8 +175,8 @@ def _tiles(members: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
     )
     down = "transform(sequence(0, height - 1), i -> i * width + own_column)"
     across = "if(own_row < 0, array(), sequence(own_row * width, own_row * width + width - 1))"
-    member = """struct(
-        node, component, n_shingles, registers,
+    member = f"""struct(
+        {", ".join(payloads.columns)}, component,
         own_row >= 0 AS is_outsider, own_row = tile DIV width AS in_row, own_column = tile % width AS in_column
     )"""
     tiled = placed.withColumn("tile", F.expr(f"explode(array_union({down}, {across}))"))
@@ -180,17 +190,18 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity:
     def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
         texts = pa.concat_arrays([left, right]).dictionary_encode()
         sets = shingle_sets(texts.dictionary, similarity.width)
-        verdicts = []
-        for one, other in texts.indices.to_numpy().reshape(2, -1).T:
-            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            verdicts.append(similarity.reached(shared, len(sets[one]) + len(sets[other]) - shared))
-        return pa.array(verdicts, pa.bool_())
+        sides = texts.indices.to_numpy().reshape(2, -1)
+        return pa.array([similarity.links(sets[one], sets[other]) for one, other in sides.T], pa.bool_())
+
+    texts = _texts(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    return _both_sides(pairs, stage(texts)).where(is_similar("left", "right")).select("a", "b")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+def _texts(docs: DataFrame, nodes: DataFrame, involved: DataFrame) -> DataFrame:
+    """One ``text`` for each ``node`` that is involved."""
     wanted = stage(nodes.select("node", "first.key").join(involved, "node", "left_semi"))
     found = with_findings(docs.select("doc_id", "text"), wanted, "inner")
-    texts = stage(found.groupBy("node").agg(F.first("row.text").alias("text")))
-    return _both_sides(pairs, texts).where(is_similar("left", "right")).select("a", "b")
+    return found.groupBy("node").agg(F.first("row.text").alias("text"))
 
 
 def _sketch(width: int, texts: pa.Array) -> pa.Array:
@@ -210,35 +221,51 @@ def _bands(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch({"node": np.repeat(piece["node"].to_numpy(), keys.shape[1]), "bucket": keys.ravel()})
 
 
-def _tile_pairs(
-    similarity: Similarity, likeliest_only: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The pairs of each tile that lie in different components and whose sizes and sketches allow a link."""
-    least = similarity.least_estimate
+def _likely_partners(
+    similarity: Similarity, tile: pa.StructArray, size: np.ndarray, registers: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each place in a tile's row with those in its column, likeliest first, that it may yet be linked with."""
+    node, component, is_outsider, in_row, in_column = (
+        tile.field(name).to_numpy(zero_copy_only=False)
+        for name in ("node", "component", "is_outsider", "in_row", "in_column")
+    )
+    rows, columns = np.flatnonzero(in_row), np.flatnonzero(in_column)
+    one, other, least = rows[:, None], columns[None, :], similarity.least_estimate
+    possible = (
+        (component[one] != component[other])
+        & (~is_outsider[other] | (node[other] < node[one]))
+        & similarity.reached(np.minimum(size[one], size[other]), np.maximum(size[one], size[other]))
+    )
+    for place in np.flatnonzero(possible.any(axis=1)):
+        partners = columns[possible[place]]
+        estimates = estimate_jaccard(registers[rows[place]], registers[partners])
+        if n_likely := np.count_nonzero(estimates >= least):
+            yield rows[place], partners[np.argsort(-estimates)[:n_likely]]
+
+
+def _likely_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stars = []
+        for tile in (entry.values for entry in batch["members"]):
+            size, registers = tile.field("n_shingles").to_numpy(), registers_of(tile.field("registers"))
+            if likely := list(_likely_partners(similarity, tile, size, registers)):
+                places, partners = zip(*likely)
+                node = tile.field("node").to_numpy()
+                places = np.repeat(places, [len(own) for own in partners])
+                stars.append(as_stars(node[places], node[np.concatenate(partners)]))
+        if stars:
+            yield as_stars(*(column.to_numpy() for column in pa.Table.from_batches(stars).columns))
+
+
+def _exact_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        members = batch["members"].flatten()
-        registers = registers_of(members.field("registers"))
-        node, component, size, is_outsider, in_row, in_column = (
-            members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "component", "n_shingles", "is_outsider", "in_row", "in_column")
-        )
-        offsets = batch["members"].offsets.to_numpy()
-        for start, end in pairwise(offsets - offsets[0]):
-            rows, columns = (start + np.flatnonzero(mask[start:end]) for mask in (in_row, in_column))
-            one, other = rows[:, None], columns[None, :]
-            possible = (
-                (component[one] != component[other])
-                & (~is_outsider[other] | (node[other] < node[one]))
-                & similarity.reached(np.minimum(size[one], size[other]), np.maximum(size[one], size[other]))
-            )
-            found = []
-            for place in np.flatnonzero(possible.any(axis=1)):
-                partners = columns[possible[place]]
-                estimates = estimate_jaccard(registers[rows[place]], registers[partners])
-                if n_likely := np.count_nonzero(estimates >= least):
-                    chosen = partners[[estimates.argmax()] if likeliest_only else estimates >= least]
-                    found += [(rows[place], partner, n_likely > len(chosen)) for partner in chosen]
-            if found:
-                a, b, has_more = map(np.array, zip(*found))
-                a, b = np.maximum(node[a], node[b]), np.minimum(node[a], node[b])
-                yield pa.record_batch({"a": a, "b": b, "has_more": has_more})
+        for tile in (entry.values for entry in batch["members"]):
+            sets = [found for texts in chunks(tile.field("text")) for found in shingle_sets(texts, similarity.width)]
+            size, component = np.array([len(found) for found in sets]), tile.field("component").to_numpy()
+            joined = component.copy()
+            for place, partners in _likely_partners(similarity, tile, size, hyperminhash.sketch(sets)):
+                for partner in partners:
+                    if joined[place] != joined[partner] and similarity.links(sets[place], sets[partner]):
+                        joined[joined == joined[place]] = joined[partner]
+            if (joined != component).any():
+                yield as_stars(component, joined)
