@@ -13,6 +13,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of many paths on one storage that exist."""
+    if not paths:
+        return []
+    storage, as_location = _open(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if storage.exists(as_location(path))]
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     storage, location = _open(spark, folder)

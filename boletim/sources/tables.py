@@ -138,9 +138,8 @@ class ParquetTable:
     def drop_years(self, years: Iterable[int]) -> None:
         """Take whole years out of storage without reading a row. The year must be the first partition column."""
         self.recover()
-        for folder in (self._folder([year]) for year in years):
-            if filesystem.exists(self.spark, folder):
-                overwrite_with_nothing(self.spark, folder)
+        for folder in filesystem.existing(self.spark, [self._folder([year]) for year in years]):
+            overwrite_with_nothing(self.spark, folder)
 
     def merge(self, changes: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold one named batch of ``changes`` into the table, exactly once.
@@ -187,8 +186,7 @@ class ParquetTable:
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, spelled))])
 
     def _stored(self, folders: list[str] | None = None) -> DataFrame:
-        folders = [self.path] if folders is None else folders
-        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        present = filesystem.existing(self.spark, [self.path] if folders is None else folders)
         if not present:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
         return read_partitioned(self.spark, present, self.schema, self.partition_by, basePath=self.path)
