@@ -253,7 +253,7 @@ def _learn(
 
 
 def _average(replicas: DataFrame, network: Network) -> Network:
-    """The replicas' weights averaged by the tokens that each saw. Only the average reaches the driver."""
+    """The replicas' weights averaged by the tokens that each saw. Only the average is collected."""
     weights = replicas.select("tokens", F.posexplode("parameters").alias("place", "weight")).groupBy("place")
     mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
     averaged = weights.agg(mean.alias("weight")).toArrow().sort_by("place")["weight"].to_numpy()

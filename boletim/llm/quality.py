@@ -78,8 +78,8 @@ def fit_quality(
 ) -> AdditiveModel:
     """Learn ``labels.quality`` (1 good, 0 bad) from the texts of at most ``max_examples`` labelled documents.
 
-    The examples are those whose ids hash lowest, so reruns agree, and only their features reach the
-    driver. Labels that are null, neither 0 nor 1, or of no document are ignored. The labels of one
+    The examples are those whose ids hash lowest, so reruns agree, and only their features are
+    collected. Labels that are null, neither 0 nor 1, or of no document are ignored. The labels of one
     id are averaged, and one of its texts is used. Without labels every score is 0.5.
     """
 

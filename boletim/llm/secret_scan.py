@@ -53,7 +53,7 @@ RULES = (
 
 
 class Scanner:
-    """A set of rules, compiled once on the driver."""
+    """A set of rules, compiled once and sent to the tasks."""
 
     def __init__(self, rules: Sequence[Rule] = RULES):
         self.kinds = [rule.kind for rule in rules]

@@ -120,7 +120,7 @@ def write_token_store(
 
     Null and empty texts are the end id alone. Every row is written: null ids come last, and rows
     that share an id are ordered by a hash of their text. No rows give a store without documents.
-    The tokenizer file is read on the driver, which otherwise sees one number per shard.
+    The tokenizer file is read on the Spark driver, which otherwise sees one number per shard.
     """
     spark = docs.sparkSession
     if filesystem.children(spark, path):
