@@ -75,7 +75,7 @@ def _are_disjoint(stars: DataFrame) -> bool:
 
 
 def _hook_and_skip(edges: DataFrame) -> DataFrame:
-    parents = edges.groupBy("node").agg(F.min("component").alias("parent"))
+    parents = stage(edges.groupBy("node").agg(F.min("component").alias("parent")))
     hooked = edges.join(parents, "node").where("component != parent").select("component", "parent")
     above = parents.toDF("parent", "grandparent")
     skipped = parents.join(above, "parent", "left").select("node", F.coalesce("grandparent", "parent"))

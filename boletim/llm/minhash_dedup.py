@@ -95,7 +95,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _labelled(nodes.select("node", "digest", "first"), _components(docs, nodes, similarity))
-    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    # Aggregates are staged before they are joined back: only then can Spark split a crowded key of the join.
+    firsts = stage(members.groupBy("component").agg(F.min("first").alias("first")))
     classes = members.select("digest", "component").join(firsts, "component")
     first = F.coalesce("first", "place")
     return rows.join(classes, "digest", "left").select(
@@ -114,7 +115,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         partial(_bands, similarity.band_rows), "node bigint, bucket bigint"
     )
     shared = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = stage(bands.join(shared, "bucket").drop("size"))
+    members = stage(bands.join(stage(shared.drop("size")), "bucket"))
 
     components = connected_components(_confirmed(docs, nodes, _pivot_pairs(members, nodes, similarity), similarity))
 
@@ -166,7 +167,7 @@ def _tiles(members: DataFrame, payloads: DataFrame, side: int) -> DataFrame:
         f"ceil((total - main.weight) / {side}) AS height",
         f"ceil(total / {side}) AS width",
     )
-    placed = members.join(grids, "bucket").join(payloads, "node")
+    placed = members.join(stage(grids), "bucket").join(payloads, "node")
     placed = placed.withColumns(
         {
             "own_row": F.expr("if(component = main, -1, pmod(xxhash64(node, 1), height))"),
