@@ -251,7 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
     etl_all.add_argument("--municipality", help="default: all")
 
     downloads = command("landing", _landing, "keep the school table current from a folder of downloads", output, salt)
-    downloads.add_argument("--landing-path", required=True, help="folder of <exame|censo>/<year>/<announced path>")
+    downloads.add_argument("--landing-path", required=True, help="folder with files below <exame|censo>/<year>/")
     downloads.add_argument("--manifest-path", required=True, help="Parquet table of caminho and sha256")
 
     backfill = command("backfill", _backfill, "build the school mart from the loaded tables", data, output)

@@ -1,8 +1,8 @@
 """From a plain folder of downloads to one verified school table, kept current as more files land.
 
-The folder is filled by ordinary copies, as ``<conjunto>/<ano>/<caminho>``, where ``caminho`` is the
-path under which the publisher announces the checksum. Files are hashed, copied and parsed as
-streams, so they may have any size. They are read as UTF-8, and each header tells its separator.
+The folder is filled by ordinary copies, below ``<conjunto>/<ano>/``. The publisher may announce a
+file's checksum under its path with or without those two folders. Files are hashed, copied and parsed
+as streams, so they may have any size. They are read as UTF-8, and each header tells its separator.
 
 Under the output path go ``raw`` storage, the ``rejected`` files with their reasons, the staged
 ``exam`` and ``census`` records, the ``schools`` table and the ledger of ``settled`` files. Each run
@@ -67,8 +67,8 @@ def update_from_landing(
 
 def _with_reasons(files: DataFrame, csvs: DataFrame, manifest: DataFrame, settled: DataFrame) -> DataFrame:
     """The files, each with the ``reason`` why it is not admitted, or null."""
-    # The same announced path may land in several folders, so the manifest is matched to files by their place.
-    announced = files.selectExpr("regexp_replace(caminho, '^[^/]+/[^/]+/', '') AS caminho", "caminho AS place")
+    spellings = F.array("caminho", F.regexp_replace("caminho", "^[^/]+/[^/]+/", ""))
+    announced = files.select(F.explode(spellings).alias("caminho"), F.col("caminho").alias("place"))
     digests = announced.join(manifest, "caminho").select(F.col("place").alias("caminho"), "sha256")
     statuses = verify_checksums(files, digests).select("caminho", "status")
     reason = F.coalesce(

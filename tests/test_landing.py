@@ -1,5 +1,6 @@
 """Folders that are filled by ordinary file copies."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -89,3 +90,11 @@ def test_downloads_become_one_table_however_runs_are_stopped(spark, tmp_path, mo
     paths = ["--landing-path", folder, "--manifest-path", tmp_path / "manifest", "--output-path", output]
     main(["landing", *map(str, paths), "--salt", SALT])
     assert len(rows_in_files(output / "exam")) == len(staged)
+
+
+def test_a_checksum_may_be_announced_under_the_whole_path(spark, tmp_path):
+    name, content = "censo/2023/schools.csv", b"CO_ESCOLA;CO_MUNICIPIO;INTERNET\nE1;01;SIM\n"
+    copy(tmp_path / "downloads", {name: content})
+    manifest = frame(spark, "caminho string, sha256 string", [(name, hashlib.sha256(content).hexdigest().upper())])
+    table = landing.update_from_landing(spark, str(tmp_path / "downloads"), manifest, str(tmp_path / "out"), SALT)
+    assert tuples(table.read(), "co_escola", "has_lab", "has_internet", "count_inscritos") == [("E1", None, 1, None)]
