@@ -83,7 +83,7 @@ def _suspects(docs: DataFrame, firsts: DataFrame, bound: EditBound) -> DataFrame
     """The distinct lines that may have a near match, with the hashes of their ``words`` and a ``rank`` by place."""
     if bound.max_edits == 1:
         anchors = firsts.select("line", F.explode("anchors").alias("anchor"))
-        shared = anchors.groupBy("anchor").count().where("count > 1")
+        shared = stage(anchors.groupBy("anchor").count().where("count > 1"))
         firsts = firsts.join(anchors.join(shared, "anchor", "left_semi"), "line", "left_semi")
     wanted = stage(firsts.where(F.size("anchors") > 0).groupBy("key").agg(F.collect_list("line_no").alias("wanted")))
     texts = with_findings(docs.select("doc_id", "text"), wanted, "inner").select("key", "row.text", "wanted")
@@ -108,7 +108,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     words = suspects.select("rank", "words")
     variants = words.mapInArrow(partial(_variants, max_edits), "rank bigint, variant bigint, deleted bigint")
     earliest = variants.groupBy("variant", "deleted").agg(F.min("rank").alias("earlier")).drop("deleted")
-    meetings = variants.drop("deleted").join(earliest, "variant").where("earlier < rank")
+    # Staged, so that Spark can split a crowded variant in the join.
+    meetings = variants.drop("deleted").join(stage(earliest), "variant").where("earlier < rank")
     pairs = meetings.select("rank", "earlier").distinct()
     compared = pairs.join(words.toDF("earlier", "earlier_words"), "earlier").join(suspects, "rank")
     return compared.where(is_close("words", "earlier_words")).select("key", "line_no")
