@@ -74,7 +74,9 @@ def similar_vector_groups(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    named = members.join(members.groupBy("component").agg(F.min("first").alias("component_id")), "component")
+    # Staged, so that Spark can split a crowded component in the join.
+    names = stage(members.groupBy("component").agg(F.min("first").alias("component_id")))
+    named = members.join(names, "component")
     component_id = F.coalesce("component_id", "vec_id")
     return rows.join(named, "digest", "left").select(
         "vec_id",
