@@ -4,7 +4,8 @@ Follows Böhm, Braunmüller, Krebs and Kriegel, "Epsilon Grid Order" (SIGMOD 200
 least cosine is a greatest distance, epsilon. Vectors are sorted by the cells of an epsilon grid on
 their leading principal dimensions. Two intervals of that order are skipped if their bounding boxes
 lie more than epsilon apart, and are otherwise split and their parts joined: by Spark down to blocks,
-and within a task from there. A projection never lengthens a distance, so no link is lost.
+and within a task from there. The smallest intervals are screened on the leading half of the
+dimensions before any cosine is taken. A projection never lengthens a distance, so no link is lost.
 
 How much is skipped depends on the data. Vectors that spread evenly over many dimensions leave no
 box far from another, and then the work grows with the square of the number of distinct vectors.
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from boletim.llm.components import connected_components, smallest_reachable
 from boletim.llm.texts import bound_batches
@@ -27,19 +29,22 @@ from boletim.workspace import stage
 
 # Keeps rounding in the projection from skipping a pair that is exactly at the threshold.
 _SLACK = 1e-6
+# The same for the screening, which adds up its products in single precision.
+_SCREEN_SLACK = 1e-3
+_NUMBERS_PER_BLOCK = 2**21
 
 
 @dataclass(frozen=True)
 class GridJoin:
     """Vectors are linked from a cosine of ``threshold``. The other settings change the cost, never the result.
 
-    A task joins two blocks of ``block`` vectors, splitting them down to ``leaf``. Above the blocks,
-    an interval splits into ``fan_out`` parts.
+    A task joins two blocks of at most ``block`` vectors, splitting them down to ``leaf``. Above the
+    blocks, an interval splits into ``fan_out`` parts.
     """
 
     threshold: float = 0.9
     dimensions: int = 12
-    block: int = 4096
+    block: int = 32768
     leaf: int = 512
     fan_out: int = 16
 
@@ -47,6 +52,11 @@ class GridJoin:
     def epsilon(self) -> float:
         return math.sqrt(2 - 2 * self.threshold) + _SLACK
 
+    def block_size(self, n_vectors: int, width: int, cores: int) -> int:
+        """As large as memory and two tiles per core allow, since a vector is sent once to every close block."""
+        shared_out = max(self.leaf, math.ceil(n_vectors / (2 * math.sqrt(cores))))
+        return max(1, min(self.block, _NUMBERS_PER_BLOCK // width, shared_out))
+
 
 def similar_vector_groups(vectors: DataFrame, join: GridJoin = GridJoin()) -> DataFrame:
     """A row per input row: ``vec_id``, its ``n_links``, its ``component_id`` and whether it is ``kept``.
@@ -57,15 +67,19 @@ def similar_vector_groups(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
     of their own. ``component_id`` is the smallest id that links lead to, and its row is kept.
     """
     bound_batches(vectors.sparkSession)
-    values = F.col("embedding").cast("array<double>")
+    # Single precision widens exactly, so it stays as it is until a task needs it.
+    is_single = vectors.select("embedding").schema[0].dataType.elementType == FloatType()
+    values = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     is_finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.when(is_finite & F.exists(values, lambda value: value != 0), values)
-    rows = vectors.select("vec_id", usable.alias("values")).withColumn("digest", F.md5(F.col("values").cast("string")))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "values") for seed in range(2)))
+    rows = vectors.select("vec_id", usable.alias("values")).withColumn("digest", digest)
     distinct = rows.dropna(subset="values").groupBy("digest")
     nodes = distinct.agg(F.first("values"), F.count("*"), F.min("vec_id")).toDF("digest", "values", "copies", "first")
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    found = stage(_join_blocks(_in_grid_order(nodes, join), join))
+    axes = _principal_axes(nodes)
+    found = stage(_join_blocks(_in_grid_order(nodes, axes, join), axes, join))
     components = connected_components(found.where("node != root").select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     members = (
@@ -96,8 +110,8 @@ def _unit_rows(values: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
 
 
-def _principal_axes(nodes: DataFrame, dimensions: int) -> np.ndarray:
-    """The leading eigenvectors of the covariance of all distinct vectors, from sums that the tasks add up."""
+def _principal_axes(nodes: DataFrame) -> np.ndarray:
+    """The eigenvectors of the covariance of all distinct vectors, leading first, from sums that the tasks add up."""
     width = nodes.agg(F.mode(F.size("values"), deterministic=True)).first()[0] or 1
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,12 +126,13 @@ def _principal_axes(nodes: DataFrame, dimensions: int) -> np.ndarray:
     sums = np.zeros((width + 1, width + 1))
     sums.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(sums[-1, -1], 1)
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :dimensions]
+    return np.linalg.eigh(scatter).eigenvectors[:, ::-1]
 
 
-def _in_grid_order(nodes: DataFrame, join: GridJoin) -> DataFrame:
+def _in_grid_order(nodes: DataFrame, axes: np.ndarray, join: GridJoin) -> DataFrame:
     """The nodes with their projected ``point``, their ``rank`` in the order of cells, and their ``block``."""
-    axes = _principal_axes(nodes, join.dimensions)
+    block = join.block_size(nodes.count(), len(axes), nodes.sparkSession.sparkContext.defaultParallelism)
+    axes = axes[:, : join.dimensions]
 
     @F.arrow_udf("array<double>")
     def project(values: pa.Array) -> pa.Array:
@@ -127,12 +142,13 @@ def _in_grid_order(nodes: DataFrame, join: GridJoin) -> DataFrame:
     placed = nodes.select("node", "copies", "values", project("values").alias("point"))
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / join.epsilon))
     ranked = running(placed.withColumn("cell", cell), [], ["cell", "node"], {"rank": F.lit(1)}).drop("cell")
-    return stage(ranked.withColumn("block", F.expr(f"(rank - 1) DIV {join.block}")))
+    return stage(ranked.withColumn("block", F.expr(f"(rank - 1) DIV {block}")))
 
 
 def _close_blocks(ordered: DataFrame, join: GridJoin) -> DataFrame:
     """The pairs of blocks ``a`` <= ``b`` that the recursion over intervals cannot skip."""
-    n_vectors, n_dimensions = ordered.agg(F.count("*"), F.coalesce(F.max(F.size("point")), F.lit(1))).first()
+    extents = (F.coalesce(F.max(extent), F.lit(1)) for extent in (F.col("block") + 1, F.size("point")))
+    n_blocks, n_dimensions = ordered.agg(*extents).first()
 
     def corner(extreme, column: str):
         return F.array(*(extreme(F.col(column)[axis]) for axis in range(n_dimensions)))
@@ -143,7 +159,7 @@ def _close_blocks(ordered: DataFrame, join: GridJoin) -> DataFrame:
     is_close = F.expr(" + ".join(gaps)) <= join.epsilon**2
 
     span = join.fan_out
-    while span * join.block < n_vectors:
+    while span < n_blocks:
         span *= join.fan_out
     pairs = ordered.sparkSession.range(1).selectExpr("id AS a", "id AS b")
     while span > 1:
@@ -156,26 +172,29 @@ def _close_blocks(ordered: DataFrame, join: GridJoin) -> DataFrame:
     return pairs
 
 
-def _join_blocks(ordered: DataFrame, join: GridJoin) -> DataFrame:
+def _join_blocks(ordered: DataFrame, axes: np.ndarray, join: GridJoin) -> DataFrame:
     """Per pair of blocks, each linked ``node`` with its ``n_links`` there and the ``root`` that they lead to.
 
     A group of near copies thus gives one row per member and pair of blocks, not one per link.
+    Projecting again in the task costs less than sending the points along.
     """
+    leading = axes[:, : max(join.dimensions, len(axes) // 2)]
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(join, tile)
+        return _join_tile(join, leading, tile)
 
     sides = _close_blocks(ordered, join).select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    tiles = ordered.join(sides, "block").groupBy("a", "b")
+    tiles = ordered.drop("point").join(sides, "block").groupBy("a", "b")
     return tiles.applyInArrow(join_tile, "node bigint, n_links bigint, root bigint")
 
 
-def _join_tile(join: GridJoin, tile: pa.Table) -> pa.Table:
+def _join_tile(join: GridJoin, axes: np.ndarray, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("rank")
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     lengths = pc.list_value_length(tile["values"]).to_numpy()
-    units = _unit_rows(tile["values"], lengths.max())
-    points = pc.list_flatten(tile["point"]).to_numpy().reshape(len(node), -1)
+    units = _unit_rows(tile["values"], max(lengths.max(), len(axes)))
+    leading = units[:, : len(axes)] @ axes
+    points, outlines = np.ascontiguousarray(leading[:, : join.dimensions]), _outlines(leading)
     n_links, root = np.zeros(len(node), np.int64), np.arange(len(node))
 
     def visit(left: slice, right: slice) -> None:
@@ -190,8 +209,12 @@ def _join_tile(join: GridJoin, tile: pa.Table) -> pa.Table:
                     if left_half.start <= right_half.start:
                         visit(left_half, right_half)
             return
-        a, b = np.divmod(np.flatnonzero(units[left] @ units[right].T >= join.threshold), len(other))
-        a, b = a + left.start, b + right.start
+        possible = outlines[left] @ outlines[right].T >= join.threshold - _SCREEN_SLACK
+        if not possible.any():
+            return
+        a, b = np.flatnonzero(possible.any(axis=1)) + left.start, np.flatnonzero(possible.any(axis=0)) + right.start
+        rows, columns = np.nonzero(units[a] @ units[b].T >= join.threshold)
+        a, b = a[rows], b[columns]
         counts = (a < b) & (lengths[a] == lengths[b])
         a, b = a[counts], b[counts]
         np.add.at(n_links, a, copies[b])
@@ -205,6 +228,12 @@ def _join_tile(join: GridJoin, tile: pa.Table) -> pa.Table:
     return pa.table({"node": node[linked], "n_links": n_links[linked], "root": node[root[linked]]})
 
 
+def _outlines(leading: np.ndarray) -> np.ndarray:
+    """Leading coordinates of unit vectors and the length of the rest. The product of two is at least their cosine."""
+    rest = np.sqrt(np.maximum(1 - np.square(leading).sum(axis=1), 0))
+    return np.column_stack([leading, rest]).astype(np.float32)
+
+
 def _halves(interval: slice) -> list[slice]:
     middle = (interval.start + interval.stop) // 2
     return [slice(interval.start, middle), slice(middle, interval.stop)] if middle > interval.start else [interval]

@@ -46,7 +46,28 @@ def test_distant_blocks_are_skipped(spark):
     circle = frame(spark, DDL, enumerate(np.column_stack([np.cos(angles), np.sin(angles), 0 * angles]).tolist()))
     nodes = circle.select(F.col("vec_id").alias("node"), F.lit(1).alias("copies"), F.col("embedding").alias("values"))
     join = GridJoin(threshold=0.999, block=10, fan_out=8)
-    assert embedding_dedup._close_blocks(embedding_dedup._in_grid_order(nodes, join), join).count() < 64 * 65 / 2 / 4
+    in_order = embedding_dedup._in_grid_order(nodes, embedding_dedup._principal_axes(nodes), join)
+    assert embedding_dedup._close_blocks(in_order, join).count() < 64 * 65 / 2 / 4
+
+
+@pytest.mark.parametrize("element, gap", [("double", 1e-12), ("float", 1e-6)])
+def test_pairs_at_the_threshold_are_decided_in_double_precision(spark, element, gap):
+    draw, vectors = np.random.default_rng(1), []
+    for cosine in [0.9 - gap, 0.9 + gap] * 40:
+        one, across = np.linalg.qr(draw.normal(size=(64, 2))).Q.T
+        vectors += [one, cosine * one + math.sqrt(1 - cosine**2) * across]
+    rows = list(enumerate(np.array(vectors, np.float32 if element == "float" else np.float64).tolist()))
+    table = frame(spark, f"vec_id bigint, embedding array<{element}>", rows)
+    found = tuples(similar_vector_groups(table, GridJoin(block=50, leaf=16)))
+    assert found == plain_groups(rows) and [n_links for _, n_links, _, _ in found] == [0, 0, 1, 1] * 40
+
+
+def test_blocks_fit_in_memory_and_keep_all_cores_busy():
+    join = GridJoin()
+    assert join.block_size(10**10, 64, 4000) == join.block
+    assert join.block_size(10**10, 4096, 4000) == 512
+    assert math.comb(math.ceil(10**6 / join.block_size(10**6, 64, 4000)) + 1, 2) >= 2 * 4000
+    assert join.block_size(0, 1, 8) == join.leaf
 
 
 def test_an_empty_table_gives_no_rows(spark):
