@@ -80,8 +80,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, that with the smallest id, as it is. Of repeated rows, too, one stays."""
-    staying = _groups(docs, similarity).where("stays")
-    return take_copies(docs, staying.groupBy("key").agg(F.lit(1).alias("copies"), F.count("*").alias("n_rows")))
+    copies = F.bool_or("stays").cast("int").alias("copies")
+    return take_copies(docs, _groups(docs, similarity).groupBy("key").agg(copies, F.count("*").alias("n_rows")))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:

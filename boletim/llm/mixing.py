@@ -72,7 +72,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of the mix as they are, each as often as it is taken; a part counts if it is half the text or more."""
     rows, segments = _schedule(docs, recipe)
     taken = segments.groupBy("row").agg(F.sum("n_words").alias("taken"))
-    copies = F.sum(F.round(F.try_divide("taken", "size"))).cast("long").alias("copies")
+    copies = F.zeroifnull(F.sum(F.round(F.try_divide("taken", "size")))).cast("long").alias("copies")
     wanted = rows.join(taken, "row", "left").groupBy("key").agg(copies, F.count("*").alias("n_rows"))
     return take_copies(docs, wanted, ["source"])
 

@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.functions import quoted
-from boletim.operators.skew import lookup_join
+from boletim.operators.skew import fits_broadcast, salted_join
 from boletim.workspace import stage
 
+# A sieve of this many cells of 64 bits lets one stranger in 25 through when it holds eight million keys.
+SIEVE_CELLS = 2**20
+
+_BITS_PER_KEY = 3
+
 
 def document_key(*further: str) -> Column:
     """What tells documents apart: the id and a hash of the text. In a struct, null matches null."""
@@ -18,10 +23,25 @@ def document_key(*further: str) -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left", further: Sequence[str] = ()) -> DataFrame:
     """Each document as a struct ``row``, beside the columns of the ``findings`` with its ``key``.
 
-    Texts stay where they are if the findings measure small enough to broadcast, so stage those first.
+    ``how`` is ``inner``, ``left`` or ``left_anti``. Texts stay where they are if the findings measure
+    small enough to broadcast, so stage those first. Otherwise a Bloom filter of their keys, of
+    ``SIEVE_CELLS`` rows at most, is broadcast, and only the texts that pass it are shuffled.
     """
     packed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), document_key(*further))
-    return lookup_join(packed, findings, ["key"], how)
+    if fits_broadcast(findings):
+        return packed.join(F.broadcast(findings), "key", how)
+    suspects, cleared = _sieved(packed, findings)
+    joined = salted_join(suspects, findings, ["key"], how)
+    return joined if how == "inner" else joined.unionByName(cleared, allowMissingColumns=True)
+
+
+def _sieved(packed: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the findings, and those whose key surely is not."""
+    cell = F.pmod(F.xxhash64("key"), F.lit(SIEVE_CELLS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(key, {bit}) & 63))" for bit in range(_BITS_PER_KEY)))
+    sieve = stage(findings.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits")))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return packed.join(F.broadcast(sieve), passes, "left_semi"), packed.join(F.broadcast(sieve), passes, "left_anti")
 
 
 def unpack(packed: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
@@ -38,12 +58,13 @@ def annotate(df: DataFrame, value: Column, fields: Callable[[Column], Mapping[st
 
 
 def take_copies(docs: DataFrame, wanted: DataFrame, further: Sequence[str] = ()) -> DataFrame:
-    """So many ``copies`` of each document as ``wanted`` asks for under its ``key``.
+    """So many ``copies`` of each document as ``wanted``, which lists them all, asks for under its ``key``.
 
     ``wanted.n_rows`` tells how many rows of ``docs`` have that key. One of them stands for all.
+    A single row that is wanted once needs no finding, so the cost follows the others.
     """
-    wanted = stage(wanted.where("copies > 0"))
-    chosen = with_findings(docs, wanted, "inner", further)
-    if not wanted.where("n_rows > 1").isEmpty():
+    changes = stage(wanted.where("copies != 1 OR n_rows > 1"))
+    chosen = with_findings(docs, changes, "left", further).fillna(1, ["copies", "n_rows"]).where("copies > 0")
+    if not changes.where("copies > 0 AND n_rows > 1").isEmpty():
         chosen = chosen.where("n_rows = 1").unionByName(chosen.where("n_rows > 1").dropDuplicates(["key"]))
     return unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))

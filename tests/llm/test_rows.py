@@ -1,18 +1,47 @@
 """Findings that are too many to broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from boletim.llm.rows import document_key, take_copies
-from boletim.operators import skew
+from boletim.llm import rows
+from boletim.llm.rows import document_key, take_copies, unpack, with_findings
 from tests.llm.corpus import documents, odd_rows, ordered
 from tests.support import tuples
 
 
-def test_documents_meet_their_findings_in_a_shuffle_too(spark, monkeypatch, settings):
+@pytest.fixture
+def no_broadcast(monkeypatch, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
+    monkeypatch.setattr(rows, "fits_broadcast", lambda *_: False)
+
+
+def numbered(spark, count: int):
+    return spark.range(count).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+
+
+def test_documents_meet_their_findings_in_a_shuffle_too(spark, no_broadcast):
     docs = documents(spark, odd_rows())
     wanted = docs.groupBy(document_key()).agg(F.lit(2).alias("copies"), F.count("*").alias("n_rows"))
     taken = take_copies(docs, wanted)
     assert taken.columns == docs.columns
     assert tuples(taken, "doc_id", "text", "source") == ordered([*set(odd_rows())] * 2)
+
+
+@pytest.mark.parametrize("cells", [1, rows.SIEVE_CELLS], ids=["full sieve", "sparse sieve"])
+def test_the_sieve_never_changes_a_result(spark, no_broadcast, monkeypatch, cells):
+    monkeypatch.setattr(rows, "SIEVE_CELLS", cells)
+    docs = numbered(spark, 300)
+    findings = docs.where("doc_id < 100").select(document_key(), F.lit(True).alias("found"))
+    assert tuples(with_findings(docs, findings), "row.doc_id", "found") == [(n, n < 100 or None) for n in range(300)]
+    for how, ids in (("inner", range(100)), ("left_anti", range(100, 300))):
+        assert tuples(unpack(with_findings(docs, findings, how)), "doc_id") == [(n,) for n in ids]
+    wanted = docs.select(document_key(), (F.col("doc_id") % 3).alias("copies"), F.lit(1).alias("n_rows"))
+    assert tuples(take_copies(docs, wanted), "doc_id") == [(n,) for n in range(300) for _ in range(n % 3)]
+
+
+def test_few_texts_without_findings_pass_the_sieve(spark, monkeypatch):
+    monkeypatch.setattr(rows, "SIEVE_CELLS", 256)
+    keys = numbered(spark, 22_048).select(document_key())
+    suspects, cleared = rows._sieved(keys, keys.where("key.doc_id < 2048"))
+    assert cleared.where("key.doc_id < 2048").isEmpty()
+    assert suspects.count() < 2048 + 20_000 / 20
