@@ -9,6 +9,7 @@ from boletim.llm import (
     decontamination,
     embedding_dedup,
     html_extraction,
+    language_id,
     language_model,
     line_dedup,
     minhash_dedup,
@@ -27,6 +28,7 @@ END_ID = 1
 
 _LANGUAGE_FOLDS = 7
 _QUALITY_FOLDS = 4
+_IDENTIFICATION_FOLDS = 5
 _HELD_OUT_FOLD = 2
 
 
@@ -34,9 +36,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("documents")
 
 
-def _held_out(folds: int) -> Column:
+def _held_out(folds: int, fold: int = _HELD_OUT_FOLD) -> Column:
     """Whether a row is in the fold that models do not learn from. A null id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(_HELD_OUT_FOLD).alias("held_out")
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
 def _sha256_of(values: Column) -> Column:
@@ -138,3 +140,13 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return minhash_dedup.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its spans, by a model learned from the labels of four of five folds."""
+    docs, held_out = _documents(spark, data_dir), _held_out(_IDENTIFICATION_FOLDS, fold=0)
+    profiles = language_id.fit_languages(docs.where(~held_out))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["lang"], span["start"], span["end"]))
+    return language_id.identify_languages(docs.select("doc_id", "text"), profiles).select(
+        "doc_id", held_out, "lang_pred", "score", F.array_join(spans, ",").alias("spans")
+    )
