@@ -1,12 +1,15 @@
 """Operators that prepare text corpora for training language models.
 
 ``html_extraction``   the main text of web pages
+``language_id``       the languages of a text, span by span
 ``quality``           a learned quality score
 ``language_model``    log-likelihood under a recurrent language model
 ``secret_scan``       credentials in texts
 ``line_dedup``        repeated and nearly repeated lines
 ``minhash_dedup``     groups of nearly equal documents
 ``embedding_dedup``   groups of nearly parallel vectors
+``whitening``         vectors with unit variance in every direction
+``conversation_trie`` the beginnings that conversations share
 ``decontamination``   passages of benchmarks
 ``mixing``            sources mixed to target weights
 ``token_store``       token ids in binary shards, with keyed access
