@@ -44,13 +44,13 @@ def yes_flag(name: str) -> Column:
 
 
 def split_fields(name: str, separator: Column) -> Column:
-    """The fields of one CSV line, as an array.
+    """The fields of one CSV record, as an array. The ``separator`` is one character, and no letter or digit.
 
     Spark's CSV reader needs one separator and one header for all its files. Here both may change
     from row to row. Quotes are doubled inside quoted fields, and nothing is trimmed.
     """
-    line = F.col(name)
-    field = F.format_string(r'\G%1$s("(?:[^"]++|"")*+(?:"[^%1$s]*+)?|[^%1$s]*+)', separator)
+    line, escaped = F.col(name), F.concat(F.lit("\\"), separator)
+    field = F.format_string(r'\G%1$s("(?:[^"]++|"")*+(?:"[^%1$s]*+)?|[^%1$s]*+)', escaped)
     enclosed = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
 
     def unquoted(text: Column) -> Column:
@@ -59,4 +59,4 @@ def split_fields(name: str, separator: Column) -> Column:
         return F.when(text.startswith('"'), plain).otherwise(text)
 
     with_quotes = F.transform(F.regexp_extract_all(F.concat(separator, line), field, 1), unquoted)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, escaped))

@@ -1,5 +1,6 @@
-"""Folders of headed CSV files, read with Spark's own splittable reader wherever it can bind their columns."""
+"""Folders of headed CSV files, read with Spark's own reader wherever it can bind their columns and split them."""
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boletim.operators.conform import apply_schema
-from boletim.sources.raw_files import field_at, inventory, position_of, records
+from boletim.sources.raw_files import dialect, field_at, inventory, position_of, records
 
-_RAW_ENCODINGS = ("UTF-8", "ISO-8859-1")
+# As in Spark's reader.
+MAX_COLUMNS = 20_480
+
+# The endings of files that Spark's reader unpacks.
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How files are written. Quotes are always doubled inside quoted fields, and nothing is trimmed.
 
-    ``multi_line`` allows line breaks inside fields, at the price that a file is read by one task.
+    ``multi_line`` allows line breaks inside quoted fields, at the price of a quick first pass over large files.
     """
 
     separator: str = ","
@@ -37,6 +42,15 @@ class CsvFormat:
             "ignoreTrailingWhiteSpace": False,
         }
 
+    def is_bytewise(self) -> bool:
+        """Whether there is a header, and single bytes tell quotes, separators and line breaks."""
+        try:
+            characters = bytes(range(256)).decode(self.encoding, "replace")
+        except LookupError:
+            return False
+        keeps_ascii = len(characters) == 256 and characters.encode().startswith(bytes(range(128)))
+        return self.header and keeps_ascii and self.separator in set(string.punctuation + " \t")
+
 
 def read_csv(
     spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat(), infer_types: bool = False
@@ -53,39 +67,56 @@ def read_csv(
 def read_by_header(spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat = CsvFormat()) -> list[DataFrame]:
     """For each file, folder or glob, the rows of its CSV files and ZIP archives, bound by each CSV's own header.
 
-    One job reads the first lines of all files. A path whose files are plain and share a header goes
-    to Spark's reader. The others are read as raw files, which allows commas or semicolons, UTF-8 or
-    ISO-8859-1, and no line breaks inside fields. A column that a file lacks is null for its rows.
+    A column that a file lacks is null for its rows. One job reads the first lines of all files. Spark's
+    reader then takes the paths whose files share a header, unless they may have line breaks inside fields,
+    because it would give each such file to one task. It also takes formats that are not
+    :meth:`CsvFormat.is_bytewise` and paths with files such as ``.gz``; there, a second header or a ZIP
+    archive is an error.
     """
-    if not (csv_format.header and csv_format.separator in ",;" and csv_format.encoding.upper() in _RAW_ENCODINGS):
-        return [read_csv(spark, path, csv_format) for path in paths]
     listings = (_listing(spark, path, csv_format).withColumn("source", F.lit(n)) for n, path in enumerate(paths))
     csvs = inventory(reduce(DataFrame.union, listings))
-    layouts = csvs.select("source", "names", F.isnotnull("entry").alias("is_archived"), "problem").distinct().collect()
-    if damage := {layout.problem for layout in layouts} - {None}:
-        raise ValueError(f"Unreadable files among {list(paths)}: {sorted(damage)}.")
-
-    def read(source: int) -> DataFrame:
-        own = [layout for layout in layouts if layout.source == source and layout.names]
-        if len(own) <= 1 and not any(layout.is_archived for layout in own):
-            return read_csv(spark, paths[source], csv_format)
-        names = sorted({name.upper() for layout in own for name in layout.names if name})
-        places = {f"_at_{n}": position_of(name) for n, name in enumerate(names)}
-        placed = csvs.where(F.col("source") == source).withColumn("names", F.expr("transform(names, x -> upper(x))"))
-        fields = (field_at(place).alias(name) for place, name in zip(places, names))
-        return records(placed.withColumns(places), list(places)).select(*fields)
-
-    return [read(source) for source in range(len(paths))]
+    summaries = csvs.groupBy("source").agg(
+        F.min(F.concat("caminho", F.lit(": "), "problem")).alias("problem"),
+        F.bool_or(F.isnotnull("entry")).alias("is_archived"),
+        F.bool_or(F.col("caminho").rlike(_COMPRESSED)).alias("is_compressed"),
+        (F.min(F.nullif("names", F.array())) != F.max("names")).alias("is_mixed"),
+    )
+    folders = {summary.source: summary for summary in summaries.collect()}
+
+    def read(source: int, path: str) -> DataFrame:
+        if (folder := folders.get(source)) is None:
+            return read_csv(spark, path, csv_format)
+        if folder.problem:
+            raise ValueError(f"{path} has an unreadable file, {folder.problem}.")
+        needs_spark = folder.is_compressed or not csv_format.is_bytewise()
+        if needs_spark and folder.is_archived:
+            raise ValueError(f"The ZIP archives in {path} cannot be read beside compressed files or as {csv_format}.")
+        if needs_spark or not (folder.is_archived or folder.is_mixed or csv_format.multi_line):
+            return read_csv(spark, path, csv_format)
+        return _bound_by_name(csvs.where(F.col("source") == source), path)
+
+    return [read(source, path) for source, path in enumerate(paths)]
+
+
+def _bound_by_name(csvs: DataFrame, path: str) -> DataFrame:
+    csvs = csvs.withColumn("names", F.expr("transform(names, name -> upper(name))"))
+    columns = csvs.select(F.posexplode("names")).where("col != ''").groupBy("col").agg(F.min("pos").alias("pos"))
+    names = [column.col for column in columns.orderBy("pos", "col").limit(MAX_COLUMNS + 1).collect()]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The files in {path} name more than {MAX_COLUMNS} columns. Do they have headers?")
+    places = {f"_at_{n}": position_of(name) for n, name in enumerate(names)}
+    fields = (field_at(place).alias(name) for place, name in zip(places, names))
+    return records(csvs.withColumns(places), list(places)).select(*fields)
 
 
 def _listing(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
     """The files that Spark's reader would take for ``path``."""
+    readable = csv_format if csv_format.is_bytewise() else CsvFormat()
     return spark.read.format("binaryFile").load(path).select(
         F.substring_index("path", "/", -1).alias("caminho"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.col("length").alias("file_bytes"),
-        F.lit(csv_format.separator).alias("separador"),
-        F.lit(csv_format.encoding.upper()).alias("codificacao"),
+        dialect(readable.separator, readable.encoding, readable.multi_line),
     )
 
 
