@@ -1,8 +1,17 @@
 """The few folder operations that jobs need, on whatever storage Spark is configured to reach."""
 
+import hashlib
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    n_bytes: int
+    n_files: int
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -29,6 +38,42 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """The size of all files below a folder; nothing if it does not exist."""
+    storage, location = _open(spark, folder)
+    if not storage.exists(location):
+        return Usage(0, 0)
+    summary = storage.getContentSummary(location)
+    return Usage(summary.getLength(), summary.getFileCount())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file. One that is missing, or whose writer was stopped, is empty."""
+    storage, location = _open(spark, path)
+    if not storage.exists(location):
+        return ""
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    storage, location = _open(spark, path)
+    with closing(storage.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def notes(spark: SparkSession, folder: str) -> list[str]:
+    """The texts that :func:`add_note` has left in a folder."""
+    return sorted(filter(None, (read_text(spark, f"{folder}/{name}") for name in children(spark, folder))))
+
+
+def add_note(spark: SparkSession, folder: str, text: str) -> None:
+    """Keep a text in a file of its own, once, so that jobs which add notes at the same time lose none."""
+    path = f"{folder}/{hashlib.sha256(text.encode()).hexdigest()}"
+    if read_text(spark, path) != text:
+        write_text(spark, path, text)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     storage, location = _open(spark, path)
     storage.mkdirs(location)

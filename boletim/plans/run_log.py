@@ -1,11 +1,14 @@
 """The append-only record of what each run read and wrote. It holds names and counts, never a salt or a person."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim import __version__
 from boletim.operators.lineage import SUCCESS
-from boletim.sources.tables import ParquetTable
+from boletim.sources.batches import BatchTable
+from boletim.sources.origins import origins
 from boletim.workspace import unique_name
 
 FAILURE = "erro"
@@ -15,12 +18,23 @@ RUN_LOG_DDL = """
 """
 
 
-def step(name: str, origin: str, rows_in: Column, rows_out: Column, error: Column | None = None) -> Column:
-    """One step of a run, for :meth:`RunLog.record`. ``origin`` lists what it read, separated by commas."""
-    message = F.lit(None).cast("string") if error is None else error
+def step(
+    name: Column | str,
+    origin: DataFrame | Column | str,
+    rows_in: Column,
+    rows_out: Column,
+    error: Column | str | None = None,
+) -> Column:
+    """One step of a run, for :meth:`RunLog.record`.
+
+    Its ``origin`` is a DataFrame, whose plan tells what it read, or else names separated by commas.
+    """
+    if isinstance(origin, DataFrame):
+        origin = ",".join(origins(origin))
+    message = F.lit(error).cast("string")
     return F.struct(
         F.lit(name).alias("step"),
-        F.lit(origin).alias("origin"),
+        F.lit(origin).cast("string").alias("origin"),
         F.when(message.isNull(), SUCCESS).otherwise(FAILURE).alias("status"),
         message.alias("message"),
         rows_in.cast("long").alias("rows_in"),
@@ -29,12 +43,13 @@ def step(name: str, origin: str, rows_in: Column, rows_out: Column, error: Colum
 
 
 class RunLog:
-    """One run's handle on the lineage table at ``path``."""
+    """One run's handle on the lineage table at ``path``. A run that is repeated under its ``run_id`` counts once."""
 
-    def __init__(self, spark: SparkSession, path: str, version: str = __version__):
-        self.table = ParquetTable(spark, path, RUN_LOG_DDL)
+    def __init__(self, spark: SparkSession, path: str, version: str = __version__, run_id: str | None = None):
+        self.table = BatchTable(spark, path, RUN_LOG_DDL)
         self.version = version
-        self.run_id = unique_name("run")
+        self.run_id = run_id or unique_name("run")
+        self._entries = count()
 
     def record(self, counts: DataFrame, *steps: Column, dataset: Column | None = None) -> None:
         """Append ``steps``, evaluated on each row of ``counts``, which has an ``ano``.
@@ -49,7 +64,11 @@ class RunLog:
                 "recorded_at": F.current_timestamp(),
             }
         )
-        self.table.append(rows)
+        self.table.add(rows, f"{self.run_id}.{next(self._entries)}")
+
+    def note(self, single: Column, dataset: str) -> None:
+        """Append a ``single`` step that belongs to no particular year."""
+        self.record(self.table.spark.sql("SELECT int(NULL) AS ano"), single, dataset=F.lit(dataset))
 
     def this_run(self) -> DataFrame:
         return self.table.read().where(F.col("run_id") == self.run_id)
@@ -58,11 +77,11 @@ class RunLog:
         """All runs in the form that :mod:`boletim.operators.lineage` analyses."""
         metrics = F.struct(F.col("rows_in").alias("linhas_lidas"), F.col("rows_out").alias("linhas_gravadas"))
         return self.table.read().select(
-            F.xxhash64("run_id", "dataset", "ano", "step").alias("evento_id"),
+            F.xxhash64("run_id", "dataset", "ano", "step", "origin").alias("evento_id"),
             F.xxhash64("run_id").alias("execucao_id"),
             "dataset",
             F.col("step").alias("etapa"),
-            F.split("origin", ",").alias("origens"),
+            F.array_remove(F.split("origin", ","), "").alias("origens"),
             F.col("version").alias("versao"),
             "status",
             metrics.alias("metricas"),

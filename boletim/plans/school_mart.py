@@ -20,6 +20,7 @@ from boletim.operators.privacy import anonymize
 from boletim.operators.skew import lookup_join
 from boletim.plans.run_log import RunLog, step
 from boletim.sources.csv_folders import CsvFormat, read_by_header
+from boletim.sources.origins import named
 from boletim.sources.tables import ParquetTable, write_table
 from boletim.workspace import RowCounter, stage
 
@@ -110,11 +111,13 @@ def build_with_lineage(exam: DataFrame, census: DataFrame, output_path: str, run
     """Build the whole mart and record, per year, how many rows went into and came out of each step.
 
     The counts come from the job's own aggregate and from the written table, so the exam is still
-    scanned only once.
+    scanned only once. Each step's origins are read off its plan.
     """
-    scores = stage(scores_by(normalize_exam(exam), *SCHOOL_KEY))
-    schools = normalize_census(census)
-    table = write_table(join_scores(schools, scores, SCHOOL_KEY), output_path)
+    sittings, schools = normalize_exam(exam), normalize_census(census)
+    aggregated = scores_by(named(sittings, "normalize_exam"), *SCHOOL_KEY)
+    scores = stage(aggregated)
+    joined = join_scores(named(schools, "normalize_census"), named(scores, "aggregate"), SCHOOL_KEY)
+    table = write_table(joined, output_path)
 
     located, candidates = F.isnotnull("codigo_municipio"), F.col("count_inscritos")
     of_exam = scores.groupBy("ano").agg(
@@ -127,10 +130,10 @@ def build_with_lineage(exam: DataFrame, census: DataFrame, output_path: str, run
     counts = of_exam.join(of_census, "ano", "full").join(written, "ano", "left").fillna(0)
     run_log.record(
         counts,
-        step("normalize_exam", "exam_raw", counts.exam, counts.exam_located),
-        step("normalize_census", "census_raw", counts.census, counts.census_located),
-        step("aggregate", "normalize_exam", counts.exam_located, counts.groups),
-        step("join", "aggregate,normalize_census", counts.groups + counts.census_located, counts.written),
+        step("normalize_exam", sittings, counts.exam, counts.exam_located),
+        step("normalize_census", schools, counts.census, counts.census_located),
+        step("aggregate", aggregated, counts.exam_located, counts.groups),
+        step("join", joined, counts.groups + counts.census_located, counts.written),
     )
     return table
 

@@ -1,8 +1,8 @@
 """Partitioned Parquet tables that jobs can write again and again without doubling or losing rows."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from boletim import filesystem
+from boletim.functions import literal, quoted
 from boletim.layout import PARTITION_COLUMNS
 from boletim.operators.skew import lookup_join
 from boletim.workspace import stage, tuned, unique_name
 
-BUCKETS = 16
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_BUCKET = "bucket"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark files empty text under the null partition, from where it would come back as null.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
@@ -78,15 +77,20 @@ def same_partitions(df: DataFrame, partition_by: Sequence[str]) -> Column:
 
     It collects one short text per partition, as Spark itself does to list or commit them.
     """
-    label = F.to_json(F.struct(*partition_by))
-    labels = df.select(*partition_by).distinct().select(label).collect()
-    return label.isin([row[0] for row in labels])
+    label = f"to_json(struct({', '.join(map(quoted, partition_by))}))"
+    labels = [literal(text) for (text,) in df.select(*partition_by).distinct().selectExpr(label).collect()]
+    return F.expr(f"{label} IN ({', '.join(labels)})" if labels else "false")
 
 
-def overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
-    """Have Spark's writer replace a partition by no rows, which a write of the whole table cannot do."""
-    nothing = spark.range(0).selectExpr("id", "id AS part")
-    nothing.write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+def overwrite_with_nothing(spark: SparkSession, *folders: str) -> None:
+    """Have Spark's writer replace partitions by no rows, which a write of the whole table cannot do."""
+
+    def overwrite(folder: str) -> None:
+        nothing = spark.range(0).selectExpr("id", "id AS part")
+        nothing.write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+    with ThreadPoolExecutor() as writers:
+        list(writers.map(overwrite, folders))
 
 
 class ParquetTable:
@@ -116,8 +120,21 @@ class ParquetTable:
         """The rows under some values, numbers or dates, of the leading partition columns. Nothing else is listed."""
         return self._stored([self._folder(prefix) for prefix in prefixes])
 
-    def append(self, df: DataFrame) -> None:
-        self._write(df, "append", gather=False)
+    def values(self, *prefix) -> list[str]:
+        """The values, as folders spell them, that the next partition column has below those of the leading ones."""
+        start = f"{self.partition_by[len(prefix)]}="
+        entries = filesystem.children(self.spark, self._folder(prefix))
+        return [entry.removeprefix(start) for entry in entries if entry.startswith(start)]
+
+    def years(self) -> list[int]:
+        """The years that have a folder, even an empty one. The year must be the first partition column."""
+        return [int(year) for year in self.values() if year != NULL_PARTITION]
+
+    def usage(self, *prefix) -> filesystem.Usage:
+        return filesystem.usage(self.spark, self._folder(prefix))
+
+    def append(self, df: DataFrame, gather: bool = False) -> None:
+        self._write(df, "append", gather)
 
     def replace_partitions(self, df: DataFrame, gather: bool = True) -> None:
         """Replace the partitions that ``df`` has rows for, and no others.
@@ -130,48 +147,42 @@ class ParquetTable:
         self._write(df, "overwrite", gather)
 
     def replace_years(self, df: DataFrame, years: Sequence[int]) -> None:
-        """Make staged rows the whole content of ``years``, so that no partition outlives its last row."""
-        emptied = stage(self._folders_without(self.read_partitions([year] for year in years), df))
+        """Make staged rows the whole content of ``years``."""
+        self.replace(self.read_partitions([year] for year in years), df)
+
+    def replace(self, stored: DataFrame, df: DataFrame) -> None:
+        """Put staged rows in the place of some whole ``stored`` partitions, so that none outlives its last row."""
+        emptied = stage(self._folders_without(stored, df))
         self.replace_partitions(df)
         self._empty(emptied)
 
     def drop_years(self, years: Iterable[int]) -> None:
         """Take whole years out of storage without reading a row. The year must be the first partition column."""
         self.recover()
-        for folder in filesystem.existing(self.spark, [self._folder([year]) for year in years]):
-            overwrite_with_nothing(self.spark, folder)
+        overwrite_with_nothing(self.spark, *filesystem.existing(self.spark, [self._folder([year]) for year in years]))
 
-    def merge(self, changes: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold one named batch of ``changes`` into the table, exactly once.
+    def rewrite(self, stored: DataFrame, df: DataFrame) -> None:
+        """Like :meth:`replace`, for rows that derive from the ``stored`` ones and could not be computed again.
 
-        ``combine`` reduces the stored rows of the touched partitions, stacked with the changes, to
-        their new contents. These are written aside in full before any stored file is replaced, and
-        markers record how far a batch got. A batch that was merged before is skipped, and one that
-        was stopped midway is finished first, so even counts that add up survive a replay.
+        They are written aside in full before any file is replaced, so :meth:`recover` can finish after a stop.
         """
-        if self._is_due(batch):
-            self._commit(batch, combine(self._touched_by(changes).unionByName(changes)))
-
-    def upsert(self, changes: DataFrame, batch: str, keys: Sequence[str]) -> None:
-        """Like :meth:`merge`, but the changes take the place of the rows with their ``keys`` in their partitions."""
-        if self._is_due(batch):
-            self._commit(batch, _matching(self._touched_by(changes), changes, keys, "left_anti").unionByName(changes))
+        self._commit(unique_name("rewrite"), df, stored)
 
     def delete(self, keys: DataFrame, batch: str, instead: DataFrame | None = None) -> int:
         """Remove the rows that have one of the ``keys``, wherever they lie, and add rows ``instead``; count the former.
 
-        It happens exactly once, like a merge, and only partitions that lose or gain a row are rewritten.
+        It happens once for each name of a ``batch``, and only partitions that lose or gain a row are rewritten.
         """
         if not self._is_due(batch):
             return 0
-        doomed = stage(_matching(self._stored(), keys, keys.columns, "left_semi").groupBy(*self.partition_by).count())
+        doomed = stage(matching(self._stored(), keys, keys.columns, "left_semi").groupBy(*self.partition_by).count())
         instead = self._stored([]) if instead is None else instead.select(*self.schema.names)
         touched = self._touched_by(doomed.drop("count").union(instead.select(*self.partition_by)))
-        self._commit(batch, _matching(touched, keys, keys.columns, "left_anti").unionByName(instead), touched)
+        self._commit(batch, matching(touched, keys, keys.columns, "left_anti").unionByName(instead), touched)
         return doomed.agg(F.sum("count")).first()[0] or 0
 
     def recover(self) -> None:
-        """Finish the merges that were stopped midway, and leave none of their rows lying aside."""
+        """Finish the rewrites that were stopped midway, and leave none of their rows lying aside."""
         for attempt in filesystem.children(self.spark, f"{self._journal}/staged"):
             self._finish(attempt)
             if filesystem.exists(self.spark, f"{self._journal}/staged/{attempt}/rows"):
@@ -182,7 +193,7 @@ class ParquetTable:
         return f"{self.path}/_merges"
 
     def _folder(self, values: Sequence) -> str:
-        spelled = (_NULL_PARTITION if value is None else value for value in values)
+        spelled = (NULL_PARTITION if value is None else value for value in values)
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, spelled))])
 
     def _stored(self, folders: list[str] | None = None) -> DataFrame:
@@ -199,13 +210,12 @@ class ParquetTable:
         self.recover()
         return not filesystem.exists(self.spark, f"{self._journal}/done/{quote(batch, safe='')}")
 
-    def _commit(self, batch: str, contents: DataFrame, replaced: DataFrame | None = None) -> None:
+    def _commit(self, batch: str, contents: DataFrame, replaced: DataFrame) -> None:
         """Write ``contents`` aside, with the folders of those ``replaced`` partitions that get no rows, then swap."""
         attempt = unique_name(quote(batch, safe=""))
         folder = filesystem.OwnedFolder(self.spark, f"{self._journal}/staged/{attempt}")
         rows = stage(contents.select(*self.schema.names), f"{folder.path}/rows")
-        if replaced is not None:
-            self._folders_without(replaced, rows).write.parquet(f"{folder.path}/emptied")
+        self._folders_without(replaced, rows).write.parquet(f"{folder.path}/emptied")
         filesystem.touch(self.spark, f"{folder.path}/ready")
         self._finish(attempt)
         folder.remove()
@@ -222,49 +232,17 @@ class ParquetTable:
         """The folders of those partitions of ``stored`` for which there are no ``rows``, below the table's path."""
         below = F.substring_index(F.regexp_replace(F.input_file_name(), "/[^/]*$", ""), "/", -len(self.partition_by))
         folders = stored.select(*self.partition_by, below.alias("folder")).distinct()
-        return _matching(folders, rows, self.partition_by, "left_anti").select("folder")
+        return matching(folders, rows, self.partition_by, "left_anti").select("folder")
 
     def _empty(self, folders: DataFrame) -> None:
-        for (folder,) in folders.collect():
-            overwrite_with_nothing(self.spark, f"{self.path}/{unquote(folder)}")
+        overwrite_with_nothing(self.spark, *(f"{self.path}/{unquote(folder)}" for (folder,) in folders.collect()))
 
     def _write(self, df: DataFrame, mode: str, gather: bool) -> None:
         with partitioned_writer(df.select(*self.schema.names), self.partition_by, gather) as writer:
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path, compression="snappy")
 
 
-class KeyedTable(ParquetTable):
-    """A table of current rows whose years are split by a hash of ``key``, so that a merge rewrites only a few buckets.
-
-    A table keeps the number of ``buckets`` of its first merge. Choose it so that one holds about a gigabyte.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, ddl: str, key: str, buckets: int = BUCKETS):
-        super().__init__(spark, path, f"{ddl}, {_BUCKET} int", ["ano", _BUCKET])
-        self.key, self._wanted_buckets = key, buckets
-
-    @cached_property
-    def buckets(self) -> int:
-        recorded = filesystem.children(self.spark, f"{self.path}/_buckets")
-        return int(recorded[0]) if recorded else self._wanted_buckets
-
-    def read(self) -> DataFrame:
-        return self._stored().drop(_BUCKET)
-
-    def merge(self, changes: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """As for any table, but ``combine`` sees only the keys that change. The other rows of their buckets pass by."""
-        if not self._is_due(batch):
-            return
-        filesystem.touch(self.spark, f"{self.path}/_buckets/{self.buckets}")
-        bucket, keys = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"), ["ano", self.key]
-        changes = stage(changes.select(*self.schema.names[:-1]).withColumn(_BUCKET, bucket))
-        stored = self._touched_by(changes)
-        changed, unchanged = (_matching(stored, changes, keys, how) for how in ("left_semi", "left_anti"))
-        combined = combine(changed.unionByName(changes)).withColumn(_BUCKET, bucket)
-        self._commit(batch, unchanged.unionByName(combined.select(*self.schema.names)))
-
-
-def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join on ``keys``. They are compared as a struct, in which null matches null."""
     key = F.struct(*keys).alias("_key")
     return lookup_join(rows.select("*", key), others.select(key).distinct(), ["_key"], how).drop("_key")

@@ -1,9 +1,8 @@
 """Structured Streaming jobs that keep tables current while data arrives.
 
 No row is too late for any of them, since a delivery can be rectified years afterwards. They
-therefore use no watermark: state that grows only with schools or days lives in Spark's state
-store, and state that grows with rows lives in the output table itself.
+therefore use no watermark, and keep their state in RocksDB unless the session names another store.
 
-Every job writes its tables and its checkpoint under one ``root`` and returns the started query.
+Every job writes its tables, its lineage and its checkpoint under one ``root`` and returns the started query.
 After a stop or a crash, starting it again with the same ``root`` neither loses nor repeats a row.
 """

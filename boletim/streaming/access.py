@@ -4,38 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boletim.functions.moments import added
-from boletim.functions.utc import utc_month
+from boletim.functions.utc import utc_year
 from boletim.operators.access import hourly_counts
-from boletim.sources.tables import ParquetTable
-from boletim.streaming.runner import BATCH, DAY, append_unseen, start
+from boletim.sources.batches import RevisedTable
+from boletim.streaming.runner import start, without_repeats
 
+_KEYS = ("ano", "hour_start", "relatorio")
 _COUNTS = ("n_accesses", "n_exports", "n_anonymous")
-_ACCESSES_DDL = f"""
-    acesso_id bigint, usuario_id bigint, relatorio string, acao string, acessado_em timestamp,
-    {DAY} date, {BATCH} bigint
-"""
-_HOURS_DDL = """
-    hour_start timestamp, relatorio string, n_accesses bigint, n_exports bigint, n_anonymous bigint, month date
-"""
+_HOURS_DDL = "hour_start timestamp, relatorio string, n_accesses bigint, n_exports bigint, n_anonymous bigint, ano int"
 
 
-def _hours(spark: SparkSession, root: str) -> ParquetTable:
-    return ParquetTable(spark, f"{root}/hours", _HOURS_DDL, ["month"])
+def _hours(spark: SparkSession, root: str) -> RevisedTable:
+    return RevisedTable(spark, f"{root}/hours", _HOURS_DDL, _KEYS, lambda df: df.groupBy(*_KEYS).agg(*added(_COUNTS)))
 
 
 def count_accesses(log: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep counts per UTC hour and report, counting each access once however often and late it is logged."""
+    table = _hours(log.sparkSession, root)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("month", "hour_start", "relatorio").agg(*added(_COUNTS))
+    def count(new: DataFrame, batch_id: int) -> int | None:
+        return table.add(hourly_counts(new).withColumn("ano", utc_year("hour_start")), str(batch_id))
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        accesses = ParquetTable(batch.sparkSession, f"{root}/accesses", _ACCESSES_DDL, [DAY, BATCH])
-        new = hourly_counts(append_unseen(accesses, batch, batch_id, "acesso_id", "acessado_em"))
-        _hours(batch.sparkSession, root).merge(new.withColumn("month", utc_month("hour_start")), str(batch_id), add_up)
-
-    return start(log.select("acesso_id", "usuario_id", "relatorio", "acao", "acessado_em"), root, count, every)
+    accesses = log.select("acesso_id", "usuario_id", "relatorio", "acao", "acessado_em")
+    return start(without_repeats(accesses, "acesso_id"), root, table.path, count, every)
 
 
 def hourly_accesses(spark: SparkSession, root: str) -> DataFrame:
-    return _hours(spark, root).read().drop("month")
+    return _hours(spark, root).read().drop("ano")

@@ -34,15 +34,15 @@ def ingest_files(raw: RawFolder, root: str, encoding: str = "UTF-8", quiet_secon
     were simply copied in; see :meth:`RawFolder.discover`.
     """
 
-    def stage_files(files: DataFrame, batch_id: int) -> None:
+    def stage_files(files: DataFrame, batch_id: int) -> int:
         spark, csvs = files.sparkSession, inventory(files)
-        append_batch(staged_records(spark, root), records(csvs, [*_FILE, "member", "names"]), batch_id)
         problems = csvs.select("caminho", "problem").dropna()
         append_batch(seen_files(spark, root), files.join(problems, "caminho", "left"), batch_id)
+        return append_batch(staged_records(spark, root), records(csvs, [*_FILE, "member", "names"]), batch_id)
 
     with scratch_scope(raw.spark):
         raw.discover(encoding, quiet_seconds)
-    return start(raw.watch(), root, stage_files, every=None)
+    return start(raw.watch(), root, staged_records(raw.spark, root).path, stage_files, every=None)
 
 
 def watch_files(raw: RawFolder, root: str, every: str, encoding: str = "UTF-8", quiet_seconds: float = 0) -> NoReturn:

@@ -1,21 +1,29 @@
 """Sources, triggers and the exactly-once building blocks that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boletim.functions.utc import utc_date
 from boletim.sources.tables import ParquetTable
-from boletim.workspace import is_local, overridden, scratch_scope, stage
+from boletim.streaming.lineage import LineageListener, RecordedQuery
+from boletim.workspace import RowCounter, is_local, overridden, scratch_scope, stage, tuned
 
 # The partition column that holds the number of the micro-batch which wrote a row.
 BATCH = "lote"
-# The partition column that holds the UTC day of the instant in which copies of a row agree.
-DAY = "dia"
 MIN_STATE_PARTITIONS = 200
 
+# State lives on the executors' disks rather than in their heaps, and a micro-batch uploads only its own changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, read with a declared schema."""
@@ -26,13 +34,17 @@ def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch
 def start(
     stream: DataFrame,
     root: str,
-    on_batch: Callable[[DataFrame, int], None],
+    table_path: str,
+    on_batch: Callable[[DataFrame, int], int | None],
     every: str | None,
     mode: str = "append",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``on_batch`` at the interval ``every``, such as ``"5 minutes"``, or else until caught up and no longer.
 
+    It gets each micro-batch staged, so state advances once whether it reads the rows twice or not at
+    all. It returns how many rows it wrote to ``table_path``, which goes into the ``lineage`` under ``root``.
+
     A stream keeps the ``state_partitions`` of its first start for good. The default leaves room for
     a cluster to grow, whatever few executors it has at that moment; in local mode it is one per core.
     """
@@ -41,29 +53,34 @@ def start(
     state_partitions = state_partitions or (cores if is_local(spark) else max(MIN_STATE_PARTITIONS, 4 * cores))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+    listener = LineageListener(spark, f"{root}/lineage", table_path)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            on_batch(batch, batch_id)
+            listener.written[batch_id] = on_batch(stage(batch), batch_id)
 
+    spark.streams.addListener(listener)
     # The query takes a copy of the session's settings when it starts.
-    with overridden(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
-        return writer.foreachBatch(run_batch).start()
+    with overridden(spark, "spark.sql.shuffle.partitions", str(state_partitions)), tuned(spark, _STATE_STORE):
+        return RecordedQuery(writer.queryName(listener.name).foreachBatch(run_batch).start(), listener)
 
 
-def append_batch(table: ParquetTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch's rows under its own partition, which a replay of the batch writes over."""
-    table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), gather=False)
+def append_batch(table: ParquetTable, rows: DataFrame, batch_id: int) -> int:
+    """Add and count a micro-batch's rows under its own partition, which a replay of the batch writes over."""
+    written = RowCounter()
+    table.replace_partitions(written.watch(rows).withColumn(BATCH, F.lit(batch_id).cast("long")), gather=False)
+    return written.rows()
 
 
-def append_unseen(table: ParquetTable, rows: DataFrame, batch_id: int, key: str, instant: str) -> DataFrame:
-    """Append one copy of each row whose ``key`` no earlier micro-batch has stored, and return those rows.
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, however far apart its copies arrive. The state holds the keys and nothing else.
 
-    The table's last partition columns are ``DAY`` and ``BATCH``. Copies agree in their ``instant``,
-    so only the folders of the batch's own days are listed and read, however long the history is.
+    Spark would shuffle every copy to the task that has the key's state, so a flood of them is first
+    thinned out where it is read.
     """
-    distinct = stage(rows.distinct().withColumn(DAY, utc_date(instant)))
-    stored = table.read_partitions(distinct.select(*table.partition_by[:-1]).distinct().collect())
-    unseen = stage(distinct.join(stored.where(F.col(BATCH) < batch_id).select(key), key, "left_anti"))
-    table.replace_partitions(unseen.withColumn(BATCH, F.lit(batch_id).cast("long")))
-    return unseen
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -11,11 +11,14 @@ from boletim.layout import ACCESS_LOG_DDL, CENSUS_RAW_DDL, EXAM_RAW_DDL, MART_CO
 from boletim.operators.access import distinct_accesses, hourly_counts
 from boletim.operators.conform import normalize_exam
 from boletim.operators.privacy import ANONYMOUS_COLUMNS, anonymize
+from boletim.plans.restrictions import Restrictions
+from boletim.plans.run_log import RunLog
+from boletim.sources.batches import BatchTable
 from boletim.sources.inputs import Inputs
 from boletim.sources.raw_files import RawFolder
 from boletim.sources.tables import ParquetTable
 from boletim.streaming import access, exam, ingest
-from boletim.streaming.runner import BATCH, DAY, append_unseen, watch_parquet
+from boletim.streaming.runner import watch_parquet
 from tests import plain_files
 from tests.awkward import LANDED_DDL, awkward_files
 from tests.support import assert_same_rows, frame, records, tuples, utc
@@ -32,18 +35,22 @@ def inputs(spark, awkward):
 @pytest.fixture
 def replay(monkeypatch):
     """Run a job after each drop. In the last, it first crashes right after a write and is started again."""
-    write = ParquetTable.replace_partitions
 
-    def write_and_crash(*args, **kwargs):
-        write(*args, **kwargs)
-        raise InterruptedError("made-up crash")
+    def then_crash(write):
+        def write_and_crash(table, *args, **kwargs):
+            write(table, *args, **kwargs)
+            if not table.path.endswith("lineage"):
+                raise InterruptedError("made-up crash")
+
+        return write_and_crash
 
     def run(drop, start, drops: int = 2) -> None:
         for number in range(drops):
             drop(number)
             if number == drops - 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-                    patch.setattr(ParquetTable, "replace_partitions", write_and_crash)
+                    patch.setattr(ParquetTable, "replace_partitions", then_crash(ParquetTable.replace_partitions))
+                    patch.setattr(BatchTable, "add", then_crash(BatchTable.add))
                     start().awaitTermination()
             start().awaitTermination()
 
@@ -62,12 +69,13 @@ def test_each_file_is_staged_once(spark, tmp_path, replay):
 
 
 def test_copies_are_dropped_and_revisions_kept(spark, inputs, tmp_path, replay):
-    root = str(tmp_path / "out")
-    replay(
-        dropper(spark, inputs.exam, EXAM_RAW_DDL, tmp_path / "in", 3),
-        lambda: exam.anonymize_arrivals(watch_parquet(spark, str(tmp_path / "in"), EXAM_RAW_DDL), root, SALT),
-        drops=3,
-    )
+    root, restrictions = str(tmp_path / "out"), Restrictions.at(spark, str(tmp_path))
+
+    def start():
+        arrivals = watch_parquet(spark, str(tmp_path / "in"), EXAM_RAW_DDL)
+        return exam.anonymize_arrivals(arrivals, root, SALT, restrictions=restrictions)
+
+    replay(dropper(spark, inputs.exam, EXAM_RAW_DDL, tmp_path / "in", 3), start, drops=3)
     batch = anonymize(normalize_exam(inputs.exam.distinct(), keep=["recebido_em"]), SALT)
     assert_same_rows(exam.anonymized_rows(spark, root), batch.select(*ANONYMOUS_COLUMNS, "recebido_em").toArrow())
 
@@ -94,6 +102,7 @@ def test_daily_quality_counts_every_row_once(spark, inputs, tmp_path, replay):
     ]
     assert {row["alert"] for row in expected} == {True, False}
     assert_same_rows(exam.daily_metrics(spark, root), expected)
+    assert tuples(RunLog(spark, f"{root}/lineage").table.read(), "status") == [("erro",), ("ok",), ("ok",)]
 
 
 def test_the_live_mart_equals_a_batch_build(spark, inputs, tmp_path, replay):
@@ -125,16 +134,24 @@ def test_an_access_counts_once_in_its_hour(spark, inputs, tmp_path, replay):
     assert live.agg(F.sum("n_accesses")).first()[0] == len({row["acesso_id"] for row in records(log)})
 
 
-def test_a_very_old_copy_opens_only_the_files_of_its_own_day(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), f"id int, seen timestamp, {DAY} date, {BATCH} bigint", [DAY, BATCH])
+def test_a_very_old_copy_is_known_without_opening_a_stored_row_and_each_batch_leaves_lineage(spark, tmp_path):
+    root, restrictions = tmp_path / "out", Restrictions.at(spark, str(tmp_path))
 
-    def append(batch_id: int, *rows: tuple) -> list[tuple]:
-        return tuples(append_unseen(table, frame(spark, "id int, seen timestamp", rows), batch_id, "id", "seen"), "id")
+    def arrive(*days: int) -> None:
+        rows = [{"nu_inscricao": "made-up", "ano": 2025, "recebido_em": utc(2026, 1, day)} for day in days]
+        frame(spark, EXAM_RAW_DDL, rows).write.parquet(str(tmp_path / "arrivals.parquet"), "append")
+        arrivals = watch_parquet(spark, str(tmp_path / "arrivals.parquet"), EXAM_RAW_DDL)
+        query = exam.anonymize_arrivals(arrivals, str(root), SALT, restrictions=restrictions, state_partitions=2)
+        query.awaitTermination()
+        assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
 
-    for day in range(1, 4):
-        append(day, (day, utc(2026, 1, day, 23)), (0, None))
-    next((tmp_path / f"{DAY}=2026-01-02").rglob("*.parquet")).write_bytes(b"made unreadable for the test")
-    assert append(4, (1, utc(2026, 1, 1, 23)), (0, None), (4, utc(2026, 1, 4))) == [(4,)]
+    arrive(*range(1, 29))
+    (first,) = (root / "candidates").rglob("*.parquet")
+    first.write_bytes(b"made unreadable for the test")
+    arrive(1, 1, 29, 29)
+    assert tuples(RunLog(spark, str(root / "lineage")).table.read(), "origin", "dataset", "rows_in", "rows_out") == [
+        ("arrivals", f"file:{root}/candidates", *counts) for counts in ((4, 1), (28, 28))
+    ]
 
 
 def test_the_number_of_state_partitions_can_be_chosen(spark, inputs, tmp_path):
@@ -144,6 +161,6 @@ def test_the_number_of_state_partitions_can_be_chosen(spark, inputs, tmp_path):
         watch_parquet(spark, str(tmp_path / name), ddl)
         for name, ddl in (("exam", EXAM_RAW_DDL), ("census", CENSUS_RAW_DDL))
     )
-    exam.maintain_school_mart(*streams, str(tmp_path / "out"), buckets=2, state_partitions=3).awaitTermination()
+    exam.maintain_school_mart(*streams, str(tmp_path / "out"), state_partitions=3).awaitTermination()
     assert sorted(path.name for path in (tmp_path / "out/checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
