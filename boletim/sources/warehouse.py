@@ -1,14 +1,18 @@
-"""Named tables in Spark's catalog, SQL over them, and named results that stay cached until a table changes."""
+"""Named tables in Spark's catalog, SQL over them, and named results that stay cached until their tables change."""
 
-from collections.abc import Iterable, Mapping
-from typing import Any
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boletim import filesystem
 from boletim.functions import literal, quoted
-from boletim.sources.tables import overwrite_with_nothing
+from boletim.sources.origins import tables_read
+from boletim.sources.tables import NULL_PARTITION, overwrite_with_nothing
 from boletim.workspace import output_folder, tuned, unique_name
 
 _REPLACE_OWN_YEARS = "spark.sql.sources.partitionOverwriteMode"
@@ -17,64 +21,98 @@ _LAYOUT = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED
 _YEAR_PREFIX = "ano="
 
 
+class Buckets(NamedTuple):
+    """Each year as ``number`` files, split and sorted by ``column``. Like tables join without a shuffle."""
+
+    column: str
+    number: int
+
+
 class Warehouse:
     """A database of Parquet tables at ``location``, each partitioned by year.
 
-    A catalog without a metastore forgets its tables with the session, so those that lie at
-    ``location`` are registered again on opening.
+    A catalog without a metastore forgets its tables with the session, so their declarations are kept
+    at ``location`` and entered again on opening.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
-        self.database = database
+        self.database = database.lower()
         self.location = filesystem.qualified(spark, location)
         self._results: dict[str, str] = {}
+        self._cached_at: dict[str, dict[str, str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(self.location)}")
-        for table in filesystem.children(spark, self.location):
-            self._register(table)
+        self.discover()
 
     @classmethod
     def new(cls, spark: SparkSession, label: str) -> "Warehouse":
         """An empty warehouse under a fresh name in the shared workspace."""
         return cls(spark, unique_name(label), output_folder(spark, label))
 
+    def discover(self) -> None:
+        """Enter the tables that other sessions have created into this one's catalog."""
+        declared = filesystem.children(self.spark, f"{self.location}/_tables")
+        for table in {*declared, *filesystem.children(self.spark, self.location)}:
+            if not table.startswith("_") and not self.has(table) and (declaration := self._declaration(table)):
+                filesystem.make_folder(self.spark, self._folder(table))
+                self._declare(table, *declaration)
+                self.refresh(table)
+
+    def refresh(self, table: str) -> None:
+        """Take in what other sessions have loaded into a table or dropped from it."""
+        self.spark.sql(f"REPAIR TABLE {self.name_of(table)} SYNC PARTITIONS")
+
     def name_of(self, table: str) -> str:
         """The name by which SQL refers to a table."""
         return f"{quoted(self.database)}.{quoted(table)}"
 
-    def create_table(self, table: str, schema: StructType | str) -> None:
-        """Declare a table unless it exists."""
+    def create_table(self, table: str, schema: StructType | str, buckets: Buckets | None = None) -> None:
+        """Declare a table unless it exists. Asking for other ``buckets`` than it has is an error."""
+        if not self.has(table):
+            self.discover()
         if not self.has(table):
             columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-            folder = self._folder(table)
-            place = f"LOCATION {literal(folder)}" if filesystem.exists(self.spark, folder) else ""
-            self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({columns}) {_LAYOUT} {place}")
+            self._declare(table, columns, buckets)
+            filesystem.write_text(self.spark, self._folder(table, "_tables/"), json.dumps([columns, buckets]))
+        elif buckets and buckets != self._declaration(table)[1]:
+            raise ValueError(f"{table} exists already, but not with {buckets}.")
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Bulk-load ``rows``: they replace their own years and leave the others. Loading twice changes nothing."""
-        name = self.name_of(table)
-        with tuned(self.spark, {_REPLACE_OWN_YEARS: "dynamic"}):
-            rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
-        self._changed(table)
+        rows, (_, buckets) = rows.select(*self.table(table).columns), self._declaration(table)
+        if buckets:
+            # Otherwise every task would write a file for every bucket.
+            rows = rows.repartition(buckets.number, buckets.column)
+        with self._changing(table), tuned(self.spark, {_REPLACE_OWN_YEARS: "dynamic"}):
+            rows.write.insertInto(self.name_of(table), overwrite=True)
 
     def publish(self, table: str, rows: DataFrame) -> None:
         """Load ``rows`` into a table that is created with their schema if need be."""
         self.create_table(table, rows.schema)
         self.load(table, rows)
 
+    def replace_years(self, table: str, rows: DataFrame, years: Iterable[int]) -> None:
+        """Publish staged ``rows`` as the whole content of ``years``, some of which may be left empty."""
+        self.publish(table, rows)
+        self.drop_years(table, set(years) - set(rows.agg(F.collect_set("ano")).first()[0]))
+
     def drop_years(self, table: str, years: Iterable[int]) -> None:
         """Take whole years out of a table and out of storage, without reading a row.
 
         The catalog would leave the files of a table that it merely found, so they are overwritten first.
         """
-        folders = {year: f"{self._folder(table)}/{_YEAR_PREFIX}{year}" for year in map(int, years)}
-        present = [year for year, folder in folders.items() if filesystem.exists(self.spark, folder)]
-        for year in present:
-            overwrite_with_nothing(self.spark, folders[year])
-        if present:
-            partitions = ", ".join(f"PARTITION (ano = {year})" for year in present)
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {partitions}")
-            self._changed(table)
+        if present := set(map(int, years)) & set(self.years(table)):
+            with self._changing(table):
+                overwrite_with_nothing(self.spark, *(f"{self._folder(table)}/{_YEAR_PREFIX}{year}" for year in present))
+                partitions = ", ".join(f"PARTITION (ano = {year})" for year in present)
+                self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {partitions}")
+
+    def analyze(self, table: str) -> None:
+        """Give the catalog each column's range, nulls and distinct values, for ``spark.sql.cbo.enabled``.
+
+        A load discards them, and so does the end of a session without a metastore.
+        """
+        self.spark.sql(f"ANALYZE TABLE {self.name_of(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))
@@ -82,6 +120,14 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name_of(table))
 
+    def years(self, table: str) -> list[int]:
+        values = (entry.partition(_YEAR_PREFIX)[2] for entry in filesystem.children(self.spark, self._folder(table)))
+        return [int(year) for year in values if year not in ("", NULL_PARTITION)]
+
+    def versions(self, tables: Iterable[str]) -> dict[str, str]:
+        """For each table, a word that any session changes whenever it changes the table."""
+        return {table: filesystem.read_text(self.spark, self._folder(table, "_versions/")) for table in tables}
+
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL in which bare table names mean this warehouse's, with ``:name`` parameters bound as values."""
         catalog = self.spark.catalog
@@ -92,16 +138,28 @@ class Warehouse:
         finally:
             catalog.setCurrentDatabase(previous)
 
+    def tables_behind(self, result: DataFrame) -> list[str]:
+        """The tables that a result reads. Any other input is an error, since nobody would notice it changing."""
+        sources = tables_read(result)
+        if any(source is None or source[0] != self.database for source in sources):
+            raise ValueError(f"A named result may read only the tables of the warehouse {self.database}.")
+        return sorted(table for _, table in sources)
+
     def define_result(self, name: str, statement: str) -> None:
-        """Name a query whose result is to be kept in the cluster's cache."""
+        """Name a query whose result is to be kept in the cluster's cache, for as long as the session lasts."""
         self._forget(name)
         self._results[name] = statement
 
     def result(self, name: str) -> DataFrame:
-        """A named result: computed on first use, then served from the cache until a table is loaded."""
-        view = self._view(name)
-        if not self.spark.catalog.tableExists(view):
-            self.sql(self._results[name]).createTempView(view)
+        """A named result: computed on first use, then served from the cache until one of its own tables changes."""
+        view, versions = self._view(name), self._cached_at.get(name)
+        if versions is None or versions != self.versions(versions):
+            self._forget(name)
+            for table in versions or ():
+                self.refresh(table)
+            rows = self.sql(self._results[name])
+            self._cached_at[name] = self.versions(self.tables_behind(rows))
+            rows.createTempView(view)
             # Otherwise a small result is cached, and served, in as many pieces as the shuffle had.
             with tuned(self.spark, {_COALESCE_CACHED: "true"}):
                 self.spark.catalog.cacheTable(view)
@@ -111,24 +169,40 @@ class Warehouse:
         for name in self._results:
             self._forget(name)
 
-    def _folder(self, table: str) -> str:
-        return f"{self.location}/{table}"
-
-    def _register(self, table: str) -> None:
-        """Enter the years that lie in a table's folder into a catalog that does not know the table."""
-        folder = self._folder(table)
-        years = [entry for entry in filesystem.children(self.spark, folder) if entry.startswith(_YEAR_PREFIX)]
-        files = (name for year in years for name in filesystem.children(self.spark, f"{folder}/{year}"))
-        if not self.has(table) and any(name.endswith(".parquet") for name in files):
-            self.create_table(table, self.spark.read.parquet(folder).schema)
-            self.spark.catalog.recoverPartitions(self.name_of(table))
+    def _folder(self, table: str, below: str = "") -> str:
+        return f"{self.location}/{below}{table.lower()}"
+
+    def _declaration(self, table: str) -> tuple[str, Buckets | None] | None:
+        """A table's columns and buckets. Those of a folder of years that was simply copied in are inferred."""
+        if text := filesystem.read_text(self.spark, self._folder(table, "_tables/")):
+            columns, buckets = json.loads(text)
+            return columns, buckets and Buckets(*buckets)
+        if self.years(table) and filesystem.usage(self.spark, self._folder(table)).n_bytes:
+            return self.spark.read.parquet(self._folder(table)).schema.toDDL(), None
+        return None
+
+    def _declare(self, table: str, columns: str, buckets: Buckets | None) -> None:
+        clauses = [_LAYOUT]
+        if buckets:
+            key = quoted(buckets.column)
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.number} BUCKETS")
+        if filesystem.exists(self.spark, self._folder(table)):
+            clauses.append(f"LOCATION {literal(self._folder(table))}")
+        self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({columns}) {' '.join(clauses)}")
 
     def _view(self, name: str) -> str:
         return quoted(f"{self.database}_{name}")
 
     def _forget(self, name: str) -> None:
+        self._cached_at.pop(name, None)
         self.spark.sql(f"DROP VIEW IF EXISTS {self._view(name)}")
 
-    def _changed(self, table: str) -> None:
-        self.invalidate_results()
+    @contextmanager
+    def _changing(self, table: str) -> Iterator[None]:
+        """The version changes before a write, in case that is stopped, and after, for results made meanwhile."""
+        for name in [name for name, versions in self._cached_at.items() if table.lower() in versions]:
+            self._forget(name)
+        filesystem.write_text(self.spark, self._folder(table, "_versions/"), unique_name("changing"))
+        yield
+        filesystem.write_text(self.spark, self._folder(table, "_versions/"), unique_name("version"))
         self.spark.catalog.refreshTable(self.name_of(table))
