@@ -1,6 +1,7 @@
 """Pseudonymisation and the limits of what may be released."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from boletim.functions.hashing import pseudonym
 from boletim.functions.moments import means_of_sums, pooled_mean, score_sums, total
 from boletim.layout import PERSONAL_FIELDS, SCHOOL_KEY, SCORES, SUBJECTS
 from boletim.operators.conform import existing_columns, find_column
-from boletim.operators.skew import fits_broadcast, top_rows
+from boletim.operators.skew import fits_broadcast, lookup_join, top_rows
+from boletim.workspace import stage
 
 ANONYMOUS_COLUMNS = ("aluno_anon_id", "ano", "codigo_municipio", "co_escola", *SCORES)
 ANONYMOUS_DDL = """
@@ -124,6 +126,37 @@ def suppress_small_groups(
     )
 
 
+def generalize(anonymised: DataFrame, traits: Sequence[str], minimum: int) -> DataFrame:
+    """k-anonymity within each year: hide the last ``level`` of a row's ``traits``, as few as will do.
+
+    At each level, the rows that are not yet released are grouped by the traits that they still show,
+    null being a value like any other. A group is released if it has ``minimum`` different pseudonyms.
+    Rows that remain after the last level are withheld. A row that brings a ``level`` starts there.
+
+    Only ``minimum`` pseudonyms per cell of equal rows take part, since more could change no verdict. The
+    rows themselves, which should be staged, just look up the cells that are too small.
+    """
+    if minimum < 1:
+        raise ValueError(f"A group must have at least one person, not {minimum}.")
+    rows = anonymised if find_column(anonymised, "level") else anonymised.withColumn("level", F.lit(0))
+    rows = rows.withColumn("_cell", F.struct("ano", *traits, "level"))
+    people = rows.select("_cell", "aluno_anon_id").distinct()
+    waiting = stage(top_rows(people, ["_cell"], [F.asc_nulls_last("aluno_anon_id")], minimum).drop("pos"))
+    setbacks = []
+    for level in range(len(traits) + 1):
+        shown = [f"_cell.{name}" for name in ("ano", *traits[: len(traits) - level])]
+        grouped = waiting.withColumn("_group", F.struct(*shown, F.expr(f"_cell.level <= {level} AS takes_part")))
+        sizes = grouped.groupBy("_group").agg(F.count_distinct("aluno_anon_id").alias("size"))
+        too_small = stage(sizes.where(f"size < {minimum} OR NOT _group.takes_part"))
+        waiting = stage(lookup_join(grouped, too_small, ["_group"], "left_semi"))
+        setbacks.append(waiting.select("_cell", F.lit(level + 1).alias("_level")))
+
+    raised = stage(reduce(DataFrame.union, setbacks).groupBy("_cell").agg(F.max("_level").alias("_level")))
+    levelled = lookup_join(rows, raised, ["_cell"]).withColumn("level", F.zeroifnull("_level")).drop("_cell", "_level")
+    hidden = {name: F.when(F.col("level") < len(traits) - place, F.col(name)) for place, name in enumerate(traits)}
+    return levelled.where(F.col("level") <= len(traits)).withColumns(hidden)
+
+
 def reidentification_risk(
     candidates: DataFrame,
     by: Sequence[str] = ("ano", "codigo_municipio"),

@@ -12,7 +12,10 @@ from boletim.layout import CENSUS_RAW_DDL, EXAM_RAW_DDL, PERSONAL_FIELDS
 from boletim.operators.privacy import pseudonymize
 from boletim.operators.quality import null_check, tag_broken_rules
 from boletim.plans import governance, merges, publishing, reports
+from boletim.plans.restrictions import Restrictions
+from boletim.plans.run_log import RunLog
 from boletim.sources.inputs import Inputs
+from boletim.sources.origins import named
 from boletim.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, records, rows_in_files, tuples, utc
 
@@ -103,9 +106,9 @@ def test_files_without_registration_numbers_get_the_fallback_pseudonym(spark):
 
 
 def test_every_row_is_either_accepted_or_quarantined(spark, awkward, tmp_path):
-    inputs = Inputs(spark, awkward)
+    inputs, restrictions = Inputs(spark, awkward), Restrictions.at(spark, str(tmp_path))
     accepted, quarantined = publishing.quarantine_exam(
-        inputs.exam, inputs.census, inputs.municipalities, str(tmp_path / "t"), SALT
+        inputs.exam, inputs.census, inputs.municipalities, str(tmp_path / "t"), SALT, restrictions
     )
     both = accepted.unionByName(quarantined.drop("broken"))
     assert accepted.count() and tuples(both, "ano", "co_escola") == tuples(inputs.exam, "ano", "co_escola")
@@ -144,8 +147,13 @@ def test_the_latest_exam_row_wins_with_its_nulls(spark, tmp_path):
         candidate(2, 2023, "x"),
         candidate(1, 2024),
     ]
+    restrictions = Restrictions.at(spark, str(tmp_path))
     for name, rows in (("first", first), ("second", second), ("second", second)):
-        table = merges.merge_exam(frame(spark, EXAM_RAW_DDL, rows), name, str(tmp_path), SALT)
+        delivered = named(frame(spark, EXAM_RAW_DDL, rows), name)
+        table = merges.merge_exam(delivered, name, str(tmp_path), SALT, restrictions)
+    assert tuples(RunLog(spark, str(tmp_path / "lineage")).table.read(), "origin", "ano", "rows_in", "rows_out") == [
+        ("first", 2023, 2, 2), ("second", 2023, 3, 2), ("second", 2024, 1, 1)
+    ]
     assert tuples(table.read(), "ano", "n_rows", "nota_mt") == [(2023, 2, None), (2023, 3, 200.0), (2024, 1, 500.0)]
     assert spark.read.parquet(str(tmp_path / "set_aside")).count() == 1
     assert_nothing_personal(tmp_path)
