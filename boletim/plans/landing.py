@@ -1,91 +1,169 @@
-"""From a plain folder of downloads to one verified school table, kept current as more files land.
+"""From a plain folder of downloads to one verified school table, kept current as files land and are corrected.
 
-The folder is filled by ordinary copies, below ``<conjunto>/<ano>/``. The publisher may announce a
-file's checksum under its path with or without those two folders. Files are hashed, copied and parsed
-as streams, so they may have any size. They are read as UTF-8, and each header tells its separator.
-
-Under the output path go ``raw`` storage, the ``rejected`` files with their reasons, the staged
-``exam`` and ``census`` records, the ``schools`` table and the ledger of ``settled`` files. Each run
-stages under its own name and enters its files in the ledger last. Records of a run that never got
-there are ignored, so after a stop the same files are simply taken up again.
+:mod:`boletim.plans.intake` admits and parses the files. The jobs here turn its sums into the table
+``schools`` below the output path, and replace only the years and municipalities that a run touches.
+A school has a facility if any census record says so, and its candidates are all exam records with
+its year, municipality and code.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.functions.features import infra_index
-from boletim.layout import FLAGS, SCHOOL_KEY
-from boletim.operators.mart import join_scores, scores_by
-from boletim.operators.privacy import ANONYMOUS_DDL, anonymize
-from boletim.operators.quality import verify_checksums
-from boletim.sources.deliveries import census_records, exam_records, is_exam
-from boletim.sources.raw_files import RawFolder, inventory, list_files, with_digests
-from boletim.sources.tables import ParquetTable, write_table
-from boletim.workspace import stage, unique_name
+from boletim.functions.moments import added, pooled_mean, pooled_means, total
+from boletim.layout import FLAGS, MEANS, PARTITION_COLUMNS, SCHOOL_KEY
+from boletim.operators.quality import GateLimits
+from boletim.plans.intake import Intake, Run, n_records
+from boletim.plans.restrictions import Restrictions
+from boletim.plans.run_log import step
+from boletim.sources.tables import ParquetTable, same_partitions
+from boletim.sources.warehouse import Warehouse
+from boletim.workspace import stage
+
+log = logging.getLogger(__name__)
+
+PUBLISHED, WITHDRAWN = "published", "withdrawn"
+
+_UNIT = list(PARTITION_COLUMNS)
+_SCHOOLS_DDL = """
+    co_escola string, codigo_municipio string, ano int, has_lab int, has_library int, has_internet int,
+    avg_mt double, avg_cn double, avg_ch double, avg_lc double, avg_redacao double, count_inscritos bigint,
+    infra_index int, socio_index double
+"""
+_CHECKS_DDL = """
+    ano int, codigo_municipio string, status string, exam_rows bigint, census_rows bigint,
+    no_maths double, exam_surplus double, run int
+"""
+
 
-_CENSUS_DDL = "ano int, codigo_municipio string, co_escola string, has_lab int, has_library int, has_internet int"
-_LEDGER_DDL = "caminho string, is_exam boolean, ano int, sha256 string, run string"
-_CONTENT = ["is_exam", "ano", "sha256"]
-_REPEAT = "same bytes as another file"
+def school_table(spark: SparkSession, output_path: str) -> ParquetTable:
+    return ParquetTable(spark, f"{output_path}/schools", _SCHOOLS_DDL, _UNIT)
 
 
 def update_from_landing(
-    spark: SparkSession, folder: str, manifest: DataFrame, output_path: str, salt: str
+    spark: SparkSession,
+    folder: str,
+    manifest: DataFrame,
+    output_path: str,
+    salt: str,
+    restrictions: Restrictions | None = None,
 ) -> ParquetTable:
-    """Admit and parse the files that are new in ``folder``, rebuild the years that they touch, and return the table.
+    """Bring the school table up to date with ``folder``, and return it. It then equals a build from nothing."""
+    table = school_table(spark, output_path)
+    with Intake(spark, output_path).run(folder, manifest, salt, restrictions) as run:
+        if run:
+            _publish(table, run, run.units.withColumn("status", F.lit(PUBLISHED)))
+    return table
+
+
+def publish_downloads(
+    folder: str,
+    manifest: DataFrame,
+    output_path: str,
+    warehouse: Warehouse,
+    table_name: str,
+    salt: str,
+    limits: GateLimits = GateLimits(),
+) -> DataFrame:
+    """Like :func:`update_from_landing`, but through the quality gate and on into a table of the warehouse.
+
+    Each touched year and municipality gets a ``status``: ``counts`` if it has too few exam or census
+    records, ``nulls`` if too many lack a maths score, ``duplicates`` if too many repeat a registration
+    number, or else ``published``. One that fails is logged as an error and keeps its last good release.
+    One that has lost all its records is withdrawn. Every verdict is kept under ``checks``.
 
-    A readable file is admitted if the manifest lists its SHA-256. Equal bytes count once per data set
-    and year. Files that were refused for another reason are tried again by every run. A school has a
-    facility if any admitted record says so, and its candidates are all admitted exam records with
-    its year, municipality and code.
+    Returns the latest verdict on every unit, with ``n_schools`` and ``n_candidates`` as the warehouse has them.
     """
-    run, raw = unique_name("run"), RawFolder(spark, f"{output_path}/raw")
-    ledger = ParquetTable(spark, f"{output_path}/settled", _LEDGER_DDL, ["run"])
-    exam = ParquetTable(spark, f"{output_path}/exam", f"{ANONYMOUS_DDL}, caminho string, run string", ["ano", "run"])
-    census = ParquetTable(spark, f"{output_path}/census", f"{_CENSUS_DDL}, caminho string, run string", ["ano", "run"])
-
-    landed = list_files(spark, folder).join(ledger.read(), "caminho", "left_anti")
-    files = stage(with_digests(landed).withColumns({"is_exam": is_exam(), "run": F.lit(run)}))
-    csvs = inventory(files)
-    judged = stage(_with_reasons(files, csvs, manifest, ledger.read()))
-    rejected = judged.dropna(subset="reason").select("caminho", "reason", "run")
-    rejected.withColumn("found_at", F.current_timestamp()).write.mode("append").parquet(f"{output_path}/rejected")
-
-    admitted = judged.where(F.isnull("reason"))
-    raw.store(admitted)
-    csvs = stage(csvs.join(admitted, "caminho", "left_semi"))
-    exam.append(anonymize(exam_records(csvs, ["caminho", "ano", "run"]), salt))
-    census.append(census_records(csvs, ["caminho", "ano", "run"]))
-
-    years = [[year] for year in admitted.agg(F.collect_set("ano")).first()[0]]
-    runs = [run, *ledger.read().agg(F.collect_set("run")).first()[0]]
-    staged = (records.read_partitions(years).where(F.col("run").isin(runs)) for records in (exam, census))
-    table = write_table(_schools(*staged), f"{output_path}/schools")
-    ledger.replace_partitions(judged.where(F.isnull("reason") | (F.col("reason") == _REPEAT)))
-    return table
+    spark = warehouse.spark
+    intake, table = Intake(spark, output_path), school_table(spark, output_path)
+    checks = ParquetTable(spark, f"{output_path}/checks", _CHECKS_DDL, ["run"])
+    warehouse.create_table(table_name, table.schema)
+    with intake.run(folder, manifest, salt, Restrictions.of(warehouse)) as run:
+        years = {year for year in set(table.years()) - set(warehouse.years(table_name)) if table.usage(year).n_bytes}
+        if run:
+            verdicts = stage(_verdicts(run, intake.distinct_candidates(run), limits))
+            checks.replace_partitions(verdicts)
+            for failure in verdicts.where(_fails()).groupBy("status").agg(F.count("*"), F.min(_label())).collect():
+                log.error("The check of %s fails for %d unit(s), such as %s. They keep their last release.", *failure)
+            years |= set(_publish(table, run, verdicts))
+        if years:
+            warehouse.replace_years(table_name, stage(table.read_partitions([year] for year in years)), years)
+
+    latest = checks.read().groupBy(*_UNIT).agg(F.max_by(F.struct(*checks.schema.names), "run").alias("verdict"))
+    sizes = {"n_schools": F.count("*"), "n_candidates": total("count_inscritos")}
+    stored = warehouse.table(table_name).groupBy(*_UNIT).agg(*(size.alias(name) for name, size in sizes.items()))
+    current = latest.select("verdict.*").where(F.col("status") != WITHDRAWN)
+    return stage(current.join(stored, _UNIT, "left").fillna(0, list(sizes)))
+
 
+def school_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every school of either state of the table as ``added``, ``removed`` or ``kept``, with its figures in both."""
 
-def _with_reasons(files: DataFrame, csvs: DataFrame, manifest: DataFrame, settled: DataFrame) -> DataFrame:
-    """The files, each with the ``reason`` why it is not admitted, or null."""
-    spellings = F.array("caminho", F.regexp_replace("caminho", "^[^/]+/[^/]+/", ""))
-    announced = files.select(F.explode(spellings).alias("caminho"), F.col("caminho").alias("place"))
-    digests = announced.join(manifest, "caminho").select(F.col("place").alias("caminho"), "sha256")
-    statuses = verify_checksums(files, digests).select("caminho", "status")
-    reason = F.coalesce(
-        "problem",
-        F.when(F.isnull("ano"), "not in a folder of a data set and year"),
-        F.when(F.col("status") == "unlisted", "no checksum announced"),
-        F.when(F.col("status") == "mismatch", "wrong checksum"),
+    def side(schools: DataFrame, when: str) -> DataFrame:
+        figures = (f"{name} AS {name}_{when}" for name in MEANS)
+        return schools.selectExpr(*SCHOOL_KEY, f"true AS in_{when}", f"count_inscritos AS count_{when}", *figures)
+
+    change = F.when(F.isnull("in_after"), "removed").when(F.isnull("in_before"), "added").otherwise("kept")
+    compared = [f"{name}_{when}" for name in ("count", *MEANS) for when in ("before", "after")]
+    both = side(before, "before").join(side(after, "after"), list(SCHOOL_KEY), "full")
+    return both.select(*_UNIT, "co_escola", change.alias("change"), *compared)
+
+
+def _verdicts(run: Run, distinct: DataFrame, limits: GateLimits) -> DataFrame:
+    counts = ["exam_rows", "census_rows", "n_mt", "n_identified"]
+    totals = run.units.join(run.sums.groupBy(*_UNIT).agg(*added(counts)), _UNIT, "left").join(distinct, _UNIT, "left")
+    shares = {
+        "no_maths": F.expr("try_divide(exam_rows - n_mt, exam_rows)"),
+        "exam_surplus": F.expr("try_divide(n_identified - n_distinct, exam_rows)"),
+    }
+    status = (
+        F.when(n_records() == 0, WITHDRAWN)
+        .when(F.least("exam_rows", "census_rows") < limits.min_rows, "counts")
+        .when(F.col("no_maths") > limits.no_maths, "nulls")
+        .when(F.col("exam_surplus") > limits.exam_surplus, "duplicates")
+        .otherwise(PUBLISHED)
+    )
+    measured = totals.fillna(0, [*counts, "n_distinct"]).withColumns(shares)
+    return measured.withColumns({"status": status, "run": F.lit(run.number)})
+
+
+def _publish(table: ParquetTable, run: Run, verdicts: DataFrame) -> list[int]:
+    """Replace the partitions of the units that do not fail, record the lineage of all, and tell the years written."""
+    passing = verdicts.where(~_fails())
+    is_passing = same_partitions(passing, _UNIT)
+    schools = stage(_schools(run.sums.where(is_passing)))
+    table.replace(table.read_partitions([year] for year in run.years).where(is_passing), schools)
+
+    files = stage(run.sums.groupBy(*_UNIT, "source").agg(F.sum(n_records()).alias("read")))
+    records = F.concat(F.lit("records/"), _label())
+    run.log.record(files, step("read_file", files.source, files.read, files.read), dataset=records)
+    counts = (
+        verdicts.select(*_UNIT, F.when(_fails(), F.concat(F.lit("failed the check of "), "status")).alias("error"))
+        .join(files.groupBy(*_UNIT).agg(*added(["read"])), _UNIT, "left")
+        .join(schools.groupBy(*_UNIT).agg(F.count("*").alias("written")), _UNIT, "left")
+        .fillna(0)
     )
-    problems = csvs.select("caminho", "problem").dropna()
-    checked = stage(files.join(statuses, "caminho").join(problems, "caminho", "left").withColumn("reason", reason))
-    firsts = checked.where(F.isnull("reason")).groupBy(*_CONTENT).agg(F.min("caminho").alias("caminho"))
-    firsts = firsts.join(settled, _CONTENT, "left_anti").select("caminho", F.lit(True).alias("is_first"))
-    repeat = F.when(F.isnull("is_first"), _REPEAT)
-    return checked.join(firsts, "caminho", "left").withColumn("reason", F.coalesce("reason", repeat))
-
-
-def _schools(exam: DataFrame, census: DataFrame) -> DataFrame:
-    any_yes = (F.max(flag).alias(flag) for flag in FLAGS)
-    schools = census.dropna(subset=list(SCHOOL_KEY)).groupBy(*SCHOOL_KEY).agg(*any_yes)
-    return join_scores(schools.withColumn("infra_index", infra_index()), scores_by(exam, *SCHOOL_KEY), SCHOOL_KEY)
+    published = step("publish_schools", records, counts.read, counts.written, counts.error)
+    run.log.record(counts, published, dataset=F.concat(F.lit("schools/"), _label()))
+    return passing.agg(F.collect_set("ano")).first()[0]
+
+
+def _schools(sums: DataFrame) -> DataFrame:
+    schools = sums.dropna(subset="co_escola").groupBy(*SCHOOL_KEY).agg(
+        *added(["census_rows"]),
+        *(F.max(flag).alias(flag) for flag in FLAGS),
+        *pooled_means(),
+        F.nullif(F.sum("exam_rows"), F.lit(0)).alias("count_inscritos"),
+        pooled_mean("socio").alias("socio_index"),
+    )
+    return schools.where("census_rows > 0").withColumn("infra_index", infra_index())
+
+
+def _fails() -> Column:
+    return ~F.col("status").isin(PUBLISHED, WITHDRAWN)
+
+
+def _label() -> Column:
+    return F.concat_ws("/", "ano", F.url_encode("codigo_municipio"))

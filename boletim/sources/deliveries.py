@@ -1,7 +1,8 @@
 """Exam and census records from raw files, with columns bound per CSV by their header names.
 
 The publisher's headers are upper case and are matched exactly. All functions take an inventory
-from :mod:`boletim.sources.raw_files`.
+from :mod:`boletim.sources.raw_files`. Unless they are ``strict``, they also read the CSVs that lack a
+key column, with null in its place.
 """
 
 from collections.abc import Mapping, Sequence
@@ -55,21 +56,22 @@ def rejected(csvs: DataFrame) -> DataFrame:
     return csvs.select("caminho", "member", "remessa_id", "ano", rejection().alias("reason")).dropna(subset="reason")
 
 
-def exam_records(csvs: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """The records of all usable exam CSVs, with typed scores.
+def exam_records(csvs: DataFrame, carry: Sequence[str], keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
+    """The records of all usable exam CSVs, with typed scores and the further fields in ``keep`` as text.
 
     ``names_school`` and ``names_candidate`` tell whether a record's CSV has a school column and a
     registration number column at all.
     """
     delivered = {"names_school": F.isnotnull("_at_co_escola"), "names_candidate": F.isnotnull("_at_nu_inscricao")}
     scores = {score: finite_number(score) for score in layout.SCORES}
-    bound = _bind(csvs.where(is_exam()), _EXAM_FIELDS, carry)
-    return bound.withColumns({**scores, **delivered}).select(*carry, *_EXAM_FIELDS, *delivered)
+    fields = {**_EXAM_FIELDS, **{name: (name,) for name in keep}}
+    bound = _bind(csvs.where(is_exam()), fields, carry, strict)
+    return bound.withColumns({**scores, **delivered}).select(*carry, *fields, *delivered)
 
 
-def census_records(csvs: DataFrame, carry: Sequence[str]) -> DataFrame:
+def census_records(csvs: DataFrame, carry: Sequence[str], strict: bool = True) -> DataFrame:
     """The records of all usable census CSVs with their flags, each null only if its CSV lacks the column."""
-    bound = _bind(csvs.where(~is_exam()), _CENSUS_FIELDS, carry)
+    bound = _bind(csvs.where(~is_exam()), _CENSUS_FIELDS, carry, strict)
     flags = {flag: F.when(F.isnotnull(f"_at_{flag}"), yes_flag(flag)) for flag in layout.FLAGS}
     return bound.withColumns(flags).select(*carry, *_CENSUS_FIELDS, infra_index().alias("infra_index"))
 
@@ -78,8 +80,8 @@ def _position(aliases: Sequence[str]) -> Column:
     return position_of(*(alias.upper() for alias in aliases))
 
 
-def _bind(csvs: DataFrame, fields: Mapping[str, Sequence[str]], carry: Sequence[str]) -> DataFrame:
+def _bind(csvs: DataFrame, fields: Mapping[str, Sequence[str]], carry: Sequence[str], strict: bool) -> DataFrame:
     """Find each field's place once per CSV, then pick it from every record."""
     places = {f"_at_{name}": _position(aliases) for name, aliases in fields.items()}
-    usable = csvs.where(rejection().isNull()).withColumns(places)
+    usable = (csvs.where(rejection().isNull()) if strict else csvs).withColumns(places)
     return records(usable, [*carry, *places]).withColumns({name: field_at(f"_at_{name}") for name in fields})

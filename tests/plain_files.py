@@ -181,20 +181,51 @@ def mart(files: list[dict]) -> list[dict]:
     return rows
 
 
-def landing_mart(files: list[dict], manifest: list[dict]) -> list[dict]:
+def _downloaded(files: list[dict], manifest: list[dict]) -> tuple[dict, dict]:
+    """The admitted census and exam records by school, municipality and year. Of one path the last version counts."""
     listed = {(row["caminho"], (row["sha256"] or "").lower()) for row in manifest}
-    admitted = {
-        (file["conteudo"], file["conjunto"], file["ano"]): file
+    in_force = {
+        file["caminho"]: file
         for file in files
         if csvs_of(file) is not None and (file["caminho"], hashlib.sha256(file["conteudo"]).hexdigest()) in listed
     }
     schools, candidates = defaultdict(list), defaultdict(list)
-    for file in admitted.values():
+    for file in {(file["conteudo"], file["conjunto"], file["ano"]): file for file in in_force.values()}.values():
         readings = [csvs_of({**file, "codificacao": "UTF-8", "separador": separator}) for separator in ",;"]
         for c in (semicolons if ";" in "".join(commas.header) else commas for commas, semicolons in zip(*readings)):
             for line in c.lines:
                 key = c.value(line, c.school), c.value(line, c.municipality), file["ano"]
                 (candidates if c.is_exam else schools)[key].append((_exam_row if c.is_exam else _census_row)(c, line))
+    return schools, candidates
+
+
+def gated_units(runs: list[list[dict]], manifest: list[dict]) -> list[dict]:
+    """For each run's files, the verdict on every year and municipality, and what the warehouse then has of it."""
+    rows, warehouse = [], {}
+    for run, files in enumerate(runs, start=1):
+        units = defaultdict(lambda: ([], []))
+        for side, by_school in enumerate(_downloaded(files, manifest)):
+            for (_, municipality, year), own in by_school.items():
+                if municipality is not None:
+                    units[year, municipality][side].extend(own)
+        for unit, (census, exam) in units.items():
+            numbers = [row["nu_inscricao"] for row in exam if row["nu_inscricao"] is not None]
+            failures = {
+                "counts": not (exam and census),
+                "nulls": 5 * sum(row["nota_mt"] is None for row in exam) > 2 * len(exam),
+                "duplicates": 20 * (len(numbers) - len(set(numbers))) > len(exam),
+            }
+            status = next((check for check, fails in failures.items() if fails), "published")
+            if status == "published":
+                codes = {row["co_escola"] for row in census} - {None}
+                warehouse[unit] = len(codes), sum(row["co_escola"] in codes for row in exam)
+            rows.append((run, *unit, status, len(exam), len(census), *warehouse.get(unit, (0, 0))))
+    names = ("run", "ano", "codigo_municipio", "status", "exam_rows", "census_rows", "n_schools", "n_candidates")
+    return [dict(zip(names, row)) for row in rows]
+
+
+def landing_mart(files: list[dict], manifest: list[dict]) -> list[dict]:
+    schools, candidates = _downloaded(files, manifest)
     rows = []
     for key, versions in schools.items():
         flags = {flag: max((row[flag] for row in versions if row[flag] is not None), default=None) for flag in FLAGS}

@@ -1,14 +1,22 @@
 """Folders that are filled by ordinary file copies."""
 
 import hashlib
+import logging
+import os
 from pathlib import Path
 
 import pytest
 
 from boletim.cli import main
-from boletim.plans import landing
+from boletim.operators import lineage
+from boletim.plans import governance, landing
+from boletim.plans.intake import Intake
+from boletim.plans.run_log import RunLog
+from boletim.sources.batches import RevisedTable
 from boletim.sources.raw_files import RawFolder, list_files
+from boletim.sources.results import ResultStore
 from boletim.sources.tables import ParquetTable
+from boletim.sources.warehouse import Warehouse
 from boletim.streaming import ingest
 from tests import plain_files
 from tests.awkward import MANIFEST_DDL, archive, awkward_files, awkward_manifest
@@ -74,11 +82,10 @@ def test_downloads_become_one_table_however_runs_are_stopped(spark, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(ParquetTable, "replace_partitions", lambda *args: 1 / 0)
         update()
-    assert_same_rows(update().read(), plain_files.landing_mart(files, records(manifest)))
+    assert_same_rows(update().read().drop("socio_index"), plain_files.landing_mart(files, records(manifest)))
 
-    stored = {
-        str(path.relative_to(output / "raw/files")) for path in (output / "raw/files").rglob("*") if path.is_file()
-    }
+    copies = (path.relative_to(output / "raw") for path in (output / "raw").rglob("*") if path.is_file())
+    stored = ["/".join(path.parts[1:]) for path in copies]
     reasons = {row["caminho"]: row["reason"] for row in rows_in_files(output / "rejected")}
     assert sorted([*stored, *reasons]) == sorted(places)
     assert {
@@ -98,3 +105,106 @@ def test_a_checksum_may_be_announced_under_the_whole_path(spark, tmp_path):
     manifest = frame(spark, "caminho string, sha256 string", [(name, hashlib.sha256(content).hexdigest().upper())])
     table = landing.update_from_landing(spark, str(tmp_path / "downloads"), manifest, str(tmp_path / "out"), SALT)
     assert tuples(table.read(), "co_escola", "has_lab", "has_internet", "count_inscritos") == [("E1", None, 1, None)]
+
+
+def exam_file(*lines: str) -> bytes:
+    """Lines of made-up registration number, municipality, school, maths score and income."""
+    return "\n".join(["NU_INSCRICAO,CO_MUNICIPIO,CO_ESCOLA,NU_NOTA_MT,SOCIO_RENDA", *lines]).encode()
+
+
+def census_file(*lines: str) -> bytes:
+    return "\n".join(["CO_MUNICIPIO;CO_ESCOLA;INTERNET", *lines]).encode()
+
+
+class Publisher:
+    """Lets files land in a folder, and announces their checksums."""
+
+    def __init__(self, spark, folder: Path):
+        self.spark, self.folder, self.announced = spark, folder, []
+
+    def announce(self, contents: dict[str, bytes]) -> None:
+        self.announced += [(name, hashlib.sha256(content).hexdigest()) for name, content in contents.items()]
+
+    def deliver(self, contents: dict[str, bytes]) -> None:
+        copy(self.folder, contents)
+        self.announce(contents)
+
+    def manifest(self):
+        return frame(self.spark, "caminho string, sha256 string", self.announced)
+
+
+def test_a_replaced_file_is_retracted_without_reading_any_earlier_record(spark, tmp_path, monkeypatch):
+    publisher, output = Publisher(spark, tmp_path / "downloads"), tmp_path / "out"
+
+    def update() -> list[tuple]:
+        table = landing.update_from_landing(spark, str(publisher.folder), publisher.manifest(), str(output), SALT)
+        return tuples(table.read(), "co_escola", "avg_mt", "count_inscritos")
+
+    twin = exam_file("3,01,E1,300")
+    publisher.deliver({"censo/2023/a.csv": census_file("01;E1", "02;E2"), "censo/2023/b.csv": census_file("03;E3")})
+    publisher.deliver({"exame/2023/a.csv": exam_file("1,01,E1,1e300"), "exame/2023/b.csv": twin, "exame/2023/c": twin})
+    assert update() == [("E1", 5e299, 2), ("E2", None, None), ("E3", None, None)]
+    for earlier in (*(output / "exam").rglob("*.parquet"), *(output / "raw").rglob("*.csv")):
+        earlier.write_bytes(b"made unreadable for the test")
+    untouched = list((output / "schools/ano=2023/codigo_municipio=03").iterdir())
+
+    draft = (publisher.folder / "exame/2023/a.csv").stat()
+    publisher.deliver({"exame/2023/a.csv": exam_file("1,01,E1,500.0"), "censo/2023/a.csv": census_file("01;E1")})
+    os.utime(publisher.folder / "exame/2023/a.csv", ns=(draft.st_atime_ns, draft.st_mtime_ns))
+    unannounced = {"exame/2023/b.csv": exam_file("4,01,E1,700")}
+    copy(publisher.folder, unannounced)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(RevisedTable, "add", lambda *args: 1 / 0)
+        update()
+    assert update() == [("E1", 400.0, 2), ("E3", None, None)]
+    assert len(rows_in_files(output / "schools")) == 2
+    assert list((output / "schools/ano=2023/codigo_municipio=03").iterdir()) == untouched
+
+    publisher.announce(unannounced)
+    assert update() == update() == [("E1", 500.0, 3), ("E3", None, None)]
+    assert tuples(Intake(spark, str(output)).replacements.read(), "run", "caminho", "outcome", "reason") == [
+        (2, "censo/2023/a.csv", "taken up", None),
+        (2, "exame/2023/a.csv", "taken up", None),
+        (2, "exame/2023/b.csv", "refused", "wrong checksum"),
+        (3, "exame/2023/b.csv", "taken up", None),
+    ]
+    log = RunLog(spark, str(output / "lineage"))
+    assert tuples(log.table.read().where("step = 'replace_file'"), "status") == [("erro",), ("ok",), ("ok",), ("ok",)]
+    sources = lineage.upstream(log.events()).where("dataset = 'schools/2023/03' AND is_source")
+    assert tuples(sources, "ancestor") == [("censo/2023/b.csv",)]
+
+
+def test_a_failing_unit_keeps_its_last_good_release(spark, tmp_path, caplog):
+    publisher, output, warehouse = Publisher(spark, tmp_path / "in"), tmp_path / "out", Warehouse.new(spark, "test")
+    results = ResultStore(warehouse)
+    results.define("schools", "SELECT co_escola, avg_mt, infra_index, socio_index FROM t")
+
+    def publish() -> list[tuple]:
+        with caplog.at_level(logging.ERROR):
+            places = str(publisher.folder), publisher.manifest(), str(output)
+            units = landing.publish_downloads(*places, warehouse, "t", SALT)
+        return tuples(units, "codigo_municipio", "status", "exam_rows", "census_rows", "n_schools", "n_candidates")
+
+    publisher.deliver(
+        {
+            "censo/2023/a.csv": census_file("01;E1;SIM", "02;E2", "03;E3", "04;E4"),
+            "censo/2023/no_school.csv": b"CO_MUNICIPIO\n01\n",
+            "exame/2023/a.csv": exam_file("1,01,E1,500,8", "2,02,E2,", "1,04,E4,100"),
+            "exame/2023/no_numbers.csv": b"CO_MUNICIPIO,NU_NOTA_MT\n04,1\n04,2\n",
+        }
+    )
+    steady = [("03", "counts", 0, 1, 0, 0), ("04", "published", 3, 1, 1, 1)]
+    assert publish() == [("01", "published", 1, 2, 1, 1), ("02", "nulls", 1, 1, 0, 0), *steady]
+    assert tuples(results.fetch("schools").rows) == [("E1", 500.0, 1, 0.5), ("E4", 100.0, 0, None)]
+    assert "nulls fails for 1 unit(s), such as 2023/02" in caplog.text
+
+    earlier = {path: path.read_bytes() for path in (output / "exam").rglob("*.parquet")}
+    for path in earlier:
+        path.write_bytes(b"made unreadable for the test")
+    publisher.deliver({"exame/2023/b.csv": exam_file("1,01,E1,900", "5,02,E2,200", "6,02,E2,400")})
+    assert publish() == [("01", "duplicates", 2, 2, 1, 1), ("02", "published", 3, 1, 1, 3), *steady]
+    assert tuples(results.fetch("schools").rows, "co_escola", "avg_mt") == [("E1", 500.0), ("E2", 300.0), ("E4", 100.0)]
+
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert governance.erase_candidates(warehouse, frame(spark, "nu_inscricao string", [("1",)]), SALT) == 3
