@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.functions.text import fold, fold_text
 from boletim.operators.schools import rows_in_force
 from boletim.operators.skew import top_rows
 
+RESULT_COLUMNS = ("term", "kind", "pos", "code", "name", "n_matches")
+
 
 def name_index(census: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Everything that can be searched for, as ``kind``, ``code`` and ``name``. A school has its latest name."""
@@ -24,17 +26,26 @@ def name_index(census: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
+def searchable_texts() -> list[Column]:
+    """What a term may match in an entry, folded: its name, and a school's code."""
+    return [fold("name"), F.when(F.col("kind") == "escola", fold("code"))]
+
+
 def search(index: DataFrame, terms: Sequence[str], limit: int = 20) -> DataFrame:
     """Per term and kind, the first matches by code and the number of all matches.
 
     An entry matches if its name, or a school's code, contains the term, ignoring case and accents.
     """
-    folded = index.withColumns({"_name": fold("name"), "_code": F.when(F.col("kind") == "escola", fold("code"))})
+    folded = index.withColumns(dict(zip(("_name", "_code"), searchable_texts())))
     found = [
         F.when(F.col("_name").contains(fold_text(term)) | F.col("_code").contains(fold_text(term)), term)
         for term in dict.fromkeys(terms)
     ]
     matches = folded.select(*index.columns, F.explode(F.array(*found)).alias("term")).dropna(subset="term")
+    return first_matches(matches, limit).select(*RESULT_COLUMNS)
+
+
+def first_matches(matches: DataFrame, limit: int) -> DataFrame:
+    """Per ``term`` and ``kind``, the first rows by ``code`` with their ``pos``, and the count of all, ``n_matches``."""
     counts = matches.groupBy("term", "kind").agg(F.count("*").alias("n_matches"))
-    first = top_rows(matches, ["term", "kind"], ["code"], limit)
-    return first.join(counts, ["term", "kind"]).select("term", "kind", "pos", "code", "name", "n_matches")
+    return top_rows(matches, ["term", "kind"], ["code"], limit).join(counts, ["term", "kind"])
