@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boletim.functions.features import age_bands
 from boletim.layout import ACCESS_LOG_DDL, CENSUS_RAW_DDL, EXAM_RAW_DDL, SUBJECTS
+from boletim.operators.search import name_index
 from boletim.operators.views import Filters
-from boletim.plans import deliveries, governance, landing, merges, panels, publishing, school_mart
+from boletim.plans import deliveries, governance, landing, merges, panels, publishing, release, school_mart
 from boletim.plans.restrictions import Restrictions
 from boletim.queries import checks, dashboard, indicators, marts, predictions
 from boletim.queries import governance as governance_queries
@@ -25,7 +26,8 @@ from boletim.sources.csv_folders import CsvFormat
 from boletim.sources.exports import export_csv, export_json, export_parquet
 from boletim.sources.inputs import Inputs
 from boletim.sources.raw_files import RawFolder
-from boletim.sources.tables import BUCKETS
+from boletim.sources.results import ResultStore
+from boletim.sources.trigrams import TrigramIndex
 from boletim.sources.warehouse import Warehouse
 from boletim.streaming import access, exam, ingest
 from boletim.streaming.runner import watch_parquet
@@ -59,7 +61,14 @@ def _etl_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest = spark.read.parquet(args.manifest_path)
-    landing.update_from_landing(spark, args.landing_path, manifest, args.output_path, args.salt)
+    restrictions = _restrictions(spark, args)
+    landing.update_from_landing(spark, args.landing_path, manifest, args.output_path, args.salt, restrictions)
+
+
+def _downloads(spark: SparkSession, args: argparse.Namespace) -> None:
+    manifest, warehouse = spark.read.parquet(args.manifest_path), _warehouse(spark, args)
+    units = landing.publish_downloads(args.landing_path, manifest, args.output_path, warehouse, args.table, args.salt)
+    units.groupBy("status").count().show()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +98,15 @@ def _merge_census(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_exam(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = spark.read.parquet(args.exam_path)
-    merges.merge_exam(rows, args.batch, args.output_path, args.salt, args.buckets, _restrictions(spark, args))
+    merges.merge_exam(rows, args.batch, args.output_path, args.salt, _restrictions(spark, args))
+
+
+def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    publishing.create_joinable_tables(_warehouse(spark, args), args.buckets)
+
+
+def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
+    _warehouse(spark, args).analyze(args.table)
 
 
 def _load_schools(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,6 +118,19 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     publishing.store_candidates(Inputs(spark, args.data).exam, _warehouse(spark, args), args.salt)
 
 
+def _publish_candidates(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = Inputs(spark, args.data)
+    tables = inputs.exam, inputs.census, inputs.municipalities
+    publishing.publish_candidates(*tables, args.output_path, args.salt, _restrictions(spark, args))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = spark.read.parquet(args.exam_path)
+    requests = spark.read.parquet(args.requests_path) if args.requests_path else None
+    rules = args.expired_up_to, args.min_group, _restrictions(spark, args)
+    release.release_candidates(rows, args.output_path, args.salt, requests, *rules)
+
+
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
     receipt = governance.enforce_retention(_warehouse(spark, args), args.as_of, args.keep_years)
     receipt.groupBy("ano", "action").sum("rows_before", "rows_after").orderBy("ano").show()
@@ -112,16 +142,8 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = {}
-    if args.merged_path:
-        tables["merged"] = merges.current_candidates(spark, args.merged_path)
-        tables["set_aside"] = merges.candidates_set_aside(spark, args.merged_path)
-    if args.stream_path:
-        tables["stream"] = exam.arrived_candidates(spark, args.stream_path)
-    if args.fact_path:
-        tables["fact"] = publishing.published_candidates(spark, args.fact_path)
     requests = Inputs(spark, args.data).table("erasure_requests")
-    governance.sweep(_warehouse(spark, args), tables, requests, args.salt, args.as_of, args.keep_years).show()
+    governance.sweep(_warehouse(spark, args), requests, args.salt, args.as_of, args.keep_years).show()
 
 
 def _stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,8 +155,8 @@ def _stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_candidates(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = watch_parquet(spark, args.exam_path, EXAM_RAW_DDL)
-    query = exam.anonymize_arrivals(rows, args.output_path, args.salt, args.every, _restrictions(spark, args))
-    query.awaitTermination()
+    options = args.every, _restrictions(spark, args), args.state_partitions
+    exam.anonymize_arrivals(rows, args.output_path, args.salt, *options).awaitTermination()
 
 
 def _stream_quality(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,8 +167,8 @@ def _stream_quality(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     candidates = watch_parquet(spark, args.exam_path, EXAM_RAW_DDL)
     schools = watch_parquet(spark, args.census_path, CENSUS_RAW_DDL)
-    sizes = {"buckets": args.buckets, "state_partitions": args.state_partitions}
-    exam.maintain_school_mart(candidates, schools, args.output_path, args.every, **sizes).awaitTermination()
+    query = exam.maintain_school_mart(candidates, schools, args.output_path, args.every, args.state_partitions)
+    query.awaitTermination()
 
 
 def _stream_accesses(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,6 +192,26 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_warehouse(spark, args).sql(args.statement, args.parameters), args)
 
 
+def _result(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = ResultStore(_warehouse(spark, args))
+    if args.define:
+        store.define(args.name, args.define)
+    _deliver(store.fetch(args.name, args.parameters).rows, args)
+
+
+def _prune_results(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"{ResultStore(_warehouse(spark, args)).prune()} outdated results cleared")
+
+
+def _index_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = Inputs(spark, args.data)
+    TrigramIndex(spark, args.index_path).build(name_index(inputs.census, inputs.municipalities))
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(TrigramIndex(spark, args.index_path).search(args.terms).orderBy("term", "kind", "pos"), args)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output_path:
         _EXPORTS[args.format](result, args.output_path)
@@ -218,8 +260,13 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--format", choices=sorted(_EXPORTS), default="parquet")
     warehouse = _option("--warehouse-path", "folder of the warehouse's tables")
     warehouse.add_argument("--database", default="boletim", help="name of the warehouse in Spark's catalog")
-    restricted = _option("--warehouse-path", "warehouse whose erasures and retention limit apply", default=None)
-    buckets = _option("--buckets", "parts per year of a new table, each best about 1 GB", type=int, default=BUCKETS)
+    restricted = _option("--warehouse-path", "warehouse whose privacy rules are to govern the output", default=None)
+    state = _option("--state-partitions", "fixed at the first start; default: by the cluster", type=int, default=None)
+    parameters = _option("--parameters", 'a JSON object, such as {"year": 2023}', type=json.loads, default=None)
+    index = _option("--index-path", "folder of the index of names")
+    table = _option("--table", "name of the table in the warehouse")
+    downloads = _option("--landing-path", "folder with files below <exame|censo>/<year>/")
+    downloads.add_argument("--manifest-path", required=True, help="Parquet table of caminho and sha256")
     period = _option("--as-of", "the latest year", type=int)
     period.add_argument("--keep-years", required=True, type=int)
     csv = _option("--separator", "between the fields of the CSV files", default=",")
@@ -250,9 +297,9 @@ def build_parser() -> argparse.ArgumentParser:
     etl_all.add_argument("--years", required=True, type=int, nargs="+")
     etl_all.add_argument("--municipality", help="default: all")
 
-    downloads = command("landing", _landing, "keep the school table current from a folder of downloads", output, salt)
-    downloads.add_argument("--landing-path", required=True, help="folder with files below <exame|censo>/<year>/")
-    downloads.add_argument("--manifest-path", required=True, help="Parquet table of caminho and sha256")
+    landed = (downloads, output, salt)
+    command("landing", _landing, "keep the school table current from a folder of downloads", *landed, restricted)
+    command("downloads", _downloads, "the same through the quality gate into the warehouse", *landed, warehouse, table)
 
     backfill = command("backfill", _backfill, "build the school mart from the loaded tables", data, output)
     backfill.add_argument("--year", type=int, help="default: all")
@@ -264,27 +311,32 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish", _publish, "publish the years that pass the quality gate", data, output, warehouse, salt)
     command("deliveries", _deliveries, "take landed files from checksum to warehouse", data, output, warehouse, salt)
     command("merge-census", _merge_census, "update the census rows in force", census_rows, batch, output)
-    merging = (exam_rows, batch, output, salt, buckets, restricted)
+    merging = (exam_rows, batch, output, salt, restricted)
     command("merge-exam", _merge_exam, "update the current row of each candidate", *merging)
+    create = command("create-tables", _create_tables, "declare candidates and schools for fast joins", warehouse)
+    create.add_argument("--buckets", required=True, type=int, help="parts per year, each best about 1 GB of candidates")
+    command("analyze", _analyze, "collect a table's column statistics in the metastore", warehouse, table)
     command("load-schools", _load_schools, "load the schools and their results into the warehouse", data, warehouse)
     command("store", _store, "load the pseudonymised candidates into the warehouse", data, warehouse, salt)
     command("erase", _erase, "erase the candidates who asked for it", data, warehouse, salt)
     command("retain", _retain, "archive and drop the candidates of expired years", warehouse, period)
+    command("sweep", _sweep, "erase and retain in one go, with a receipt", data, warehouse, salt, period)
+    fact = (data, output, salt, restricted)
+    command("publish-candidates", _publish_candidates, "publish the candidates with their schools' attributes", *fact)
 
-    sweep = command("sweep", _sweep, "erase and retain in all tables of candidates", data, warehouse, salt, period)
-    sweep.add_argument("--merged-path", help="output of merge-exam")
-    sweep.add_argument("--stream-path", help="output of stream-candidates")
-    sweep.add_argument("--fact-path", help="a published candidate fact table")
+    shown = command("release", _release, "publish candidates for outside use", exam_rows, output, salt, restricted)
+    shown.add_argument("--requests-path", help="Parquet table of erasure requests, which are remembered")
+    shown.add_argument("--expired-up-to", type=int, help="the last year to leave out, which is remembered")
+    shown.add_argument("--min-group", type=int, default=release.MIN_GROUP, help="people who must look alike")
 
     files = command("stream-files", _stream_files, "stage each raw file once as it lands", output, every)
     files.add_argument("--raw-path", required=True, help="raw storage, into whose folder files/ anyone may copy")
     files.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"], help="of files copied in")
     files.add_argument("--quiet-seconds", type=float, default=60, help="how long a copy must have stopped growing")
-    arriving = (exam_rows, output, salt, every, restricted)
+    arriving = (exam_rows, output, salt, every, restricted, state)
     command("stream-candidates", _stream_candidates, "anonymise arriving exam rows", *arriving)
     command("stream-quality", _stream_quality, "watch the quality of arriving exam rows", exam_rows, output, every)
-    mart = command("stream-mart", _stream_mart, "keep the mart current", exam_rows, census_rows, output, every, buckets)
-    mart.add_argument("--state-partitions", type=int, help="fixed at the first start; default: by the cluster's size")
+    command("stream-mart", _stream_mart, "keep the mart current", exam_rows, census_rows, output, every, state)
     accesses = command("stream-accesses", _stream_accesses, "count report accesses per hour", output, every)
     accesses.add_argument("--log-path", required=True, help="folder of Parquet files with rows of the access log")
 
@@ -303,9 +355,17 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the queries below")
     query.epilog, query.formatter_class = _catalogue(), argparse.RawDescriptionHelpFormatter
 
-    sql = command("sql", _sql, "show or export the result of SQL over the warehouse's tables", warehouse, export)
+    sql = command("sql", _sql, "show or export the result of SQL over the warehouse", warehouse, export, parameters)
     sql.add_argument("statement", help="Spark SQL, in which :name stands for a parameter")
-    sql.add_argument("--parameters", type=json.loads, help='values as a JSON object, such as {"year": 2023}')
+
+    result = command("result", _result, "serve a named result, computing it if need be", warehouse, export, parameters)
+    result.add_argument("name")
+    result.add_argument("--define", metavar="STATEMENT", help="the SQL that the name stands for from now on")
+    command("prune-results", _prune_results, "clear out the stored results that are outdated", warehouse)
+
+    command("index-names", _index_names, "index the names of schools, municipalities and districts", data, index)
+    search = command("search", _search, "find names in the index, ignoring case and accents", index, export)
+    search.add_argument("terms", nargs="+")
     return parser
 
 

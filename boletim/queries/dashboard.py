@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.operators import maps, views
+from boletim.operators import areas, maps, views
 from boletim.operators.search import name_index, search
 from boletim.operators.views import Filters
 from boletim.plans import panels, reports
 from boletim.sources.exports import export_csv, export_layers
 from boletim.sources.inputs import Inputs
+from boletim.sources.trigrams import TrigramIndex
 from boletim.workspace import output_folder, session_salt, stage
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,13 @@ def search_names(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFA
     return search(name_index(inputs.census, inputs.municipalities), terms)
 
 
+def indexed_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
+    """Store a trigram index of all names, and answer the same searches from its postings."""
+    inputs, index = Inputs(spark, data_dir), TrigramIndex(spark, output_folder(spark, "name_index"))
+    index.build(name_index(inputs.census, inputs.municipalities))
+    return index.search(terms)
+
+
 def municipality_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a GeoJSON layer of municipalities per year, and return its features."""
     inputs = Inputs(spark, data_dir)
@@ -70,6 +78,14 @@ def school_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return features
 
 
+def school_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a GeoJSON layer per year in which each school has the part of its municipality that is nearest to it."""
+    inputs = Inputs(spark, data_dir)
+    features = stage(areas.school_areas(inputs.school_table, inputs.municipalities))
+    export_layers(features, output_folder(spark, "school_areas"))
+    return features
+
+
 def school_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the per-school records of the aggregates API as JSON Lines, and read them back."""
     return reports.export_school_records(Inputs(spark, data_dir).school_table, output_folder(spark, "school_records"))

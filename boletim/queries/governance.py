@@ -6,7 +6,7 @@ from boletim.layout import MEANS, PARTITION_COLUMNS
 from boletim.operators import access, lineage, privacy
 from boletim.operators.conform import normalize_exam
 from boletim.operators.schools import with_district
-from boletim.plans import governance, publishing
+from boletim.plans import governance, publishing, release
 from boletim.sources.inputs import Inputs
 from boletim.sources.warehouse import Warehouse
 from boletim.workspace import output_folder, session_salt
@@ -49,6 +49,12 @@ def candidates_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(publishing.CANDIDATES_TABLE).select(*privacy.ANONYMOUS_COLUMNS)
 
 
+def released_candidates(spark: SparkSession, data_dir: str, expired_up_to: int = 2020) -> DataFrame:
+    """Publish single candidates for outside use, none expired, erased or in a group under five, and read them back."""
+    inputs, path, salt = Inputs(spark, data_dir), output_folder(spark, "release"), session_salt(spark)
+    return release.release_candidates(inputs.exam, path, salt, inputs.table("erasure_requests"), expired_up_to).read()
+
+
 def role_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each role an extract of the schools in its districts, and read all extracts back."""
     inputs = Inputs(spark, data_dir)

@@ -12,6 +12,7 @@ from boletim.operators.conform import normalize_census, normalize_exam
 from boletim.operators.privacy import anonymize
 from boletim.operators.schools import with_district
 from boletim.plans import publishing
+from boletim.plans.restrictions import Restrictions
 from boletim.plans.run_log import RunLog
 from boletim.plans.school_mart import backfill, build_with_lineage
 from boletim.sources.inputs import Inputs
@@ -29,6 +30,14 @@ _RESULTS_BY_NETWORK = """
     WHERE ano >= :first_year
     GROUP BY ano, rede, infra_index
 """
+_CANDIDATES_LEFT_BEHIND = """
+    SELECT escolas.ano, rede, infra_index,
+           count(nota_mt) AS n_scored,
+           count_if(round(avg_mt - nota_mt, 6) > :margin) AS n_behind,
+           avg(abs(nota_mt - avg_mt)) AS mean_distance
+    FROM candidatos JOIN escolas USING (chave_escola)
+    GROUP BY ALL
+"""
 
 
 def normalized_exam(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +106,8 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the anonymised candidate table, and read it back."""
     inputs, path, salt = Inputs(spark, data_dir), output_folder(spark, "candidate_fact"), session_salt(spark)
-    return publishing.publish_candidates(inputs.exam, inputs.census, inputs.municipalities, path, salt).read()
+    tables = inputs.exam, inputs.census, inputs.municipalities
+    return publishing.publish_candidates(*tables, path, salt, Restrictions.at(spark, path)).read()
 
 
 def stored_exam_partitions(
@@ -119,3 +129,13 @@ def results_by_network(spark: SparkSession, data_dir: str, first_year: int = 202
     columns = ["co_escola", "ano", "nome", "rede", "codigo_municipio", *MEANS, "count_inscritos", "infra_index"]
     warehouse.publish("escolas", Inputs(spark, data_dir).school_table.select(*columns))
     return warehouse.sql(_RESULTS_BY_NETWORK, {"first_year": first_year})
+
+
+def candidates_left_behind(spark: SparkSession, data_dir: str, margin: int = 100) -> DataFrame:
+    """Publish bucketed candidates and schools, and ask in SQL how many trail their own school's maths mean by far."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark, "analysis")
+    publishing.create_joinable_tables(warehouse, spark.sparkContext.defaultParallelism)
+    publishing.store_candidates(inputs.exam, warehouse, session_salt(spark))
+    publishing.publish_schools(inputs.exam, inputs.census, inputs.municipalities, warehouse)
+    warehouse.analyze(publishing.SCHOOLS_TABLE)
+    return warehouse.sql(_CANDIDATES_LEFT_BEHIND, {"margin": margin})

@@ -9,13 +9,13 @@ from boletim import workspace
 from boletim.cli import main, ready_made_queries
 from boletim.layout import CENSUS_RAW_DDL, EXAM_RAW_DDL
 from boletim.plans.merges import census_in_force
-from boletim.plans.publishing import publish_candidates
 from boletim.sources.inputs import Inputs
 from boletim.streaming.exam import live_school_mart
 from tests.support import frame, records, rows_in_files, tuples, utc
 
 # The salt and the registration numbers are made up.
 SALT = ["--salt", "made-up-salt"]
+MUNICIPALITIES_DDL = "co_municipio string, no_municipio string, diretoria string"
 
 
 @pytest.fixture
@@ -32,6 +32,7 @@ def data(spark, tmp_path):
     tables = {
         "exam_raw": frame(spark, EXAM_RAW_DDL, exam),
         "census_raw": frame(spark, CENSUS_RAW_DDL, census),
+        "municipalities": frame(spark, MUNICIPALITIES_DDL, [("01", "Poá", "L")]),
         "erasure_requests": frame(spark, "nu_inscricao string", [("person-2",), ("person-3",)]),
     }
     for name, rows in tables.items():
@@ -71,35 +72,35 @@ def test_one_sweep_reaches_every_table_and_later_loads_honour_it(spark, data, tm
     def warehouse() -> list:
         return ["--warehouse-path", tmp_path / "dw", "--database", workspace.unique_name("run")]
 
-    def load(batch: str) -> None:
-        exam = ["--exam-path", data / "exam_raw.parquet", "--warehouse-path", tmp_path / "dw", *SALT]
+    def load(batch: str, *binding) -> None:
+        exam = ["--exam-path", data / "exam_raw.parquet", *binding, *SALT]
+        run("publish-candidates", "--data", data, *binding, *SALT, "--output-path", tmp_path / "fact")
         run("store", "--data", data, *warehouse(), *SALT)
-        run("merge-exam", *exam, "--batch", batch, "--buckets", 2, "--output-path", tmp_path / "merged")
+        run("merge-exam", *exam, "--batch", batch, "--output-path", tmp_path / "merged")
         run("stream-candidates", *exam, "--output-path", tmp_path / "stream")
 
     def scores_left() -> list[list[float]]:
         return [
-            [row["nota_mt"] for row in rows_in_files(tmp_path / name)]
+            [row["nota_mt"] for row in rows_in_files(tmp_path / name) if "nota_mt" in row]
             for name in ("dw/candidatos", "merged", "stream", "fact")
         ]
 
-    inputs, districts = Inputs(spark, data), frame(spark, "co_municipio string, diretoria string", [])
-    publish_candidates(inputs.exam, inputs.census, districts, str(tmp_path / "fact"), SALT[1])
-    load("first")
-    tables = [part for name in ("merged", "stream", "fact") for part in (f"--{name}-path", tmp_path / name)]
+    load("first", "--warehouse-path", tmp_path / "dw")
     for _ in range(2):
-        run("sweep", "--data", data, *warehouse(), *SALT, "--as-of", 2025, "--keep-years", 5, *tables)
+        run("sweep", "--data", data, *warehouse(), *SALT, "--as-of", 2025, "--keep-years", 5)
         assert scores_left() == [[500.0]] * 4
     receipts = Counter()
     for row in rows_in_files(tmp_path / "dw" / "_receipts"):
         receipts[row["table"], row["reason"]] += row["n_rows"]
-    names = ("candidatos", "merged", "stream", "fact")
+    names = ["candidatos", *(f"file:{tmp_path / path}" for path in ("merged/current", "stream/candidates", "fact"))]
     assert +receipts == {(name, reason): n for name in names for reason, n in (("expired", 1), ("erased", 2))}
-    assert [row["avg_mt"] for row in rows_in_files(tmp_path / "dw" / "candidatos_arquivo")] == [400.0]
+    archived = [(row["tabela"], row["avg_mt"]) for row in rows_in_files(tmp_path / "dw" / "candidatos_arquivo")]
+    assert sorted(archived) == sorted((name, 400.0) for name in names)
 
-    frame(spark, EXAM_RAW_DDL, records(inputs.exam)).write.mode("append").parquet(str(data / "exam_raw.parquet"))
+    again = records(Inputs(spark, data).exam)
+    frame(spark, EXAM_RAW_DDL, again).write.mode("append").parquet(str(data / "exam_raw.parquet"))
     load("again")
-    assert scores_left() == [[500.0, 500.0], [500.0], [500.0], [500.0]]
+    assert scores_left() == [[500.0, 500.0], [500.0], [500.0], [500.0, 500.0]]
 
 
 def test_a_batch_is_merged_and_a_stream_catches_up(spark, data, tmp_path):
@@ -111,6 +112,22 @@ def test_a_batch_is_merged_and_a_stream_catches_up(spark, data, tmp_path):
     assert tuples(live_school_mart(spark, str(tmp_path / "live")), "avg_mt", "infra_index") == [(600.0, 1)]
 
 
+def test_a_stored_result_and_a_search_are_served_by_later_commands(data, tmp_path):
+    def warehouse() -> list:
+        return ["--warehouse-path", tmp_path / "dw", "--database", workspace.unique_name("run")]
+
+    run("create-tables", "--buckets", 2, *warehouse())
+    run("store", "--data", data, *warehouse(), *SALT)
+    request = ["result", "best", "--parameters", '{"year": 2024}']
+    run(*request, *warehouse(), "--define", "SELECT max(nota_mt) AS best FROM candidatos WHERE ano = :year")
+    run(*request, *warehouse(), "--output-path", tmp_path / "best", "--format", "json")
+    assert exported(tmp_path / "best") == [{"best": 700.0}]
+
+    run("index-names", "--data", data, "--index-path", tmp_path / "index")
+    run("search", "POA", "--index-path", tmp_path / "index", "--output-path", tmp_path / "found", "--format", "json")
+    assert [row["name"] for row in exported(tmp_path / "found")] == ["Poá"]
+
+
 def test_a_query_is_exported(data, tmp_path):
     run("query", "school_scores", "--data", data, "--output-path", tmp_path / "out", "--format", "json")
     assert {row["ano"]: row["avg_mt"] for row in exported(tmp_path / "out")} == {2019: 400.0, 2024: 600.0, 2025: 300.0}
