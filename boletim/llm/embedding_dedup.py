@@ -12,7 +12,6 @@ box far from another, and then the work grows with the square of the number of d
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from boletim.llm.components import connected_components, smallest_reachable
-from boletim.llm.texts import bound_batches
+from boletim.llm.gram import gram_matrix
+from boletim.llm.texts import bound_batches, bounds_of
 from boletim.operators.skew import running
 from boletim.workspace import stage
 
@@ -65,6 +65,8 @@ def similar_vector_groups(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
     has a null or non-finite component, links with nothing, nor do vectors of different lengths.
     Equal vectors link with each other, but are joined only once. Rows that repeat an id are vectors
     of their own. ``component_id`` is the smallest id that links lead to, and its row is kept.
+    A stray vector of great length takes no more memory than its own. An empty table gives no rows, and
+    other columns are ignored.
     """
     bound_batches(vectors.sparkSession)
     # Single precision widens exactly, so it stays as it is until a task needs it.
@@ -103,28 +105,26 @@ def similar_vector_groups(vectors: DataFrame, join: GridJoin = GridJoin()) -> Da
 def _unit_rows(values: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors scaled to length one, cut or padded with zeros to ``width``."""
     lengths, flat = pc.list_value_length(values).to_numpy(), pc.list_flatten(values).to_numpy()
-    matrix = np.zeros((len(lengths), max(width, lengths.max(initial=1))))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = flat
+    bounds = bounds_of(lengths)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
+    exponents = np.frexp(np.maximum.reduceat(np.abs(flat), bounds[:-1]))[1]
+    flat = np.ldexp(flat.astype(np.float64), -np.repeat(exponents, lengths))
+    flat /= np.repeat(np.sqrt(np.add.reduceat(flat * flat, bounds[:-1])), lengths)
+    if (lengths == width).all():
+        return flat.reshape(-1, width)
+    matrix = np.zeros((len(lengths), width))
+    matrix[np.arange(width) < lengths[:, None]] = flat[np.arange(len(flat)) - np.repeat(bounds[:-1], lengths) < width]
+    return matrix
 
 
 def _principal_axes(nodes: DataFrame) -> np.ndarray:
     """The eigenvectors of the covariance of all distinct vectors, leading first, from sums that the tasks add up."""
     width = nodes.agg(F.mode(F.size("values"), deterministic=True)).first()[0] or 1
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            extended = np.column_stack([_unit_rows(batch["values"], width), np.ones(batch.num_rows)])
-            sums += extended.T @ extended
-        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
-
-    partial_sums = nodes.select("values").mapInArrow(moments, "cell bigint, total double")
-    cells = partial_sums.groupBy("cell").sum("total").toArrow()
-    sums = np.zeros((width + 1, width + 1))
-    sums.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
+    def with_ones(values: pa.Array) -> np.ndarray:
+        return np.vstack([_unit_rows(values, width).T, np.ones(len(values))])
+
+    sums = gram_matrix(nodes.select("values"), with_ones, width + 1)
     scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(sums[-1, -1], 1)
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1]
 
@@ -181,7 +181,9 @@ def _join_blocks(ordered: DataFrame, axes: np.ndarray, join: GridJoin) -> DataFr
     leading = axes[:, : max(join.dimensions, len(axes) // 2)]
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(join, leading, tile)
+        lengths = pc.list_value_length(tile["values"])
+        alike = (tile.filter(pc.equal(lengths, length)) for length in lengths.unique())
+        return pa.concat_tables(_join_tile(join, leading, part) for part in alike)
 
     sides = _close_blocks(ordered, join).select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
     tiles = ordered.drop("point").join(sides, "block").groupBy("a", "b")
@@ -189,10 +191,10 @@ def _join_blocks(ordered: DataFrame, axes: np.ndarray, join: GridJoin) -> DataFr
 
 
 def _join_tile(join: GridJoin, axes: np.ndarray, tile: pa.Table) -> pa.Table:
+    """The links among vectors of one length, between those of block ``a`` and those of block ``b``."""
     tile = tile.sort_by("rank")
     node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    lengths = pc.list_value_length(tile["values"]).to_numpy()
-    units = _unit_rows(tile["values"], max(lengths.max(), len(axes)))
+    units = _unit_rows(tile["values"], max(len(tile["values"][0]), len(axes)))
     leading = units[:, : len(axes)] @ axes
     points, outlines = np.ascontiguousarray(leading[:, : join.dimensions]), _outlines(leading)
     n_links, root = np.zeros(len(node), np.int64), np.arange(len(node))
@@ -215,15 +217,15 @@ def _join_tile(join: GridJoin, axes: np.ndarray, tile: pa.Table) -> pa.Table:
         a, b = np.flatnonzero(possible.any(axis=1)) + left.start, np.flatnonzero(possible.any(axis=0)) + right.start
         rows, columns = np.nonzero(units[a] @ units[b].T >= join.threshold)
         a, b = a[rows], b[columns]
-        counts = (a < b) & (lengths[a] == lengths[b])
-        a, b = a[counts], b[counts]
+        a, b = a[a < b], b[a < b]
         np.add.at(n_links, a, copies[b])
         np.add.at(n_links, b, copies[a])
         if (root[a] != root[b]).any():
             root = smallest_reachable(root[a], root[b], len(node))[root]
 
-    split = int(np.searchsorted(block, block[-1]))
-    visit(slice(0, split or len(node)), slice(split, len(node)))
+    sides = [slice(*np.searchsorted(block, [own, own + 1])) for own in (tile["a"][0].as_py(), tile["b"][0].as_py())]
+    if all(side.start < side.stop for side in sides):
+        visit(*sides)
     linked = n_links > 0
     return pa.table({"node": node[linked], "n_links": n_links[linked], "root": node[root[linked]]})
 

@@ -9,7 +9,7 @@ orthogonal. The product of the factors is the R of a QR decomposition, and its S
 Rows are never shuffled or collected, and Q is never stored: only square matrices of the vectors' width travel.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from boletim.functions import quoted
+from boletim.llm.gram import as_matrix, gram_matrix
 from boletim.llm.texts import bound_batches, bounds_of
 
 MAX_WIDTH = 8192
@@ -109,7 +110,7 @@ def whiten(vectors: DataFrame, whitening: Whitening, column: str = "embedding")
     def project(values: pa.Array) -> pa.Array:
         is_missing = values.is_null()
         lengths = np.where(is_missing.to_numpy(zero_copy_only=False), 0, len(whitening.variances))
-        coordinates = whitening.apply(_matrix(values.drop_null(), whitening.width)).ravel()
+        coordinates = whitening.apply(as_matrix(values.drop_null(), whitening.width)).ravel()
         return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), coordinates, mask=is_missing)
 
     bound_batches(vectors.sparkSession)
@@ -125,10 +126,10 @@ def identity_error(vectors: DataFrame, whitening: Whitening, column: str = "embe
         return 0.0
     rows = vectors.where(is_finite(column)).select(F.col(quoted(column)).alias("vector"))
 
-    def with_ones(block: np.ndarray) -> np.ndarray:
-        return np.vstack([whitening.apply(block).T, np.ones(len(block))])
+    def with_ones(block: pa.Array) -> np.ndarray:
+        return np.vstack([whitening.apply(as_matrix(block, whitening.width)).T, np.ones(len(block))])
 
-    moments = _gram(rows.where(F.size("vector") == whitening.width), whitening.width, with_ones, size + 1)
+    moments = gram_matrix(rows.where(F.size("vector") == whitening.width), with_ones, size + 1)
     moments /= max(moments[-1, -1], 1)
     return float(np.abs(moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1]) - np.eye(size)).max())
 
@@ -145,7 +146,7 @@ def _triangular_factors(rows: DataFrame, centre: Centre) -> list[np.ndarray]:
     width, factors, n_shifted = len(centre.sums), [], 0
     identity = np.eye(width)
     while True:
-        gram = _gram(rows, width, partial(_orthogonalised, centre, tuple(factors)), width)
+        gram = gram_matrix(rows, partial(_orthogonalised, centre, tuple(factors)), width)
         values, basis = np.linalg.eigh(gram)
         # This exceeds the rounding error of the Gram matrix and of its factorisation.
         shift = 11 * (np.sqrt(centre.count) + width + 1) * _ROUNDOFF * np.trace(gram)
@@ -162,8 +163,8 @@ def _triangular_factors(rows: DataFrame, centre: Centre) -> list[np.ndarray]:
             return [*factors, np.linalg.qr(root, mode="r")]
 
 
-def _orthogonalised(centre: Centre, factors: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
-    columns = np.ascontiguousarray(centre.subtract_from(rows).T)
+def _orthogonalised(centre: Centre, factors: Sequence[np.ndarray], block: pa.Array) -> np.ndarray:
+    columns = np.ascontiguousarray(centre.subtract_from(as_matrix(block, len(centre.sums))).T)
     for factor in factors:
         _substitute(columns, factor)
     return columns
@@ -177,43 +178,3 @@ def _substitute(columns: np.ndarray, factor: np.ndarray) -> None:
         _substitute(columns[half:], factor[half:, half:])
     else:
         columns /= factor
-
-
-def _gram(rows: DataFrame, width: int, as_columns: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the outer products of what ``as_columns`` makes of each row.
-
-    A task sums one matrix. Its lines are added up by as many tasks again, so one matrix reaches the driver.
-    """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            columns = as_columns(_matrix(batch["vector"], width))
-            total += columns @ columns.T
-        yield _filled_lines(total)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _filled_lines(_sum_of_lines(batches, size))
-
-    bound_batches(rows.sparkSession)
-    ddl = "line bigint, entries array<double>"
-    lines = rows.mapInArrow(multiply, ddl).repartition("line").mapInArrow(add, ddl)
-    return _sum_of_lines(lines.toArrow().to_batches(), size)
-
-
-def _filled_lines(matrix: np.ndarray) -> pa.RecordBatch:
-    lines = np.flatnonzero(matrix.any(axis=1))
-    bounds = np.arange(len(lines) + 1, dtype=np.int32) * len(matrix)
-    return pa.record_batch({"line": lines, "entries": pa.ListArray.from_arrays(bounds, matrix[lines].ravel())})
-
-
-def _sum_of_lines(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
-    total = np.zeros((size, size))
-    for batch in batches:
-        for line, entries in zip(batch["line"].to_numpy(), _matrix(batch["entries"], size)):
-            total[line] += entries
-    return total
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), width)

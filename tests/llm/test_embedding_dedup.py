@@ -1,8 +1,10 @@
 """The grid order join against all cosines."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,16 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_covers_every_vector(spark):
     rows = [(row["vec_id"], row["embedding"]) for row in sample_table("embeddings")]
     assert tuples(queries.similar_vectors(spark, data_dir(SAMPLE))) == plain_groups(rows)
+
+
+def test_a_very_long_vector_is_not_padded_to(spark):
+    draw = np.random.default_rng(2)
+    long = draw.normal(size=1_000_000)
+    rows = list(enumerate([*draw.normal(size=(600, 6)).tolist(), long.tolist(), (long + 0.1).tolist()]))
+    assert tuples(similar_vector_groups(frame(spark, DDL, rows))) == plain_groups(rows)
+
+    tracemalloc.start()
+    embedding_dedup._unit_rows(pa.array([row[1] for row in rows]), 6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 1024**2
