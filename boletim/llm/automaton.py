@@ -36,7 +36,7 @@ class Automaton:
         """The positions in ``data`` after which patterns accept, and which do. New texts begin at ``restarts``.
 
         The bytes are cut into lanes that advance side by side from ``START``. Each lane is then run again
-        from the state in which the one before it ended, until it meets its earlier states, which is soon.
+        from the state in which the one before it ended, until it meets its earlier states.
         """
         n_classes = self.transitions.shape[1]
         classes = np.insert(self.byte_class.take(data), restarts, n_classes - 1)
@@ -47,17 +47,7 @@ class Automaton:
         state = np.zeros(lanes.shape[1], np.int32)
         for step, symbols in enumerate(lanes):
             state = table.take(state + symbols, out=states[step], mode="clip")
-        stale = np.arange(1, lanes.shape[1])
-        while len(stale):
-            state = states[-1, stale - 1]
-            for step, symbols in enumerate(lanes):
-                state = table[state + symbols[stale]]
-                differs = state != states[step, stale]
-                stale, state = stale[differs], state[differs]
-                if not len(stale):
-                    break
-                states[step, stale] = state
-            stale = stale[stale + 1 < lanes.shape[1]] + 1
+        _join_lanes(table, lanes, states)
         steps, lane = np.nonzero(np.repeat(self.accepts != 0, n_classes).take(states, mode="clip"))
         places = lane * _LANE_BYTES + steps
         order = np.argsort(places)
@@ -65,6 +55,35 @@ class Automaton:
         return places[order] - inserted_before, self.accepts[states[steps, lane][order] // n_classes]
 
 
+def _join_lanes(table: np.ndarray, lanes: np.ndarray, states: np.ndarray) -> None:
+    """Correct ``states`` until every lane goes on from where the one before it ended.
+
+    In prose a lane forgets its start within a few bytes. In a long run, such as of base64, a correction
+    would creep through one lane after the other. So it is also tried as a guess on the lanes ahead,
+    on four times as many whenever it has got through them all.
+    """
+    n_lanes = lanes.shape[1]
+
+    def rerun(chosen: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The lanes that follow those ``chosen`` ones that now end in another state."""
+        for step, symbols in enumerate(lanes):
+            if not len(chosen):
+                break
+            state = table[state + symbols[chosen]]
+            differs = state != states[step, chosen]
+            chosen, state = chosen[differs], state[differs]
+            states[step, chosen] = state
+        return chosen[chosen + 1 < n_lanes] + 1
+
+    stale, reaches = np.arange(1, n_lanes), np.ones(n_lanes + 2, np.int64)
+    while len(heads := rerun(stale, states[-1, stale - 1])):
+        reach = np.minimum(reaches[heads], np.diff(heads, append=n_lanes))
+        guessed = np.arange(reach.sum()) + np.repeat(heads - (reach.cumsum() - reach), reach)
+        stale = np.union1d(guessed, rerun(guessed, np.repeat(states[-1, heads - 1], reach)))
+        reaches[:] = 1
+        reaches[heads + reach + 1] = 4 * reach
+
+
 class Matcher:
     """Runs an anchored automaton from one position, a byte at a time."""
 

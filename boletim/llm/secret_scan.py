@@ -98,7 +98,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``secrets``: each text's spans, as ``kind``, ``start`` and exclusive ``end`` in code points from 0.
 
     Spans of one kind never overlap; those of different kinds may. Null and empty texts have none.
-    Every row is scanned in full and on its own, repeated ones too, without a shuffle.
+    Every row is scanned in full and on its own, repeated ones too, without a shuffle. An empty table
+    stays empty, and a column that is already called ``secrets`` is replaced.
     """
     ddl = "array<struct<kind: string, start: bigint, end: bigint>>"
     scan = per_text(docs.sparkSession, Scanner(rules).spans, ddl, _CHUNK_BYTES)

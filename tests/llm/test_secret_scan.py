@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from boletim.llm import queries
-from boletim.llm.automaton import compile_patterns
+from boletim.llm.automaton import START, compile_patterns
 from boletim.llm.secret_scan import BASE_RULES, Rule, Scanner, find_secrets, redact_secrets
 from tests.llm.corpus import CLASHING, SAMPLE, documents, odd_rows, ordered, sample_table
 from tests.support import data_dir, records, tuples
@@ -127,3 +128,21 @@ def test_the_query_digests_the_base_spans(spark):
         assert (result["spans"], result["base_sha256"]) == (joined, hashlib.sha256(joined.encode()).hexdigest())
         assert result["n_assign"] + result["n_access"] + result["n_hex"] == len(spans)
     assert not found
+
+
+def test_long_runs_are_scanned_exactly_and_not_lane_by_lane():
+    draw, automaton = np.random.default_rng(0), EVERYTHING.starts
+
+    def run(length: int) -> bytes:
+        return draw.choice(list(b"ABCDeyJxyz0189_-"), length).astype(np.uint8).tobytes()
+
+    data = b"".join(run(draw.integers(20_000)) + draw.choice([b".", b". ", b" ", b"0a" * 300]) for _ in range(30))
+    state, rows, expected = START, automaton.transitions[:, automaton.byte_class].tolist(), []
+    for place, byte in enumerate(data):
+        state = rows[state][byte]
+        expected += [(place, automaton.accepts[state])] if automaton.accepts[state] else []
+    assert expected and list(zip(*automaton.scan(np.frombuffer(data, np.uint8), np.zeros(1, int)))) == expected
+
+    began = time.process_time()
+    automaton.scan(np.frombuffer(run(50) + b"." + run(10_000_000), np.uint8), np.zeros(1, int))
+    assert time.process_time() - began < 10
