@@ -1,6 +1,8 @@
 """Token ids for chunks of texts, from a tokenizer of the ``tokenizers`` library."""
 
+import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -13,14 +15,20 @@ from boletim.llm.texts import bounds_of, split_words
 MAX_REMEMBERED_BYTES = 48 * 1024**2
 
 _PIECES_AT_ONCE = 8192
-_PROBE = " It's 12  o'clock,\tΣΟΦΟΣ ́e said:\r\n\n“new york” - of the\x0b3 4\x0c. . ! "
+# Steps of a tokenizer that treat a word the same whatever stands beside it.
+_LOCAL_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
+_SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPLITS_AT_BLANKS = ("BertPreTokenizer", "Whitespace", "WhitespaceSplit")
+_WITHIN_PIECES = ("ByteLevel", "Digits", "Punctuation", "Split", *_SPLITS_AT_BLANKS)
+# A branch of a pattern that cannot match white space: plain letters, or a class of letters, digits or non-blanks.
+_BLANKLESS = re.compile(r"[a-z']+|\[(?:\\p\{[LMN]\})+\]\+?|\[\^\\s(?:\\p\{[LMN]\})*\]\+?")
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation.
 
-    Most words of a corpus repeat. If the tokenizer drops white space and encodes each word alone,
-    which is tried on a probe, a word is encoded once and its ids are remembered.
+    Most words of a corpus repeat. If its definition shows that the tokenizer drops white space and
+    encodes each word alone, a word is encoded once and its ids are remembered.
     """
 
     def __init__(self, definition: str, end_id: int, max_remembered_bytes: int = MAX_REMEMBERED_BYTES):
@@ -32,7 +40,7 @@ class Encoder:
         self._end_id = end_id
         self._max_remembered_bytes = max_remembered_bytes
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self.by_word = self._encode([_PROBE]).flatten().equals(self._encode(_PROBE.split()).flatten())
+        self.by_word = _encodes_words_alone(self._tokenizer, json.loads(definition))
         self._words, self._ids = pa.array([], pa.string()), self._encode([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,3 +77,25 @@ class Encoder:
         ]
         bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), np.fromiter(chain.from_iterable(ids), self.dtype))
+
+
+def _encodes_words_alone(tokenizer: Tokenizer, definition: dict) -> bool:
+    """Only steps that are known to be safe count. Any other tokenizer is given whole texts."""
+    normalizers = _steps(definition["normalizer"], "normalizers")
+    first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    keeps_only_matches = first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]
+    branches = first["pattern"].get("Regex", "").split("|") if keeps_only_matches else [""]
+    added = "".join(token["content"] for token in definition["added_tokens"])
+    return (
+        all(step["type"] in _LOCAL_NORMALIZERS or step == _SQUEEZE for step in normalizers)
+        and (first["type"] in _SPLITS_AT_BLANKS or all(map(_BLANKLESS.fullmatch, branches)))
+        and all(step["type"] in _WITHIN_PIECES for step in later)
+        and not re.search(r"\s", added + (tokenizer.normalizer.normalize_str(added) if normalizers else ""))
+        and not definition["model"].get("dropout")
+    )
+
+
+def _steps(step: dict | None, key: str) -> list[dict]:
+    if step and step["type"] == "Sequence":
+        return [inner for part in step[key] for inner in _steps(part, key)]
+    return [step] if step else []

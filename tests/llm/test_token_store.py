@@ -51,6 +51,13 @@ def test_remembering_words_changes_no_id(path, texts):
     assert ENCODERS[path].by_word == (path == WORDS)
 
 
+def test_a_token_of_several_words_is_kept_whole():
+    tokenizer = Tokenizer.from_file(str(WORDS))
+    tokenizer.add_tokens(["sao paulo"])
+    ids, _ = Encoder(tokenizer.to_str(), 1).encode(pa.array(["to sao paulo"]))
+    assert ids.tolist() == [*tokenizer.encode("to sao paulo", add_special_tokens=False).ids, 1] and len(ids) == 3
+
+
 def test_every_row_comes_back_by_key_and_in_order(spark, tmp_path):
     rows = [
         (n * 7 % 40 - 5, " ".join(prose(n, 30))) for n in range(40)
