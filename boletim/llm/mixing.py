@@ -43,9 +43,10 @@ class Recipe:
 
 
 class Mix(NamedTuple):
-    """``documents`` has a row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
-    the words ``taken``. ``segments`` is the order of training: from ``offset`` on, each ``slot`` holds
-    ``n_words`` words of ``doc_id`` from its word ``first_word``, counted from 0, in pass ``pass_no``.
+    """``documents`` has a row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, the
+    words ``taken`` and the ``slots`` that hold them. ``segments`` is the order of training: from ``offset``
+    on, each ``slot`` holds ``n_words`` words of ``doc_id`` from its word ``first_word``, counted from 0,
+    in pass ``pass_no``.
     """
 
     documents: DataFrame
@@ -58,11 +59,14 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     A size is the number of words between ASCII white space. Null and blank texts have size 0 and are
     never taken. Null is a source of its own, and repeated rows are documents of their own. Only the
     last document of a source may be taken in part. Reruns agree, however the input is partitioned.
+    A long text spans as many slots as it needs. An empty table gives no rows, and other columns are ignored.
     """
-    rows, segments = _schedule(docs, recipe)
-    taken = segments.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    rows, segments = _schedule(_word_counts(docs), recipe)
+    taken = segments.groupBy("row").agg(F.sum("n_words").alias("taken"), F.collect_list("slot").alias("slots"))
     documents = rows.join(taken, "row", "left").select(
-        "key.doc_id", "key.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+        *("key.doc_id", "key.source", "size", "source_size", "target"),
+        F.zeroifnull("taken").alias("taken"),
+        F.sort_array(F.coalesce("slots", F.array())).alias("slots"),
     )
     order = segments.select("slot", "offset", "key.doc_id", "key.source", "pass_no", "first_word", "n_words")
     return Mix(documents, order)
@@ -70,16 +74,30 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of the mix as they are, each as often as it is taken; a part counts if it is half the text or more."""
-    rows, segments = _schedule(docs, recipe)
+    rows, segments = _schedule(_word_counts(docs), recipe)
     taken = segments.groupBy("row").agg(F.sum("n_words").alias("taken"))
     copies = F.zeroifnull(F.sum(F.round(F.try_divide("taken", "size")))).cast("long").alias("copies")
     wanted = rows.join(taken, "row", "left").groupBy("key").agg(copies, F.count("*").alias("n_rows"))
     return take_copies(docs, wanted, ["source"])
 
 
-def _schedule(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
-    size = per_text(docs.sparkSession, count_words, "bigint")("text")
-    sized = stage(docs.select(document_key("source"), size.alias("size"), F.monotonically_increasing_id().alias("row")))
+def training_order(stored: DataFrame, block_tokens: int = 2048, seed: int = 0) -> DataFrame:
+    """The order in which to read a mix whose documents are stored with a ``source``, a ``start`` and ``n_tokens``.
+
+    From ``offset`` on, each ``slot`` holds the ``n_tokens`` from ``start``. Every token comes exactly
+    once, and the sources alternate by the same schedule as in a mix.
+    """
+    sizes = stored.select(F.struct("start", "source").alias("key"), F.col("n_tokens").alias("size"))
+    _, segments = _schedule(sizes, Recipe([1], max_passes=1, block_words=block_tokens, seed=seed))
+    return segments.selectExpr("slot", "offset", "key.source", "key.start + first_word AS start", "n_words AS n_tokens")
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key("source"), per_text(docs.sparkSession, count_words, "bigint")("text").alias("size"))
+
+
+def _schedule(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    sized = stage(sizes.withColumn("row", F.monotonically_increasing_id()))
     sized = sized.withColumn("origin", F.struct("key.source"))
     sources = _targets(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), recipe)
     rows = lookup_join(sized, sources, ["origin"], "inner")

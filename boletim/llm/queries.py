@@ -20,7 +20,7 @@ from boletim.llm import (
 )
 from boletim.llm.additive_model import AdditiveModel
 from boletim.sources.inputs import Inputs
-from boletim.workspace import output_folder
+from boletim.workspace import output_folder, stage
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_passes=2)
 TOKENIZER = "word_bpe_49k.json"
@@ -86,25 +86,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(_QUALITY_FOLDS), "score", "predicted")
 
 
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None, path: str | None = None) -> DataFrame:
     """Write ``docs`` to a new token store, and give each one's place and checksum as read back through the index."""
     spark, tokenizer_dir = docs.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    path = output_folder(spark, "tokens")
+    path = path or output_folder(spark, "tokens")
     token_store.write_token_store(docs, path, os.path.join(tokenizer_dir, TOKENIZER), END_ID)
     return token_store.read_token_store(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy", F.lit(path).alias("store")
     )
 
 
+def stored_mix(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like :func:`stored_tokens`, with the order of training as the table ``order`` in the store's folder.
+
+    Rows that share an id count under the first of their sources.
+    """
+    path = output_folder(docs.sparkSession, "tokens")
+    stored = stage(stored_tokens(docs, tokenizer_dir, path))
+    sources = stage(docs.groupBy("doc_id").agg(F.min("source").alias("source")))
+    order = stage(mixing.training_order(stored.join(sources, "doc_id", "left")))
+    order.orderBy("slot", "offset").write.parquet(f"{path}/order")
+    return stored
+
+
 def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place and checksum in a newly written token store."""
     return stored_tokens(_documents(spark, data_dir), tokenizer_dir)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix of one and a half times the corpus."""
+    """How many words of each document go into a mix of one and a half times the corpus, and into which slots."""
     documents = mixing.mix_sources(_documents(spark, data_dir), RECIPE).documents
-    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    slots = F.array_join(F.col("slots").cast("array<string>"), ",").alias("slots")
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "source", slots)
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The stages one after the other, on made-up documents with planted faults."""
 
 from collections import Counter
+from itertools import accumulate
 
 import corpus_pipeline
 from boletim.workspace import stage
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import frame, records
+from tests.support import frame, records, tuples
 
 JUNK, COPIES, LEAKS = set(range(40, 60)), {100, 101}, {3}
 
@@ -37,6 +38,16 @@ def test_each_stage_removes_its_own_faults_and_keeps_the_columns(spark, tmp_path
     assert set(ids[4]) <= set(ids[3]) and 2 in ids[4].values()
     assert ids[5] == ids[4]
 
+    # Of the odd rows that the classifier lets through, only the second of two equal ones is a copy, and none a leak.
+    odd = [Counter({own: n for own, n in kept.items() if own is None or own >= 9000}) for kept in ids]
+    assert odd[1] - odd[2] == Counter({9050: odd[1][9050] // 2}) and odd[3] == odd[2]
+    assert not {9000, 9001, 9002} & set(odd[4])
+
+    whole = corpus_pipeline.run(spark, folder)
+    assert tuples(whole.drop("store")) == tuples(docs.drop("store"))
+    starts, lengths = zip(*tuples(spark.read.parquet(f"{whole.first().store}/order"), "start", "n_tokens"))
+    assert [*starts, sum(row["n_tokens"] for row in records(whole))] == [0, *accumulate(lengths)]
+
 
 def test_an_empty_corpus_gives_an_empty_store(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
