@@ -3,8 +3,8 @@
 Each stage takes all that the one before it kept, and is written as Parquet below
 ``spark.checkpoint.dir`` before the next begins, so a lost executor repeats at most part of a stage.
 All stages but the last return rows of the input as they are, with whatever columns they have. The
-operators' own docstrings say what becomes of nulls, empty texts and repeated rows; an empty table
-passes through every stage and gives an empty store.
+operators' own docstrings say what becomes of nulls, empty texts and repeated rows. Every stage reads
+a text of any length whole, and an empty table passes through them all and gives an empty store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats too, to a new token store, and return its place and checksum there."""
-    return queries.stored_tokens(docs)
+    """Write every row, repeats too, to a new token store with the order of training; return its place and checksum."""
+    return queries.stored_mix(docs)
 
 
 STAGES = [
