@@ -12,23 +12,23 @@ with a bound of one, a line that shares neither its opening nor its ending emits
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boletim.llm.rows import document_key, unpack, with_findings
-from boletim.llm.texts import binaries, bound_batches, bounds_of, chunks, owners, scramble, split_words
+from boletim.llm.texts import binaries, bound_batches, bounds_of, bytes_of, chunks, owners, scramble, split_words
 from boletim.workspace import stage
 
 _WORD_BYTES = 8
 _PLACE_BASE = 2**40 + 435
-_LINES_DDL = "line_no int, forward bigint, backward bigint, anchors array<bigint>"
+_LINES_DDL = "line_no int, n_lines int, forward bigint, backward bigint, anchors array<bigint>"
+_VARIANTS_DDL = "rank bigint, variant bigint, deleted bigint, is_new boolean"
 _VARIANTS_PER_BATCH = 200_000
 
 
@@ -55,20 +55,25 @@ def remove_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Da
     with a smaller id, null last, or higher up in the same one, whether or not that line itself stays.
     Blank lines stay and are not counted, and a null text stays null. Rows with the same id and text
     are one document and get the same result; other rows with one id are ordered by a hash of the text.
+    With a bound of one, time is linear in the length of a line. An empty table stays empty, and columns
+    that already have the names of the two counts are replaced.
     """
     bound_batches(docs.sparkSession)
     keyed = docs.select(document_key(), "text")
     lines = keyed.mapInArrow(partial(_describe_lines, bound), _with_key(keyed, _LINES_DDL))
-    place = F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key", "line_no", "anchors")
+    place = F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key", "line_no", "n_lines", "anchors")
     firsts = lines.groupBy("forward", "backward").agg(F.min(place).alias("first"))
     firsts = stage(firsts.select("first.*", F.monotonically_increasing_id().alias("line")).drop("is_unnamed"))
 
-    verdicts = firsts.select("key", "line_no", F.lit(True).alias("stays"))
+    verdicts = firsts.select("key", "line_no", "n_lines", F.lit(True).alias("stays"))
     if bound.max_edits:
         near = _near_repeats(_suspects(docs, firsts, bound), bound.max_edits)
-        verdicts = verdicts.union(near.select("key", "line_no", F.lit(False)))
+        verdicts = verdicts.union(near.select("key", "line_no", F.lit(None), F.lit(False)))
     stay, go = (F.collect_list(F.when(F.col("stays") == stays, F.col("line_no"))) for stays in (True, False))
-    marked = with_findings(docs, stage(verdicts.groupBy("key").agg(F.array_except(stay, go).alias("staying"))))
+    # A document whose every line repeats has no verdict. One that keeps them all needs no finding.
+    verdicts = verdicts.unionByName(keyed.select("key"), allowMissingColumns=True)
+    kept = verdicts.groupBy("key").agg(F.array_except(stay, go).alias("staying"), F.max("n_lines").alias("n_lines"))
+    marked = with_findings(docs, stage(kept.where("NOT size(staying) <=> n_lines").drop("n_lines")))
 
     rebuild = F.arrow_udf(_keep_lines, "text string, n_lines bigint, n_removed bigint")
     rebuilt = marked.select("row", rebuild("row.text", "staying").alias("rebuilt"))
@@ -106,10 +111,10 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
         return pa.array([_within(one, other, max_edits) for one, other in zip(*sides)], pa.bool_())
 
     words = suspects.select("rank", "words")
-    variants = words.mapInArrow(partial(_variants, max_edits), "rank bigint, variant bigint, deleted bigint")
+    variants = words.mapInArrow(partial(_variants, max_edits), _VARIANTS_DDL)
     earliest = variants.groupBy("variant", "deleted").agg(F.min("rank").alias("earlier")).drop("deleted")
     # Staged, so that Spark can split a crowded variant in the join.
-    meetings = variants.drop("deleted").join(stage(earliest), "variant").where("earlier < rank")
+    meetings = variants.where("is_new").join(stage(earliest), "variant").where("earlier < rank")
     pairs = meetings.select("rank", "earlier").distinct()
     compared = pairs.join(words.toDF("earlier", "earlier_words"), "earlier").join(suspects, "rank")
     return compared.where(is_close("words", "earlier_words")).select("key", "line_no")
@@ -161,6 +166,7 @@ def _describe_lines(bound: EditBound, batches: Iterator[pa.RecordBatch]) -> Iter
                 {
                     "key": batch["key"].take(done + owner),
                     "line_no": (filled - line_bounds[owner]).astype(np.int32),
+                    "n_lines": np.bincount(owner)[owner].astype(np.int32),
                     "forward": (forward[ends] - forward[starts]).view(np.int64),
                     "backward": (backward[ends] - backward[starts]).view(np.int64),
                     "anchors": pa.ListArray.from_arrays(
@@ -180,28 +186,43 @@ def _words_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"key": batch["key"].take(owner), "line_no": numbers, "words": hashes})
 
 
-def _neighbourhood(words: bytes, edits: int, start: int = 0, deleted: int = 0) -> Iterator[tuple[int, int]]:
-    """The hash of every variant with at most ``edits`` words less, and a number for the places that it lacks."""
-    yield xxhash.xxh3_64_intdigest(words), deleted
-    for at in range(start, len(words) if edits else 0, _WORD_BYTES):
-        places = (deleted * _PLACE_BASE + at + 1) % 2**64
-        yield from _neighbourhood(words[:at] + words[at + _WORD_BYTES :], edits - 1, at, places)
+def _neighbourhoods(words: np.ndarray, bounds: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For 0 to ``edits`` lost words, each variant's line, its hash, and a number for the places that it lacks.
+
+    A variant's hash is the sum of those of its words with their places in it. Between two deletions all
+    words have moved equally far, so a difference of prefix sums covers them, however many they are.
+    """
+    places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    line, start = np.arange(len(bounds) - 1), bounds[:-1]
+    head = deleted = np.zeros(len(line), np.uint64)
+    for lost in range(edits + 1):
+        moved, end = (places - lost).view(np.uint64), bounds[line + 1]
+        sums = np.concatenate([np.zeros(1, np.uint64), scramble(words + moved).cumsum()])
+        yield line, (head + sums[end] - sums[start]).view(np.int64), deleted.view(np.int64)
+        if lost < edits:
+            choices = bounds_of(end - start)
+            parent = owners(choices)
+            at = (start - choices[:-1])[parent] + np.arange(len(parent))
+            head, deleted = (head - sums[start])[parent] + sums[at], deleted[parent] * _PLACE_BASE + moved[at] + 1
+            line, start = line[parent], at + 1
 
 
 def _variants(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deleting any word of a run of equal ones gives the same variant, which ``is_new`` only the first time."""
     for batch in batches:
         portion = np.cumsum(pc.binary_length(batch["words"]).to_numpy() // _WORD_BYTES) // _VARIANTS_PER_BATCH
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(portion)) + 1), batch.num_rows]):
-            found = [list(_neighbourhood(words, max_edits)) for words in batch["words"][start:end].to_pylist()]
-            variant, deleted = np.array(list(chain.from_iterable(found)), np.uint64).reshape(-1, 2).view(np.int64).T
-            ranks = np.repeat(batch["rank"][start:end].to_numpy(), [len(pairs) for pairs in found])
-            yield pa.record_batch({"rank": ranks, "variant": variant, "deleted": deleted})
+            (data, bounds), ranks = bytes_of(batch["words"][start:end]), batch["rank"][start:end].to_numpy()
+            for line, variant, deleted in _neighbourhoods(data.view(np.uint64), bounds // _WORD_BYTES, max_edits):
+                is_new = (np.diff(line, prepend=-1) != 0) | (variant != np.roll(variant, 1))
+                yield pa.record_batch({"rank": ranks[line], "variant": variant, "deleted": deleted, "is_new": is_new})
 
 
 def _keep_lines(texts: pa.Array, staying: pa.Array) -> pa.Array:
     lines, line_bounds = _lines_of(texts.fill_null(""))
     has_words = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
-    stays, owner = ~has_words, owners(line_bounds)
+    owner = owners(line_bounds)
+    stays = ~has_words | staying.is_null().to_numpy(zero_copy_only=False)[owner]
     staying = staying.fill_null([])
     first_lines = np.repeat(line_bounds[:-1], pc.list_value_length(staying).to_numpy())
     stays[first_lines + staying.flatten().to_numpy()] = True
