@@ -5,12 +5,14 @@
 2. Nodes that agree in a band of registers share a bucket.
 3. Each node is compared with one pivot of its buckets, which joins large groups of near copies in
    linear time.
-4. What is left are pairs that share a bucket but no component. They are estimated in tiles of
+4. Buckets that are still crowded, as by pages from one template, pass an exact prefix filter.
+5. What is left are pairs that share a bucket but no component. They are estimated in tiles of
    bounded size, and nodes that likely pairs connect form a family.
-5. The texts of each family meet in tiles, where its likely pairs are compared in full.
+6. The texts of each family meet in tiles, where its likely pairs are compared in full.
 
 Tiles give only the links that join components, so no step emits the pairs of a group. Time is
-quadratic only in a family whose members are all nearly, but not quite, similar enough.
+quadratic only in a family whose members are all nearly, but not quite, similar enough although
+they have hardly a shingle to themselves.
 """
 
 import math
@@ -34,9 +36,13 @@ from boletim.workspace import stage
 
 _SKETCH_DDL = "n_shingles bigint, digest binary, registers binary"
 _LINKS_DDL = "node bigint, component bigint"
+_EXTREMES = [(end, name) for name in ("node", "component") for end in ("min", "max")]
+_HOLDERS_DDL = "shingle bigint, min_node bigint, max_node bigint, min_component bigint, max_component bigint"
 _SETS_AT_ONCE = 4096
 # Long texts weigh more, so that a tile holds fewer of them.
 _SHINGLES_PER_WEIGHT = 2000
+# No pair within a *camp* is compared. A camp is a component, or this one of nodes that cannot link with each other.
+_LONERS = -1
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,8 @@ class Similarity:
 
     With the defaults, a pair just at the threshold shares none of its 51 bands, or is estimated
     more than ``deviations`` standard errors too low, a few times in a million. Closer pairs are
-    missed far more rarely. A lower threshold needs fewer ``band_rows``.
+    missed far more rarely. A lower threshold needs fewer ``band_rows``. A bucket is crowded beyond
+    ``crowd`` components; like ``tile_side``, that changes the cost but no result.
     """
 
     threshold: Fraction = Fraction(3, 4)
@@ -53,6 +60,7 @@ class Similarity:
     band_rows: int = 5
     deviations: float = 4.75
     tile_side: int = 512
+    crowd: int = 64
 
     @property
     def least_estimate(self) -> float:
@@ -72,7 +80,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words lie between ASCII white space, with A-Z lowered. A text with fewer words than a shingle is
     one shingle. Null and blank texts have none and are linked with nothing. ``component_id`` is the
     smallest id that links lead to, and the row with that id is kept. Rows that repeat an id are
-    documents of their own, and a null id is the component's only if it has no other.
+    documents of their own, and a null id is the component's only if it has no other. Texts of any
+    length are compared whole. An empty table gives no rows, and other columns are ignored.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return _groups(docs, similarity).select("doc_id", "n_shingles", "component_id", kept)
@@ -119,14 +128,15 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     components = connected_components(_confirmed(docs, nodes, _pivot_pairs(members, nodes, similarity), similarity))
 
-    members = _labelled(members.select("bucket", "node", F.lit(1).alias("weight")), components)
-    buckets = _tiles(members, nodes.select("node", "n_shingles", "registers"), similarity.tile_side)
+    members = stage(_labelled(members.select("bucket", "node", F.lit(1).alias("weight")), components))
+    loners = _loners(docs, nodes, members, similarity)
+    buckets = _tiles(_in_camps(members, loners), nodes.select("node", "n_shingles", "registers"), similarity.tile_side)
     likely = connected_components(buckets.mapInArrow(partial(_likely_links, similarity), _LINKS_DDL))
     if likely.isEmpty():
         return components
     relatives = likely.toDF("node", "bucket").union(likely.select("component", "component").distinct())
     weights = nodes.select("node", (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight"))
-    members = _labelled(relatives.join(weights, "node"), components)
+    members = _in_camps(_labelled(relatives.join(weights, "node"), components), loners)
     families = _tiles(members, _texts(docs, nodes, relatives), similarity.tile_side)
     return connected_components(components.union(families.mapInArrow(partial(_exact_links, similarity), _LINKS_DDL)))
 
@@ -135,6 +145,35 @@ def _labelled(df: DataFrame, components: DataFrame) -> DataFrame:
     return df.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _loners(docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Nodes of crowded buckets of which no two can be linked, unless they are in one component already.
+
+    The smaller set of a linked pair shares at least 2t / (1 + t) of its shingles, so one of its rarest
+    few is in the other (the prefix filter of Xiao et al., 2008). The rarest of all are those that no
+    other component of the crowd has. A node whose whole prefix is such cannot be the smaller of a pair.
+    """
+    crowded = members.groupBy("bucket").agg(F.count_distinct("component").alias("n")).where(f"n > {similarity.crowd}")
+    crowd = stage(members.join(stage(crowded), "bucket", "left_semi").select("node", "component").distinct())
+    if crowd.isEmpty():
+        return crowd.select("node")
+    texts = _texts(docs, nodes, crowd).join(crowd, "node")
+    holders = texts.mapInArrow(partial(_shingle_holders, similarity.width), _HOLDERS_DDL).groupBy("shingle")
+    private = holders.agg(*(F.expr(f"{end}({end}_{name}) AS {end}_{name}") for end, name in _EXTREMES))
+    # Crediting two holders at most avoids a join on shingles, and can only leave a node in.
+    owners = F.explode(F.array_distinct(F.array("min_node", "max_node"))).alias("node")
+    counts = private.where("min_component = max_component").select(owners).groupBy("node").count()
+    sized = crowd.join(nodes.select("node", "n_shingles"), "node").join(counts, "node", "left").fillna(0, "count")
+    may_link = similarity.reached(F.col("n_shingles") - F.col("count"), F.col("n_shingles") + F.col("count"))
+    judged = stage(sized.select("node", "component", may_link.alias("may_link")))
+    # Components stay whole, or their two parts would be paired with each other.
+    return stage(judged.join(stage(judged.where("may_link").select("component").distinct()), "component", "left_anti"))
+
+
+def _in_camps(members: DataFrame, loners: DataFrame) -> DataFrame:
+    marked = members.join(loners.select("node", F.lit(_LONERS).alias("camp")), "node", "left")
+    return marked.withColumn("camp", F.coalesce("camp", "component"))
+
+
 def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` with the ``left`` and ``right`` value that a table of node and value has for them."""
     return pairs.select("a", "b").join(values.toDF("b", "right"), "b").join(values.toDF("a", "left"), "a")
@@ -153,31 +192,31 @@ def _pivot_pairs(members: DataFrame, nodes: DataFrame, similarity: Similarity) -
 
 
 def _tiles(members: DataFrame, payloads: DataFrame, side: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket in which one node is an outsider to the bucket's largest component.
+    """Tiles that hold every pair of a bucket in which one node is an outsider to the bucket's largest camp.
 
     Outsiders are dealt to the rows of a grid and all members to its columns, a ``weight`` of about
     ``side`` to each. A tile is a list of nodes with what ``payloads`` has for them.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    largest = F.max(F.struct("weight", "component")).alias("main")
+    parts = members.groupBy("bucket", "camp").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("weight", "camp")).alias("main")
     buckets = parts.groupBy("bucket").agg(F.sum("weight").alias("total"), largest)
     grids = buckets.where("total > main.weight").selectExpr(
         "bucket",
-        "main.component AS main",
+        "main.camp AS main",
         f"ceil((total - main.weight) / {side}) AS height",
         f"ceil(total / {side}) AS width",
     )
     placed = members.join(stage(grids), "bucket").join(payloads, "node")
     placed = placed.withColumns(
         {
-            "own_row": F.expr("if(component = main, -1, pmod(xxhash64(node, 1), height))"),
+            "own_row": F.expr("if(camp = main, -1, pmod(xxhash64(node, 1), height))"),
             "own_column": F.expr("pmod(xxhash64(node, 2), width)"),
         }
     )
     down = "transform(sequence(0, height - 1), i -> i * width + own_column)"
     across = "if(own_row < 0, array(), sequence(own_row * width, own_row * width + width - 1))"
     member = f"""struct(
-        {", ".join(payloads.columns)}, component,
+        {", ".join(payloads.columns)}, component, camp,
         own_row >= 0 AS is_outsider, own_row = tile DIV width AS in_row, own_column = tile % width AS in_column
     )"""
     tiled = placed.withColumn("tile", F.expr(f"explode(array_union({down}, {across}))"))
@@ -222,18 +261,34 @@ def _bands(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch({"node": np.repeat(piece["node"].to_numpy(), keys.shape[1]), "bucket": keys.ravel()})
 
 
+def _shingle_holders(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a chunk, with the extremes of the nodes and components that have it."""
+    for batch in batches:
+        done = 0
+        for texts in chunks(batch["text"]):
+            sets = shingle_sets(texts, width)
+            rows = done + np.repeat(np.arange(len(sets)), [len(found) for found in sets])
+            held = pa.table(batch.select(["node", "component"]).take(rows))
+            held = held.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+            extremes = held.group_by("shingle", use_threads=False).aggregate([(name, end) for end, name in _EXTREMES])
+            named = {f"{end}_{name}": extremes[f"{name}_{end}"] for end, name in _EXTREMES}
+            yield from pa.table({"shingle": extremes["shingle"], **named}).to_batches()
+            done += len(texts)
+
+
 def _likely_partners(
     similarity: Similarity, tile: pa.StructArray, size: np.ndarray, registers: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each place in a tile's row with those in its column, likeliest first, that it may yet be linked with."""
-    node, component, is_outsider, in_row, in_column = (
+    node, component, camp, is_outsider, in_row, in_column = (
         tile.field(name).to_numpy(zero_copy_only=False)
-        for name in ("node", "component", "is_outsider", "in_row", "in_column")
+        for name in ("node", "component", "camp", "is_outsider", "in_row", "in_column")
     )
     rows, columns = np.flatnonzero(in_row), np.flatnonzero(in_column)
     one, other, least = rows[:, None], columns[None, :], similarity.least_estimate
     possible = (
         (component[one] != component[other])
+        & (camp[one] != camp[other])
         & (~is_outsider[other] | (node[other] < node[one]))
         & similarity.reached(np.minimum(size[one], size[other]), np.maximum(size[one], size[other]))
     )

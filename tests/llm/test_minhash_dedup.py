@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from boletim.llm import queries
+from boletim.llm import minhash_dedup, queries
 from boletim.llm.hyperminhash import band_keys, estimate_jaccard, shingle_sets, sketch
 from boletim.llm.minhash_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import SAMPLE, documents, odd_rows, ordered, prose, sample_documents, smallest_ids, words_of
@@ -56,10 +56,21 @@ def test_shingles_do_not_reach_into_the_next_text():
     assert sets[0] == sets[3] and sets[5][0] in sets[1]
 
 
-@pytest.mark.parametrize("tile_side", [512, 7])
-def test_groups_are_those_of_all_pairs(spark, tile_side):
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_side=7, crowd=1)], ids=["default", "small tiles"])
+def test_groups_are_those_of_all_pairs(spark, similarity):
     rows = crowd_at_the_threshold() + odd_rows() + [(None, "a b"), (9100, None)]
-    assert tuples(near_duplicate_groups(documents(spark, rows), Similarity(tile_side=tile_side))) == plain_groups(rows)
+    assert tuples(near_duplicate_groups(documents(spark, rows), similarity)) == plain_groups(rows)
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs_and_lose_no_link(spark, monkeypatch):
+    template, find_loners, loners = prose(0, 164), minhash_dedup._loners, []
+    texts = [template + prose(n, 40) for n in range(1, 401)]
+    texts += [texts[5] + ["more"], template + texts[9][164:184], *(template + prose(n, 25) for n in (500, 501))]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    monkeypatch.setattr(minhash_dedup, "_loners", lambda *args: loners.append(find_loners(*args)) or loners[0])
+    groups = tuples(near_duplicate_groups(documents(spark, rows)))
+    assert groups == plain_groups(rows) and sum(not kept for *_, kept in groups) == 4
+    assert loners[0].count() >= 395
 
 
 def test_one_row_of_each_group_stays(spark):
