@@ -8,15 +8,15 @@ absolute discounting, and what is discounted goes to the family's unseen words a
 every word of the training texts has a probability of its own, and the probabilities add up to one.
 
 Counts stay in a table. Only a bounded list of frequent words is broadcast; the rest are joined.
-Training is one pass over all training texts in a few rounds. In each, every task goes on from the
-same weights with its own texts, and Spark averages the results.
+Training is one pass over all training texts in a few rounds. In each, several replicas go on from
+the same weights with their own texts, and Spark averages the results. A hash of each document decides
+its round, its replica and its turn there, so neither the files nor the cluster have a say in the model.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from boletim.llm.gru import Network, Trainer
 from boletim.llm.texts import (
     BATCH_BYTES,
     Words,
+    binaries,
     bound_batches,
     bounds_of,
     bytes_of,
@@ -39,7 +40,8 @@ from boletim.llm.texts import (
     split_words,
     struct_of,
 )
-from boletim.workspace import stage
+from boletim.sources.tables import write_table
+from boletim.workspace import scratch_folder, stage
 
 FAMILIES = 128
 DISCOUNT = 0.75
@@ -49,6 +51,8 @@ _END = ""
 _MAX_LISTED_WORD_BYTES = 64
 _WORDS_PER_TALLY = 1_000_000
 _TOKENS_PER_REPLICA = 50_000_000
+_TOKENS_PER_LESSON = 1_000_000
+_WEIGHT_SCALE = 2**30
 _SCORED_DDL = "n_tokens bigint, n_known bigint, log_counts double, score double, unlisted array<string>"
 
 
@@ -57,7 +61,8 @@ class Training:
     """``rounds`` gives each round's share of the texts and its learning rate. ``window`` is where gradients stop.
 
     Up to ``max_symbols`` symbols go to words seen ``min_count`` times. At most ``max_listed`` words
-    are broadcast, which changes the cost of scoring but no count.
+    are broadcast, which changes the cost of scoring but no count. A round has ``replicas``, and more
+    only if they would get over 50 million tokens each: few that take many steps learn more than many that take few.
     """
 
     hidden: int = 16
@@ -66,6 +71,7 @@ class Training:
     min_count: int = 5
     max_listed: int = 400_000
     rounds: tuple[tuple[float, float], ...] = ((0.1, 0.03), (0.3, 0.015), (0.6, 0.005))
+    replicas: int = 6
     seed: int = 0
 
 
@@ -120,8 +126,8 @@ class _Shared:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count every token of ``docs`` and train on all their texts. Null is empty, and repeated rows count again.
 
-    Without rows the network stays untrained and knows no word. Counts never depend on how ``docs``
-    is partitioned; the weights do, a little.
+    Without rows the network stays untrained and knows no word. The model does not depend on how
+    ``docs`` is partitioned or ordered, nor on the number of cores.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -130,15 +136,19 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     lexicon, symbol_counts, n_tokens, n_distinct = _lexicon(counts, training)
     network = Network.untrained(symbol_counts, lexicon.symbol_of[0], training.hidden, training.seed)
 
-    own_words = _Shared(spark, _head(lexicon))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), F.lit(2**20)) / 2**20
-    shares = np.cumsum([0, *(share for share, _ in training.rounds)])
-    for (low, high), (_, learning_rate) in zip(pairwise(shares / shares[-1]), training.rounds):
-        # Few replicas that each take many steps learn more than many that take few.
-        replicas = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens * (high - low) / _TOKENS_PER_REPLICA))
-        texts = docs.where((draw >= float(low)) & (draw < float(high))).select("text").coalesce(replicas)
-        learn = partial(_learn, own_words, network, learning_rate, training.window)
-        network = _average(texts.mapInArrow(learn, "tokens bigint, parameters array<float>"), network)
+    encode = per_text(spark, partial(_encode, _Shared(spark, _head(lexicon))), "binary", BATCH_BYTES)
+    shares = np.array([share for share, _ in training.rounds]) / sum(share for share, _ in training.rounds)
+    draw, ends = F.pmod("turn", F.lit(2**20)) / 2**20, shares.cumsum()[:-1].tolist()
+    turn = F.xxhash64("doc_id", "text", F.lit(training.seed))
+    encoded = docs.select(turn.alias("turn"), encode("text").alias("symbols"))
+    dealt = encoded.withColumn("round", sum(((draw >= end).cast("int") for end in ends), F.lit(0)))
+    lessons = write_table(dealt, scratch_folder(spark, "symbols"), ["round"], gather=False)
+    for number, (share, (_, learning_rate)) in enumerate(zip(shares, training.rounds)):
+        replicas = max(training.replicas, math.ceil(n_tokens * share / _TOKENS_PER_REPLICA))
+        texts = lessons.read_partitions([[number]]).withColumn("replica", F.pmod(F.hash("turn"), F.lit(replicas)))
+        in_turn = texts.repartitionById(replicas, "replica").sortWithinPartitions("turn").select("symbols")
+        learn = partial(_learn, network, learning_rate, training.window)
+        network = _average(in_turn.mapInArrow(learn, "tokens bigint, parameters array<float>"), network)
     return LanguageModel(network, lexicon, counts, n_tokens, n_distinct, training.window)
 
 
@@ -147,7 +157,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's, over the whole text however long. ``base_score`` is that of an add-one
     unigram model on the same counts, to compare with. Null and empty texts are the end token alone.
-    Each row is scored on its own, repeated ones too.
+    Each row is scored on its own, repeated ones too. Texts advance side by side, so one that is far longer
+    than its neighbours takes up to twenty times as long per token. An empty table gives no rows.
     """
     spark = docs.sparkSession
     work = partial(_score, _Shared(spark, (model.lexicon, model.network)), model.window)
@@ -239,23 +250,34 @@ def _head(lexicon: Lexicon) -> Lexicon:
     return replace(lexicon, words=lexicon.words.take(np.arange(lexicon.n_own)), counts=lexicon.counts[: lexicon.n_own])
 
 
+def _encode(lexicon: _Shared, texts: pa.Array) -> pa.Array:
+    symbols, bounds = lexicon.value.symbols(split_words(texts))
+    return binaries(symbols.astype(np.min_scalar_type(len(lexicon.value.symbol_of))), bounds)
+
+
 def _learn(
-    lexicon: _Shared, network: Network, learning_rate: float, window: int, batches: Iterator[pa.RecordBatch]
+    network: Network, learning_rate: float, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One replica's weights. Its lessons have a fixed length, wherever the batches happen to end."""
     trainer, n_tokens = Trainer(network, learning_rate, window), 0
+    waiting = np.zeros(0, np.min_scalar_type(len(network.class_of)))
     for batch in batches:
-        for texts in chunks(batch["text"], BATCH_BYTES):
-            symbols, _ = lexicon.value.symbols(split_words(texts))
-            trainer.learn(symbols)
-            n_tokens += len(symbols)
+        symbols = bytes_of(batch["symbols"])[0].view(waiting.dtype)
+        waiting, n_tokens = np.concatenate([waiting, symbols]), n_tokens + len(symbols)
+        while len(waiting) >= 2 * _TOKENS_PER_LESSON:
+            lesson, waiting = np.split(waiting, [_TOKENS_PER_LESSON])
+            trainer.learn(lesson.astype(np.int32))
     if n_tokens:
+        trainer.learn(waiting.astype(np.int32))
         yield pa.record_batch({"tokens": [n_tokens], "parameters": pa.array([trainer.network.parameters])})
 
 
 def _average(replicas: DataFrame, network: Network) -> Network:
     """The replicas' weights averaged by the tokens that each saw. Only the average is collected."""
     weights = replicas.select("tokens", F.posexplode("parameters").alias("place", "weight")).groupBy("place")
-    mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
+    # Whole numbers add up to the same in any order.
+    scaled = (F.col("weight") * _WEIGHT_SCALE).cast("long").cast("decimal(18)")
+    mean = F.sum(scaled * F.col("tokens")).cast("double") / F.sum("tokens") / _WEIGHT_SCALE
     averaged = weights.agg(mean.alias("weight")).toArrow().sort_by("place")["weight"].to_numpy()
     return network.with_parameters(averaged.astype(np.float32)) if len(averaged) else network
 

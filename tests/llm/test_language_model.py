@@ -27,7 +27,7 @@ def plain_log_likelihood(network: Network, symbols) -> float:
         return logits - np.log(np.exp(logits).sum())
 
     h, state, total = network.hidden, np.zeros(network.hidden), 0.0
-    for previous, symbol in zip([END, *symbols], symbols):
+    for previous, symbol in zip([network.end, *symbols], symbols):
         drive = network.input @ network.embedding[previous] + network.input_bias[:, 0]
         recalled = network.recurrent @ state
         update, reset = np.split(1 / (1 + np.exp(-(drive + recalled)[: 2 * h])), 2)
@@ -107,6 +107,24 @@ def test_counts_are_exact_and_probabilities_add_up(spark, max_listed):
     assert 10**end + sum(10 ** (score - end) for score in scores.values()) == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_are_those_of_the_plain_model_however_the_texts_are_partitioned(spark):
+    rows = [(n, " ".join(prose(n, 60, 300))) for n in range(100)]
+    docs, training = documents(spark, rows), Training(max_symbols=FAMILIES + 30)
+    model, *others = (train_language_model(docs.repartition(n), training) for n in (1, 4, 32))
+    assert all(np.array_equal(model.network.parameters, other.network.parameters) for other in others)
+
+    lexicon, counts = model.lexicon, Counter(word for _, text in rows for word in text.split())
+    own, words = lexicon.words[: lexicon.n_own].to_pylist(), [*rows[0][1].split(), "unseen"]
+    symbols, shares = [], []
+    for word, family in zip(words, _families(pa.array(words))):
+        symbols.append(lexicon.symbol_of[own.index(word) if word in own else len(own) + family])
+        if word not in own:
+            shares.append((counts[word] - 0.75 if counts[word] else lexicon.unseen[family]) / lexicon.mass[family])
+    end = lexicon.symbol_of[0]
+    expected = plain_log_likelihood(model.network, [*symbols, end]) / math.log(10) + np.log10(shares).sum()
+    assert score_documents(documents(spark, [(0, " ".join(words))]), model).first().score == pytest.approx(expected)
+
+
 def test_without_training_texts_nothing_is_known(spark):
     model, rows = train_language_model(documents(spark, [])), [(1, "some words"), (2, None)]
     scored = records(score_documents(documents(spark, rows), model))
