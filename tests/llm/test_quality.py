@@ -24,6 +24,33 @@ def test_pairs_learn_what_single_features_cannot():
     assert accuracy(Boosting(pairs=0)) < 0.6 and accuracy(Boosting(pairs=1)) > 0.93
 
 
+def test_tables_give_the_sum_of_trees_boosted_row_by_row():
+    draw = np.random.default_rng(1)
+    features = draw.normal(size=(120, 2))
+    labels = (features[:, 0] + features.prod(axis=1) + draw.normal(size=120) > 0).astype(float)
+    model = additive_model.fit(features, labels, Boosting(bins=8, rounds=3, pairs=1, pair_rounds=2))
+    cuts = [[column <= edge for edge in [*edges, np.inf]] for column, edges in zip(features.T, model.edges)]
+    log_odds, everyone = np.full(120, model.intercept), np.ones(120, bool)
+
+    def step(leaf: np.ndarray) -> float:
+        return (labels - p)[leaf].sum() / ((p * (1 - p))[leaf].sum() + 1)
+
+    def gain(leaves: list[np.ndarray]) -> float:
+        return sum(step(leaf) * (labels - p)[leaf].sum() for leaf in leaves)
+
+    def split(rows: np.ndarray, feature: int) -> list[np.ndarray]:
+        return max(([rows & low, rows & ~low] for low in cuts[feature]), key=gain)
+
+    for feature in [0, 1] * 3 + [None] * 2:
+        p = 1 / (1 + np.exp(-log_odds))
+        if feature is None:
+            leaves = max(([a & b, a & ~b, ~a & b, ~a & ~b] for a in cuts[0] for b in cuts[1]), key=gain)
+        else:
+            leaves = [leaf for half in split(everyone, feature) for leaf in split(half, feature)]
+        log_odds += sum(0.1 * step(leaf) * leaf for leaf in leaves)
+    assert model.probability(features) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_features_describe_each_text_alone():
     rows = text_features(pa.array(["a b c a b c C", "", "c c! LONGER"]))
     first, empty, last = (dict(zip(FEATURES, row * n_words)) for row, n_words in zip(rows, (7, 1, 3)))
