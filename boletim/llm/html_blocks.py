@@ -1,26 +1,10 @@
-"""A web page as a flat list of text blocks, and the shallow features by which they are classified.
-
-Follows Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features"
-(WSDM 2010), and adds what the markup of today says about a block's role.
-"""
+"""A web page as a flat list of text blocks, each with the element that holds it."""
 
 import re
 from html import unescape
 from typing import NamedTuple
 
-import numpy as np
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "in_furniture",
-    "in_article",
-    "is_heading",
-)
+BLOCK_SEPARATOR = "\n\n"
 
 # HTML elements by their role in a page.
 _BLOCKS = frozenset(
@@ -35,17 +19,22 @@ _UNSEEN = frozenset(
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
 }
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
-# Words in an element's name, class, id or role. Wrappers may hold the article; other furniture never does.
+# How surely an element's tag makes it furniture, the things around an article, or the article itself.
+_FURNITURE_TAGS = {"aside": 1, "dialog": 1, "footer": 1, "menu": 1, "nav": 1, "form": 0.75, "header": 0.75}
+_ARTICLE_TAGS = {"article": 3, "main": 2}
+# Words in a class, id or role: those that name only furniture, those that may also be a topic, and those for articles.
 _FURNITURE = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts aside breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share sharing "
-    "signup social sponsor sponsored subscribe toolbar".split()
+    "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies disqus footer gdpr masthead modal nav navbar newsletter pager "
+    "pagination popup promo respond sidebar signup sponsored subscribe toolbar topbar widget".split()
+)
+_AMBIGUOUS = frozenset(
+    "aside banner copyright dialog header menu navigation notice recommended related replies reply search share "
+    "sharing social sponsor".split()
 )
-_WRAPPERS = frozenset("banner form header masthead search sidebar topbar widget".split())
 _ARTICLE = frozenset("article articlebody content entry main post story".split())
 
 # A comment, a tag or a declaration. Each also ends with the page, so a search never has to start over.
@@ -63,22 +52,54 @@ _STATE_CLASSES = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Context(NamedTuple):
-    """What the open elements say about the text inside. ``article`` is 2 in an article element, 1 in a main area."""
+class Element:
+    """An element with what it and those around it say about its text, which is in the blocks ``first`` up to ``end``.
 
-    unseen: bool = False
-    link: bool = False
-    heading: bool = False
-    furniture: bool = False
-    wrapper: bool = False
-    article: int = 0
+    ``furniture``, from 0 to 1, and ``article``, from 0 to 3, grade its own tag and names only.
+    ``heading`` is a level or 0, and ``block`` the nearest block-level element.
+    """
+
+    def __init__(self, parent: "Element | None", tag: str, attributes: dict[str, str], first: int):
+        self.parent, self.tag, self.first, self.end, self.is_open = parent, tag, first, first, True
+        self.depth = parent.depth + 1 if parent else 0
+        self.block = parent.block if parent and tag not in _BLOCKS else self
+        self.heading = _HEADINGS.get(tag, parent.heading if parent else 0)
+        self.is_link = bool(parent and parent.is_link) or (tag == "a" and "href" in attributes)
+        is_hidden = "hidden" in attributes or ("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
+        self.is_unseen = bool(parent and parent.is_unseen or is_hidden or tag in _UNSEEN)
+        self.in_article = bool(parent and parent.in_article) or tag in _ARTICLE_TAGS
+        self.furniture, self.article = (0, 0) if tag in ("html", "body") else self._hints(attributes)
+
+    def holds(self, place: int) -> bool:
+        return self.first <= place < self.end
+
+    def holds_all(self, other: "Element") -> bool:
+        return self.first <= other.first and other.end <= self.end
+
+    def _hints(self, attributes: dict[str, str]) -> tuple[float, int]:
+        # An article's own header holds its title.
+        ignored = {"header"} if self.in_article else set()
+        furniture = 0 if self.tag in ignored else _FURNITURE_TAGS.get(self.tag, 0)
+        article = _ARTICLE_TAGS.get(self.tag, 0)
+        names = " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes)
+        for name in _STATE_CLASSES.sub("", names).split() if names else ():
+            parts = {part.lower() for part in _NAME_PARTS.findall(name)} - ignored
+            if parts and parts <= _FURNITURE | _AMBIGUOUS:
+                furniture = 1
+            elif parts & _FURNITURE or parts & _AMBIGUOUS:
+                furniture = max(furniture, 0.75 if parts & _FURNITURE else 0.25)
+            elif parts & _ARTICLE and self.tag in _BLOCKS:
+                article = max(article, 1)
+        return furniture, article
 
 
 class Block(NamedTuple):
+    """``element`` is the innermost that holds all of the ``text``."""
+
     text: str
     words: int
     link_density: float
-    context: Context
+    element: Element
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -101,101 +122,69 @@ def text_blocks(html: str) -> list[Block]:
             if attributes.endswith("/") and tag in _UNSEEN:
                 reader.end(tag)
     reader.add_text(html[position:])
-    reader.end_block()
-    return reader.blocks
-
-
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """A row of ``FEATURES`` per block. ``in_article`` is 1 or -1 on a page that marks its article, else 0."""
-    marked = max((block.context.article for block in blocks if not block.context.furniture), default=0)
-    own = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
-    rows = [
-        (
-            *own[place + 1],
-            *own[place],
-            *own[place + 2],
-            context.furniture or context.wrapper,
-            marked and (1 if context.article == marked else -1),
-            context.heading,
-        )
-        for place, (_, _, _, context) in enumerate(blocks)
-    ]
-    return np.array(rows, np.float64).reshape(-1, len(FEATURES))
-
-
-def _inside(outer: Context, tag: str, attributes: dict[str, str]) -> Context:
-    if tag in ("html", "body"):
-        return outer
-    hints = {tag}
-    if attributes:
-        named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        hints.update(part.lower() for part in _NAME_PARTS.findall(_STATE_CLASSES.sub("", named)))
-    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    is_furniture, is_main = not hints.isdisjoint(_FURNITURE), tag in ("article", "main")
-    # An article's own header holds its title.
-    is_wrapper = bool(hints & _WRAPPERS - ({"header"} if outer.article == 2 else set()))
-    names_article = tag in _BLOCKS and not (is_wrapper or outer.wrapper or hints.isdisjoint(_ARTICLE))
-    return Context(
-        unseen=outer.unseen or is_hidden or tag in _UNSEEN or (is_furniture and tag not in _BLOCKS),
-        link=outer.link or (tag == "a" and "href" in attributes),
-        heading=outer.heading or tag in _HEADINGS,
-        furniture=outer.furniture or is_furniture,
-        wrapper=not is_main and (outer.wrapper or is_wrapper),
-        article=2 if tag == "article" else max(outer.article, is_main or names_article),
-    )
+    return reader.finish()
 
 
 class _Reader:
     """Keeps track of the open elements, and gathers the text between them into blocks."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._open: list[tuple[str, Context]] = [("", Context())]
-        self._depths: dict[str, list[int]] = {}
+        self._blocks: list[Block] = []
+        self._open = [Element(None, "", {}, 0)]
+        self._depths: dict[str, list[int]] = {"": [0]}
         self._pieces: list[str] = []
         self._linked_words = 0
-        self._context: Context | None = None
+        self._holder: Element | None = None
         self._after_break = False
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             if self._after_break:
-                self.end_block()
+                self._end_block()
             self._pieces.append(" ")
             self._after_break = True
         elif tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
             self._close("p")
-        if tag == "a" or (tag == self._open[-1][0] and tag in _CLOSED_BY_SIBLING):
+        if tag == "a" or (tag == self._open[-1].tag and tag in _CLOSED_BY_SIBLING):
             self._close(tag)
         if tag not in _VOID:
             self._depths.setdefault(tag, []).append(len(self._open))
-            self._open.append((tag, _inside(self._open[-1][1], tag, attributes)))
+            self._open.append(Element(self._open[-1], tag, attributes, len(self._blocks)))
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
     def add_text(self, raw: str) -> None:
-        context = self._open[-1][1]
-        if context.unseen or not raw:
+        element = self._open[-1]
+        if element.is_unseen or not raw:
             return
         text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self._pieces.append(text)
         if text.strip():
-            self._context, self._after_break = self._context or context, False
-            self._linked_words += len(text.split()) if context.link else 0
+            self._holder, self._after_break = self._holder or element, False
+            while not self._holder.is_open:
+                self._holder = self._holder.parent
+            self._linked_words += len(text.split()) if element.is_link else 0
+
+    def finish(self) -> list[Block]:
+        self._end_block()
+        self._close("")
+        return self._blocks
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             density = min(self._linked_words / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), density, self._context))
-        self._pieces, self._linked_words, self._context = [], 0, None
+            self._blocks.append(Block(" ".join(words), len(words), density, self._holder))
+        self._pieces, self._linked_words, self._holder = [], 0, None
 
     def _close(self, tag: str) -> None:
         """Close the innermost such element, if one is open, and all that were left open inside it."""
         if depths := self._depths.get(tag):
             depth = depths[-1]
             while len(self._open) > depth:
-                self._depths[self._open.pop()[0]].pop()
+                element = self._open.pop()
+                element.end, element.is_open = len(self._blocks) + bool(self._holder), False
+                self._depths[element.tag].pop()

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from functools import partial
-from importlib import resources
 from itertools import compress, pairwise
 
 import numpy as np
@@ -12,24 +11,15 @@ from pyspark.sql import functions as F
 
 from boletim.llm import decision_tree
 from boletim.llm.decision_tree import Tree
-from boletim.llm.html_blocks import block_features, text_blocks
+from boletim.llm.html_blocks import BLOCK_SEPARATOR, text_blocks
+from boletim.llm.html_features import block_features
+from boletim.llm.labelled_pages import bundled_examples
 from boletim.llm.rows import annotate
 from boletim.llm.texts import bounds_of, per_text
 
 MAX_LABELLED_PAGES = 2_000
-BLOCK_SEPARATOR = "\n\n"
-
-_PAGE_BREAK, _MAIN_MARK = "<!-- page -->", "¶"
-
-
-def bundled_examples() -> list[tuple[str, str]]:
-    """The hand-labelled pages of common layouts that come with the library, as ``html`` and main ``text``."""
-    pages = resources.files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8").split(_PAGE_BREAK)
-    examples = []
-    for page in pages[1:]:
-        main = [block.text.replace(_MAIN_MARK, "") for block in text_blocks(page) if _MAIN_MARK in block.text]
-        examples.append((page.replace(_MAIN_MARK, ""), BLOCK_SEPARATOR.join(main)))
-    return examples
+MAX_DEPTH = 10
+MIN_LEAF = 8
 
 
 def fit_extractor(labelled: DataFrame | None = None, max_pages: int = MAX_LABELLED_PAGES) -> Tree:
@@ -46,7 +36,8 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """Add ``text``: the main blocks of the whole ``html``, in page order, with an empty line between them.
 
     Null or empty html, and a page without an article, give the empty text. Every row is read on its
-    own, repeated ones too, without a shuffle.
+    own, repeated ones too, without a shuffle and in time linear in its length. An empty table stays
+    empty, and a column that is already called ``text`` is replaced.
     """
     extract = per_text(pages.sparkSession, partial(_extract, tree), "string")
     return annotate(pages, extract("html"), lambda text: {"text": text})
@@ -58,7 +49,7 @@ def _fit(examples: Iterable[tuple[str | None, str | None]]) -> Tree:
         blocks, main = text_blocks(html or ""), set((text or "").split(BLOCK_SEPARATOR))
         features.append(block_features(blocks))
         labels += [block.text in main for block in blocks]
-    return decision_tree.grow(np.concatenate(features), np.array(labels, bool))
+    return decision_tree.grow(np.concatenate(features), np.array(labels, bool), MAX_DEPTH, MIN_LEAF)
 
 
 def _extract(tree: Tree, pages: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import html
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,9 @@ from hypothesis import strategies as st
 
 from boletim.llm import queries
 from boletim.llm.html_blocks import text_blocks
-from boletim.llm.html_extraction import _extract, bundled_examples, extract_main_text, fit_extractor
+from boletim.llm.html_extraction import _extract, extract_main_text, fit_extractor
+from boletim.llm.html_features import FEATURES, block_features
+from boletim.llm.labelled_pages import PAGE_BREAK, bundled_examples, stripped, unmarked
 from tests.llm.corpus import SAMPLE, ordered, prose, sample_table, with_clashing_columns
 from tests.support import data_dir, frame, tuples
 
@@ -31,7 +34,28 @@ LAYOUTS = {
         <form><p>{NOISE}</form></article>""",
     "bare": f"<title>Tab</title>{MENU}{ARTICLE}<script>let a = '<p>{NOISE}</p>'</script><!-- {NOISE} -->{MENU}",
     "unmarked noise": f"<div class=x1>{NOISE}</div><article>{ARTICLE}</article><div class=x2><p>{NOISE}</p></div>",
+    "state of the article": f"{MENU}<article class='post comments-open'>{ARTICLE}</article><footer>{NOISE}",
+    "state of the page": f"<div class='page menu-open'>{MENU}<article>{ARTICLE}</article></div>",
+    "page-wide form": f"<form>{MENU}<div><div>{ARTICLE}</div></div><div id=footer>{NOISE}</div></form>",
+    "named wrapper": f"<div class=content-sidebar-wrap><div>{ARTICLE}</div><div class=sidebar>{NOISE}</div></div>",
+    "teaser": f"<main>{ARTICLE}</main><article><h3><a href=/n>Next story</a></h3><p>A few words on it.</article>",
+    "topic as id": f"<article><h1>The title</h1><p>{FIRST}<section id=social-policy><h2>Yes.</h2><p>{SECOND}</article>",
+    "nameless": f"""<div>We use cookies to make this site better, and by reading on you agree.</div>{MENU}
+        <div>{ARTICLE}<div>Advertisement</div></div><div><h3>2 comments</h3><div>{NOISE}</div><div>Good!</div></div>
+        <p>© 2024 The Paper. All rights reserved.""",
 }
+HELD_OUT = Path(__file__).with_name("held_out_pages.html").read_text("utf-8").split(PAGE_BREAK)[1:]
+
+
+def main_blocks(page: str) -> list[str]:
+    """The tree walked for one block at a time."""
+    blocks, kept = text_blocks(page), []
+    for block, features in zip(blocks, block_features(blocks)):
+        node = TREE
+        while node.at_most:
+            node = node.at_most if features[node.feature] <= node.threshold else node.above
+        kept += [block.text] * node.verdict
+    return kept
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -39,6 +63,35 @@ def test_only_the_article_is_kept(layout):
     assert _extract(TREE, pa.array([LAYOUTS[layout]])).to_pylist() == [f"The title\n\n{FIRST}\n\nYes.\n\n{SECOND}"]
 
 
+@pytest.mark.parametrize(
+    "paragraph",
+    [
+        "It closed at <span class=share-price>ten euros</span>, as <a class=related-link href=/r>we said</a> it would.",
+        "See <a href=/r>the full report of the committee on the state of the bridges</a>.",
+    ],
+)
+def test_no_word_of_a_paragraph_in_the_article_is_lost(paragraph):
+    page = f"{MENU}<article><h1>The title</h1><p>{FIRST}<p>{paragraph}<p>{SECOND}</article>"
+    assert main_blocks(page) == ["The title", FIRST, re.sub("<[^>]*>", "", paragraph), SECOND]
+
+
+@pytest.mark.parametrize("change", [str, stripped])
+def test_precision_and_recall_on_held_out_pages(change):
+    right = found = wanted = 0
+    for page, text in map(unmarked, HELD_OUT):
+        kept, main = main_blocks(change(page)), text.split("\n\n") if text else []
+        assert _extract(TREE, pa.array([change(page)])).to_pylist() == ["\n\n".join(kept)]
+        right, found, wanted = right + sum(block in main for block in kept), found + len(kept), wanted + len(main)
+    assert right / found >= 0.9 and right / wanted >= 0.9
+
+
+def test_the_tree_asks_for_the_words_and_links_of_a_block_and_its_neighbours():
+    def asked(node) -> set[str]:
+        return {FEATURES[node.feature], *asked(node.at_most), *asked(node.above)} if node.at_most else set()
+
+    assert {"words", "link_density", "previous_words", "next_words", "next_link_density"} <= asked(TREE)
+
+
 def test_blocks_are_decoded_and_collapsed():
     page = "<p> a&amp;b &lt;p&gt;\n\t&#233;&nbsp;<b>un</b>split<br>next<br> <br>"
     page += "1 < 2 <a href=x>is true</a><div></div>end"
@@ -79,7 +132,7 @@ def test_odd_pages(spark):
 
 def test_a_table_of_labelled_pages_teaches_its_own_idea_of_main_text(spark):
     headings = [
-        (page, "\n\n".join(b.text for b in text_blocks(page) if b.context.heading)) for page, _ in bundled_examples()
+        (page, "\n\n".join(b.text for b in text_blocks(page) if b.element.heading)) for page, _ in bundled_examples()
     ]
     tree = fit_extractor(frame(spark, "html string, text string", [*headings, (None, None)]))
     assert _extract(tree, pa.array([LAYOUTS["semantic"]])).to_pylist() == ["The title"]
