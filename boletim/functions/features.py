@@ -1,6 +1,7 @@
 """Features of a candidate or a school."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ def socio_index(items: Mapping[str, tuple[int, int]] = SOCIO_ITEMS) -> Column:
     return F.expr(_mean_of_present([_scaled(name, *bounds) for name, bounds in items.items()]))
 
 
+def socio_values(items: Mapping[str, tuple[int, int]] = SOCIO_ITEMS) -> list[float]:
+    """The few values that :func:`socio_index` can take."""
+    scales = ([None, *(step / (high - low) for step in range(high - low + 1))] for low, high in items.values())
+    given = ([answer for answer in answers if answer is not None] for answers in product(*scales))
+    return sorted({sum(answers) / len(answers) for answers in given if answers})
+
+
 def age_bands(ends: Sequence[int] = AGE_BAND_ENDS) -> list[str]:
     """The labels from youngest to oldest, such as ``<=17``, ``18-19`` and ``>=25``."""
     between = [f"{previous + 1}-{end}" for previous, end in zip(ends, ends[1:])]

@@ -16,11 +16,6 @@ def utc_year(instant: ColumnOrName) -> Column:
     return F.year(utc_date(instant))
 
 
-def utc_month(instant: ColumnOrName) -> Column:
-    """The first day of the instant's month."""
-    return F.trunc(utc_date(instant), "month")
-
-
 def utc_hour(instant: ColumnOrName) -> Column:
     """The instant at which the clock hour began."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / _HOUR) * _HOUR)

@@ -103,7 +103,12 @@ def _small_boxes(scores: DataFrame, keys: Sequence[str], reach: float) -> DataFr
 
 
 def _large_boxes(scores: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    frequencies = stage(scores.groupBy(*keys, "value").agg(F.count("value").alias("n")).where(F.col("n") > 0))
+    return frequency_box_plots(scores.groupBy(*keys, "value").agg(F.count("value").alias("n")), keys, reach)
+
+
+def frequency_box_plots(frequencies: DataFrame, keys: Sequence[str], reach: float = 1.5) -> DataFrame:
+    """Like :func:`box_plots`, with ``size`` for the count, from how often, ``n``, each group has each ``value``."""
+    frequencies = stage(frequencies.where(F.col("n") > 0))
     quartiles = stage(exact_quantiles(frequencies, keys, QUARTILES))
     inside = F.col("inside")
     return (

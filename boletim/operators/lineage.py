@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.functions.moments import total
-from boletim.operators.skew import ROWS_PER_TASK, fanning_join, hot_keys, running, salted_join
+from boletim.operators.skew import ROWS_PER_TASK, fanning_join, hot_keys, key_sketch, most_pairs, running, salted_join
 from boletim.workspace import RowCounter, scratch_folder, stage, unique_name
 
 SUCCESS = "ok"
@@ -112,12 +112,17 @@ class _Search:
     def __init__(self, spark: SparkSession):
         self._folder = scratch_folder(spark, "search")
         self.found: DataFrame | None = None
+        self.measured: list[dict] = []
 
-    def add(self, rows: DataFrame, depth: int) -> DataFrame | None:
-        """Write newly found ``rows``, and return those at ``depth`` hops to go on from; ``None`` if there are none."""
+    def add(self, rows: DataFrame, depth: int, **measures: Column) -> DataFrame | None:
+        """Write newly found ``rows``, and return those at ``depth`` hops to go on from; ``None`` if there are none.
+
+        The ``measures`` of each pass are taken while it is written.
+        """
         is_deepest, counter = F.col("hops") == depth, RowCounter()
-        written = stage(counter.watch(rows, is_deepest), f"{self._folder}/{unique_name('pass')}")
+        written = stage(counter.watch(rows, is_deepest, **measures), f"{self._folder}/{unique_name('pass')}")
         self.found = rows.sparkSession.read.schema(rows.schema).parquet(self._folder, recursiveFileLookup=True)
+        self.measured.append(counter.measures())
         return written.where(is_deepest) if counter.rows() else None
 
 
@@ -127,24 +132,31 @@ def upstream(log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     The known depth doubles with each pass: a shortest path of up to 2d hops is one of exactly d
     followed by one of at most d. Each pass writes only the pairs it found, and cycles end because
     a pair is never found twice. A dataset with many readers and many ancestors is shared among
-    tasks by the number of paths that go through it.
+    tasks by the number of paths that go through it. Sketches that are taken during each write tell
+    whether there can be one, so that paths are counted only then.
     """
     search, depth = _Search(log.sparkSession), 1
+
+    def add(pairs: DataFrame) -> DataFrame | None:
+        ends = key_sketch(F.when(F.col("hops") == depth, F.col("ancestor")))
+        return search.add(pairs, depth, starts=key_sketch("dataset"), ends=ends)
+
     direct = links(log).select("dataset", F.col("origin").alias("ancestor"), F.lit(depth).alias("hops"))
-    deepest = search.add(direct, depth)
+    deepest = add(direct)
     derived = search.found.select(F.col("dataset").alias("ancestor"), F.lit(True).alias("is_derived")).distinct()
     while deepest is not None:
         first = deepest.select("dataset", F.col("ancestor").alias("via"))
         rest = search.found.withColumnRenamed("dataset", "via")
+        bound = sum(most_pairs(search.measured[-1]["ends"], earlier["starts"]) for earlier in search.measured)
+        paths = fanning_join(first, rest, "via", rows_per_task) if bound > rows_per_task else first.join(rest, "via")
         longer = (
-            fanning_join(first, rest, "via", rows_per_task)
-            .where(F.col("dataset") != F.col("ancestor"))
+            paths.where(F.col("dataset") != F.col("ancestor"))
             .groupBy("dataset", "ancestor")
             .agg((F.min("hops") + depth).alias("hops"))
             .join(search.found, ["dataset", "ancestor"], "left_anti")
         )
         depth *= 2
-        deepest = search.add(longer, depth)
+        deepest = add(longer)
 
     return salted_join(search.found, derived, ["ancestor"]).select(
         "dataset", "ancestor", "hops", F.isnull("is_derived").alias("is_source")

@@ -13,7 +13,7 @@ from boletim.functions.features import sum_of_present
 from boletim.functions.moments import means_of_sums, score_sums, sum_columns
 from boletim.layout import MART_COLUMNS, MEANS, PARTITION_COLUMNS, SCHOOL_KEY, SCORES
 from boletim.operators.conform import LayoutError, find_column, with_absent_as_null
-from boletim.operators.skew import salted_join
+from boletim.operators.skew import lookup_join, salted_join
 from boletim.workspace import stage
 
 
@@ -35,7 +35,7 @@ def join_scores(census: DataFrame, scores: DataFrame, keys: Sequence[str]) -> Da
     if "co_escola" in keys:
         return located.select(*attributes).join(scores, list(keys), "left").select(*MART_COLUMNS)
     # One municipality may hold a large part of all schools.
-    return salted_join(located.select(*attributes), scores, keys).select(*MART_COLUMNS)
+    return lookup_join(located.select(*attributes), stage(scores), keys).select(*MART_COLUMNS)
 
 
 def school_mart(exam: DataFrame, census: DataFrame) -> DataFrame:

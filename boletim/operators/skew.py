@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ ROWS_PER_TASK = 2_000_000
 HOT_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 48
+_SKETCH_WIDTH = 4096
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -107,6 +109,17 @@ def fanning_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int
     return split.join(salted(right, "explode(sequence(0, coalesce(_ways, 1) - 1))"), [key, "_salt"]).drop("_salt")
 
 
+def key_sketch(key: ColumnOrName) -> Column:
+    """Aggregate: counts by hash of the non-null keys, as a count-min sketch of one row with ``_SKETCH_WIDTH`` cells."""
+    return F.count_min_sketch(key, 2 / _SKETCH_WIDTH, 0.5, 0)
+
+
+def most_pairs(left_sketch: bytes, right_sketch: bytes) -> float:
+    """A bound on the rows that any one key yields in a join of two tables, from the :func:`key_sketch` of each."""
+    left, right = (np.frombuffer(sketch[-8 * _SKETCH_WIDTH :], ">i8") for sketch in (left_sketch, right_sketch))
+    return (left.astype(float) * right).max()
+
+
 def with_yearly(rows: DataFrame, *measures: Column) -> DataFrame:
     """Add aggregates over each row's year. A window would move a whole year into one task.
 

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.functions.features import socio_values
 from boletim.functions.moments import added, pooled_mean, pooled_means, score_sums, sum_columns, total
 from boletim.layout import MEANS, SCHOOL_KEY, SUBJECTS
-from boletim.operators.distributions import BOX_COLUMNS, box_plots
+from boletim.operators.distributions import BOX_COLUMNS, frequency_box_plots
 from boletim.operators.maps import with_coordinates
 from boletim.operators.schools import with_district, with_results, with_school_attributes
-from boletim.operators.skew import lookup_join, salted_join
+from boletim.operators.skew import fanning_join, lookup_join, salted_join
 from boletim.workspace import stage
 
 MAX_COMPARED = 3
@@ -124,11 +125,12 @@ def linked_panels(views: DataFrame, schools: DataFrame, candidates: DataFrame, m
 
     Years, network, municipality and district choose among the selected schools. The age band and the
     socio-economic range choose among their candidates. Views that ask the same of a school share
-    one box plot, so a popular school is not worked through once per view.
+    one box plot, and bounds that let the same few values of the index through are the same question.
+    Questions meet counts of scores rather than candidates, so even a popular school's work is bounded.
     """
     located = with_coordinates(with_district(schools, municipalities))
     located = stage(located.select(*SCHOOL_KEY, "rede", "diretoria", "latitude", "longitude"))
-    selected = views.select(
+    selected = views.withColumns(_snapped_socio_bounds()).select(
         "visao_id",
         F.struct("anos", "rede", "diretoria", "co_municipio").alias("bar"),
         F.struct("faixa_etaria", "socio_min", "socio_max").alias("asked"),
@@ -146,18 +148,23 @@ def linked_panels(views: DataFrame, schools: DataFrame, candidates: DataFrame, m
 
     questions = shown.select(*SCHOOL_KEY, "asked").distinct()
     questions = stage(questions.withColumn("question", F.monotonically_increasing_id()))
-    answering = lookup_join(candidates, questions, SCHOOL_KEY, "inner").where(
+    school = F.struct(*SCHOOL_KEY).alias("school")
+    wanted = lookup_join(candidates, questions.select(*SCHOOL_KEY).distinct(), SCHOOL_KEY, "left_semi")
+    scores = wanted.select(school, "faixa_etaria", "socio_index", *(F.col(f"nota_{s}").alias(s) for s in SUBJECTS))
+    scores = scores.unpivot(scores.columns[:3], list(SUBJECTS), "subject", "value").dropna(subset="value")
+    counted = stage(scores.groupBy(*scores.columns).count())
+    answering = fanning_join(counted, questions.select(school, "asked", "question"), "school").where(
         """
         (asked.faixa_etaria IS NULL OR asked.faixa_etaria = faixa_etaria)
         AND (asked.socio_min IS NULL OR socio_index >= asked.socio_min)
         AND (asked.socio_max IS NULL OR socio_index <= asked.socio_max)
         """
     )
-    scores = answering.unpivot("question", [F.col(f"nota_{name}").alias(name) for name in SUBJECTS], "subject", "value")
-    boxes = questions.join(box_plots(scores, ["question", "subject"]), "question")
+    frequencies = answering.groupBy("question", "subject", "value").agg(F.sum("count").alias("n"))
+    boxes = frequency_box_plots(frequencies, ["question", "subject"]).withColumnRenamed("size", "n_scored")
     # A window holds the schools of one view's selection, which came from a single row.
     table = Window.partitionBy("visao_id", "ano", "subject").orderBy(F.round("mean_score", 6).desc(), "co_escola")
-    return shown.join(boxes, [*SCHOOL_KEY, "asked"]).select(
+    return shown.join(questions.join(boxes, "question"), [*SCHOOL_KEY, "asked"]).select(
         *("visao_id", "ano", "co_escola", "subject", "n_scored", "mean_score", *BOX_COLUMNS),
         F.row_number().over(table).alias("pos"),
         "latitude",
@@ -165,6 +172,15 @@ def linked_panels(views: DataFrame, schools: DataFrame, candidates: DataFrame, m
     )
 
 
+def _snapped_socio_bounds() -> dict[str, Column]:
+    """A view's bounds moved inwards to the nearest values that the index can take, or else beyond them all."""
+    values = F.lit(socio_values())
+    lowest = F.coalesce(F.array_min(F.filter(values, lambda value: value >= F.col("socio_min"))), F.lit(2.0))
+    highest = F.coalesce(F.array_max(F.filter(values, lambda value: value <= F.col("socio_max"))), F.lit(-1.0))
+    bounds = {"socio_min": lowest, "socio_max": highest}
+    return {name: F.when(F.isnotnull(name), bound) for name, bound in bounds.items()}
+
+
 def oversized_comparisons(views: DataFrame) -> DataFrame:
     """The saved views that select more schools than fit side by side."""
     sizes = views.select("visao_id", F.array_size(_distinct_present("escolas")).alias("n_schools"))

@@ -97,18 +97,23 @@ class RowCounter:
     def __init__(self):
         self._observation = Observation()
 
-    def watch(self, df: DataFrame, where: Column | None = None) -> DataFrame:
-        return df.observe(self._observation, (F.count("*") if where is None else F.count_if(where)).alias("rows"))
+    def watch(self, df: DataFrame, where: Column | None = None, **further: Column) -> DataFrame:
+        measures = {"rows": F.count("*") if where is None else F.count_if(where), **further}
+        return df.observe(self._observation, *(measure.alias(name) for name, measure in measures.items()))
 
     def rows(self) -> int:
         """The count, once the action has ended; 0 if Spark found that it did not need the rows at all."""
+        return self.measures().get("rows", 0)
+
+    def measures(self) -> dict:
+        """The count and the further aggregates by name; nothing if Spark did not need the rows."""
         try:
-            return self._observation.get.get("rows", 0)
+            return self._observation.get
         except Py4JJavaError as error:
             # PySpark fails an assertion on the empty metrics of a branch that the optimizer removed.
             if error.java_exception.getClass().getName() != "java.lang.AssertionError":
                 raise
-            return 0
+            return {}
 
 
 @contextmanager
