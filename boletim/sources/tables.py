@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -152,7 +152,7 @@ class ParquetTable:
 
     def replace(self, stored: DataFrame, df: DataFrame) -> None:
         """Put staged rows in the place of some whole ``stored`` partitions, so that none outlives its last row."""
-        emptied = stage(self._folders_without(stored, df))
+        emptied = self._folders_without(stored, df).collect() if not stored.isEmpty() else []
         self.replace_partitions(df)
         self._empty(emptied)
 
@@ -168,14 +168,18 @@ class ParquetTable:
         """
         self._commit(unique_name("rewrite"), df, stored)
 
-    def delete(self, keys: DataFrame, batch: str, instead: DataFrame | None = None) -> int:
-        """Remove the rows that have one of the ``keys``, wherever they lie, and add rows ``instead``; count the former.
+    def delete(
+        self, keys: DataFrame, batch: str, instead: DataFrame | None = None, within: DataFrame | None = None
+    ) -> int:
+        """Remove and count the rows that have one of the ``keys``, and add rows ``instead``.
 
+        They are looked for everywhere, or only ``within`` the partitions that another table lists.
         It happens once for each name of a ``batch``, and only partitions that lose or gain a row are rewritten.
         """
         if not self._is_due(batch):
             return 0
-        doomed = stage(matching(self._stored(), keys, keys.columns, "left_semi").groupBy(*self.partition_by).count())
+        searched = self._stored() if within is None else self._touched_by(within)
+        doomed = stage(matching(searched, keys, keys.columns, "left_semi").groupBy(*self.partition_by).count())
         instead = self._stored([]) if instead is None else instead.select(*self.schema.names)
         touched = self._touched_by(doomed.drop("count").union(instead.select(*self.partition_by)))
         self._commit(batch, matching(touched, keys, keys.columns, "left_anti").unionByName(instead), touched)
@@ -225,7 +229,7 @@ class ParquetTable:
         if filesystem.exists(self.spark, f"{staged}/ready") and not filesystem.exists(self.spark, done):
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
             if filesystem.exists(self.spark, f"{staged}/emptied"):
-                self._empty(self.spark.read.schema("folder string").parquet(f"{staged}/emptied"))
+                self._empty(self.spark.read.schema("folder string").parquet(f"{staged}/emptied").collect())
             filesystem.touch(self.spark, done)
 
     def _folders_without(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -234,8 +238,8 @@ class ParquetTable:
         folders = stored.select(*self.partition_by, below.alias("folder")).distinct()
         return matching(folders, rows, self.partition_by, "left_anti").select("folder")
 
-    def _empty(self, folders: DataFrame) -> None:
-        overwrite_with_nothing(self.spark, *(f"{self.path}/{unquote(folder)}" for (folder,) in folders.collect()))
+    def _empty(self, folders: list[Row]) -> None:
+        overwrite_with_nothing(self.spark, *(f"{self.path}/{unquote(folder)}" for (folder,) in folders))
 
     def _write(self, df: DataFrame, mode: str, gather: bool) -> None:
         with partitioned_writer(df.select(*self.schema.names), self.partition_by, gather) as writer:

@@ -74,13 +74,13 @@ class Warehouse:
             columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
             self._declare(table, columns, buckets)
             filesystem.write_text(self.spark, self._folder(table, "_tables/"), json.dumps([columns, buckets]))
-        elif buckets and buckets != self._declaration(table)[1]:
+        elif buckets and buckets != self._buckets(table):
             raise ValueError(f"{table} exists already, but not with {buckets}.")
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Bulk-load ``rows``: they replace their own years and leave the others. Loading twice changes nothing."""
-        rows, (_, buckets) = rows.select(*self.table(table).columns), self._declaration(table)
-        if buckets:
+        rows = rows.select(*self.table(table).columns)
+        if buckets := self._buckets(table):
             # Otherwise every task would write a file for every bucket.
             rows = rows.repartition(buckets.number, buckets.column)
         with self._changing(table), tuned(self.spark, {_REPLACE_OWN_YEARS: "dynamic"}):
@@ -125,7 +125,7 @@ class Warehouse:
         return [int(year) for year in values if year not in ("", NULL_PARTITION)]
 
     def versions(self, tables: Iterable[str]) -> dict[str, str]:
-        """For each table, a word that any session changes whenever it changes the table."""
+        """For each table, a word that changes whenever any session loads it or drops years from it."""
         return {table: filesystem.read_text(self.spark, self._folder(table, "_versions/")) for table in tables}
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -181,6 +181,10 @@ class Warehouse:
             return self.spark.read.parquet(self._folder(table)).schema.toDDL(), None
         return None
 
+    def _buckets(self, table: str) -> Buckets | None:
+        declaration = self._declaration(table)
+        return declaration and declaration[1]
+
     def _declare(self, table: str, columns: str, buckets: Buckets | None) -> None:
         clauses = [_LAYOUT]
         if buckets:
