@@ -8,7 +8,7 @@ import pytest
 from boletim import workspace
 from boletim.cli import main, ready_made_queries
 from boletim.layout import CENSUS_RAW_DDL, EXAM_RAW_DDL
-from boletim.plans.merges import census_in_force
+from boletim.plans.merges import census_in_force, current_candidates
 from boletim.sources.inputs import Inputs
 from boletim.streaming.exam import live_school_mart
 from tests.support import frame, records, rows_in_files, tuples, utc
@@ -100,7 +100,8 @@ def test_one_sweep_reaches_every_table_and_later_loads_honour_it(spark, data, tm
     again = records(Inputs(spark, data).exam)
     frame(spark, EXAM_RAW_DDL, again).write.mode("append").parquet(str(data / "exam_raw.parquet"))
     load("again")
-    assert scores_left() == [[500.0, 500.0], [500.0], [500.0], [500.0, 500.0]]
+    assert scores_left() == [[500.0, 500.0], [500.0, 500.0], [500.0], [500.0, 500.0]]
+    assert tuples(current_candidates(spark, str(tmp_path / "merged")).read(), "nota_mt", "n_rows") == [(500.0, 3)]
 
 
 def test_a_batch_is_merged_and_a_stream_catches_up(spark, data, tmp_path):
