@@ -90,18 +90,23 @@ class Matcher:
     def __init__(self, automaton: Automaton):
         self._rows = automaton.transitions[:, automaton.byte_class].tolist()
         self._accepts = automaton.accepts.tolist()
+        self._staying = [bytes(b for b in range(256) if row[b] == state) for state, row in enumerate(self._rows)]
         loops = (automaton.transitions[:, :-1] == np.arange(len(self._rows))[:, None]).all(axis=1)
         self._is_dead = (loops & (automaton.accepts == 0)).tolist()
 
     def longest(self, data: memoryview, start: int) -> tuple[int, int]:
         """Where the longest match of the first pattern from ``start`` ends, and which patterns match exactly that."""
         state, best = START, (start, 0)
-        for end, byte in enumerate(data[start:], start + 1):
-            state = self._rows[state][byte]
-            if self._accepts[state] & 1:
-                best = end, self._accepts[state]
-            elif self._is_dead[state]:
-                break
+        for offset in range(start, len(data), _LANE_BYTES):
+            piece = bytes(data[offset : offset + _LANE_BYTES])
+            # Bytes that leave the state as it is are skipped, but for the last.
+            skipped = max(len(piece) - len(piece.lstrip(self._staying[state])) - 1, 0)
+            for end, byte in enumerate(piece[skipped:], offset + skipped + 1):
+                state = self._rows[state][byte]
+                if self._accepts[state] & 1:
+                    best = end, self._accepts[state]
+                elif self._is_dead[state]:
+                    return best
         return best
 
 
