@@ -35,6 +35,7 @@ def find_contamination(
     not listed. Repeated rows get the same findings.
 
     A benchmark whose windows exceed ``max_broadcast_bytes`` is broadcast in parts, a scan for each.
+    An empty table of documents gives no rows, an empty benchmark no hits, and other columns are ignored.
     """
     findings = _findings(docs, benchmark, window, max_broadcast_bytes)
     each_row = findings.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
