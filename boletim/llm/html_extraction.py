@@ -18,7 +18,7 @@ from boletim.llm.rows import annotate
 from boletim.llm.texts import bounds_of, per_text
 
 MAX_LABELLED_PAGES = 2_000
-MAX_DEPTH = 10
+MAX_DEPTH = 14
 MIN_LEAF = 8
 
 

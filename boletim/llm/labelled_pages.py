@@ -6,7 +6,7 @@ from importlib import resources
 
 from boletim.llm.html_blocks import BLOCK_SEPARATOR, text_blocks
 
-N_LAYOUTS = 500
+N_LAYOUTS = 1000
 PAGE_BREAK = "<!-- page -->"
 
 _MAIN_MARK = "¶"
