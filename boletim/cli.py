@@ -199,10 +199,6 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(store.fetch(args.name, args.parameters).rows, args)
 
 
-def _prune_results(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(f"{ResultStore(_warehouse(spark, args)).prune()} outdated results cleared")
-
-
 def _index_names(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs(spark, args.data)
     TrigramIndex(spark, args.index_path).build(name_index(inputs.census, inputs.municipalities))
@@ -361,7 +357,6 @@ def build_parser() -> argparse.ArgumentParser:
     result = command("result", _result, "serve a named result, computing it if need be", warehouse, export, parameters)
     result.add_argument("name")
     result.add_argument("--define", metavar="STATEMENT", help="the SQL that the name stands for from now on")
-    command("prune-results", _prune_results, "clear out the stored results that are outdated", warehouse)
 
     command("index-names", _index_names, "index the names of schools, municipalities and districts", data, index)
     search = command("search", _search, "find names in the index, ignoring case and accents", index, export)

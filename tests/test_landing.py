@@ -47,15 +47,17 @@ def test_a_listing_is_whole_when_tasks_share_the_walk(spark, tmp_path):
     ) == expected
 
 
-def test_copied_files_are_staged_or_rejected_once_across_restarts(spark, tmp_path):
+def test_copied_files_are_staged_or_rejected_once_across_restarts(spark, tmp_path, caplog):
     raw, root = RawFolder(spark, str(tmp_path / "raw")), str(tmp_path / "out")
     copy(tmp_path / "raw/files", {"exame/2023/a.csv": b"A;B\n1;2\n3;4\n", "empty.csv": b""})
     ingest.ingest_files(raw, root, quiet_seconds=3600).awaitTermination()
     assert ingest.ingest_report(spark, root).isEmpty()
     main(["stream-files", "--raw-path", str(tmp_path / "raw"), "--output-path", root, "--quiet-seconds", "0"])
     copy(tmp_path / "raw/files", {"censo/2024/b.zip": archive(("b.csv", b"A,B\n5,6\n")), "_c.csv": b"A\n7\n"})
+    copy(tmp_path / "raw/files", {"empty.csv": b"A\n8\n"})
     for _ in range(2):
         ingest.ingest_files(raw, root).awaitTermination()
+    assert "1 file(s), such as empty.csv, were replaced" in caplog.text
     assert tuples(ingest.ingest_report(spark, root)) == [
         ("_c.csv", None, None, "staged", 1),
         ("censo/2024/b.zip", "censo", 2024, "staged", 1),
