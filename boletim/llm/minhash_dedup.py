@@ -31,13 +31,14 @@ from boletim.llm import hyperminhash
 from boletim.llm.components import as_stars, connected_components
 from boletim.llm.hyperminhash import BUCKETS, estimate_jaccard, registers_of, shingle_sets
 from boletim.llm.rows import document_key, take_copies, with_findings
-from boletim.llm.texts import binaries, chunks, per_text, struct_of
+from boletim.llm.texts import binaries, bounds_of, chunks, owners, per_text, struct_of
 from boletim.workspace import stage
 
 _SKETCH_DDL = "n_shingles bigint, digest binary, registers binary"
 _LINKS_DDL = "node bigint, component bigint"
-_EXTREMES = [(end, name) for name in ("node", "component") for end in ("min", "max")]
+_EXTREMES = {"min_node": F.min, "max_node": F.max, "min_component": F.min, "max_component": F.max}
 _HOLDERS_DDL = "shingle bigint, min_node bigint, max_node bigint, min_component bigint, max_component bigint"
+_HOLDER_CHUNK_BYTES = 1024**2
 _SETS_AT_ONCE = 4096
 # Long texts weigh more, so that a tile holds fewer of them.
 _SHINGLES_PER_WEIGHT = 2000
@@ -158,10 +159,10 @@ def _loners(docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: S
         return crowd.select("node")
     texts = _texts(docs, nodes, crowd).join(crowd, "node")
     holders = texts.mapInArrow(partial(_shingle_holders, similarity.width), _HOLDERS_DDL).groupBy("shingle")
-    private = holders.agg(*(F.expr(f"{end}({end}_{name}) AS {end}_{name}") for end, name in _EXTREMES))
+    private = holders.agg(*(extreme(name).alias(name) for name, extreme in _EXTREMES.items()))
     # Crediting two holders at most avoids a join on shingles, and can only leave a node in.
-    owners = F.explode(F.array_distinct(F.array("min_node", "max_node"))).alias("node")
-    counts = private.where("min_component = max_component").select(owners).groupBy("node").count()
+    credited = F.explode(F.array_distinct(F.array("min_node", "max_node"))).alias("node")
+    counts = private.where("min_component = max_component").select(credited).groupBy("node").count()
     sized = crowd.join(nodes.select("node", "n_shingles"), "node").join(counts, "node", "left").fillna(0, "count")
     may_link = similarity.reached(F.col("n_shingles") - F.col("count"), F.col("n_shingles") + F.col("count"))
     judged = stage(sized.select("node", "component", may_link.alias("may_link")))
@@ -265,14 +266,14 @@ def _shingle_holders(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Each distinct shingle of a chunk, with the extremes of the nodes and components that have it."""
     for batch in batches:
         done = 0
-        for texts in chunks(batch["text"]):
+        for texts in chunks(batch["text"], _HOLDER_CHUNK_BYTES):
             sets = shingle_sets(texts, width)
-            rows = done + np.repeat(np.arange(len(sets)), [len(found) for found in sets])
-            held = pa.table(batch.select(["node", "component"]).take(rows))
-            held = held.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
-            extremes = held.group_by("shingle", use_threads=False).aggregate([(name, end) for end, name in _EXTREMES])
-            named = {f"{end}_{name}": extremes[f"{name}_{end}"] for end, name in _EXTREMES}
-            yield from pa.table({"shingle": extremes["shingle"], **named}).to_batches()
+            order = np.argsort(shingles := np.concatenate(sets).view(np.int64))
+            shingles, rows = shingles[order], done + owners(bounds_of([len(found) for found in sets]))[order]
+            firsts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+            holders = (batch[name].to_numpy()[rows] for name in ("node", "component"))
+            extremes = [end.reduceat(values, firsts) for values in holders for end in (np.minimum, np.maximum)]
+            yield pa.record_batch([shingles[firsts], *extremes], ["shingle", *_EXTREMES])
             done += len(texts)
 
 
