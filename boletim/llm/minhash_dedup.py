@@ -31,7 +31,7 @@ from boletim.llm import hyperminhash
 from boletim.llm.components import as_stars, connected_components
 from boletim.llm.hyperminhash import BUCKETS, estimate_jaccard, registers_of, shingle_sets
 from boletim.llm.rows import document_key, take_copies, with_findings
-from boletim.llm.texts import binaries, bounds_of, chunks, owners, per_text, struct_of
+from boletim.llm.texts import binaries, bounds_of, chunks, owners, per_text, release_memory, releasing, struct_of
 from boletim.workspace import stage
 
 _SKETCH_DDL = "n_shingles bigint, digest binary, registers binary"
@@ -122,7 +122,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     # A set can resemble a different one only if adding a single shingle keeps it above the threshold.
     large_enough = nodes.where(similarity.reached(F.col("n_shingles"), F.col("n_shingles") + 1))
     bands = large_enough.select("node", "registers").mapInArrow(
-        partial(_bands, similarity.band_rows), "node bigint, bucket bigint"
+        releasing(_bands, similarity.band_rows), "node bigint, bucket bigint"
     )
     shared = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     members = stage(bands.join(stage(shared.drop("size")), "bucket"))
@@ -132,14 +132,14 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     members = stage(_labelled(members.select("bucket", "node", F.lit(1).alias("weight")), components))
     loners = _loners(docs, nodes, members, similarity)
     buckets = _tiles(_in_camps(members, loners), nodes.select("node", "n_shingles", "registers"), similarity.tile_side)
-    likely = connected_components(buckets.mapInArrow(partial(_likely_links, similarity), _LINKS_DDL))
+    likely = connected_components(buckets.mapInArrow(releasing(_likely_links, similarity), _LINKS_DDL))
     if likely.isEmpty():
         return components
     relatives = likely.toDF("node", "bucket").union(likely.select("component", "component").distinct())
     weights = nodes.select("node", (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight"))
     members = _in_camps(_labelled(relatives.join(weights, "node"), components), loners)
     families = _tiles(members, _texts(docs, nodes, relatives), similarity.tile_side)
-    return connected_components(components.union(families.mapInArrow(partial(_exact_links, similarity), _LINKS_DDL)))
+    return connected_components(components.union(families.mapInArrow(releasing(_exact_links, similarity), _LINKS_DDL)))
 
 
 def _labelled(df: DataFrame, components: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def _loners(docs: DataFrame, nodes: DataFrame, members: DataFrame, similarity: S
     if crowd.isEmpty():
         return crowd.select("node")
     texts = _texts(docs, nodes, crowd).join(crowd, "node")
-    holders = texts.mapInArrow(partial(_shingle_holders, similarity.width), _HOLDERS_DDL).groupBy("shingle")
+    holders = texts.mapInArrow(releasing(_shingle_holders, similarity.width), _HOLDERS_DDL).groupBy("shingle")
     private = holders.agg(*(extreme(name).alias(name) for name, extreme in _EXTREMES.items()))
     # Crediting two holders at most avoids a join on shingles, and can only leave a node in.
     credited = F.explode(F.array_distinct(F.array("min_node", "max_node"))).alias("node")
@@ -227,12 +227,17 @@ def _tiles(members: DataFrame, payloads: DataFrame, side: int) -> DataFrame:
 def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``pairs`` whose whole shingle sets reach the threshold. Only their texts are moved."""
 
-    @F.arrow_udf("boolean")
-    def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+    def compare(left: pa.Array, right: pa.Array) -> list[bool]:
         texts = pa.concat_arrays([left, right]).dictionary_encode()
-        sets = shingle_sets(texts.dictionary, similarity.width)
+        sets = [found for chunk in chunks(texts.dictionary) for found in shingle_sets(chunk, similarity.width)]
         sides = texts.indices.to_numpy().reshape(2, -1)
-        return pa.array([similarity.links(sets[one], sets[other]) for one, other in sides.T], pa.bool_())
+        return [similarity.links(sets[one], sets[other]) for one, other in sides.T]
+
+    @F.arrow_udf("boolean")
+    def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        verdicts = compare(left, right)
+        release_memory()
+        return pa.array(verdicts, pa.bool_())
 
     texts = _texts(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     return _both_sides(pairs, stage(texts)).where(is_similar("left", "right")).select("a", "b")

@@ -1,5 +1,7 @@
 """Texts as Arrow batches inside a task: bounded chunks, their bytes, their words and hashes of those."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,6 +25,23 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(work: Callable[..., Iterator[pa.RecordBatch]], *arguments) -> Callable:
+    """A function for ``mapInArrow`` that gives ``work`` some arguments and the batches, and then releases memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(*arguments, batches)
+        release_memory()
+
+    return run
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``max_bytes``, with null as empty. No texts give one empty run."""
     texts = texts.fill_null("")
@@ -37,7 +56,9 @@ def per_text(
     """A column function that gives ``work`` a chunk of texts at a time, and takes one value per text from it."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(chunk) for chunk in chunks(texts, max_bytes)])
+        values = pa.concat_arrays([work(chunk) for chunk in chunks(texts, max_bytes)])
+        release_memory()
+        return values
 
     bound_batches(spark)
     return F.arrow_udf(apply, ddl)

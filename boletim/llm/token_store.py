@@ -35,7 +35,7 @@ from pyspark.sql.types import StructType
 from boletim import filesystem
 from boletim.llm.encoder import Encoder
 from boletim.llm.perfect_hash import PerfectHash
-from boletim.llm.texts import BATCH_BYTES, binaries, bound_batches, bounds_of, bytes_of, chunks
+from boletim.llm.texts import BATCH_BYTES, binaries, bound_batches, bounds_of, bytes_of, chunks, releasing
 from boletim.workspace import stage
 
 SHARD_TEXT_BYTES = 256 * 1024**2
@@ -136,7 +136,7 @@ def write_token_store(
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin"))
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ordered = keyed.repartitionByRange(max(1, busy_cores, math.ceil(n_bytes / shard_text_bytes)), *order)
-    write_shard = partial(_write_shard, uri, spark.sparkContext.broadcast(definition), end_id)
+    write_shard = releasing(_write_shard, uri, spark.sparkContext.broadcast(definition), end_id)
     schema = _with_id(docs, f"row bigint, {_PLACE_DDL}")
     places = stage(ordered.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(write_shard, schema))
 
@@ -175,7 +175,7 @@ def read_token_store(spark: SparkSession, path: str, keys: DataFrame | None = No
     stretch = F.expr(f"offset DIV {_TOKENS_PER_READ_TASK // 16}")
     in_order = located.repartition(tasks, "shard", stretch).sortWithinPartitions("shard", "offset")
     schema = _with_id(keys, "copy bigint, start bigint, n_tokens bigint, ids binary")
-    return in_order.mapInArrow(partial(_read, uri), schema)
+    return in_order.mapInArrow(releasing(_read, uri), schema)
 
 
 def _with_id(df: DataFrame, ddl: str) -> StructType:
