@@ -6,6 +6,7 @@ Many sequences, the *lanes*, advance together; states have one column per lane.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,7 @@ from boletim.llm.texts import bounds_of
 
 _TOKENS_PER_WINDOW = 8192
 _MIN_LANES, _MIN_UPDATES = 16, 150
+_TOKENS_PER_LANE = 2048
 
 
 class Network:
@@ -80,6 +82,16 @@ class Network:
             state, done = states[-1], done + len(steps)
         return totals
 
+    def states_before(self, symbols: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in sequences laid end to end, each once, and the states that predict them. Lanes start afresh."""
+        inputs, starts = np.roll(symbols, 1), np.arange(0, len(symbols), _TOKENS_PER_LANE)
+        state, length = np.zeros((self.hidden, len(starts)), np.float32), min(len(symbols), _TOKENS_PER_LANE)
+        for done in range(0, length, window):
+            places = starts + np.arange(done, min(done + window, length))[:, None]
+            states, _ = self._run(inputs.take(places, mode="clip"), state)
+            state, is_real = states[-1], places < len(symbols)
+            yield places[is_real], states.transpose(1, 0, 2).reshape(self.hidden, -1).compress(is_real.ravel(), axis=1)
+
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a window's summed loss, propagated back to its start only, and the state at its end."""
         h, grad = self.hidden, self.with_parameters(np.zeros_like(self.parameters))

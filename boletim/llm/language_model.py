@@ -2,10 +2,12 @@
 
 Tokens are the words between ASCII white space, with A-Z lowered, and then one end token.
 
-The network predicts *symbols*: each of the commonest words is one, and all other words fall into
-families by their first two bytes. Within a family, a word's share comes from its exact count by
-absolute discounting, and what is discounted goes to the family's unseen words as one event. So
-every word of the training texts has a probability of its own, and the probabilities add up to one.
+The network predicts *symbols* of three kinds. Each of the commonest words is one. The other words
+that are seen often enough share learned *classes*: a pilot network reads all training texts, and words
+that it meets in like states are put together. Rare and unseen words fall into *families* by their
+first two bytes. A word's share of its class or family comes from its exact count; in a family, absolute
+discounting leaves a part to the unseen words as one event. So every word of the training texts has a
+probability of its own, and the probabilities add up to one.
 
 Counts stay in a table. Only a bounded list of frequent words is broadcast; the rest are joined.
 Training is one pass over all training texts in a few rounds. In each, several replicas go on from
@@ -14,7 +16,7 @@ its round, its replica and its turn there, so neither the files nor the cluster
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.llm import word_classes
 from boletim.llm.gru import Network, Trainer
 from boletim.llm.texts import (
     BATCH_BYTES,
@@ -35,6 +38,7 @@ from boletim.llm.texts import (
     bytes_of,
     chunks,
     per_text,
+    release_memory,
     run_sums,
     scramble,
     split_words,
@@ -53,6 +57,7 @@ _WORDS_PER_TALLY = 1_000_000
 _TOKENS_PER_REPLICA = 50_000_000
 _TOKENS_PER_LESSON = 1_000_000
 _WEIGHT_SCALE = 2**30
+_REPLICA_DDL = "tokens bigint, parameters array<float>"
 _SCORED_DDL = "n_tokens bigint, n_known bigint, log_counts double, score double, unlisted array<string>"
 
 
@@ -60,14 +65,15 @@ _SCORED_DDL = "n_tokens bigint, n_known bigint, log_counts double, score double,
 class Training:
     """``rounds`` gives each round's share of the texts and its learning rate. ``window`` is where gradients stop.
 
-    Up to ``max_symbols`` symbols go to words seen ``min_count`` times. At most ``max_listed`` words
-    are broadcast, which changes the cost of scoring but no count. A round has ``replicas``, and more
+    At most ``max_listed`` words are broadcast. Of those seen ``min_count`` times, the commonest fill up
+    ``max_symbols`` beside the families, and the rest share ``classes`` more. A round has ``replicas``, and more
     only if they would get over 50 million tokens each: few that take many steps learn more than many that take few.
     """
 
     hidden: int = 16
     window: int = 16
     max_symbols: int = 1024
+    classes: int = 256
     min_count: int = 5
     max_listed: int = 400_000
     rounds: tuple[tuple[float, float], ...] = ((0.1, 0.03), (0.3, 0.015), (0.6, 0.005))
@@ -79,23 +85,39 @@ class Training:
 class Lexicon:
     """The frequent ``words``, commonest first, with ``counts``. The first ``n_own`` are symbols of their own.
 
-    ``symbol_of`` numbers those, and after them the families. Per family, ``mass`` is what its words
-    share and ``unseen`` the part of that which is kept for unseen ones.
+    The words after those have the ``classes``. Both kinds and then the families are the *entries*. Per
+    family, ``mass`` is what its words share and ``unseen`` the part of that which is kept for unseen ones.
     """
 
     words: pa.Array
     counts: np.ndarray
     n_own: int
-    symbol_of: np.ndarray
+    classes: np.ndarray
     mass: np.ndarray
     unseen: np.ndarray
 
-    def symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all texts end to end, each closed by the end, and the bounds of each text."""
-        place = pc.index_in(words.vocabulary, value_set=self.words[: self.n_own]).fill_null(-1).to_numpy()
-        symbols = self.symbol_of[np.where(place >= 0, place, self.n_own + _families(words.vocabulary))]
-        closed = np.insert(symbols[words.codes], words.bounds[1:], self.symbol_of[0])
-        return closed, words.bounds + np.arange(len(words.bounds))
+    @property
+    def n_common(self) -> int:
+        """How many words are entries."""
+        return self.n_own + len(self.classes)
+
+    def entries(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of all texts end to end, each closed by the end, and the bounds of each text."""
+        place = pc.index_in(words.vocabulary, value_set=self.words[: self.n_common]).fill_null(-1).to_numpy()
+        entries = np.where(place >= 0, place, self.n_common + _families(words.vocabulary)).astype(self.entry_type)
+        return np.insert(entries[words.codes], words.bounds[1:], 0), words.bounds + np.arange(len(words.bounds))
+
+    @property
+    def entry_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_common + FAMILIES)
+
+    def symbols(self) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol of each entry, and how often each symbol occurs. They are numbered by falling count."""
+        n_groups = self.n_own + self.classes.max(initial=-1) + 1
+        groups = np.concatenate([np.arange(self.n_own), self.n_own + self.classes, n_groups + np.arange(FAMILIES)])
+        totals = np.bincount(groups, np.concatenate([np.maximum(self.counts[: self.n_common], 1), self.mass]))
+        order = np.argsort(-totals, kind="stable")
+        return np.argsort(order).astype(np.int32)[groups], totals[order]
 
 
 @dataclass(frozen=True)
@@ -133,22 +155,37 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     bound_batches(spark)
     tallies = docs.select("text").mapInArrow(_tally, "word string, family int, count bigint")
     counts = stage(tallies.groupBy("word", "family").agg(F.sum("count").alias("count")))
-    lexicon, symbol_counts, n_tokens, n_distinct = _lexicon(counts, training)
-    network = Network.untrained(symbol_counts, lexicon.symbol_of[0], training.hidden, training.seed)
+    lexicon, n_tokens, n_distinct = _lexicon(counts, training)
 
-    encode = per_text(spark, partial(_encode, _Shared(spark, _head(lexicon))), "binary", BATCH_BYTES)
+    encode = per_text(spark, partial(_encode, _Shared(spark, lexicon)), "binary", BATCH_BYTES)
     shares = np.array([share for share, _ in training.rounds]) / sum(share for share, _ in training.rounds)
     draw, ends = F.pmod("turn", F.lit(2**20)) / 2**20, shares.cumsum()[:-1].tolist()
     turn = F.xxhash64("doc_id", "text", F.lit(training.seed))
-    encoded = docs.select(turn.alias("turn"), encode("text").alias("symbols"))
+    encoded = docs.select(turn.alias("turn"), encode("text").alias("entries"))
     dealt = encoded.withColumn("round", sum(((draw >= end).cast("int") for end in ends), F.lit(0)))
-    lessons = write_table(dealt, scratch_folder(spark, "symbols"), ["round"], gather=False)
-    for number, (share, (_, learning_rate)) in enumerate(zip(shares, training.rounds)):
+    texts = write_table(dealt, scratch_folder(spark, "entries"), ["round"], gather=False)
+
+    def in_replicas(part: DataFrame, share: float, work: Callable, ddl: str) -> DataFrame:
         replicas = max(training.replicas, math.ceil(n_tokens * share / _TOKENS_PER_REPLICA))
-        texts = lessons.read_partitions([[number]]).withColumn("replica", F.pmod(F.hash("turn"), F.lit(replicas)))
-        in_turn = texts.repartitionById(replicas, "replica").sortWithinPartitions("turn").select("symbols")
-        learn = partial(_learn, network, learning_rate, training.window)
-        network = _average(in_turn.mapInArrow(learn, "tokens bigint, parameters array<float>"), network)
+        placed = part.withColumn("replica", F.pmod(F.hash("turn"), F.lit(replicas)))
+        in_turn = placed.repartitionById(replicas, "replica").sortWithinPartitions("turn").select("entries")
+        return in_turn.mapInArrow(partial(_in_lessons, work, lexicon.entry_type), ddl)
+
+    def trained(symbol_of: np.ndarray, symbol_counts: np.ndarray, n_rounds: int) -> Network:
+        network = Network.untrained(symbol_counts, symbol_of[0], training.hidden, training.seed)
+        for number, (share, (_, learning_rate)) in enumerate(zip(shares[:n_rounds], training.rounds)):
+            learn = partial(_learn, network, symbol_of, learning_rate, training.window)
+            network = _average(in_replicas(texts.read_partitions([[number]]), share, learn, _REPLICA_DDL), network)
+        return network
+
+    if len(lexicon.classes):
+        symbol_of, symbol_counts = lexicon.symbols()
+        observe = partial(word_classes.state_sums, trained(symbol_of, symbol_counts, 1), symbol_of, training.window)
+        sums = in_replicas(texts.read(), 1, observe, word_classes.state_sums_ddl(training.hidden))
+        weights = lexicon.counts[lexicon.n_own : lexicon.n_common]
+        means = word_classes.mean_states(sums, lexicon.n_own, weights)
+        lexicon = replace(lexicon, classes=word_classes.divide(means, weights, training.classes))
+    network = trained(*lexicon.symbols(), len(shares))
     return LanguageModel(network, lexicon, counts, n_tokens, n_distinct, training.window)
 
 
@@ -219,8 +256,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [_END], "family": pa.array([0], pa.int32()), "count": [n_texts]})
 
 
-def _lexicon(counts: DataFrame, training: Training) -> tuple[Lexicon, np.ndarray, int, int]:
-    """The lexicon, how often each symbol occurs, and the numbers of all and of distinct tokens."""
+def _lexicon(counts: DataFrame, training: Training) -> tuple[Lexicon, int, int]:
+    """The lexicon, with classes by spelling to start from, and the numbers of all and of distinct tokens."""
     may_list = F.octet_length("word") <= _MAX_LISTED_WORD_BYTES
     octave = F.length(F.bin("count")) - 1
     cells = counts.groupBy("family", F.when(may_list, octave).otherwise(0).alias("octave"))
@@ -232,43 +269,49 @@ def _lexicon(counts: DataFrame, training: Training) -> tuple[Lexicon, np.ndarray
     listed = listed.filter(pc.not_equal(listed["word"], _END)).sort_by([("count", "descending"), ("word", "ascending")])
 
     listed_counts = np.concatenate([[n_texts], listed["count"].to_numpy()])
-    n_own = 1 + np.count_nonzero(listed_counts[1 : training.max_symbols - FAMILIES] >= training.min_count)
-    own_families = np.concatenate([[0], listed["family"].to_numpy()])[:n_own]
-    own_counts = listed_counts[:n_own]
-    mass = np.bincount(family, tokens, FAMILIES) - np.bincount(own_families, own_counts, FAMILIES) + 1
-    kinds = np.bincount(family, words, FAMILIES) - np.bincount(own_families, own_counts > 0, FAMILIES)
-
-    symbol_counts = np.concatenate([np.maximum(own_counts, 1), mass])
-    order = np.argsort(-symbol_counts, kind="stable")
+    n_common = 1 + int(np.count_nonzero(listed_counts[1:] >= training.min_count))
+    n_own = min(n_common, max(1, training.max_symbols - FAMILIES))
+    spellings = np.concatenate([[0], listed["family"].to_numpy()])[:n_common]
+    common_counts = listed_counts[:n_common]
+    mass = np.bincount(family, tokens, FAMILIES) - np.bincount(spellings, common_counts, FAMILIES) + 1
+    kinds = np.bincount(family, words, FAMILIES) - np.bincount(spellings, common_counts > 0, FAMILIES)
+
     all_words = pa.concat_arrays([pa.array([_END]), listed["word"].combine_chunks()])
-    lexicon = Lexicon(all_words, listed_counts, n_own, np.argsort(order).astype(np.int32), mass, DISCOUNT * kinds + 1)
-    return lexicon, symbol_counts[order], int(tokens.sum()), int(words.sum())
+    classes = np.unique(spellings[n_own:], return_inverse=True)[1]
+    lexicon = Lexicon(all_words, listed_counts, n_own, classes, mass, DISCOUNT * kinds + 1)
+    return lexicon, int(tokens.sum()), int(words.sum())
 
 
-def _head(lexicon: Lexicon) -> Lexicon:
-    """As much of a lexicon as it takes to turn words into symbols."""
-    return replace(lexicon, words=lexicon.words.take(np.arange(lexicon.n_own)), counts=lexicon.counts[: lexicon.n_own])
+def _encode(lexicon: _Shared, texts: pa.Array) -> pa.Array:
+    return binaries(*lexicon.value.entries(split_words(texts)))
 
 
-def _encode(lexicon: _Shared, texts: pa.Array) -> pa.Array:
-    symbols, bounds = lexicon.value.symbols(split_words(texts))
-    return binaries(symbols.astype(np.min_scalar_type(len(lexicon.value.symbol_of))), bounds)
+def _in_lessons(work: Callable, entry_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give ``work`` one replica's entries in lessons of a fixed length, wherever the batches happen to end."""
+
+    def lessons() -> Iterator[np.ndarray]:
+        waiting = np.zeros(0, entry_type)
+        for batch in batches:
+            waiting = np.concatenate([waiting, bytes_of(batch["entries"])[0].view(entry_type)])
+            while len(waiting) >= 2 * _TOKENS_PER_LESSON:
+                lesson, waiting = np.split(waiting, [_TOKENS_PER_LESSON])
+                yield lesson
+        if len(waiting):
+            yield waiting
+
+    yield from work(lessons())
+    release_memory()
 
 
 def _learn(
-    network: Network, learning_rate: float, window: int, batches: Iterator[pa.RecordBatch]
+    network: Network, symbol_of: np.ndarray, learning_rate: float, window: int, lessons: Iterable[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """One replica's weights. Its lessons have a fixed length, wherever the batches happen to end."""
+    """One replica's weights."""
     trainer, n_tokens = Trainer(network, learning_rate, window), 0
-    waiting = np.zeros(0, np.min_scalar_type(len(network.class_of)))
-    for batch in batches:
-        symbols = bytes_of(batch["symbols"])[0].view(waiting.dtype)
-        waiting, n_tokens = np.concatenate([waiting, symbols]), n_tokens + len(symbols)
-        while len(waiting) >= 2 * _TOKENS_PER_LESSON:
-            lesson, waiting = np.split(waiting, [_TOKENS_PER_LESSON])
-            trainer.learn(lesson.astype(np.int32))
+    for entries in lessons:
+        trainer.learn(symbol_of[entries])
+        n_tokens += len(entries)
     if n_tokens:
-        trainer.learn(waiting.astype(np.int32))
         yield pa.record_batch({"tokens": [n_tokens], "parameters": pa.array([trainer.network.parameters])})
 
 
@@ -289,16 +332,19 @@ def _score(shared: _Shared, window: int, texts: pa.Array) -> pa.Array:
     is_listed, family = place >= 0, _families(words.vocabulary)
     counts = np.where(is_listed, lexicon.counts[place], 0)
     share = np.where(is_listed, counts - DISCOUNT, lexicon.unseen[family]) / lexicon.mass[family]
-    log_share = np.where(is_listed & (place < lexicon.n_own), 0, np.log10(share))
+    symbol_of, symbol_counts = lexicon.symbols()
+    is_common = is_listed & (place < lexicon.n_common)
+    share[is_common] = counts[is_common] / symbol_counts[symbol_of[place[is_common]]]
 
     is_unlisted, n_words, n_ends = ~is_listed[words.codes], np.diff(words.bounds), lexicon.counts[0]
     n_unlisted = run_sums(is_unlisted, words.bounds)
-    log_symbols = network.log_likelihoods(*lexicon.symbols(words), window) / math.log(10)
+    entries, bounds = lexicon.entries(words)
+    log_symbols = network.log_likelihoods(symbol_of[entries], bounds, window) / math.log(10)
     return struct_of(
         n_tokens=n_words + 1,
         n_known=n_words - n_unlisted + (n_ends > 0),
         log_counts=run_sums(np.log10(counts + 1)[words.codes], words.bounds, np.float64) + math.log10(n_ends + 1),
-        score=log_symbols + run_sums(log_share[words.codes], words.bounds, np.float64),
+        score=log_symbols + run_sums(np.log10(share)[words.codes], words.bounds, np.float64),
         unlisted=pa.ListArray.from_arrays(
             bounds_of(n_unlisted).astype(np.int32), words.vocabulary.take(words.codes[is_unlisted])
         ),
