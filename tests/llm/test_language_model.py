@@ -11,6 +11,7 @@ import pytest
 from boletim.llm import queries
 from boletim.llm.gru import Network, Trainer
 from boletim.llm.language_model import FAMILIES, Training, _families, score_documents, train_language_model
+from boletim.llm.word_classes import divide
 from tests.llm.corpus import SAMPLE, documents, odd_rows, prose, sample_table, words_of
 from tests.support import assert_same_rows, data_dir, records
 
@@ -61,6 +62,24 @@ def test_state_is_carried_across_windows_and_never_across_sequences():
     assert found == pytest.approx([plain_log_likelihood(network, sequence) for sequence in sequences])
 
 
+def test_every_place_gets_the_state_that_predicts_it():
+    network, draw = random_network(), np.random.default_rng(5)
+    sequences = [[*draw.integers(END + 1, 20, n), END] for n in (2047, 0, 30)]
+    symbols = np.concatenate(sequences)
+    places, states = (np.concatenate(parts, axis=-1) for parts in zip(*network.states_before(symbols, window=7)))
+    assert sorted(places) == list(range(len(symbols)))
+    log_p, _ = network._predict(states.T, symbols[places])
+    assert log_p.sum() == pytest.approx(sum(plain_log_likelihood(network, sequence) for sequence in sequences))
+
+
+def test_division_cuts_the_heaviest_scatter_first_and_never_parts_equal_points():
+    points = np.array([[0, 0], [0, 0], [0, 1], [100, 0], [102, 0]], float)
+    assert divide(points, np.ones(5), 3).tolist() == [0, 0, 0, 1, 2]
+    assert divide(points, np.array([50, 50, 50, 1, 1]), 3).tolist() == [0, 0, 2, 1, 1]
+    assert divide(points, np.ones(5), 99).tolist() == [0, 0, 3, 1, 2]
+    assert divide(points[:0], np.ones(0), 3).tolist() == []
+
+
 def test_the_gradient_is_that_of_the_loss():
     network, sequences = random_network(), [[7, 0, 19, END], [1, 12, END]]
     targets = np.concatenate(sequences)[:, None]
@@ -108,23 +127,35 @@ def test_counts_are_exact_and_probabilities_add_up(spark, max_listed):
 
 
 def test_scores_are_those_of_the_plain_model_however_the_texts_are_partitioned(spark):
-    rows = [(n, " ".join(prose(n, 60, 300))) for n in range(100)]
-    docs, training = documents(spark, rows), Training(max_symbols=FAMILIES + 30)
+    rows = [(n, " ".join([*prose(n, 60, 300), f"rare{n // 2}"])) for n in range(100)]
+    docs, training = documents(spark, rows), Training(max_symbols=FAMILIES + 30, classes=20)
     model, *others = (train_language_model(docs.repartition(n), training) for n in (1, 4, 32))
     assert all(np.array_equal(model.network.parameters, other.network.parameters) for other in others)
 
     lexicon, counts = model.lexicon, Counter(word for _, text in rows for word in text.split())
-    own, words = lexicon.words[: lexicon.n_own].to_pylist(), [*rows[0][1].split(), "unseen"]
+    common, words = lexicon.words[: lexicon.n_common].to_pylist(), [*rows[0][1].split(), "unseen"]
+    class_of, (symbol_of, _) = dict(zip(common[lexicon.n_own :], lexicon.classes, strict=True)), lexicon.symbols()
     symbols, shares = [], []
     for word, family in zip(words, _families(pa.array(words))):
-        symbols.append(lexicon.symbol_of[own.index(word) if word in own else len(own) + family])
-        if word not in own:
+        symbols.append(symbol_of[common.index(word) if word in common else len(common) + family])
+        if word in class_of:
+            shares.append(counts[word] / sum(counts[other] for other in class_of if class_of[other] == class_of[word]))
+        elif word not in common:
             shares.append((counts[word] - 0.75 if counts[word] else lexicon.unseen[family]) / lexicon.mass[family])
-    end = lexicon.symbol_of[0]
+    end = symbol_of[0]
     expected = plain_log_likelihood(model.network, [*symbols, end]) / math.log(10) + np.log10(shares).sum()
     assert score_documents(documents(spark, [(0, " ".join(words))]), model).first().score == pytest.approx(expected)
 
 
+def test_words_that_are_spelled_alike_but_used_apart_get_different_classes(spark):
+    # Two made-up languages, whose words differ only in their last letter.
+    rows = [(n, " ".join(word + "ab"[n % 2] for word in prose(n, 100, 40))) for n in range(1000)]
+    model = train_language_model(documents(spark, rows), Training(max_symbols=FAMILIES + 30, classes=2, replicas=1))
+    lexicon = model.lexicon
+    languages = [word[-1] for word in lexicon.words[lexicon.n_own : lexicon.n_common].to_pylist()]
+    assert len(languages) == 51 and len(set(zip(languages, lexicon.classes))) == len(set(lexicon.classes)) == 2
+
+
 def test_without_training_texts_nothing_is_known(spark):
     model, rows = train_language_model(documents(spark, [])), [(1, "some words"), (2, None)]
     scored = records(score_documents(documents(spark, rows), model))
