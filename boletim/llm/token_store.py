@@ -120,6 +120,7 @@ def write_token_store(
 
     Null and empty texts are the end id alone. Every row is written: null ids come last, and rows
     that share an id are ordered by a hash of their text. No rows give a store without documents.
+    A shard has ``shard_text_bytes`` on average and about twice that at most, unless one text is longer.
     The tokenizer file is read on the Spark driver, which otherwise sees one number per shard.
     """
     spark = docs.sparkSession
@@ -135,10 +136,12 @@ def write_token_store(
     # The input partition breaks the last ties, so even a flood of identical rows is spread over shards.
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin"))
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
-    ordered = keyed.repartitionByRange(max(1, busy_cores, math.ceil(n_bytes / shard_text_bytes)), *order)
+    n_shards = max(1, busy_cores, math.ceil(n_bytes / shard_text_bytes))
+    ordered = _with_ballast(keyed, n_bytes // max(1, n_docs) + 1).repartitionByRange(n_shards, *order)
     write_shard = releasing(_write_shard, uri, spark.sparkContext.broadcast(definition), end_id)
     schema = _with_id(docs, f"row bigint, {_PLACE_DDL}")
-    places = stage(ordered.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(write_shard, schema))
+    in_order = ordered.sortWithinPartitions(*order).select("doc_id", "text", "is_document")
+    places = stage(in_order.mapInArrow(write_shard, schema))
 
     index_files = max(1, math.ceil(n_docs / keys_per_index))
     documents = stage(_with_copy_numbers(places), f"{uri}/documents")
@@ -182,6 +185,16 @@ def _with_id(df: DataFrame, ddl: str) -> StructType:
     return StructType([*df.select("doc_id").schema.toNullable(), *StructType.fromDDL(ddl)])
 
 
+def _with_ballast(keyed: DataFrame, mean_bytes: int) -> DataFrame:
+    """Add a row without text for every ``mean_bytes`` of a document, which at most doubles the rows.
+
+    Spark cuts ranges by rows. With these it cuts by bytes too, even where long texts have neighbouring ids.
+    """
+    n_more = F.expr(f"coalesce(octet_length(text), 0) DIV {mean_bytes}")
+    pieces, is_document = keyed.withColumn("piece", F.explode(F.sequence(F.lit(0), n_more))), F.col("piece") == 0
+    return pieces.withColumns({"is_document": is_document, "text": F.when(is_document, F.col("text"))}).drop("piece")
+
+
 def _hashes(index_files: int) -> tuple[Column, Column]:
     key = F.concat_ws(":", F.col("copy").cast("string"), F.col("doc_id").cast("string"))
     return (F.crc32(key) % index_files).alias("index_file"), F.unhex(F.md5(key)).alias("digest")
@@ -226,7 +239,7 @@ def _write_shard(
     encoder, shard = Encoder(definition.value, end_id), TaskContext.get().partitionId()
     row = offset = 0
     with _Folder(uri).create(f"shards/{shard:06d}.bin") as file:
-        for batch in batches:
+        for batch in (rows.filter(rows["is_document"]) for rows in batches):
             lengths = []
             for texts in chunks(batch["text"], BATCH_BYTES):
                 ids, counts = encoder.encode(texts)

@@ -87,6 +87,16 @@ def test_every_row_comes_back_by_key_and_in_order(spark, tmp_path):
         write_token_store(documents(spark, rows), str(path), str(WORDS), 1)
 
 
+def test_long_texts_with_neighbouring_ids_are_spread_over_shards(spark, tmp_path):
+    rows = [(n, "word " * (4000 if n < 40 else 1)) for n in range(2000)]
+    write_token_store(documents(spark, rows), str(tmp_path), str(WORDS), 1, shard_text_bytes=100_000)
+    places, text_bytes = tuples(spark.read.parquet(str(tmp_path / "documents")), "doc_id", "shard"), Counter()
+    for doc_id, shard in places:
+        text_bytes[shard] += len(rows[doc_id][1])
+    assert [doc_id for doc_id, _ in places] == list(range(2000))
+    assert max(text_bytes.values()) <= 250_000
+
+
 def test_no_rows_give_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), str(WORDS), 1)
     assert read_token_store(spark, str(tmp_path)).isEmpty()
