@@ -68,6 +68,36 @@ def test_only_years_that_pass_the_gate_are_published(spark, tmp_path, caplog):
     assert_nothing_personal(tmp_path, warehouse.location)
 
 
+def test_a_later_publication_rewrites_only_what_differs_and_equals_a_full_one(spark, tmp_path, monkeypatch):
+    warehouse, root = Warehouse.new(spark, "test"), tmp_path / "kept"
+
+    def publish(exam: list, census: list, root: Path = root, warehouse: Warehouse = warehouse) -> list[dict]:
+        tables = frame(spark, EXAM_RAW_DDL, exam), frame(spark, CENSUS_RAW_DDL, census)
+        return records(publishing.gated_publish(*tables, str(root), warehouse, SALT))
+
+    def files() -> set[Path]:
+        return {path.relative_to(root / "schools") for path in (root / "schools").rglob("*.parquet")}
+
+    exam = [candidate(1, 2022), candidate(2, 2023), candidate(3, 2023, co_escola="E2", co_municipio_prova="02")]
+    census = [school(9, 2022), *(school(n, 2023, f"E{n}", co_municipio=f"0{n}") for n in (1, 2, 3))]
+    first = publish(exam, census)
+    before, versions = files(), warehouse.versions([publishing.FEATURES_TABLE])
+    assert_same_rows(publish(exam[::-1], census), first)
+    assert (files(), warehouse.versions(versions)) == (before, versions)
+
+    exam[2]["nu_nota_mt"] = "700"
+    moved = [*census, school(4, 2023, "E3", co_municipio="04")]
+    full = publish(exam, moved, tmp_path / "full", Warehouse.new(spark, "test"))
+    assert_same_rows(publish(exam, moved), full)
+    assert {str(path.parent) for path in before ^ files()} == {f"ano=2023/codigo_municipio=0{n}" for n in (2, 3, 4)}
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse, "replace_years", lambda *_: 1 / 0)
+        publish(exam, census[:2])
+    assert_same_rows(publish(exam, moved), full)
+    assert len(rows_in_files(root / "schools")) == len(full)
+
+
 def test_a_school_that_moves_is_stored_once(spark, tmp_path):
     warehouse, exam = Warehouse.new(spark, "test"), frame(spark, EXAM_RAW_DDL, [candidate(1, 2023)])
     for place in ("01", "02"):
