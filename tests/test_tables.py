@@ -13,7 +13,7 @@ from boletim.filesystem import OwnedFolder
 from boletim.sources.exports import export_csv, export_json
 from boletim.sources.tables import write_table
 from boletim.sources.warehouse import Warehouse
-from tests.support import frame, rows_in_files, tuples, utc
+from tests.support import executed_plans, frame, rows_in_files, tuples, utc
 
 CODES = ["0012345", "12345", "12345 ", "", None, "a/b=c%20:é", "2020-01-01"]
 COUNTS_DDL = "ano int, key string, n bigint"
@@ -193,3 +193,19 @@ def test_a_counter_copes_with_rows_that_spark_never_reads(spark):
     counter = workspace.RowCounter()
     workspace.stage(counter.watch(spark.range(5)).where("false").limit(0))
     assert counter.rows() == 0
+
+
+def test_pseudonyms_are_shuffled_and_stored_in_about_half_their_length(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("sha2(string(id), 256) AS aluno_anon_id", "2024 AS ano")
+    plans = executed_plans(spark, lambda: write_table(rows, str(tmp_path / "table")))
+    assert "unhex(aluno_anon_id" in plans[-1]
+    workspace.stage(rows, str(tmp_path / "staged"))
+    Warehouse(spark, workspace.unique_name("test"), str(tmp_path / "dw")).publish("people", rows)
+    for folder in ("table", "staged", "dw"):
+        assert 0 < sum(path.stat().st_size for path in (tmp_path / folder).rglob("*.parquet")) < 40 * 20_000
+
+
+def test_any_text_in_place_of_a_pseudonym_comes_back_unchanged(spark, tmp_path):
+    texts = [None, "", "0" * 64, "ab" * 32, "AB" * 32, "ab" * 32 + "\n", "ab" * 16, "\0" * 32, "é" * 16, "g" * 64]
+    rows = frame(spark, "aluno_anon_id string, ano int", [(text, 2024) for text in texts])
+    assert tuples(write_table(rows, str(tmp_path)).read()) == tuples(rows)
