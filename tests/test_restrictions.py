@@ -4,14 +4,15 @@ import pytest
 
 from boletim.cli import main
 from boletim.layout import EXAM_RAW_DDL
-from boletim.plans import governance, merges
+from boletim.operators import privacy
+from boletim.plans import governance, merges, release
 from boletim.plans.release import release_candidates
 from boletim.plans.restrictions import Holding, Restrictions, bound_restrictions
 from boletim.plans.run_log import RunLog
 from boletim.sources.batches import BatchTable
 from boletim.sources.origins import named
 from boletim.sources.warehouse import Warehouse
-from boletim.workspace import unique_name
+from boletim.workspace import stage, unique_name
 from tests.support import assert_same_rows, frame, rows_in_files, tuples
 from tests.test_publishing import SALT, assert_nothing_personal, candidate
 
@@ -110,3 +111,26 @@ def test_an_erasure_leaves_nobody_in_a_release_singled_out(spark, tmp_path):
     assert governance.erase_candidates(warehouse, requests(spark, 1), SALT) == 3
     assert tuples(released.read(), "nota_mt", "level", "co_escola") == [(n, 2, None) for n in (2, 3, 4)]
     assert len(rows_in_files(released.path)) == 3
+
+
+def test_a_release_stages_its_rows_once_and_otherwise_only_small_groups(spark, tmp_path, monkeypatch):
+    def counted(df):
+        sizes.append((staged := stage(df)).count())
+        return staged
+
+    sizes = []
+    for module in (privacy, release):
+        monkeypatch.setattr(module, "stage", counted)
+    crowded = [candidate(n, 2024, co_escola=f"E{n // 2}") for n in range(2, 42)]
+    alone = [candidate(n, 2024, co_escola=f"F{n}") for n in (50, 51)]
+    released = release_candidates(exam(spark, *crowded, *alone), str(tmp_path), SALT, min_group=2)
+    assert tuples(released.read().groupBy("level").count()) == [(0, 40), (2, 2)]
+    assert [size for size in sizes if size > len(alone)] == [42]
+
+
+def test_a_list_too_long_to_broadcast_removes_the_same_people(spark, monkeypatch):
+    monkeypatch.setattr(privacy, "fits_broadcast", lambda listed: False)
+    rows = privacy.anonymize(exam(spark, *(candidate(n, 2024, str(n)) for n in (1, 1, 2, None))), SALT)
+    listed = privacy.named_for_erasure(requests(spark, 1, 3), SALT)
+    assert tuples(privacy.belonging_to(rows, listed)) == tuples(rows.where("nu_nota_mt = '1'"))
+    assert tuples(privacy.without(rows, listed)) == tuples(rows.where("nu_nota_mt != '1'"))
