@@ -104,3 +104,11 @@ def test_a_compaction_that_stops_midway_is_finished_exactly_once(table, monkeypa
     for batch in "32":
         table.add(one, batch)
     assert tuples(table.read()) == [(2024, "a", 3)]
+
+
+def test_many_revisions_leave_the_other_periods_unshuffled(table, monkeypatch):
+    table.add(counts(table, (2023, "a", 1), (2024, "a", 1), (None, "a", 1)), "first")
+    table.add(counts(table, (2024, "a", 2)), "second")
+    monkeypatch.setattr(batches, "fits_broadcast", lambda keys: False)
+    monkeypatch.setattr(table, "_combine", lambda df: df.withColumn("n", -F.col("n")))
+    assert tuples(table.read()) == [(None, "a", 1), (2023, "a", 1), (2024, "a", -2), (2024, "a", -1)]

@@ -14,10 +14,11 @@ from boletim.operators.quality import null_check, tag_broken_rules
 from boletim.plans import governance, merges, publishing, reports
 from boletim.plans.restrictions import Restrictions
 from boletim.plans.run_log import RunLog
+from boletim.sources import batches
 from boletim.sources.inputs import Inputs
 from boletim.sources.origins import named
 from boletim.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, records, rows_in_files, tuples, utc
+from tests.support import assert_same_rows, executed_plans, frame, records, rows_in_files, tuples, utc
 
 # The salt and the registration numbers are made up.
 SALT = "made-up-salt"
@@ -249,3 +250,16 @@ def test_exported_records_can_be_fetched_by_year_municipality_and_network(spark,
     ]
     assert expected
     assert_same_rows(reports.fetch_school_records(spark, path, 2023, "3524902", "Estadual"), expected)
+
+
+def test_a_large_first_merge_shuffles_its_rows_once_and_a_replay_stages_nothing(spark, tmp_path, monkeypatch):
+    def merge():
+        return merges.merge_exam(rows, "first", root, SALT, Restrictions.at(spark, root))
+
+    monkeypatch.setattr(batches, "BULK_BYTES", 1)
+    rows, root = frame(spark, EXAM_RAW_DDL, [candidate(n, 2024, str(n)) for n in (1, 1, 2)]), str(tmp_path)
+    [write] = [plan for plan in executed_plans(spark, merge) if f"{root}/current," in plan and "WriteFiles" in plan]
+    assert "Exchange" not in write
+    assert not any("n_rows" in plan for plan in executed_plans(spark, merge))
+    assert tuples(merge().read(), "nota_mt", "n_rows") == [(1, 2), (2, 1)]
+    assert tuples(RunLog(spark, f"{root}/lineage").table.read(), "rows_in", "rows_out") == [(3, 2)]
