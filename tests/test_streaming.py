@@ -13,6 +13,7 @@ from boletim.operators.conform import normalize_exam
 from boletim.operators.privacy import ANONYMOUS_COLUMNS, anonymize
 from boletim.plans.restrictions import Restrictions
 from boletim.plans.run_log import RunLog
+from boletim.sources import batches
 from boletim.sources.batches import BatchTable
 from boletim.sources.inputs import Inputs
 from boletim.sources.raw_files import RawFolder
@@ -21,7 +22,7 @@ from boletim.streaming import access, exam, ingest
 from boletim.streaming.runner import watch_parquet
 from tests import plain_files
 from tests.awkward import LANDED_DDL, awkward_files
-from tests.support import assert_same_rows, frame, records, tuples, utc
+from tests.support import assert_same_rows, executed_plans, frame, records, tuples, utc
 
 # The salt is made up.
 SALT = "pepper"
@@ -164,3 +165,18 @@ def test_the_number_of_state_partitions_can_be_chosen(spark, inputs, tmp_path):
     exam.maintain_school_mart(*streams, str(tmp_path / "out"), state_partitions=3).awaitTermination()
     assert sorted(path.name for path in (tmp_path / "out/checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_backlog_is_shuffled_once_and_staged_without_fingerprints(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BULK_BYTES", 1)
+    root, restrictions = str(tmp_path / "out"), Restrictions.at(spark, str(tmp_path))
+    dropper(spark, inputs.exam, EXAM_RAW_DDL, tmp_path / "in", 1)(0)
+    arrivals, staged = watch_parquet(spark, str(tmp_path / "in"), EXAM_RAW_DDL), []
+    monkeypatch.setattr(exam, "admitted", lambda rows, *args: staged.extend(rows.columns) or rows)
+    plans = executed_plans(
+        spark, lambda: exam.anonymize_arrivals(arrivals, root, SALT, restrictions=restrictions).awaitTermination()
+    )
+    assert staged == [*ANONYMOUS_COLUMNS, "recebido_em"]
+    [write] = [plan for plan in plans if f"{root}/candidates," in plan and "WriteFiles" in plan]
+    assert "Exchange" not in write
+    assert exam.anonymized_rows(spark, root).count() == inputs.exam.distinct().count()
