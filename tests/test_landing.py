@@ -5,6 +5,7 @@ import logging
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from boletim.cli import main
@@ -12,6 +13,7 @@ from boletim.operators import lineage
 from boletim.plans import governance, landing
 from boletim.plans.intake import Intake
 from boletim.plans.run_log import RunLog
+from boletim.sources import file_tasks
 from boletim.sources.batches import RevisedTable
 from boletim.sources.raw_files import RawFolder, list_files
 from boletim.sources.results import ResultStore
@@ -210,3 +212,16 @@ def test_a_failing_unit_keeps_its_last_good_release(spark, tmp_path, caplog):
     for path, content in earlier.items():
         path.write_bytes(content)
     assert governance.erase_candidates(warehouse, frame(spark, "nu_inscricao string", [("1",)]), SALT) == 3
+
+
+def test_a_wide_tree_is_listed_in_a_round_per_level_and_few_batches(tmp_path):
+    contents = {f"exame/2024/delivery{n}/a.csv": b"x" for n in range(40)}
+    copy(tmp_path, contents)
+    waiting, files, rounds = [""], [], []
+    while waiting:
+        rounds.append(list(file_tasks.walk(f"file:{tmp_path}", 3, [pa.record_batch({"caminho": waiting})])))
+        found = pa.Table.from_batches(rounds[-1]).to_pylist()
+        files += [row["caminho"] for row in found if row["file_bytes"]]
+        waiting = [row["caminho"] for row in found if row["file_bytes"] is None]
+    assert sorted(files) == sorted(contents)
+    assert [len(batches) for batches in rounds] == [1, 1]
