@@ -310,7 +310,7 @@ def build_parser() -> argparse.ArgumentParser:
     merging = (exam_rows, batch, output, salt, restricted)
     command("merge-exam", _merge_exam, "update the current row of each candidate", *merging)
     create = command("create-tables", _create_tables, "declare candidates and schools for fast joins", warehouse)
-    create.add_argument("--buckets", required=True, type=int, help="parts per year, each best about 1 GB of candidates")
+    create.add_argument("--buckets", required=True, type=int, help="parts per year, best one per million candidates")
     command("analyze", _analyze, "collect a table's column statistics in the metastore", warehouse, table)
     command("load-schools", _load_schools, "load the schools and their results into the warehouse", data, warehouse)
     command("store", _store, "load the pseudonymised candidates into the warehouse", data, warehouse, salt)

@@ -134,7 +134,7 @@ def results_by_network(spark: SparkSession, data_dir: str, first_year: int = 202
 def candidates_left_behind(spark: SparkSession, data_dir: str, margin: int = 100) -> DataFrame:
     """Publish bucketed candidates and schools, and ask in SQL how many trail their own school's maths mean by far."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.new(spark, "analysis")
-    publishing.create_joinable_tables(warehouse, spark.sparkContext.defaultParallelism)
+    publishing.create_joinable_tables(warehouse, publishing.buckets_for(inputs.exam))
     publishing.store_candidates(inputs.exam, warehouse, session_salt(spark))
     publishing.publish_schools(inputs.exam, inputs.census, inputs.municipalities, warehouse)
     warehouse.analyze(publishing.SCHOOLS_TABLE)
