school_choropleth: stop sorting pairs of schools and cells

Symptom: The nearest-school search spilled to disk, and spilled more the more schools a municipality had.
Evidence: For 153,622 schools it staged 11.9 million school-cell pairs, sorted them to take min(struct) (81 MB spilled, 470 MB in one task) and then shuffled them all (221 MB).
Fix: Stage only the schools that can still win a cell of their tile, grouped by tile, and stream their pairs through a hash aggregate and a join filter, so pairs are never stored, sorted or shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1622 -> 818 s, shuffle 3.51 -> 0.82 GB, spill 1.83 -> 0.00 GB, read 4.24 -> 1.03 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 872 -> 122 MB; at 6 GB of input CPU 6640 -> 1818 s, shuffle 16.00 -> 3.73 GB, spill 13.87 -> 0.00 GB, read 24.56 -> 5.51 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 872 -> 352 MB; with hot keys, at 1 GB of input CPU 1593 -> 745 s, shuffle 3.51 -> 0.82 GB, spill 1.83 -> 0.00 GB, read 4.24 -> 1.03 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 872 -> 122 MB.

@@ -79,25 +79,32 @@ def nearest_sites(
 
     Ties go to the smallest name. Cells are never paired with all sites. The search descends through
     ever smaller tiles, and a site is dropped from one as soon as the site nearest to the tile's centre
-    beats it on the whole tile (Kanungo et al., 2002). Each level so has about a row per site and tile.
+    beats it on the whole tile (Kanungo et al., 2002). Each level so keeps a few rows per site and tile.
+
+    Their pairs with the next smaller tiles are many times more, so those are never stored, shuffled or
+    sorted. They flow once into each tile's minimum, and once more through the comparison with it.
     """
     extents = cells.groupBy(_REGION).agg(F.expr("greatest(max(row) - min(row), max(col) - min(col)) AS extent"))
     top = (extents.agg(F.max("extent")).first()[0] or 0).bit_length() - 1
     positions = sites.groupBy(*by, _REGION, F.col("x").alias("site_x"), F.col("y").alias("site_y"))
     contenders = positions.agg(F.min(name).alias(name))
     described, outer, tile = contenders.columns, [_REGION], [*by, _REGION, "row", "col"]
-    for level in range(max(top, 0) // _TILE_BITS * _TILE_BITS, -1, -_TILE_BITS):
+    least = F.min("distance").alias("best_distance")
+    # Spark would sort all pairs for the minimum of a struct. These two see the same rows, and so pick the same site.
+    best_site = [F.min_by(f"site_{axis}", "distance").alias(f"best_{axis}") for axis in "xy"]
+    for level in range(max(top, 0) // _TILE_BITS * _TILE_BITS, 0, -_TILE_BITS):
+        contenders = stage(contenders)
         tiles = cells.selectExpr(_REGION, f"row >> {level} AS row", f"col >> {level} AS col").distinct()
-        tiles = tiles.selectExpr("*", f"row >> {_TILE_BITS} AS outer_row", f"col >> {_TILE_BITS} AS outer_col")
-        pairs = lookup_join(contenders, tiles, outer, "inner").withColumns(_centre(level, cells_per_degree))
-        distance = F.expr("sqrt((x - site_x) * (x - site_x) + (y - site_y) * (y - site_y))")
-        pairs = stage(pairs.select(*described, "row", "col", distance.alias("distance")))
-        best = pairs.groupBy(*tile).agg(F.min(F.struct("distance", "site_x", "site_y")).alias("best"))
-        rivals = lookup_join(pairs, stage(best), tile, "inner")
-        unbeaten = rivals.where(~_is_beaten(2**level / cells_per_degree))
+        best = _pairs(contenders, tiles, outer, level, cells_per_degree).groupBy(*tile).agg(least, *best_site)
+        rivals = _pairs(contenders, stage(best), [*by, *outer], level, cells_per_degree)
+        unbeaten = rivals.where(~_is_beaten((2**level - 1) / cells_per_degree))
         contenders = unbeaten.selectExpr(*described, "row AS outer_row", "col AS outer_col")
         outer = [_REGION, "outer_row", "outer_col"]
-    tied = rivals.where(F.col("distance") - F.col("best.distance") <= TIE)
+    # With each tile's sites together, a task holds the minima of its own cells only. A crowded tile is still split.
+    contenders = stage(contenders.hint("rebalance", *by, *outer))
+    best = _pairs(contenders, cells, outer, 0, cells_per_degree).groupBy(*tile).agg(least)
+    rivals = _pairs(contenders, stage(best), [*by, *outer], 0, cells_per_degree)
+    tied = rivals.where(F.col("distance") - F.col("best_distance") <= TIE)
     return tied.groupBy(*tile).agg(F.min(name).alias(name))
 
 
@@ -141,8 +148,18 @@ def _centre(level: int, cells_per_degree: int) -> dict[str, Column]:
     return {axis: (F.col(index) + 0.5) * 2**level / cells_per_degree for axis, index in (("x", "col"), ("y", "row"))}
 
 
-def _is_beaten(tile_width: float) -> Column:
-    """The difference of two squared distances is linear, so over a tile it is least in a corner."""
-    at_centre = F.expr("distance * distance - best.distance * best.distance")
-    slope = F.expr("abs(site_x - best.site_x) + abs(site_y - best.site_y)")
-    return at_centre - tile_width * slope > 2 * _SURELY_FARTHER * (F.col("distance") + tile_width)
+def _pairs(sites: DataFrame, tiles: DataFrame, keys: Sequence[str], level: int, cells_per_degree: int) -> DataFrame:
+    """Each site with the ``tiles`` that its outer tile is made of, and its ``distance`` from their centres."""
+    parts = tiles.selectExpr("*", f"row >> {_TILE_BITS} AS outer_row", f"col >> {_TILE_BITS} AS outer_col")
+    pairs = lookup_join(sites, parts, keys, "inner").withColumns(_centre(level, cells_per_degree))
+    return pairs.withColumn("distance", F.expr("sqrt((x - site_x) * (x - site_x) + (y - site_y) * (y - site_y))"))
+
+
+def _is_beaten(span: float) -> Column:
+    """The difference of two squared distances is linear, so over a tile it is least in a corner cell.
+
+    ``span`` is the distance between the centres of the first and the last cell along a side.
+    """
+    at_centre = F.expr("distance * distance - best_distance * best_distance")
+    slope = F.expr("abs(site_x - best_x) + abs(site_y - best_y)")
+    return at_centre - span * slope > 2 * _SURELY_FARTHER * (F.col("distance") + span)

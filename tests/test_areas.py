@@ -3,19 +3,25 @@
 import json
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import product
 
 import numpy as np
+import pytest
 
-from boletim.operators.areas import school_areas
+from boletim.operators.areas import nearest_sites, school_areas
+from boletim.operators.skew import BROADCAST_BYTES, lookup_join
 from boletim.queries import dashboard
 from boletim.sources.inputs import Inputs
+from boletim.workspace import stage
 from tests import plain_files
-from tests.support import data_dir, frame, records
+from tests.support import data_dir, executed_plans, frame, records, tuples
 
 SCHOOLS_DDL = """
     ano int, co_escola string, codigo_municipio string, nu_longitude string, nu_latitude string, nota_media double
 """
+CELLS_DDL = "codigo_municipio string, row bigint, col bigint"
+SITES_DDL = "ano int, codigo_municipio string, name string, x double, y double"
 
 
 def rings_of(text: str | None) -> list:
@@ -106,3 +112,47 @@ def test_the_sample_schools_share_their_municipalities(spark):
     folder = data_dir("sf0.001")
     shapes = {row["co_municipio"]: row["geometria"] for row in plain_files.load(folder, "municipalities")}
     assert assert_areas(dashboard.school_choropleth(spark, folder), records(Inputs(spark, folder).schools), shapes)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_pairs_of_sites_and_cells_are_neither_stored_nor_sorted(spark, monkeypatch, broadcast_bytes):
+    draw, grid = random.Random(0), list(product(range(-8, 9), repeat=2))
+    # Sites on a lattice tie exactly, and nudged ones tie or not by a hair.
+    nudges = (0, 0, 3e-13, 1e-10)
+    places = {
+        f"E{n}": (draw.randrange(-16, 19) / 2 + draw.choice(nudges), draw.randrange(-16, 19) / 2) for n in range(400)
+    }
+    cells = frame(spark, CELLS_DDL, [("01", *cell) for cell in grid])
+    rows = [(2024, "01", name, *place) for name, place in places.items()]
+    sites = frame(spark, SITES_DDL, rows)
+
+    def winner(row: int, col: int) -> str:
+        distances = {name: np.hypot(col + 0.5 - x, row + 0.5 - y) for name, (x, y) in places.items()}
+        least = min(distances.values())
+        return min(name for name, distance in distances.items() if distance - least <= 1e-12)
+
+    def search() -> None:
+        owned = nearest_sites(cells, sites, "name", ["ano"], cells_per_degree=1)
+        assert tuples(owned, "row", "col", "name") == [(*cell, winner(*cell)) for cell in grid]
+
+    staged = []
+    monkeypatch.setattr("boletim.operators.areas.stage", lambda df: staged.append(stage(df)) or staged[-1])
+    monkeypatch.setattr("boletim.operators.areas.lookup_join", partial(lookup_join, max_bytes=broadcast_bytes))
+    plans = executed_plans(spark, search)
+    assert max(table.count() for table in staged) < 4 * (len(places) + len(grid))
+    assert not any("min(struct(" in plan for plan in plans)
+
+
+def test_sites_that_are_repeated_lack_a_key_or_are_absent(spark):
+    grid = [(region, 0, col) for region in ("01", None) for col in range(8)]
+    cells = frame(spark, CELLS_DDL, grid)
+    rows = [
+        *[(2024, "01", "thrice", x, 0.5) for x in (1.0, 1.0, 7.0)],
+        (2024, "01", None, 4.0, 0.5),
+        (2024, None, "nowhere", 1.0, 0.5),
+        (None, "01", "timeless", 1.0, 0.5),
+    ]
+    sites = frame(spark, SITES_DDL, rows)
+    search = partial(nearest_sites, name="name", by=["ano"], cells_per_degree=1)
+    assert tuples(search(cells, sites)) == [(2024, "01", 0, n, None if n in (3, 4) else "thrice") for n in range(8)]
+    assert search(cells, sites.limit(0)).isEmpty()
