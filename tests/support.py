@@ -51,6 +51,21 @@ def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[st
     return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs that ``action`` runs read from files, staged ones included."""
+    context = spark._jsc.sc()
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+        recent = as_list(context.statusStore().jobsList(None).take(200))
+        return {stage for job in recent for stage in as_list(job.stageIds())}
+
+    last = max(stages(), default=-1)
+    action()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages() if stage > last)
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 
