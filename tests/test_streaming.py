@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from boletim.layout import ACCESS_LOG_DDL, CENSUS_RAW_DDL, EXAM_RAW_DDL, MART_COLUMNS
+from boletim.operators import privacy
 from boletim.operators.access import distinct_accesses, hourly_counts
 from boletim.operators.conform import normalize_exam
 from boletim.operators.privacy import ANONYMOUS_COLUMNS, anonymize
@@ -18,11 +19,11 @@ from boletim.sources.batches import BatchTable
 from boletim.sources.inputs import Inputs
 from boletim.sources.raw_files import RawFolder
 from boletim.sources.tables import ParquetTable
-from boletim.streaming import access, exam, ingest
+from boletim.streaming import access, exam, ingest, runner
 from boletim.streaming.runner import watch_parquet
 from tests import plain_files
 from tests.awkward import LANDED_DDL, awkward_files
-from tests.support import assert_same_rows, executed_plans, frame, records, tuples, utc
+from tests.support import assert_same_rows, executed_plans, frame, records, rows_read, tuples, utc
 
 # The salt is made up.
 SALT = "pepper"
@@ -180,3 +181,47 @@ def test_a_backlog_is_shuffled_once_and_staged_without_fingerprints(spark, input
     [write] = [plan for plan in plans if f"{root}/candidates," in plan and "WriteFiles" in plan]
     assert "Exchange" not in write
     assert exam.anonymized_rows(spark, root).count() == inputs.exam.distinct().count()
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Let a row land for each of some made-up registration numbers, and anonymise what is new."""
+
+    def run(*numbers: str | None) -> None:
+        rows = [{"nu_inscricao": number, "ano": number and 2025, "recebido_em": utc(2026, 1, 1)} for number in numbers]
+        frame(spark, EXAM_RAW_DDL, rows).coalesce(1).write.parquet(str(tmp_path / "in"), "append")
+        arrivals, root = watch_parquet(spark, str(tmp_path / "in"), EXAM_RAW_DDL), str(tmp_path / "out")
+        restrictions = Restrictions.at(spark, str(tmp_path))
+        exam.anonymize_arrivals(arrivals, root, SALT, restrictions=restrictions, state_partitions=4).awaitTermination()
+
+    return run
+
+
+def test_arrivals_are_read_once_unless_they_are_too_many_for_their_tasks(spark, tmp_path, arrive, monkeypatch):
+    assert 100 <= rows_read(spark, lambda: arrive(*map(str, range(100)))) < 110
+    monkeypatch.setattr(runner, "MAX_UNSTAGED_BYTES", 1)
+    assert 150 <= rows_read(spark, lambda: arrive(*map(str, range(50, 150)))) < 160
+    assert exam.anonymized_rows(spark, str(tmp_path / "out")).count() == 150
+
+
+def test_a_crowded_year_is_written_by_several_tasks(tmp_path, arrive, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    arrive(*map(str, range(1000)))
+    assert len(list((tmp_path / "out/candidates").rglob("*.parquet"))) > 1
+
+
+def test_a_replayed_batch_is_remembered_and_empty_or_erased_ones_add_nothing(spark, tmp_path, arrive, monkeypatch):
+    def crash(*args) -> None:
+        raise InterruptedError("made-up crash")
+
+    monkeypatch.setattr(privacy, "fits_broadcast", lambda listed: False)
+    Restrictions.at(spark, str(tmp_path)).erase(frame(spark, "nu_inscricao string", [("erased",)]), SALT)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(BatchTable, "_tidy", lambda table, segments: table.path.endswith("lineage") or crash())
+        arrive("a", "a", None, None)
+    arrive()
+    arrive("erased")
+    arrive("a", "b", "erased", None)
+    assert tuples(exam.anonymized_rows(spark, str(tmp_path / "out")), "ano") == [(None,), (2025,), (2025,)]
+    log = RunLog(spark, str(tmp_path / "out/lineage")).table.read().where("status = 'ok'")
+    assert tuples(log, "rows_in", "rows_out") == [(0, 0), (1, 0), (4, None), (4, 1)]
